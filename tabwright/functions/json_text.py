@@ -8,7 +8,9 @@ A *token* is a field's value as text: a string is decoded and starts with `STRIN
 other value is its JSON text. Field names carry the tag too.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,33 +29,47 @@ from pyspark.sql.types import (
 from tabwright.functions.numbers import parse_number
 
 STRING_TAG = "'"
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 _STRING_BODY = r'((?:[^"\\]++|\\.)*+)'
 _SEAL = "seal"
+_MISFIT = "_misfit"
 
 # Spellings of infinity that Spark's parser accepts beyond Infinity and -Infinity.
 _NONSTANDARD_INFINITY = r"INF|\+Infinity"
 
 
-def is_flat(line: Column) -> Column:
-    """True if an object that ``from_json`` reads from the line must be all of it, and standard."""
-    ends_at_first_brace = F.instr(line, "}") == F.length(line)
-    return ends_at_first_brace & ~line.contains("INF") & ~line.contains("+Infinity")
+def parse_noting_misfits(text: Column, schema: StructType) -> Column:
+    """``from_json`` with an extra field that is set on any error of syntax or type."""
+    with_note = StructType([*schema.fields, StructField(_MISFIT, StringType())])
+    return F.from_json(text, with_note, {**_STRICT, "columnNameOfCorruptRecord": _MISFIT})
+
+
+def is_read_exactly(line: Column, parsed: Column, schema: StructType) -> Column:
+    """A cheap proof that `parse_noting_misfits` got the line right; most flat objects pass it."""
+    checks = [
+        parsed[_MISFIT].isNull(),
+        line.endswith("}") & (F.instr(line, "}") == F.length(line)),
+        ~line.contains("INF") & ~line.contains("+Infinity"),
+    ]
+    # In a text field the parser puts a bare NaN or infinity in quotes.
+    texts = (parsed[field.name] for field in schema if isinstance(field.dataType, StringType))
+    checks += [text.isNull() | ~text.startswith('"') for text in texts]
+    return reduce(operator.and_, checks)
 
 
 def _whole_object(line: Column, fields: DataType) -> Column:
     """The line's tokens as ``fields``, or null unless the line is exactly one JSON object.
 
-    The line is parsed as the first of two array elements. The second holds the line's own hash, so
-    it comes out intact only if the first took up the entire line.
+    The line is parsed as the first of two array elements. The second has an untagged name, which no
+    line can produce, so it is found in second place only if the first took up the entire line.
     """
     tagged = F.regexp_replace(line, f'"{_STRING_BODY}"', f'"{STRING_TAG}$1"')
-    seal = F.xxhash64(line).cast("string")
-    pair = F.concat(F.lit("["), tagged, F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]"))
-    parsed = F.from_json(pair, ArrayType(fields), STRICT_JSON)
+    sealed = F.concat(F.lit('{"pair":['), tagged, F.lit(f',{{"{_SEAL}":1}}]}}'))
+    parsed = parse_noting_misfits(sealed, StructType([StructField("pair", ArrayType(fields))]))
+    first, second = (F.get(parsed["pair"], place) for place in (0, 1))
     standard = ~F.regexp_replace(line, f'"{_STRING_BODY}"', "").rlike(_NONSTANDARD_INFINITY)
-    return F.when((F.get(parsed, 1)[_SEAL] == seal) & standard, F.get(parsed, 0))
+    return F.when(parsed[_MISFIT].isNull() & second[_SEAL].isNotNull() & standard, first)
 
 
 def named_tokens(line: Column, names: Sequence[str]) -> Column:
@@ -105,5 +121,5 @@ def token_value(token: Column, dtype: DataType) -> Column:
     if isinstance(dtype, FractionalType):
         return parse_number(token_text(token)).try_cast(dtype)
     if isinstance(dtype, ArrayType | MapType | StructType):
-        return F.from_json(token_text(token), dtype, STRICT_JSON)
+        return F.from_json(token_text(token), dtype, _STRICT)
     return token_text(token).try_cast(dtype)

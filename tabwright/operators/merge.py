@@ -13,6 +13,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from tabwright.operators.keys import Sources, key_counts, rows_in
 from tabwright.runtime import SEED, shuffle_width
@@ -22,6 +23,7 @@ MAX_HOT_KEYS = 1_000
 
 _HITS_OF_A_HOT_KEY = 25
 _HITS_PER_SALT = 5
+_HASHED_TYPES = (NumericType, StringType)
 _SALT = "_salt"
 
 
@@ -61,10 +63,12 @@ def _salted(df: DataFrame, source: str, key: str, hot_keys: Sequence[HotKey]) ->
     scattered = df[key].isin([hot.value for hot in hot_keys if hot.source == source])
     # The partition separates exact copies. Row order plays no part, so a retried task deals its
     # rows as the lost one did.
-    draw = F.pmod(F.hash(F.spark_partition_id(), F.struct("*").cast("string")), salts)
+    content = [field.name for field in df.schema if isinstance(field.dataType, _HASHED_TYPES)]
+    draw = F.pmod(F.hash(F.spark_partition_id(), *content), salts)
     own_salts = (
         F.when(~df[key].isin(values), F.array(F.lit(0)))
-        .when(scattered, F.array(draw))
+        # Declared non-null, as a stream's join state must have one schema in every batch.
+        .when(scattered, F.array(F.coalesce(draw, F.lit(0))))
         .otherwise(F.sequence(F.lit(0), salts - 1))
     )
     return df.where(df[key].isNotNull()).withColumn(_SALT, F.explode(own_salts))

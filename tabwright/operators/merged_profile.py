@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tabwright.functions.numbers import is_nan
 from tabwright.operators.keys import Sources, key_counts, merged_rows
 from tabwright.operators.merge import find_hot_keys, merge_sources
-from tabwright.operators.profiling import describe_columns, with_fraction
+from tabwright.operators.profiling import describe_columns, with_every_column, with_fraction
 from tabwright.operators.sketches import weighted_quantiles
 from tabwright.runtime import union_all
 
@@ -104,7 +104,7 @@ def describe_merged(frames: Sources, key: str, columns: Sequence[str]) -> DataFr
     within = F.zeroifnull(F.col("stddev") ** 2 * (n - 1))
     between = (mean - F.col("overall")) ** 2 * n
     n_finite = F.sum(n * weight)
-    return (
+    pooled = (
         strata.withColumn("overall", overall)
         .groupBy("column_name")
         .agg(
@@ -116,6 +116,7 @@ def describe_merged(frames: Sources, key: str, columns: Sequence[str]) -> DataFr
             F.max("max").alias("max"),
         )
     )
+    return with_every_column(pooled, columns, counts=["n", "n_finite"])
 
 
 def merged_quantiles(

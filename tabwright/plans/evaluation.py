@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators import confusion, ranking
-from tabwright.runtime import literal_frame
+from tabwright.operators.profiling import with_every_column
 from tabwright.schema import KEY, LABEL, USERS
 from tabwright.sources.tables import read_table
 
@@ -33,7 +33,8 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auc_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each model's exact AUC within each category, to find the users it ranks badly."""
-    return ranking.roc_auc(_scores(spark, data_dir), "probability", LABEL, [MODEL, "feature_2"])
+    predictions = _predictions(spark, data_dir)
+    return ranking.roc_auc(predictions, "probability", LABEL, [MODEL, "feature_2"])
 
 
 def auc_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +86,5 @@ def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the AUC of each numeric feature alone: a baseline, and a check for leaked labels."""
     samples = read_table(spark, data_dir, "labelled_samples")
     values = samples.unpivot(LABEL, list(USERS.numeric), "column_name", "value")
-    names = literal_frame(spark, [(name,) for name in USERS.numeric], "column_name string")
     areas = ranking.roc_auc(values, "value", LABEL, ["column_name"])
-    return names.join(areas, "column_name", "left").fillna(0, ["n_positive", "n_negative"])
+    return with_every_column(areas, USERS.numeric, counts=["n_positive", "n_negative"])

@@ -23,9 +23,13 @@ def score_requests(requests: DataFrame, model_path: str) -> DataFrame:
     return scored.select("request_id", KEY, "status", "probability", "prediction")
 
 
+def write_predictions(spark: SparkSession, data_dir: str, model_path: str, path: str) -> DataFrame:
+    """Score the new samples with a saved classifier into the table at ``path``."""
+    return write_table(score_requests(read_table(spark, data_dir, "new_samples"), model_path), path)
+
+
 def score_new_samples(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save a forest to ``<output>/model`` and write its scores to ``<output>/predictions``."""
     output = output or new_folder(spark, "scoring")
     train_and_save(spark, data_dir, "forest", f"{output}/model")
-    predictions = score_requests(read_table(spark, data_dir, "new_samples"), f"{output}/model")
-    return write_table(predictions, f"{output}/predictions")
+    return write_predictions(spark, data_dir, f"{output}/model", f"{output}/predictions")

@@ -1,47 +1,41 @@
 """JSON Lines: one object per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tabwright.functions import json_text
-from tabwright.sources.lines import LINE, OnMalformed, read_lines, records, skip_blank
+from tabwright.sources.lines import LINE, RECORD, OnMalformed, read_lines, records, skip_blank
 from tabwright.sources.storage import REASON
 
 MAX_INFERRED_FIELDS = 10_000
 
-_MISFIT = "_misfit"
-
 
 def _struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
 def parse_json(lines: DataFrame, schema: StructType | str) -> DataFrame:
-    """Add the top-level fields that ``schema`` declares, and the reason ``not_object``.
+    """Parse the top-level fields that ``schema`` declares; the only reason is ``not_object``.
 
     Other fields are ignored and a repeated name takes its last value. A value of the wrong kind
     costs only its own field, never the line; a quoted number still counts as a double. Flat lines
     that fit the schema are parsed once, and only the rest take the slower way through tokens.
     """
     schema = _struct(schema)
-    line, typed, tokens = F.col(LINE), F.col("_typed"), F.col("_tokens")
-    with_misfit = StructType([*schema.fields, StructField(_MISFIT, StringType())])
-    options = {**json_text.STRICT_JSON, "columnNameOfCorruptRecord": _MISFIT}
-    fits = F.col("_fits")
+    line, typed, fits, tokens = map(F.col, (LINE, "_typed", "_fits", "_tokens"))
     parsed = (
-        lines.withColumn("_typed", F.from_json(line, with_misfit, options))
-        .withColumn("_fits", typed.isNotNull() & typed[_MISFIT].isNull() & json_text.is_flat(line))
+        lines.withColumn("_typed", json_text.parse_noting_misfits(line, schema))
+        .withColumn("_fits", json_text.is_read_exactly(line, typed, schema))
         .withColumn("_tokens", json_text.named_tokens(F.when(~fits, line), schema.names))
     )
-    fields = {
-        field.name: F.when(fits, typed[field.name]).otherwise(
-            json_text.token_value(tokens[json_text.STRING_TAG + field.name], field.dataType)
-        )
-        for field in schema
-    }
-    reason = F.when(~fits & tokens.isNull(), "not_object")
-    return parsed.withColumns({**fields, REASON: reason}).drop("_typed", "_fits", "_tokens")
+
+    def value_of(field: StructField) -> Column:
+        converted = json_text.token_value(tokens[json_text.STRING_TAG + field.name], field.dataType)
+        return F.when(fits, typed[field.name]).otherwise(converted).alias(field.name)
+
+    record, reason = F.struct(*map(value_of, schema)), F.when(~fits & tokens.isNull(), "not_object")
+    return parsed.withColumns({RECORD: record, REASON: reason}).drop("_typed", "_fits", "_tokens")
 
 
 def infer_fields(lines: DataFrame) -> DataFrame:
@@ -102,4 +96,4 @@ def read_json(
     """Read JSON Lines files. Without a ``schema``, an extra pass over all lines infers one."""
     lines = skip_blank(read_lines(spark, path))
     schema = infer_schema(lines) if schema is None else _struct(schema)
-    return records(parse_json(lines, schema), schema.names, on_malformed)
+    return records(parse_json(lines, schema), on_malformed)

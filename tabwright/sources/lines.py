@@ -1,11 +1,13 @@
 """Text files as rows of lines, and what becomes of lines that cannot be parsed.
 
-A *parser* takes rows with a ``line_text`` and adds one column per field and a ``reason``, which is
+A *parser* takes rows with a ``line_text`` and adds the struct ``record`` and a ``reason``, which is
 null for a well-formed line. It works alike on files, on stored lines and on streams.
 """
 
-from collections.abc import Sequence
-from typing import Literal
+import operator
+from collections.abc import Mapping
+from functools import reduce
+from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from tabwright.sources.storage import REASON, Sifted, new_folder, write_sifted,
 
 FILE = "file_name"
 LINE = "line_text"
+RECORD = "record"
 
 OnMalformed = Literal["fail", "null", "drop"]
 
@@ -55,32 +58,32 @@ def skip_blank(lines: DataFrame) -> DataFrame:
     return lines.where(~is_blank(F.col(LINE)))
 
 
-def with_field_reason(parsed: DataFrame, fields: Sequence[str], allow_empty: bool) -> DataFrame:
-    """Add the ``reason`` of a format whose text fields are all required."""
-    values = F.array(*fields)
-    reason = F.when(F.greatest(F.lit(False), *map(F.isnull, fields)), "missing_field")
+def with_text_record(lines: DataFrame, fields: Mapping[str, Column], allow_empty: bool) -> DataFrame:
+    """Add ``record`` and ``reason`` for a format whose text fields are all required."""
+    values = [F.col(RECORD)[name] for name in fields]
+    reason = F.when(reduce(operator.or_, map(F.isnull, values)), "missing_field")
     if not allow_empty:
-        reason = reason.when(F.array_contains(values, ""), "empty_field")
-    return parsed.withColumn(REASON, reason)
+        reason = reason.when(F.lit("").isin(values), "empty_field")
+    record = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return lines.withColumn(RECORD, record).withColumn(REASON, reason)
 
 
-def records(parsed: DataFrame, fields: Sequence[str], on_malformed: OnMalformed) -> DataFrame:
+def records(parsed: DataFrame, on_malformed: OnMalformed) -> DataFrame:
     """The fields of parsed lines. A malformed line fails the job, gives nulls, or is dropped."""
-    well_formed = F.col(REASON).isNull()
-    if on_malformed == "null":
-        return parsed.select(*(F.when(well_formed, parsed[name]).alias(name) for name in fields))
+    if on_malformed not in get_args(OnMalformed):
+        raise ValueError(f"on_malformed must be one of {get_args(OnMalformed)}: {on_malformed!r}")
+    found = F.when(F.isnull(REASON), F.array(RECORD))
     if on_malformed == "fail":
         message = F.format_string("Malformed line (%s) in %s: %s", REASON, FILE, LINE)
-        well_formed = F.when(well_formed, True).otherwise(F.raise_error(message))
-    elif on_malformed != "drop":
-        raise ValueError(f"on_malformed must be fail, null or drop, not {on_malformed!r}")
+        found = found.otherwise(F.raise_error(message))
     # A filter would be pushed below the parser and parse every line a second time.
-    return parsed.select(F.inline(F.when(well_formed, F.array(F.struct(*fields)))))
+    return parsed.select(F.inline_outer(found) if on_malformed == "null" else F.inline(found))
 
 
-def keep_text_of_malformed(parsed: DataFrame) -> DataFrame:
-    """Clear the text of well-formed lines, whose fields say the same in less space."""
-    return parsed.withColumn(LINE, F.when(F.col(REASON).isNotNull(), F.col(LINE)))
+def storable(parsed: DataFrame) -> DataFrame:
+    """Parsed lines with their fields as columns, and with their text only if they are malformed."""
+    text = F.when(F.isnotnull(REASON), F.col(LINE))
+    return parsed.withColumn(LINE, text).select("*", f"{RECORD}.*").drop(RECORD)
 
 
 def store_records(parsed: DataFrame, path: str) -> Sifted:
@@ -88,5 +91,5 @@ def store_records(parsed: DataFrame, path: str) -> Sifted:
 
     Later steps read Parquet, so the text is parsed once however often its records are used.
     """
-    stored = write_sifted(keep_text_of_malformed(parsed), path)
+    stored = write_sifted(storable(parsed), path)
     return Sifted(stored.accepted.drop(FILE, LINE), stored.quarantine.select(FILE, LINE, REASON))

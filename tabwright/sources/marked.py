@@ -13,7 +13,7 @@ from tabwright.sources.lines import (
     read_lines,
     records,
     skip_blank,
-    with_field_reason,
+    with_text_record,
 )
 
 
@@ -28,7 +28,7 @@ def _markers(fields: Sequence[str]) -> list[str]:
 def parse_marked(
     lines: DataFrame, fields: Sequence[str], positional: bool = False, trim: bool = True
 ) -> DataFrame:
-    """Add ``fields`` as text, and the reason ``missing_field`` or ``empty_field``.
+    """Parse ``fields`` as text; the reasons are ``missing_field`` and ``empty_field``.
 
     A value runs from its marker's first occurrence to the next marker or the end of the line; text
     before the first marker is ignored. With ``positional`` the values are dealt to the fields in
@@ -43,8 +43,8 @@ def parse_marked(
         cut = cut.withColumn("_markers", F.regexp_extract_all(line, F.lit(any_marker), 0))
         places = [F.array_position("_markers", marker).cast("int") for marker in markers]
     values = [F.when(place > 0, F.get("_pieces", place)) for place in places]
-    parsed = cut.withColumns(dict(zip(fields, map(F.trim, values) if trim else values)))
-    return with_field_reason(parsed.drop("_pieces", "_markers"), fields, allow_empty=positional)
+    named = dict(zip(fields, map(F.trim, values) if trim else values))
+    return with_text_record(cut, named, allow_empty=positional).drop("_pieces", "_markers")
 
 
 def read_marked(
@@ -57,4 +57,4 @@ def read_marked(
 ) -> DataFrame:
     """Read marker-delimited files into one text column per field; see `parse_marked`."""
     lines = skip_blank(read_lines(spark, path))
-    return records(parse_marked(lines, fields, positional, trim), fields, on_malformed)
+    return records(parse_marked(lines, fields, positional, trim), on_malformed)

@@ -11,23 +11,23 @@ from tabwright.sources.lines import (
     read_lines,
     records,
     skip_blank,
-    with_field_reason,
+    with_text_record,
 )
 
 
 def parse_tsv(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add the leading fields exactly as written, and ``missing_field`` or ``empty_field``.
+    """Parse the leading fields exactly as written; reasons are ``missing_field``, ``empty_field``.
 
     Further fields are ignored. Spark's CSV reader would report such a line as corrupt and cannot
     tell an empty field from an absent one, which is why the line is split here.
     """
     pieces = F.split(LINE, "\t", len(columns) + 1)
-    parsed = lines.withColumns({name: F.get(pieces, place) for place, name in enumerate(columns)})
-    return with_field_reason(parsed, columns, allow_empty=False)
+    fields = {name: F.get(pieces, place) for place, name in enumerate(columns)}
+    return with_text_record(lines, fields, allow_empty=False)
 
 
 def read_tsv(
     spark: SparkSession, path: str, columns: Sequence[str], on_malformed: OnMalformed = "fail"
 ) -> DataFrame:
     """Read tab-separated files into the text ``columns``; see `parse_tsv`."""
-    return records(parse_tsv(skip_blank(read_lines(spark, path)), columns), columns, on_malformed)
+    return records(parse_tsv(skip_blank(read_lines(spark, path)), columns), on_malformed)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabwright.functions.numbers import is_binary
 from tabwright.operators.merge import HotKey, find_hot_keys
@@ -11,10 +12,9 @@ from tabwright.schema import JSON_RECORD, KEY, LABEL, SIGNED_OUT_USER, SOURCE_TA
 from tabwright.sources.batch_table import BatchTable
 from tabwright.sources.inbox import Inbox
 from tabwright.sources.json_lines import parse_json
-from tabwright.sources.lines import FILE, LINE, keep_text_of_malformed, skip_blank
+from tabwright.sources.lines import FILE, LINE, skip_blank, storable
 from tabwright.sources.storage import PART, REASON, Sifted, with_part
 from tabwright.streaming.sinks import Running, Target
-from pyspark.sql.types import StructType
 
 _HOT_KEYS = "value string, source string, salts int"
 
@@ -26,7 +26,7 @@ def ingest_json_features(inbox: Inbox, target: Target) -> Running:
     they cannot drift apart after a failure. `read_quarantine` returns them.
     """
     parsed = parse_json(skip_blank(inbox.stream("json_lines")), JSON_RECORD)
-    query, read = target.append(with_part(keep_text_of_malformed(parsed)), PART)
+    query, read = target.append(with_part(storable(parsed)), PART)
     return Running(query, lambda: Sifted.of(read()).accepted.drop(LINE))
 
 

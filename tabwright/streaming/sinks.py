@@ -1,8 +1,8 @@
 """Starting streams whose tables neither lose nor double rows across restarts."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
-from typing import Any, NamedTuple
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -37,12 +37,12 @@ class Target:
     """Where a stream keeps its ``table`` and ``checkpoint``, and how it runs.
 
     Starting a job again with the same folder resumes it. By default it stops once it has caught
-    up; ``trigger={"processingTime": "1 minute"}`` keeps it running. ``state_partitions`` is fixed
-    by the first start and defaults to the session's shuffle partitions.
+    up; ``every="1 minute"`` keeps it running. ``state_partitions`` is fixed by the first start
+    and defaults to the session's shuffle partitions.
     """
 
     folder: str
-    trigger: Mapping[str, Any] = field(default_factory=lambda: {"availableNow": True})
+    every: str | None = None
     state_partitions: int | None = None
 
     @property
@@ -75,11 +75,12 @@ class Target:
         settings = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         before = {name: spark.conf.get(name, None) for name in settings}
         try:
             for name, value in settings.items():
                 spark.conf.set(name, value)
-            return writer.trigger(**self.trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
         finally:
             for name, value in before.items():
                 if value is None:
