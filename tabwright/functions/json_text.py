@@ -1,15 +1,15 @@
 """Strict reading of one JSON object from a line of text.
 
 Spark's JSON parser stops after the first value of a line, so it reads half of two glued records
-without complaint, and when asked for text it no longer tells ``17`` from ``"17"``. The expressions
-here close both gaps while leaving the parsing itself to ``from_json``.
+without complaint. It also reports a quoted number like a syntax error, and when asked for text it
+no longer tells ``17`` from ``"17"``. The expressions here close these gaps and leave the parsing
+itself to ``from_json``.
 
-A *token* is a field's value as text: a string is decoded and starts with `STRING_TAG`, and any
-other value is its JSON text. Field names carry the tag too.
+They do so through *tokens*. A token is a field's value as text: a string is decoded and starts with
+a tag character, and any other value is its JSON text. Field names carry the tag too.
 """
 
 import operator
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -28,75 +28,62 @@ from pyspark.sql.types import (
 
 from tabwright.functions.numbers import parse_number
 
-STRING_TAG = "'"
-
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
-_STRING_BODY = r'((?:[^"\\]++|\\.)*+)'
+_TAG = "'"
 _SEAL = "seal"
 _MISFIT = "_misfit"
-
-# Spellings of infinity that Spark's parser accepts beyond Infinity and -Infinity.
-_NONSTANDARD_INFINITY = r"INF|\+Infinity"
+_STRING_BODY = r'((?:[^"\\]++|\\.)*+)'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
 
-def parse_noting_misfits(text: Column, schema: StructType) -> Column:
+def _parse(text: Column, schema: StructType) -> Column:
     """``from_json`` with an extra field that is set on any error of syntax or type."""
     with_note = StructType([*schema.fields, StructField(_MISFIT, StringType())])
     return F.from_json(text, with_note, {**_STRICT, "columnNameOfCorruptRecord": _MISFIT})
 
 
-def is_read_exactly(line: Column, parsed: Column, schema: StructType) -> Column:
-    """A cheap proof that `parse_noting_misfits` got the line right; most flat objects pass it."""
-    checks = [
-        parsed[_MISFIT].isNull(),
-        line.endswith("}") & (F.instr(line, "}") == F.length(line)),
-        ~line.contains("INF") & ~line.contains("+Infinity"),
-    ]
-    # In a text field the parser puts a bare NaN or infinity in quotes.
-    texts = (parsed[field.name] for field in schema if isinstance(field.dataType, StringType))
-    checks += [text.isNull() | ~text.startswith('"') for text in texts]
-    return reduce(operator.and_, checks)
+def _has_odd_infinity(text: Column) -> Column:
+    """True for the spellings that Spark's parser accepts beyond Infinity and -Infinity."""
+    return text.contains("INF") | text.contains("+Infinity")
 
 
-def _whole_object(line: Column, fields: DataType) -> Column:
+def _tokens(line: Column, fields: DataType) -> Column:
     """The line's tokens as ``fields``, or null unless the line is exactly one JSON object.
 
     The line is parsed as the first of two array elements. The second has an untagged name, which no
     line can produce, so it is found in second place only if the first took up the entire line.
     """
-    tagged = F.regexp_replace(line, f'"{_STRING_BODY}"', f'"{STRING_TAG}$1"')
+    tagged = F.regexp_replace(line, f'"{_STRING_BODY}"', f'"{_TAG}$1"')
     sealed = F.concat(F.lit('{"pair":['), tagged, F.lit(f',{{"{_SEAL}":1}}]}}'))
-    parsed = parse_noting_misfits(sealed, StructType([StructField("pair", ArrayType(fields))]))
-    first, second = (F.get(parsed["pair"], place) for place in (0, 1))
-    standard = ~F.regexp_replace(line, f'"{_STRING_BODY}"', "").rlike(_NONSTANDARD_INFINITY)
-    return F.when(parsed[_MISFIT].isNull() & second[_SEAL].isNotNull() & standard, first)
+    outside_strings = F.regexp_replace(line, f'"{_STRING_BODY}"', "")
 
+    def first_if_sealed(parsed: Column) -> Column:
+        first, second = (F.get(parsed["pair"], place) for place in (0, 1))
+        return F.when(parsed[_MISFIT].isNull() & second[_SEAL].isNotNull(), first)
 
-def named_tokens(line: Column, names: Sequence[str]) -> Column:
-    """A struct with the last token of each tagged name, or null if the line is no object."""
-    fields = [_SEAL, *(STRING_TAG + name for name in names)]
-    return _whole_object(line, StructType([StructField(name, StringType()) for name in fields]))
+    parsed = _parse(sealed, StructType([StructField("pair", ArrayType(fields))]))
+    standard = ~(_has_odd_infinity(line) & _has_odd_infinity(outside_strings))
+    return F.when(standard, _once(parsed, first_if_sealed))
 
 
-def all_tokens(line: Column) -> Column:
-    """A map of every tagged name to its token, repeats included; null if the line is no object."""
-    return _whole_object(line, MapType(StringType(), StringType()))
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once; Spark shares no work inside a branch."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def token_text(token: Column) -> Column:
     """The decoded string that a token stands for, or the JSON text of any other value."""
     # The parser writes bare NaN and infinities back in quotes.
     return (
-        F.when(token.startswith(STRING_TAG), F.substr(token, F.lit(len(STRING_TAG) + 1)))
+        F.when(token.startswith(_TAG), F.substr(token, F.lit(len(_TAG) + 1)))
         .when(token.startswith('"'), F.btrim(token, F.lit('"')))
-        .otherwise(F.regexp_replace(token, f'"{STRING_TAG}{_STRING_BODY}"', '"$1"'))
+        .otherwise(F.regexp_replace(token, f'"{_TAG}{_STRING_BODY}"', '"$1"'))
     )
 
 
 def token_kind(token: Column) -> Column:
     """One of string, struct, array, boolean, bigint and double; null for a JSON null."""
     return (
-        F.when(token.startswith(STRING_TAG), "string")
+        F.when(token.startswith(_TAG), "string")
         .when(token.startswith("{"), "struct")
         .when(token.startswith("["), "array")
         .when(token.isin("true", "false"), "boolean")
@@ -109,11 +96,7 @@ def _integer(token: Column) -> Column:
     return F.when(token.rlike(r"\A-?[0-9]++\z"), token.try_cast("bigint"))
 
 
-def token_value(token: Column, dtype: DataType) -> Column:
-    """A token as a value of ``dtype``, or null if it is of another kind.
-
-    Fractional types also accept strings of number text; integer types accept JSON integers only.
-    """
+def _token_value(token: Column, dtype: DataType) -> Column:
     if isinstance(dtype, IntegralType):
         return _integer(token).try_cast(dtype)
     if isinstance(dtype, BooleanType):
@@ -123,3 +106,38 @@ def token_value(token: Column, dtype: DataType) -> Column:
     if isinstance(dtype, ArrayType | MapType | StructType):
         return F.from_json(token_text(token), dtype, _STRICT)
     return token_text(token).try_cast(dtype)
+
+
+def all_tokens(line: Column) -> Column:
+    """A map of every tagged name to its token, repeats included; null if the line is no object."""
+    return _tokens(line, MapType(StringType(), StringType()))
+
+
+def json_record(line: Column, schema: StructType) -> Column:
+    """The line's top-level fields as ``schema``, or null unless it is exactly one JSON object.
+
+    A value of the wrong kind is null, except that fractional types accept strings of number text.
+    A flat line that fits the schema is parsed once; only the others take the way through tokens.
+    """
+    token_names = [_SEAL, *(_TAG + name for name in schema.names)]
+    as_tokens = StructType([StructField(name, StringType()) for name in token_names])
+
+    def converted(tokens: Column) -> Column:
+        values = (_token_value(tokens[_TAG + f.name], f.dataType).alias(f.name) for f in schema)
+        return F.when(tokens.isNotNull(), F.struct(*values))
+
+    def checked(typed: Column) -> Column:
+        texts = (typed[field.name] for field in schema if isinstance(field.dataType, StringType))
+        proofs = [
+            typed[_MISFIT].isNull(),
+            # The first closing brace ends the line, so nothing can follow the object.
+            F.octet_length(F.substring_index(line, "}", 1)) + 1 == F.octet_length(line),
+            ~_has_odd_infinity(line),
+            *(text.isNull() | ~text.startswith('"') for text in texts),
+        ]
+        direct = F.struct(*(typed[name].alias(name) for name in schema.names))
+        return F.when(reduce(operator.and_, proofs), direct).otherwise(
+            _once(_tokens(line, as_tokens), converted)
+        )
+
+    return _once(_parse(line, schema), checked)

@@ -1,7 +1,7 @@
 """Reading numbers from text, and telling usable numbers from missing ones."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,13 +33,14 @@ def to_number(value: Column, dtype: DataType, target: DataType | str = "double")
 
 
 def is_finite(number: Column) -> Column:
-    """True unless the number is null, NaN or infinite; never null."""
-    return F.coalesce(F.abs(number.cast("double")) < math.inf, F.lit(False))
+    """True unless the number is null, infinite or NaN (which Spark orders last); never null."""
+    return number.isNotNull() & (number > -math.inf) & (number < math.inf)
 
 
 def finite_or_null(number: Column) -> Column:
     """The number as a double if it is finite, so that aggregates skip the other values."""
-    return F.when(is_finite(number), number.cast("double"))
+    double = number.cast("double")
+    return F.when(F.abs(double) < math.inf, double)
 
 
 def is_nan(value: Column, dtype: DataType) -> Column:
@@ -53,9 +54,10 @@ def is_nan(value: Column, dtype: DataType) -> Column:
 
 def is_binary(label: Column) -> Column:
     """True for the labels 0 and 1; never null."""
-    return F.coalesce(label.isin(0, 1), F.lit(False))
+    return label.isNotNull() & label.isin(0, 1)
 
 
-def double_array(values: Iterable[float]) -> Column:
-    """A constant array of finite doubles, built with one call into the JVM however long it is."""
-    return F.expr(f"array({', '.join(f'{value!r}D' for value in values)})").cast("array<double>")
+def double_array(values: Sequence[float]) -> Column:
+    """A constant array of doubles as one small expression, however long the array is."""
+    texts = F.split(F.lit(",".join(map(repr, values))), ",") if values else F.array()
+    return texts.cast("array<double>")

@@ -50,8 +50,7 @@ def compare_models(
     ``models`` are names of `CLASSIFIERS`, or fitting functions under names of the caller's choice.
     """
     fits = models if isinstance(models, Mapping) else {name: CLASSIFIERS[name] for name in models}
-    with training_set(train) as rows:
-        n_train, fitted = rows.count(), fit_models(rows, fits)
-    return evaluate_models(fitted, test).select(
-        "model", F.lit(n_train).cast("bigint").alias("n_train"), "n_test", *_METRICS
-    )
+    with training_set(train) as shared:
+        fitted = fit_models(shared, fits)
+    n_train = F.lit(shared.n_rows).cast("bigint").alias("n_train")
+    return evaluate_models(fitted, test).select("model", n_train, "n_test", *_METRICS)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwright.operators.validation import has_features
-from tabwright.sources.storage import new_folder, write_table
+from tabwright.sources.storage import pinned
 
 FEATURES = "features"
 
@@ -41,7 +41,7 @@ def rank_categories(df: DataFrame, column: str) -> DataFrame:
     numbered = _category_counts(df, column).withColumns(
         {"block": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
     )
-    numbered = write_table(numbered, new_folder(df.sparkSession, "vocabulary"))
+    numbered = pinned(numbered, "vocabulary")
     blocks = numbered.groupBy("block").agg(F.count("*").alias("size"), F.max("serial").alias("last"))
     last_index = F.sum("size").over(Window.orderBy("block")) - 1
     shifts = blocks.select("block", (last_index - F.col("last")).alias("shift"))

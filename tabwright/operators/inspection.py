@@ -32,18 +32,19 @@ def coefficients(
 
 def training_summary(model: LogisticRegressionModel, train: DataFrame) -> DataFrame:
     """The mean log loss after each iteration, then the final model's exact AUC and accuracy."""
-    history = model.summary.objectiveHistory
-    losses = [("objective", iteration, loss) for iteration, loss in enumerate(history)]
-    scored = predict(model, train)
+    spark, scored = train.sparkSession, predict(model, train)
     right = (F.col("prediction") == F.col(LABEL)).cast("double")
-    finals = {
-        "auc": roc_auc(scored, "probability", LABEL).select(F.col("auc").alias("value")),
-        "accuracy": scored.agg(F.avg(right).alias("value")),
-    }
-    reports = [literal_frame(train.sparkSession, losses, "metric string, iteration int, value double")]
-    for metric, value in finals.items():
-        reports.append(value.withColumns({"metric": F.lit(metric), "iteration": F.lit(len(history) - 1)}))
-    return union_all(reports)
+    auc, accuracy = run_together(
+        spark,
+        [
+            lambda: roc_auc(scored, "probability", LABEL).first().auc,
+            lambda: scored.agg(F.avg(right)).first()[0],
+        ],
+    )
+    rows = [("objective", *step) for step in enumerate(model.summary.objectiveHistory)]
+    last = len(rows) - 1
+    rows += [("auc", last, auc), ("accuracy", last, accuracy)]
+    return literal_frame(spark, rows, "metric string, iteration int, value double")
 
 
 def tree_rules(

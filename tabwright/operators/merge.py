@@ -67,8 +67,7 @@ def _salted(df: DataFrame, source: str, key: str, hot_keys: Sequence[HotKey]) ->
     draw = F.pmod(F.hash(F.spark_partition_id(), *content), salts)
     own_salts = (
         F.when(~df[key].isin(values), F.array(F.lit(0)))
-        # Declared non-null, as a stream's join state must have one schema in every batch.
-        .when(scattered, F.array(F.coalesce(draw, F.lit(0))))
+        .when(scattered, F.array(draw))
         .otherwise(F.sequence(F.lit(0), salts - 1))
     )
     return df.where(df[key].isNotNull()).withColumn(_SALT, F.explode(own_salts))
@@ -87,7 +86,7 @@ def merge_sources(frames: Sources, key: str, hot_keys: Sequence[HotKey] | None =
     """Every combination of one row per source with the same key, which appears once.
 
     Null and unmatched keys drop out and repeated keys multiply. ``hot_keys`` are looked for unless
-    given; streams must give them. No side is forced into a broadcast, since all grow with the data.
+    given. No side is forced into a broadcast, since all grow with the data.
     """
     _check_joinable(frames, key)
     if hot_keys is None:

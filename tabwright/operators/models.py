@@ -5,8 +5,9 @@ Training rows have a vector ``features`` and a ``label`` of 0 or 1. Every estima
 
 import math
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.classification import (
@@ -24,68 +25,82 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.operators.features import FEATURES
-from tabwright.runtime import SEED, cached, is_cached, run_together
+from tabwright.runtime import SEED, cached, run_together
 from tabwright.schema import LABEL
+from tabwright.sources.storage import enable_checkpoints
 
 THRESHOLD = 0.5
 
 # With fewer rows, scheduling a task takes longer than running it.
-MIN_ROWS_PER_TASK = 20_000
-# With more rows per core, the scan has partitions enough and a shuffle would not pay.
-MAX_ROWS_TO_REARRANGE = 1_000_000
+MIN_ROWS_PER_TASK = 25_000
 
-Fit = Callable[[DataFrame], Model]
+
+class TrainingSet(NamedTuple):
+    """Cached training rows that several fits share; see `training_set`."""
+
+    rows: DataFrame
+    n_rows: int
+
+
+Train = DataFrame | TrainingSet
+Fit = Callable[[Train], Model]
 
 
 @contextmanager
-def training_set(train: DataFrame, *extra: str) -> Iterator[DataFrame]:
+def training_set(train: Train, *extra: str) -> Iterator[TrainingSet]:
     """Label, features and ``extra`` columns, cached for the many passes that fitting makes.
 
-    A frame that is cached already is used as it is.
+    Every pass waits for its largest partition and pays for each one, so the rows are dealt anew if
+    they lie in lopsided or needlessly many partitions. Otherwise nothing is shuffled.
     """
-    if is_cached(train):
+    if isinstance(train, TrainingSet):
         yield train
         return
-    n_rows, cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
-    if n_rows == 0:
-        raise ValueError("There are no rows to train on.")
-    rows = train.select(LABEL, FEATURES, *extra)
-    if n_rows <= MAX_ROWS_TO_REARRANGE * cores:
-        tasks = min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK))
-        # Sorted rows give a recomputed partition the bootstrap weights that the lost one had.
-        rows = rows.repartition(tasks).sortWithinPartitions(*rows.columns)
-    with cached(rows):
-        yield rows
-
-
-def fit(estimator: Estimator, train: DataFrame) -> Model:
-    """Fit an MLlib classifier to the cached training rows."""
-    with training_set(train) as rows:
+    spark = train.sparkSession
+    enable_checkpoints(spark)
+    with ExitStack() as caches:
+        rows = caches.enter_context(cached(train.select(LABEL, FEATURES, *extra)))
+        sizes = rows.groupBy(F.spark_partition_id()).count()
+        partitions, n_rows, largest = sizes.agg(F.count("*"), F.sum("count"), F.max("count")).first()
+        if not n_rows:
+            raise ValueError("There are no rows to train on.")
+        most_tasks = math.ceil(n_rows / MIN_ROWS_PER_TASK)
+        tasks = min(most_tasks, max(partitions, spark.sparkContext.defaultParallelism))
+        if partitions > most_tasks or largest > 2 * n_rows / tasks:
+            # Sorted rows give a recomputed partition the bootstrap weights that the lost one had.
+            dealt = rows.repartition(tasks).sortWithinPartitions(F.xxhash64(*rows.columns))
+            rows = caches.enter_context(cached(dealt))
+        yield TrainingSet(rows, n_rows)
+
+
+def fit(estimator: Estimator, train: Train) -> Model:
+    """Fit any MLlib classifier; ``partial(fit, estimator)`` serves wherever a `Fit` is asked for."""
+    with training_set(train) as (rows, _):
         if isinstance(estimator, DecisionTreeClassifier | RandomForestClassifier):
             # Saves a pass, and keeps a class-1 score even if no training row has that class.
             rows = rows.withMetadata(LABEL, {"ml_attr": {"type": "nominal", "num_vals": 2}})
         return estimator.fit(rows)
 
 
-def fit_logistic(train: DataFrame, max_iter: int = 10, **params) -> LogisticRegressionModel:
+def fit_logistic(train: Train, max_iter: int = 10, **params) -> LogisticRegressionModel:
     """Logistic regression with an intercept and no penalty."""
     return fit(LogisticRegression(maxIter=max_iter, **params), train)
 
 
 def fit_tree(
-    train: DataFrame, max_depth: int = 3, seed: int = SEED, **params
+    train: Train, max_depth: int = 3, seed: int = SEED, **params
 ) -> DecisionTreeClassificationModel:
     """One decision tree, split by Gini impurity over 32 bins."""
     return fit(DecisionTreeClassifier(maxDepth=max_depth, seed=seed, **params), train)
 
 
-def fit_forest(train: DataFrame, seed: int = SEED, **params) -> RandomForestClassificationModel:
+def fit_forest(train: Train, seed: int = SEED, **params) -> RandomForestClassificationModel:
     """A random forest of 20 bootstrapped trees of depth 5."""
     return fit(RandomForestClassifier(seed=seed, **params), train)
 
 
 def fit_boosted(
-    train: DataFrame, max_iter: int = 10, seed: int = SEED, **params
+    train: Train, max_iter: int = 10, seed: int = SEED, **params
 ) -> GBTClassificationModel:
     """Gradient-boosted trees of depth 5 with logistic loss and a step of 0.1."""
     return fit(GBTClassifier(maxIter=max_iter, seed=seed, **params), train)
@@ -99,10 +114,11 @@ CLASSIFIERS: dict[str, Fit] = {
 }
 
 
-def fit_models(train: DataFrame, fits: Mapping[str, Fit]) -> dict[str, Model]:
+def fit_models(train: Train, fits: Mapping[str, Fit]) -> dict[str, Model]:
     """Fit several classifiers at once on one cached copy of the training rows."""
-    with training_set(train) as rows:
-        fitted = run_together(train.sparkSession, [partial(step, rows) for step in fits.values()])
+    with training_set(train) as shared:
+        steps = [partial(step, shared) for step in fits.values()]
+        fitted = run_together(shared.rows.sparkSession, steps)
     return dict(zip(fits, fitted))
 
 
@@ -117,14 +133,13 @@ def predict(model: Transformer, df: DataFrame) -> DataFrame:
     The raw score is the model's own: log-odds for logistic regression, the leaf's count for a tree,
     the summed leaf shares for a forest and half the log-odds for boosted trees.
     """
-    scored = model.transform(df).select(
-        *(F.col("*"),),
-        vector_to_array("rawPrediction")[1].alias("raw_score"),
-        vector_to_array("probability")[1].alias("_probability"),
-    )
-    scored = scored.drop("rawPrediction", "probability", "prediction")
-    scored = scored.withColumnRenamed("_probability", "probability")
-    return scored.withColumn("prediction", predicted_class(F.col("probability")))
+    raw_score, probability = (vector_to_array(name)[1] for name in ("rawPrediction", "probability"))
+    scores = {
+        "rawPrediction": raw_score,
+        "probability": probability,
+        "prediction": predicted_class(probability),
+    }
+    return model.transform(df).withColumns(scores).withColumnRenamed("rawPrediction", "raw_score")
 
 
 def predict_all(models: Mapping[str, Transformer], df: DataFrame) -> DataFrame:

@@ -9,17 +9,19 @@ Rows count if their label is 0 or 1 and their score is finite. ``by`` names the
 groups that are evaluated apart, in which null is a value like any other.
 """
 
+import math
 from collections.abc import Sequence
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tabwright.functions.numbers import double_array, is_binary, is_finite
-from tabwright.runtime import shuffle_width
-from tabwright.sources.storage import new_folder, write_table
+from tabwright.runtime import SEED, shuffle_width, union_all
+from tabwright.sources.storage import pinned
 
 RANGES_PER_TASK = 4
+CUT_SAMPLE = 0.05
 MAX_BINS = 1_000
 
 # Each group brings up to 4 kB of bin edges.
@@ -58,15 +60,20 @@ def _score_counts(marked: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per group and distinct ``threshold`` with its ``pos``, ``neg`` and ``range``."""
     ranges = RANGES_PER_TASK * shuffle_width(marked.sparkSession)
     shares = [step / ranges for step in range(1, ranges)]
-    cuts = sorted(set(marked.approxQuantile("threshold", shares, 0.25 / ranges)))
+    sample = marked.sample(CUT_SAMPLE, SEED)
+    cuts = sorted(set(sample.approxQuantile("threshold", shares, 0.25 / ranges)))
     counts = marked.groupBy(*by, "threshold").agg(*_class_counts())
     return _with_range(counts, double_array(cuts), len(cuts))
 
 
+def _from_top(within: Sequence[str], order: str) -> WindowSpec:
+    ordered = Window.partitionBy(*within).orderBy(F.desc(order))
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def _above(name: str, within: Sequence[str], order: str) -> Column:
-    """The total of ``name`` over the rows ``within`` the same group that have a higher ``order``."""
-    higher = Window.partitionBy(*within).orderBy(F.desc(order))
-    return F.sum(name).over(higher.rowsBetween(Window.unboundedPreceding, 0)) - F.col(name)
+    """The total of ``name`` over the rows ``within`` the same group with a higher ``order``."""
+    return F.sum(name).over(_from_top(within, order)) - F.col(name)
 
 
 def _exact(count: Column | str) -> Column:
@@ -74,10 +81,6 @@ def _exact(count: Column | str) -> Column:
     return (F.col(count) if isinstance(count, str) else count).cast("decimal(18)")
 
 
-def _same_group(left: str, right: str, by: Sequence[str]) -> list[Column]:
-    return [F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in by]
-
-
 def _area_over_ranges(ranges: DataFrame, by: Sequence[str]) -> DataFrame:
     """ROC area from ranges with ``pos``, ``neg`` and the ``half_wins`` among their own rows.
 
@@ -118,28 +121,29 @@ def _points(df: DataFrame, score: str, label: str, by: Sequence[str]) -> DataFra
     """Per distinct threshold, the rows at it (``pos``, ``neg``) and from it up (``tp``, ``fp``)."""
     counts = _score_counts(_marked(df, score, label, by).where(F.isnotnull("threshold")), by)
     in_range, group = [*by, "range"], Window.partitionBy(*by)
-    offsets = (
+    # Each range is headed by a row that stands for all higher ranges, which spares a join.
+    heads = (
         counts.groupBy(*in_range)
         .agg(*_class_sums())
         .select(
             *in_range,
-            _above("pos", by, "range").alias("pos_offset"),
-            _above("neg", by, "range").alias("neg_offset"),
+            F.lit(math.inf).alias("threshold"),
             F.sum("pos").over(group).alias("n_positive"),
             F.sum("neg").over(group).alias("n_negative"),
+            *(_above(name, by, "range").alias(name) for name in ("pos", "neg")),
         )
     )
-    running = counts.withColumns(
-        {f"{name}_above": _above(name, in_range, "threshold") for name in ("pos", "neg")}
-    )
-    joined = running.alias("own").join(offsets.alias("all"), _same_group("own", "all", in_range))
-    return joined.select(
-        *(f"own.{name}" for name in (*by, "threshold", "pos", "neg")),
-        (F.col("pos_offset") + F.col("pos_above") + F.col("pos")).alias("tp"),
-        (F.col("neg_offset") + F.col("neg_above") + F.col("neg")).alias("fp"),
-        "n_positive",
-        "n_negative",
+    from_head = _from_top(in_range, "threshold")
+    points = union_all([heads, counts]).select(
+        *by,
+        "threshold",
+        "pos",
+        "neg",
+        F.sum("pos").over(from_head).alias("tp"),
+        F.sum("neg").over(from_head).alias("fp"),
+        *(F.first(name).over(from_head).alias(name) for name in ("n_positive", "n_negative")),
     )
+    return points.where(F.col("threshold") < math.inf)
 
 
 def roc_curve(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
@@ -245,18 +249,17 @@ def auc_interval(
 
 def _with_group_edges(rows: DataFrame, by: Sequence[str], n_edges: int) -> DataFrame:
     """Give every row the ``edges`` of its group: the distinct ones of ``n_edges`` quantiles."""
-    spark = rows.sparkSession
     shares = double_array([step / (n_edges + 1) for step in range(1, n_edges + 1)])
     quantiles = F.percentile_approx("threshold", shares, 20 * n_edges)
     edges = rows.groupBy(*by).agg(F.array_distinct(quantiles).alias("edges"))
     # Sketches depend on the order in which they are merged; written edges survive a retry as is.
-    edges = write_table(edges, new_folder(spark, "score-bins"))
+    edges = pinned(edges, "score-bins")
     if not by:
         return rows.withColumn("edges", edges.scalar())
     if edges.count() <= MAX_BROADCAST_GROUPS:
         edges = F.broadcast(edges)
-    joined = rows.alias("own").join(edges.alias("all"), _same_group("own", "all", by))
-    return joined.select("own.*", "edges")
+    same_group = [F.col(f"own.{name}").eqNullSafe(F.col(f"all.{name}")) for name in by]
+    return rows.alias("own").join(edges.alias("all"), same_group).select("own.*", "edges")
 
 
 def binned_roc_auc(

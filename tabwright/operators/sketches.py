@@ -10,7 +10,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.functions.numbers import finite_or_null
+from tabwright.functions.numbers import double_array, finite_or_null
 from tabwright.operators.keys import Sources
 from tabwright.operators.profiling import per_column
 from tabwright.runtime import literal_frame, union_all
@@ -25,9 +25,9 @@ THETA_BITS = 17
 # Counts are off by less than 0.04% of the rows.
 TRACKED_KEYS = 10_000
 
-# Ranks are off by at most the sum of both inverses: 0.05% of the rows.
+# Ranks are off by the inverse of the accuracy plus half a step: 0.06% of the rows.
 QUANTILE_ACCURACY = 10_000
-QUANTILE_STEPS = 2_500
+QUANTILE_STEPS = 1_000
 
 
 def _with_lane(df: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def weighted_quantiles(
     replaced by evenly spaced quantiles, which are then ranked together. That is cheap as long as
     there are few distinct weights. Each ``value`` is one that occurs, or null if there is none.
     """
-    steps = F.expr(f"array({','.join(f'{s / QUANTILE_STEPS}D' for s in range(1, QUANTILE_STEPS + 1))})")
+    steps = double_array([(step + 0.5) / QUANTILE_STEPS for step in range(QUANTILE_STEPS)])
 
     def measure(field) -> dict[str, Column]:
         finite = finite_or_null(F.col(field.name))

@@ -36,7 +36,7 @@ def assign_sides(
     else:
         drawn = df.withColumn("bucket", md5_bucket(df[key], seed, BUCKETS))
     cut = round(BUCKETS * train_weight / (train_weight + test_weight))
-    return drawn.withColumn("side", F.when(drawn.bucket < cut, TRAIN).when(drawn.bucket >= cut, TEST))
+    return drawn.withColumn("side", F.get(F.lit([TRAIN, TEST]), (drawn.bucket >= cut).cast("int")))
 
 
 def sides_of(assigned: DataFrame) -> tuple[DataFrame, DataFrame]:

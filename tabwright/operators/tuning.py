@@ -111,13 +111,13 @@ def cross_validate(
     its own binned copy of the rows, so lower it if the cluster is short of memory.
     """
     settings = [dict(zip(grid, values)) for values in product(*grid.values())]
-    with training_set(assign_folds(train, folds, seed, key), "fold") as rows:
-        aucs = _held_out_aucs(rows, estimator, settings, folds, parallelism)
+    with training_set(assign_folds(train, folds, seed, key), "fold") as shared:
+        aucs = _held_out_aucs(shared.rows, estimator, settings, folds, parallelism)
         if not all(aucs):
             raise ValueError("No fold holds both classes, so the settings cannot be compared.")
         means = [statistics.fmean(found) for found in aucs]
         best = means.index(max(means))
-        model = fit(_configured(estimator, settings[best]), rows)
+        model = fit(_configured(estimator, settings[best]), shared)
     table = [
         (*setting.values(), means[place], statistics.pstdev(aucs[place]), place == best)
         for place, setting in enumerate(settings)

@@ -7,15 +7,16 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.operators.merge import merge_sources
 from tabwright.operators.models import fit_logistic, predict
 from tabwright.operators.ranking import roc_auc
 from tabwright.operators.serving import fit_classifier
 from tabwright.operators.split import FOLDS, assign_folds
 from tabwright.operators.validation import is_usable
-from tabwright.plans.samples import merge_with_ready_day, usable_samples
+from tabwright.plans.samples import dated, usable_samples, with_ready_day
 from tabwright.runtime import literal_frame, run_together, union_all
 from tabwright.schema import KEY, LABEL, USERS
-from tabwright.sources.storage import new_folder, write_table
+from tabwright.sources.storage import pinned
 from tabwright.sources.tables import read_loaded_sources
 
 
@@ -34,7 +35,7 @@ def _score_parts(rows: DataFrame, part: str, training: Mapping[object, Column])
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every usable sample with a logistic model fitted to the four other folds of users."""
     folds = assign_folds(usable_samples(spark, data_dir), key=KEY).drop(KEY)
-    folds = write_table(folds, new_folder(spark, "folds"), ["fold"])
+    folds = pinned(folds, "folds", ["fold"])
     scored = _score_parts(folds, "fold", {fold: folds.fold != fold for fold in range(FOLDS)})
     return scored.select("sample_id", LABEL, "fold", "probability")
 
@@ -45,9 +46,10 @@ def retrain_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     A sample belongs to the week, from Monday, in which the last of its parts was loaded. The merge
     is written once, partitioned by week, so every fit reads only the weeks that it needs.
     """
-    samples = merge_with_ready_day(read_loaded_sources(spark, data_dir)).where(is_usable(USERS))
-    samples = samples.select(LABEL, *USERS.features, F.trunc("ready_day", "week").alias("week_start"))
-    samples = write_table(samples, new_folder(spark, "weeks"), ["week_start"])
+    merged = with_ready_day(merge_sources(dated(read_loaded_sources(spark, data_dir)), KEY))
+    monday = F.trunc("ready_day", "week").alias("week_start")
+    samples = merged.where(is_usable(USERS)).select(LABEL, *USERS.features, monday)
+    samples = pinned(samples, "weeks", ["week_start"])
 
     weeks = sorted(samples.groupBy("week_start").count().collect())
     earlier = accumulate(n_rows for _, n_rows in weeks)

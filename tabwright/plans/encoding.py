@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tabwright.operators import features
 from tabwright.operators.columns import select_model_columns
 from tabwright.operators.features import FEATURES
+from tabwright.operators.incremental import drop_repeats
 from tabwright.operators.serving import encode_checked
 from tabwright.operators.split import TRAIN, assign_sides
 from tabwright.operators.validation import list_problems, set_aside_unusable
 from tabwright.plans.reports import profile_reports, publish
-from tabwright.plans.samples import distinct_requests, merge_typed, usable_samples
-from tabwright.runtime import run_together
+from tabwright.plans.samples import merge_typed, usable_samples
+from tabwright.runtime import run_together, union_all
 from tabwright.schema import KEY, LABEL, USERS
 from tabwright.sources.storage import new_folder, write_table
 from tabwright.sources.tables import read_sources, read_table
@@ -84,7 +85,7 @@ def encode_new_samples(spark: SparkSession, data_dir: str, output: str | None =
     path = output or new_folder(spark, "encoding")
     samples = usable_samples(spark, data_dir)
     features.fit_features(samples, USERS.categorical, USERS.numeric, "keep").save(path)
-    requests = distinct_requests(read_table(spark, data_dir, "new_samples"))
+    requests = drop_repeats(read_table(spark, data_dir, "new_samples"), "request_id")
     encoded = encode_checked(PipelineModel.load(path), requests)
     return encoded.select("request_id", "status", _as_array(FEATURES).alias(FEATURES))
 
@@ -93,12 +94,12 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the categories of new samples that training never saw: their volume and first day."""
     samples = read_table(spark, data_dir, "new_samples")
     requests = samples.select("request_id", "feature_2", "received_at").distinct()
-    categories = requests.groupBy("feature_2").agg(
-        F.count("*").alias("n_requests"), F.to_date(F.min("received_at")).alias("first_day")
-    )
-    known = usable_samples(spark, data_dir).select("feature_2").distinct()
-    unseen = categories.where(F.isnotnull("feature_2")).join(known, "feature_2", "left_anti")
-    fraction = F.col("n_requests") / categories.agg(F.sum("n_requests")).scalar()
-    return unseen.select(
-        F.col("feature_2").alias("category"), "n_requests", fraction.alias("fraction"), "first_day"
+    known = usable_samples(spark, data_dir).select("feature_2", F.lit(True).alias("known"))
+    categories = union_all([requests, known]).groupBy(F.col("feature_2").alias("category"))
+    found = categories.agg(
+        F.count("request_id").alias("n_requests"),
+        F.to_date(F.min("received_at")).alias("first_day"),
+        F.bool_and(F.isnotnull("feature_2") & F.isnull("known")).alias("unseen"),
     )
+    fraction = (F.col("n_requests") / requests.agg(F.count("*")).scalar()).alias("fraction")
+    return found.where("unseen").select("category", "n_requests", fraction, "first_day")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.numbers import is_binary
 from tabwright.operators import merged_profile
-from tabwright.operators.profiling import STATISTICS, distinct_values, profile_columns, with_fraction
+from tabwright.operators.profiling import STATISTICS, distinct_values, profile_columns
 from tabwright.operators.sketches import approx_cardinality
 from tabwright.plans.samples import read_typed_sources
 from tabwright.schema import BASE_FEATURES, EXPECTED_VALUES, KEY, LABEL, USERS
@@ -60,9 +60,9 @@ def describe_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_balance_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the class balance within each combination of the two low-cardinality features."""
     samples = read_table(spark, data_dir, "labelled_samples").where(is_binary(F.col(LABEL)))
-    counts = samples.groupBy("feature_2", "feature_6").agg(
-        F.count("*").alias("n"),
-        F.sum(LABEL).alias("n_positive"),
-        (F.sum(LABEL) / F.count("*")).alias("positive_rate"),
+    classes = samples.groupBy("feature_2", "feature_6", LABEL).count()
+    n, n_positive = F.sum("count"), F.sum(F.col("count") * F.col(LABEL))
+    pairs = classes.groupBy("feature_2", "feature_6").agg(
+        n.alias("n"), n_positive.alias("n_positive"), (n_positive / n).alias("positive_rate")
     )
-    return with_fraction(counts)
+    return pairs.withColumn("fraction", pairs.n / classes.agg(n).scalar())

@@ -1,6 +1,5 @@
 """The steps that most jobs share: typing the sources, merging them, and the standard split."""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -10,10 +9,10 @@ from pyspark.sql import functions as F
 from tabwright.operators.columns import normalize_types, select_model_columns
 from tabwright.operators.features import fit_features
 from tabwright.operators.keys import Sources
-from tabwright.operators.merge import HotKey, merge_sources
+from tabwright.operators.merge import merge_sources
 from tabwright.operators.split import split_train_test
 from tabwright.operators.validation import is_usable
-from tabwright.schema import KEY, LABEL, USERS, Roles
+from tabwright.schema import KEY, LABEL, SOURCE_TABLES, USERS, Roles
 from tabwright.sources.tables import read_sources, read_table
 
 
@@ -33,14 +32,18 @@ def merge_typed(frames: Sources, roles: Roles = USERS) -> DataFrame:
     return select_model_columns(merged, roles.label, roles.features, roles.key)
 
 
-def merge_with_ready_day(loaded: Sources, hot_keys: Sequence[HotKey] | None = None) -> DataFrame:
-    """Typed samples with ``ready_day``, the day on which the last of their parts was loaded."""
-    frames = {
+def dated(loaded: Sources) -> Sources:
+    """The loaded sources typed, each with the day of its ``loaded_at`` as ``<source>_day``."""
+    return {
         name: typed(df).withColumn(f"{name}_day", F.to_date("loaded_at")).drop("loaded_at")
         for name, df in loaded.items()
     }
-    ready_day = F.greatest(*(f"{name}_day" for name in frames)).alias("ready_day")
-    return merge_sources(frames, KEY, hot_keys).select(KEY, LABEL, *USERS.features, ready_day)
+
+
+def with_ready_day(merged: DataFrame) -> DataFrame:
+    """A merge of `dated` sources as samples, with the day on which their last part was loaded."""
+    ready_day = F.greatest(*(f"{name}_day" for name in SOURCE_TABLES)).alias("ready_day")
+    return merged.select(KEY, LABEL, *USERS.features, ready_day)
 
 
 def usable_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +51,6 @@ def usable_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labelled_samples").where(is_usable(USERS))
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """New samples without those that were delivered before."""
-    return requests.dropDuplicates(["request_id"])
-
-
 class EncodedSplit(NamedTuple):
     """Both sides of a split with the vector ``features``, and the encoding that made it."""
 

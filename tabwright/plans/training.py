@@ -67,8 +67,8 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how logistic training went: the loss per iteration, then training AUC and accuracy."""
-    train = encoded_user_split(spark, data_dir).train
-    return inspection.training_summary(fit_logistic(train), train)
+    with training_set(encoded_user_split(spark, data_dir).train) as shared:
+        return inspection.training_summary(fit_logistic(shared), shared.rows)
 
 
 def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +87,8 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosting_round_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow training and test loss as boosting adds trees, to see how many of them pay off."""
     train, test, _ = encoded_user_split(spark, data_dir)
-    with training_set(train) as rows:
-        return inspection.boosting_losses(fit_boosted(rows), rows, test)
+    with training_set(train) as shared:
+        return inspection.boosting_losses(fit_boosted(shared), shared.rows, test)
 
 
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,11 +96,10 @@ def run_workflow(
 
 
 def _tune(train: DataFrame, test: DataFrame) -> Reports:
-    with training_set(train) as rows:
-        n_train = F.lit(rows.count()).cast("bigint").alias("n_train")
-        (tuned, settings), models = run_together(
-            rows.sparkSession, [lambda: tune_boosted(rows), lambda: fit_models(rows, CLASSIFIERS)]
-        )
+    with training_set(train) as shared:
+        steps = [lambda: tune_boosted(shared.rows), lambda: fit_models(shared, CLASSIFIERS)]
+        (tuned, settings), models = run_together(train.sparkSession, steps)
+    n_train = F.lit(shared.n_rows).cast("bigint").alias("n_train")
     metrics = evaluate_models({**models, "tuned": tuned}, test)
     metrics = _with_usable_rows(metrics.select("model", n_train, "n_test", "auc"))
     winner = settings.where("is_best").select(

@@ -28,7 +28,7 @@ class _Commit(NamedTuple):
 
 @dataclass(frozen=True)
 class BatchTable:
-    """The table at ``path``, whose content each batch replaces."""
+    """The table at ``path``, which named batches extend or replace."""
 
     spark: SparkSession
     path: str
@@ -38,6 +38,17 @@ class BatchTable:
         """The table as of the last finished batch."""
         return self._rows(self._current())
 
+    def split_at(self, batch: str) -> tuple[DataFrame, DataFrame]:
+        """The rows from before an appended batch, and its own."""
+        current = self._current()
+        place = [unquote(commit.batch) for commit in current].index(batch)
+        return self._rows(current[:place]), self._rows([current[place]])
+
+    def append(self, batch: str, rows: DataFrame) -> None:
+        """Add the rows, unless a batch of that name has been finished before."""
+        if batch not in self.finished_batches():
+            self._commit(_CHANGES, batch, rows)
+
     def replace(self, batch: str, rows: DataFrame) -> None:
         self._commit(_SNAPSHOT, batch, rows)
 

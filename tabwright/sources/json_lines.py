@@ -1,15 +1,21 @@
 """JSON Lines: one object per line."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tabwright.functions import json_text
 from tabwright.sources.lines import LINE, RECORD, OnMalformed, read_lines, records, skip_blank
-from tabwright.sources.storage import REASON
+from tabwright.sources.storage import REASON, pinned
 
 MAX_INFERRED_FIELDS = 10_000
 
+# The end of a field name, then the leading word of a string, or a decimal well within 64 bits.
+_PLAIN_VALUE = (
+    r'(?<name>"(?<=\w"): ?)'
+    r'(?:(?<quote>")\w++|-?(?:0|[1-9]\d{0,17})(?:(?<point>\.)\d++)?(?=[,}]))'
+)
+
 
 def _struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -19,23 +25,10 @@ def parse_json(lines: DataFrame, schema: StructType | str) -> DataFrame:
     """Parse the top-level fields that ``schema`` declares; the only reason is ``not_object``.
 
     Other fields are ignored and a repeated name takes its last value. A value of the wrong kind
-    costs only its own field, never the line; a quoted number still counts as a double. Flat lines
-    that fit the schema are parsed once, and only the rest take the slower way through tokens.
+    costs only its own field, never the line, and a quoted number still counts as a double.
     """
-    schema = _struct(schema)
-    line, typed, fits, tokens = map(F.col, (LINE, "_typed", "_fits", "_tokens"))
-    parsed = (
-        lines.withColumn("_typed", json_text.parse_noting_misfits(line, schema))
-        .withColumn("_fits", json_text.is_read_exactly(line, typed, schema))
-        .withColumn("_tokens", json_text.named_tokens(F.when(~fits, line), schema.names))
-    )
-
-    def value_of(field: StructField) -> Column:
-        converted = json_text.token_value(tokens[json_text.STRING_TAG + field.name], field.dataType)
-        return F.when(fits, typed[field.name]).otherwise(converted).alias(field.name)
-
-    record, reason = F.struct(*map(value_of, schema)), F.when(~fits & tokens.isNull(), "not_object")
-    return parsed.withColumns({RECORD: record, REASON: reason}).drop("_typed", "_fits", "_tokens")
+    parsed = lines.withColumn(RECORD, json_text.json_record(F.col(LINE), _struct(schema)))
+    return parsed.withColumn(REASON, F.when(F.isnull(RECORD), "not_object"))
 
 
 def infer_fields(lines: DataFrame) -> DataFrame:
@@ -46,15 +39,13 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     those where the field is null or absent.
     """
     names, tokens = F.map_keys("object"), F.map_values("object")
-    objects = lines.select(json_text.all_tokens(F.col(LINE)).alias("object"))
-    # Most objects are laid out alike, so counting layouts leaves little to shuffle or explode.
-    layouts = (
-        objects.groupBy(
-            names.alias("names"), F.transform(tokens, json_text.token_kind).alias("kinds")
-        )
-        .agg(F.count("object").alias("n"))
-        .where(F.col("n") > 0)
-    )
+    # With their plain values levelled most lines are equal, and only distinct ones are parsed.
+    shape = F.regexp_replace(LINE, _PLAIN_VALUE, "${name}${quote}1${point}1").alias("shape")
+    shapes = lines.groupBy(shape).count()
+    objects = shapes.select(json_text.all_tokens(shapes.shape).alias("object"), "count")
+    layout = [names.alias("names"), F.transform(tokens, json_text.token_kind).alias("kinds")]
+    n_objects = F.sum(F.when(F.isnotnull("object"), F.col("count"))).alias("n")
+    layouts = pinned(objects.groupBy(*layout).agg(n_objects), "json-layouts")
     fields = layouts.select("*", F.posexplode("names").alias("place", "name"))
     places_from_end = F.array_position(F.reverse("names"), F.col("name"))
     last_values = fields.where(F.col("place") + places_from_end == F.size("names"))

@@ -12,7 +12,7 @@ from typing import Literal, get_args
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabwright.sources.storage import REASON, Sifted, new_folder, write_sifted, write_table
+from tabwright.sources.storage import REASON, Sifted, pinned, write_sifted
 
 FILE = "file_name"
 LINE = "line_text"
@@ -44,14 +44,14 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     last_line_no = F.sum("n_lines").over(Window.partitionBy(FILE).orderBy("block"))
     shifts = blocks.select(FILE, "block", (last_line_no - F.col("last_serial")).alias("shift"))
-    shifts = write_table(shifts, new_folder(spark, "line-counts"))
+    shifts = pinned(shifts, "line-counts")
     line_no = F.col("serial") + F.col("shift")
     return lines.join(shifts, [FILE, "block"]).select(FILE, line_no.alias("line_no"), LINE)
 
 
 def is_blank(line: Column) -> Column:
     """True for a line of nothing but spaces and tabs."""
-    return line.rlike(r"\A[ \t]*+\z")
+    return F.ltrim(line, F.lit(" \t")) == ""
 
 
 def skip_blank(lines: DataFrame) -> DataFrame:

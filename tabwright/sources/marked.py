@@ -4,7 +4,7 @@ import re
 from collections.abc import Sequence
 from itertools import permutations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.sources.lines import (
@@ -25,6 +25,13 @@ def _markers(fields: Sequence[str]) -> list[str]:
     return markers
 
 
+def _value_after(marker: str, line: Column, markers: Sequence[str]) -> Column:
+    value = F.substr(line, F.instr(line, marker) + len(marker))
+    for any_marker in markers:
+        value = F.substring_index(value, any_marker, 1)
+    return F.when(line.contains(marker), value)
+
+
 def parse_marked(
     lines: DataFrame, fields: Sequence[str], positional: bool = False, trim: bool = True
 ) -> DataFrame:
@@ -35,16 +42,13 @@ def parse_marked(
     order, whichever marker introduced them, and may be empty. ``trim`` strips spaces around them.
     """
     line, markers = F.col(LINE), _markers(fields)
-    any_marker = "|".join(map(re.escape, markers))
-    cut = lines.withColumn("_pieces", F.split(line, any_marker))
     if positional:
-        places = [F.lit(place) for place in range(1, len(fields) + 1)]
+        pieces = F.split(line, "|".join(map(re.escape, markers)), len(fields) + 2)
+        values = [F.get(pieces, place) for place in range(1, len(fields) + 1)]
     else:
-        cut = cut.withColumn("_markers", F.regexp_extract_all(line, F.lit(any_marker), 0))
-        places = [F.array_position("_markers", marker).cast("int") for marker in markers]
-    values = [F.when(place > 0, F.get("_pieces", place)) for place in places]
+        values = [_value_after(marker, line, markers) for marker in markers]
     named = dict(zip(fields, map(F.trim, values) if trim else values))
-    return with_text_record(cut, named, allow_empty=positional).drop("_pieces", "_markers")
+    return with_text_record(lines, named, allow_empty=positional)
 
 
 def read_marked(

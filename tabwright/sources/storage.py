@@ -40,6 +40,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib cut the lineage of long fits in the shared folder, if it has none of its own."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path as that file system takes it."""
     handle = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -67,6 +73,11 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def pinned(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """``df`` computed once into a new shared folder, for steps that read it several times."""
+    return write_table(df, new_folder(df.sparkSession, purpose), partition_by)
+
+
 class Sifted(NamedTuple):
     """The rows that passed a check, and those set aside with the reason."""
 

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tabwright.functions.numbers import is_binary
-from tabwright.operators.merge import HotKey, find_hot_keys
-from tabwright.plans.samples import merge_with_ready_day, typed
-from tabwright.runtime import literal_frame, shuffle_width
-from tabwright.schema import JSON_RECORD, KEY, LABEL, SIGNED_OUT_USER, SOURCE_TABLES
+from tabwright.operators.incremental import merge_increment
+from tabwright.operators.keys import Sources
+from tabwright.plans.samples import dated, typed, with_ready_day
+from tabwright.runtime import union_all
+from tabwright.schema import JSON_RECORD, KEY, LABEL, SOURCE_TABLES
 from tabwright.sources.batch_table import BatchTable
 from tabwright.sources.inbox import Inbox
 from tabwright.sources.json_lines import parse_json
@@ -16,8 +16,6 @@ from tabwright.sources.lines import FILE, LINE, skip_blank, storable
 from tabwright.sources.storage import PART, REASON, Sifted, with_part
 from tabwright.streaming.sinks import Running, Target
 
-_HOT_KEYS = "value string, source string, salts int"
-
 
 def ingest_json_features(inbox: Inbox, target: Target) -> Running:
     """Parse arriving ``json_lines`` and append their records to a typed table.
@@ -36,32 +34,29 @@ def read_quarantine(spark: SparkSession, target: Target) -> DataFrame:
     return Sifted.of(spark.read.schema(schema).parquet(target.table)).quarantine
 
 
-def _pinned_hot_keys(inbox: Inbox, target: Target) -> list[HotKey]:
-    """The users whose join state is spread out: signed-out visitors, and any hot at first start.
+def merge_arriving_sources(inbox: Inbox, target: Target) -> Running:
+    """Append each merged sample as soon as its base features, extra features and label are there.
 
-    The choice is stored, because state written under one choice cannot be found under another.
+    Labels come days late and a repeated row must still meet all its partners, so no row can ever be
+    forgotten. Join state would grow to the size of all sources and pin a hot user to one task.
+    Arrivals are kept in the Parquet table ``<folder>/arrivals`` instead, and each batch is merged
+    with the part of it that the batch touches.
     """
     spark = inbox.spark
-    pinned = BatchTable(spark, f"{target.folder}/hot_keys", StructType.fromDDL(_HOT_KEYS))
-    if not pinned.finished_batches():
-        present = inbox.deliveries()
-        landed = {source: inbox.read(table, *present) for source, table in SOURCE_TABLES.items()}
-        sources = {SIGNED_OUT_USER: "base"}
-        sources.update((hot.value, hot.source) for hot in find_hot_keys(landed, KEY))
-        salts = target.state_partitions or shuffle_width(spark)
-        rows = [(user, source, salts) for user, source in sources.items()]
-        pinned.replace("first start", literal_frame(spark, rows, _HOT_KEYS))
-    return [HotKey(*row) for row in pinned.read().collect()]
+    streams = dated({source: inbox.stream(table) for source, table in SOURCE_TABLES.items()})
+    arriving = union_all(df.withColumn("source", F.lit(name)) for name, df in streams.items())
+    arrivals = BatchTable(spark, f"{target.folder}/arrivals", arriving.schema)
+    samples = BatchTable(spark, target.table, with_ready_day(arriving).schema)
 
+    def by_source(rows: DataFrame) -> Sources:
+        return {name: rows.where(rows.source == name)[df.columns] for name, df in streams.items()}
 
-def merge_arriving_sources(inbox: Inbox, target: Target) -> Running:
-    """Append each merged sample as soon as its base features, extra features and label are there.
+    def merge_batch(batch: str, rows: DataFrame) -> None:
+        arrivals.append(batch, rows)
+        earlier, new = map(by_source, arrivals.split_at(batch))
+        samples.append(batch, with_ready_day(merge_increment(earlier, new, KEY)))
 
-    Labels come days late and a repeated row must still meet all its partners, so there is no
-    watermark: rows stay in the join state, on disk, for good.
-    """
-    streams = {source: inbox.stream(table) for source, table in SOURCE_TABLES.items()}
-    return target.append(merge_with_ready_day(streams, _pinned_hot_keys(inbox, target)))
+    return Running(target.for_each_batch(arriving, merge_batch), samples.read)
 
 
 def _latest_labels(labels: DataFrame) -> DataFrame:

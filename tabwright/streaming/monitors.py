@@ -9,8 +9,9 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from tabwright.operators.confusion import judged_predictions, precision_recall_f1
+from tabwright.operators.incremental import drop_repeats
 from tabwright.operators.profiling import profile_columns, with_fraction
-from tabwright.plans.samples import distinct_requests, typed
+from tabwright.plans.samples import typed
 from tabwright.schema import LABEL, USERS
 from tabwright.sources.inbox import Inbox
 from tabwright.streaming.sinks import Running, Target
@@ -31,7 +32,8 @@ def watch_feature_profile(inbox: Inbox, target: Target) -> Running:
     days = inbox.stream("new_samples").select(
         "request_id", F.to_date("observed_at").alias("day"), *USERS.numeric
     )
-    profile = profile_columns(distinct_requests(days).drop("request_id"), USERS.numeric, ["day"])
+    requests = drop_repeats(days, "request_id").drop("request_id")
+    profile = profile_columns(requests, USERS.numeric, ["day"])
     return target.keep_current(profile.drop("dtype").withColumnRenamed("n_rows", "n_requests"))
 
 

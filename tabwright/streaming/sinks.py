@@ -7,14 +7,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tabwright.runtime import with_settings
 from tabwright.sources.batch_table import BatchTable, UpsertTable
 
-# State with a row per user or request outgrows the heap, so it is kept in RocksDB.
+# State with a row per request outgrows the heap, so it is kept in RocksDB unless the session names
+# a provider. Counting its rows would cost a lookup with every write.
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
 }
 
 Step = Callable[[DataFrame], DataFrame]
@@ -59,31 +61,29 @@ class Target:
     def keep_current(self, totals: DataFrame, finish: Step = lambda df: df) -> Running:
         """After each batch, replace the table by a running aggregate with ``finish`` applied."""
         table = BatchTable(totals.sparkSession, self.table, finish(totals).schema)
-        writer = totals.writeStream.outputMode("complete").foreachBatch(
-            lambda rows, batch: table.replace(str(batch), finish(rows))
-        )
-        return Running(self._start(table.spark, writer), table.read)
+
+        def replace(batch: str, rows: DataFrame) -> None:
+            table.replace(batch, finish(rows))
+
+        return Running(self.for_each_batch(totals, replace, "complete"), table.read)
 
     def upsert(self, changes: DataFrame, resolve: Step) -> Running:
         """Upsert each batch into an `UpsertTable`."""
         table = UpsertTable(changes.sparkSession, self.table, resolve(changes).schema, resolve)
-        writer = changes.writeStream.foreachBatch(lambda rows, batch: table.upsert(str(batch), rows))
-        return Running(self._start(table.spark, writer), table.read)
+        return Running(self.for_each_batch(changes, table.upsert), table.read)
+
+    def for_each_batch(
+        self, stream: DataFrame, store: Callable[[str, DataFrame], None], mode: str = "append"
+    ) -> StreamingQuery:
+        """Call ``store`` with each batch's name and rows; after a failure, with the same again."""
+        writer = stream.writeStream.foreachBatch(lambda rows, batch: store(str(batch), rows))
+        return self._start(stream.sparkSession, writer.outputMode(mode))
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        """Start with this target's settings; the stream copies them, so they are put back after."""
-        settings = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+        """A stream copies the session's settings as it starts, so they need last no longer."""
+        settings = {} if spark.conf.get(_PROVIDER, None) else dict(_STATE_ON_DISK)
         if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+            settings["spark.sql.shuffle.partitions"] = self.state_partitions
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        before = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
+        with with_settings(spark, settings):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)

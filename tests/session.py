@@ -1,11 +1,12 @@
-"""Looking at and adjusting the shared session."""
+"""Looking at plans and caches of the shared session."""
 
 import contextlib
 import io
-from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabwright.runtime import with_settings
+
 # Joins as they run once no side is small.
 NO_BROADCASTS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -13,18 +14,6 @@ NO_BROADCASTS = {
 }
 
 
-@contextlib.contextmanager
-def with_settings(spark: SparkSession, settings: Mapping) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def plan_of(df: DataFrame) -> str:
     with with_settings(df.sparkSession, {"spark.sql.maxMetadataStringLength": 1000}):
         with contextlib.redirect_stdout(io.StringIO()) as printed:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tabwright.operators import features, split
 from tabwright.operators.serving import encode_checked
-from tabwright.runtime import literal_frame
+from tabwright.runtime import literal_frame, with_settings
 from tests.compare import assert_rows
-from tests.session import NO_BROADCASTS, with_settings
+from tests.session import NO_BROADCASTS
 
 
 def frame(spark, *rows):

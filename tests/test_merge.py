@@ -3,14 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tabwright.operators import merge, merged_profile
+from tabwright.operators import incremental, merge, merged_profile
 from tabwright.operators.keys import audit_merge
 from tabwright.operators.merge import HotKey, find_hot_keys, join_on_key, merge_sources
-from tabwright.runtime import literal_frame
+from tabwright.runtime import literal_frame, with_settings
 from tabwright.schema import KEY, SIGNED_OUT_USER
 from tabwright.sources.tables import read_sources
 from tests.compare import assert_rows
-from tests.session import NO_BROADCASTS, plan_of, with_settings
+from tests.session import NO_BROADCASTS, plan_of
 
 
 def skewed(spark, n_rows, name, value=None):
@@ -72,6 +72,22 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, copies):
     assert sum(sizes) == 120_000 and max(sizes) < 0.22 * sum(sizes)
 
 
+@pytest.mark.parametrize("words", [1, 1 << 10])
+def test_a_prefilter_keeps_every_wanted_row_however_full_it_is(spark, monkeypatch, words):
+    monkeypatch.setattr(incremental, "FILTER_WORDS", words)
+    passed = incremental.prefilter(spark.range(100_000), spark.range(5000), "id")
+    assert passed.where("id < 5000").count() == 5000
+    assert words == 1 or passed.count() < 6500
+
+
+def test_increments_add_up_to_the_whole_merge(spark, odd_dir):
+    sources = read_sources(spark, odd_dir)
+    halves = {name: df.randomSplit([1.0, 1.0], seed=1) for name, df in sources.items()}
+    earlier, new = ({name: parts[half] for name, parts in halves.items()} for half in (0, 1))
+    extended = merge_sources(earlier, KEY).union(incremental.merge_increment(earlier, new, KEY))
+    assert_rows(extended, merge_sources(sources, KEY))
+
+
 def test_audit_sees_a_lost_key_that_a_repeat_hides(spark):
     left, right = (literal_frame(spark, list(zip(keys)), "k string") for keys in ("ab", "aa"))
     step = audit_merge({"left": left, "right": right}, "k").first()

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tabwright.operators import confusion, ranking
 from tabwright.plans import evaluation
 from tabwright.plans.evaluation_sql import AUC_INTERVALS
-from tabwright.runtime import literal_frame
+from tabwright.runtime import literal_frame, with_settings
 from tests import brute_force
 from tests.compare import assert_rows, query
-from tests.session import NO_BROADCASTS, with_settings
+from tests.session import NO_BROADCASTS
 
 
 def scored(spark, scores, labels):

@@ -5,6 +5,7 @@ import gzip
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from tabwright.runtime import with_settings
 from tabwright.sources import json_lines
 from tabwright.sources.json_lines import read_json
 from tabwright.sources.lines import read_lines, read_numbered_lines
@@ -12,7 +13,6 @@ from tabwright.sources.marked import read_marked
 from tabwright.sources.sample_files import LABEL_FILES
 from tabwright.sources.tsv import read_tsv
 from tests.compare import assert_rows
-from tests.session import with_settings
 
 
 @pytest.fixture
