@@ -66,7 +66,16 @@ def _jobs_in(*modules) -> dict[str, Callable[..., DataFrame]]:
 
 
 TABLE_JOBS = _jobs_in(
-    intake, merging, profiles, encoding, splitting, training, backtests, scoring, evaluation, workflow
+    intake,
+    merging,
+    profiles,
+    encoding,
+    splitting,
+    training,
+    backtests,
+    scoring,
+    evaluation,
+    workflow,
 )
 
 
@@ -107,7 +116,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if job is score_arriving_samples:
         job = partial(job, model_path=args.model)
     inbox = Inbox(spark, args.inbox, args.files_per_batch)
-    return job(inbox, Target(args.folder, args.every, args.state_partitions)).finish()
+    return job(inbox, Target(args.folder, args.every, args.state_partitions)).run()
 
 
 def build_parser() -> argparse.ArgumentParser:

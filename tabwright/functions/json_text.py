@@ -10,6 +10,7 @@ a tag character, and any other value is its JSON text. Field names carry the tag
 """
 
 import operator
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -30,15 +31,30 @@ from tabwright.functions.numbers import parse_number
 
 _TAG = "'"
 _SEAL = "seal"
-_MISFIT = "_misfit"
 _STRING_BODY = r'((?:[^"\\]++|\\.)*+)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
 
-def _parse(text: Column, schema: StructType) -> Column:
-    """``from_json`` with an extra field that is set on any error of syntax or type."""
-    with_note = StructType([*schema.fields, StructField(_MISFIT, StringType())])
-    return F.from_json(text, with_note, {**_STRICT, "columnNameOfCorruptRecord": _MISFIT})
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once; Spark shares no work inside a branch."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _unpack(struct: Column, schema: StructType, use: Callable[..., Column]) -> Column:
+    """``use`` of the fields of a non-null struct, taken by position as any name may occur."""
+    numbered = StructType([StructField(f"_{n}", field.dataType) for n, field in enumerate(schema)])
+    return _once(
+        struct.cast(numbered),
+        lambda row: F.when(row.isNotNull(), use(*(row[name] for name in numbered.names))),
+    )
+
+
+def _parse(text: Column, schema: StructType, use: Callable[..., Column]) -> Column:
+    """``use`` of whether ``from_json`` met no error of syntax or type, and of the fields."""
+    note = "_" * (1 + max(map(len, schema.names), default=0))
+    with_note = StructType([StructField(note, StringType()), *schema.fields])
+    parsed = F.from_json(text, with_note, {**_STRICT, "columnNameOfCorruptRecord": note})
+    return _unpack(parsed, with_note, lambda error, *fields: use(error.isNull(), *fields))
 
 
 def _has_odd_infinity(text: Column) -> Column:
@@ -56,18 +72,12 @@ def _tokens(line: Column, fields: DataType) -> Column:
     sealed = F.concat(F.lit('{"pair":['), tagged, F.lit(f',{{"{_SEAL}":1}}]}}'))
     outside_strings = F.regexp_replace(line, f'"{_STRING_BODY}"', "")
 
-    def first_if_sealed(parsed: Column) -> Column:
-        first, second = (F.get(parsed["pair"], place) for place in (0, 1))
-        return F.when(parsed[_MISFIT].isNull() & second[_SEAL].isNotNull(), first)
+    def first_if_sealed(faultless: Column, pair: Column) -> Column:
+        return F.when(faultless & F.get(pair, 1)[_SEAL].isNotNull(), F.get(pair, 0))
 
-    parsed = _parse(sealed, StructType([StructField("pair", ArrayType(fields))]))
+    as_pair = StructType([StructField("pair", ArrayType(fields))])
     standard = ~(_has_odd_infinity(line) & _has_odd_infinity(outside_strings))
-    return F.when(standard, _once(parsed, first_if_sealed))
-
-
-def _once(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` computed once; Spark shares no work inside a branch."""
-    return F.get(F.transform(F.array(value), use), 0)
+    return F.when(standard, _parse(sealed, as_pair, first_if_sealed))
 
 
 def token_text(token: Column) -> Column:
@@ -122,22 +132,23 @@ def json_record(line: Column, schema: StructType) -> Column:
     token_names = [_SEAL, *(_TAG + name for name in schema.names)]
     as_tokens = StructType([StructField(name, StringType()) for name in token_names])
 
-    def converted(tokens: Column) -> Column:
-        values = (_token_value(tokens[_TAG + f.name], f.dataType).alias(f.name) for f in schema)
-        return F.when(tokens.isNotNull(), F.struct(*values))
+    def record(values: Iterable[Column]) -> Column:
+        return F.struct(*(value.alias(name) for name, value in zip(schema.names, values)))
+
+    def converted(_seal: Column, *tokens: Column) -> Column:
+        return record(_token_value(token, field.dataType) for token, field in zip(tokens, schema))
 
-    def checked(typed: Column) -> Column:
-        texts = (typed[field.name] for field in schema if isinstance(field.dataType, StringType))
+    def checked(faultless: Column, *values: Column) -> Column:
+        texts = (v for v, field in zip(values, schema) if isinstance(field.dataType, StringType))
         proofs = [
-            typed[_MISFIT].isNull(),
+            faultless,
             # The first closing brace ends the line, so nothing can follow the object.
             F.octet_length(F.substring_index(line, "}", 1)) + 1 == F.octet_length(line),
             ~_has_odd_infinity(line),
+            # No text field holds a bare NaN or infinity, which the parser would put in quotes.
             *(text.isNull() | ~text.startswith('"') for text in texts),
         ]
-        direct = F.struct(*(typed[name].alias(name) for name in schema.names))
-        return F.when(reduce(operator.and_, proofs), direct).otherwise(
-            _once(_tokens(line, as_tokens), converted)
-        )
+        through_tokens = _unpack(_tokens(line, as_tokens), as_tokens, converted)
+        return F.when(reduce(operator.and_, proofs), record(values)).otherwise(through_tokens)
 
-    return _once(_parse(line, schema), checked)
+    return _parse(line, schema, checked)

@@ -37,13 +37,15 @@ def evaluate_models(models: Mapping[str, Transformer], test: DataFrame) -> DataF
         found[row.model].update(row.asDict(), n_test=row.tp + row.fp + row.fn + row.tn)
     for row in areas:
         found[row.model][row.metric] = row.auc
-    rows = [(name, metrics["n_test"], *map(metrics.get, _METRICS)) for name, metrics in found.items()]
+    rows = [(name, *map(found[name].get, ("n_test", *_METRICS))) for name in models]
     ddl = "model string, n_test bigint, " + ", ".join(f"{name} double" for name in _METRICS)
     return literal_frame(spark, rows, ddl)
 
 
 def compare_models(
-    train: DataFrame, test: DataFrame, models: Sequence[str] | Mapping[str, Fit] = tuple(CLASSIFIERS)
+    train: DataFrame,
+    test: DataFrame,
+    models: Sequence[str] | Mapping[str, Fit] = tuple(CLASSIFIERS),
 ) -> DataFrame:
     """Fit classifiers to ``train`` and evaluate them on ``test``; see `evaluate_models`.
 

@@ -91,7 +91,12 @@ def paired_outcomes(df: DataFrame, model: str, key: str, right: str) -> DataFram
         "count", "a", F.explode(later).alias("b")
     )
     a, b = F.col("a.right"), F.col("b.right")
-    cases = {"both_right": a & b, "only_a_right": a & ~b, "only_b_right": ~a & b, "both_wrong": ~a & ~b}
+    cases = {
+        "both_right": a & b,
+        "only_a_right": a & ~b,
+        "only_b_right": ~a & b,
+        "both_wrong": ~a & ~b,
+    }
     return pairs.groupBy(F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b")).agg(
         F.sum("count").alias("n_keys"),
         *(F.sum(F.col("count") * case.cast("int")).alias(name) for name, case in cases.items()),

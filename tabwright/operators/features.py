@@ -10,11 +10,11 @@ from typing import Literal, NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators.validation import has_features
-from tabwright.sources.storage import pinned
+from tabwright.sources.numbering import number_in_order
 
 FEATURES = "features"
 
@@ -33,20 +33,9 @@ def _category_counts(df: DataFrame, column: str) -> DataFrame:
 
 
 def rank_categories(df: DataFrame, column: str) -> DataFrame:
-    """The vocabulary of a column as a table of any size: ``category``, ``n``, ``category_index``.
-
-    The sorted counts are numbered within their partitions and written, which pins the partitions;
-    then each partition's numbers are shifted by the sizes of those before it.
-    """
-    numbered = _category_counts(df, column).withColumns(
-        {"block": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
-    )
-    numbered = pinned(numbered, "vocabulary")
-    blocks = numbered.groupBy("block").agg(F.count("*").alias("size"), F.max("serial").alias("last"))
-    last_index = F.sum("size").over(Window.orderBy("block")) - 1
-    shifts = blocks.select("block", (last_index - F.col("last")).alias("shift"))
-    index = (F.col("serial") + F.col("shift")).cast("int")
-    return numbered.join(shifts, "block").select("category", "n", index.alias("category_index"))
+    """A column's vocabulary as a table of any size: ``category``, ``n``, ``category_index``."""
+    ranked = number_in_order(_category_counts(df, column), "place", F.spark_partition_id())
+    return ranked.select("category", "n", (ranked.place - 1).cast("int").alias("category_index"))
 
 
 def learn_vocabularies(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:

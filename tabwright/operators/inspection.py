@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tabwright.operators.features import Slot
 from tabwright.operators.models import predict
 from tabwright.operators.ranking import roc_auc
-from tabwright.runtime import literal_frame, run_together, union_all
+from tabwright.runtime import literal_frame, run_together
 from tabwright.schema import LABEL
 from tabwright.sources.storage import new_folder
 
@@ -80,7 +80,10 @@ def tree_rules(
 
 
 def feature_importance(
-    spark: SparkSession, model: RandomForestClassificationModel, slots: Sequence[Slot], columns: Sequence[str]
+    spark: SparkSession,
+    model: RandomForestClassificationModel,
+    slots: Sequence[Slot],
+    columns: Sequence[str],
 ) -> DataFrame:
     """The ``columns`` ranked by their share of the impurity that the model's splits remove.
 

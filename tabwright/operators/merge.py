@@ -46,7 +46,8 @@ def find_hot_keys(frames: Sources, key: str, min_rows: int = HOT_KEY_ROWS) -> li
     hits_by_source = [
         F.struct(rows_in(name).alias("hits"), F.lit(name).alias("source")) for name in frames
     ]
-    counts = key_counts(samples, key).select(key, F.array_max(F.array(*hits_by_source)).alias("top"))
+    top_source = F.array_max(F.array(*hits_by_source))
+    counts = key_counts(samples, key).select(key, top_source.alias("top"))
     hottest = counts.where(F.col("top.hits") >= min_rows * fraction).orderBy(F.desc("top"), key)
     # Several salts per task even out the salts that hash to the same one.
     max_salts = 4 * shuffle_width(counts.sparkSession)

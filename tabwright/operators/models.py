@@ -60,8 +60,8 @@ def training_set(train: Train, *extra: str) -> Iterator[TrainingSet]:
     enable_checkpoints(spark)
     with ExitStack() as caches:
         rows = caches.enter_context(cached(train.select(LABEL, FEATURES, *extra)))
-        sizes = rows.groupBy(F.spark_partition_id()).count()
-        partitions, n_rows, largest = sizes.agg(F.count("*"), F.sum("count"), F.max("count")).first()
+        sizes = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"))
+        partitions, n_rows, largest = sizes.agg(F.count("n"), F.sum("n"), F.max("n")).first()
         if not n_rows:
             raise ValueError("There are no rows to train on.")
         most_tasks = math.ceil(n_rows / MIN_ROWS_PER_TASK)
@@ -74,7 +74,7 @@ def training_set(train: Train, *extra: str) -> Iterator[TrainingSet]:
 
 
 def fit(estimator: Estimator, train: Train) -> Model:
-    """Fit any MLlib classifier; ``partial(fit, estimator)`` serves wherever a `Fit` is asked for."""
+    """Fit any MLlib classifier; ``partial(fit, estimator)`` is a `Fit` like the four below."""
     with training_set(train) as (rows, _):
         if isinstance(estimator, DecisionTreeClassifier | RandomForestClassifier):
             # Saves a pass, and keeps a class-1 score even if no training row has that class.

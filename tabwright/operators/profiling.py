@@ -65,7 +65,9 @@ def per_column(
     return df.groupBy(*by).agg(F.array(*reports).alias("_all")).select(*by, F.inline("_all"))
 
 
-def with_every_column(report: DataFrame, columns: Sequence[str], counts: Sequence[str]) -> DataFrame:
+def with_every_column(
+    report: DataFrame, columns: Sequence[str], counts: Sequence[str]
+) -> DataFrame:
     """Complete a report by the ``columns`` that had no rows, with zero ``counts`` and else null."""
     names = literal_frame(report.sparkSession, [(name,) for name in columns], "column_name string")
     return names.join(report, "column_name", "left").fillna(0, list(counts))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tabwright.functions.numbers import double_array, is_binary, is_finite
+from tabwright.operators.merge import join_on_key
 from tabwright.runtime import SEED, shuffle_width, union_all
 from tabwright.sources.storage import pinned
 
@@ -235,7 +236,8 @@ def auc_interval(
     def variance_of_mean(total: str, n: Column) -> Column:
         return F.greatest(F.try_divide(F.col(total) - n * auc**2, n * (n - 1.0)), F.lit(0.0))
 
-    variance = variance_of_mean("of_positives", positives) + variance_of_mean("of_negatives", negatives)
+    variance = variance_of_mean("of_positives", positives)
+    variance += variance_of_mean("of_negatives", negatives)
     margin = NormalDist().inv_cdf(0.5 + level / 2) * F.sqrt(variance)
     return sums.select(
         *by,
@@ -256,10 +258,12 @@ def _with_group_edges(rows: DataFrame, by: Sequence[str], n_edges: int) -> DataF
     edges = pinned(edges, "score-bins")
     if not by:
         return rows.withColumn("edges", edges.scalar())
-    if edges.count() <= MAX_BROADCAST_GROUPS:
-        edges = F.broadcast(edges)
+    if edges.count() > MAX_BROADCAST_GROUPS:
+        group = F.to_json(F.struct(*by)).alias("group")
+        return join_on_key(rows.select("*", group), edges.select(group, "edges"), "group")
     same_group = [F.col(f"own.{name}").eqNullSafe(F.col(f"all.{name}")) for name in by]
-    return rows.alias("own").join(edges.alias("all"), same_group).select("own.*", "edges")
+    joined = rows.alias("own").join(F.broadcast(edges).alias("all"), same_group)
+    return joined.select("own.*", "edges")
 
 
 def binned_roc_auc(

@@ -18,7 +18,8 @@ def fit_classifier(rows: DataFrame, roles: Roles, fit: Fit) -> PipelineModel:
 
 def _only_if_ok(transformed: DataFrame, model: PipelineModel, *outputs: str) -> DataFrame:
     judged = transformed.withColumn("status", encoding_status(model))
-    return judged.withColumns({name: F.when(judged.status == "ok", judged[name]) for name in outputs})
+    ok = judged.status == "ok"
+    return judged.withColumns({name: F.when(ok, judged[name]) for name in outputs})
 
 
 def encode_checked(encoding: PipelineModel, rows: DataFrame) -> DataFrame:

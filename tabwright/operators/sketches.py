@@ -127,7 +127,8 @@ def weighted_quantiles(
 
     def measure(field) -> dict[str, Column]:
         finite = finite_or_null(F.col(field.name))
-        return {"n": F.count(finite), "values": F.percentile_approx(finite, steps, QUANTILE_ACCURACY)}
+        values = F.percentile_approx(finite, steps, QUANTILE_ACCURACY)
+        return {"n": F.count(finite), "values": values}
 
     strata = per_column(_with_lane(df), columns, measure, by=[weight, "_lane"])
     # A value stands for a step's share of its stratum; decimals keep the sums of these exact.

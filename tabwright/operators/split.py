@@ -59,5 +59,6 @@ def assign_folds(
     if folds < 2:
         raise ValueError(f"Cross-validation needs at least two folds, not {folds}.")
     if key is None:
-        return _with_draw(df, "fold", folds, ~seed << 32)
+        # Partitions draw from consecutive seeds, so this one lies far from those of the sides.
+        return _with_draw(df, "fold", folds, seed + 2**32)
     return df.withColumn("fold", md5_bucket(df[key], f"fold-{seed}", folds))

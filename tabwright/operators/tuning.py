@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tabwright.operators.models import fit, predict, training_set
 from tabwright.operators.ranking import roc_auc
 from tabwright.operators.split import FOLDS, assign_folds
-from tabwright.runtime import CONCURRENT_JOBS, SEED, literal_frame, run_together, union_all
+from tabwright.runtime import CONCURRENT_JOBS, SEED, literal_frame, run_together
 from tabwright.schema import LABEL
 
 Setting = dict[str, Any]
@@ -60,7 +60,9 @@ def _with_score(df: DataFrame, name: str, model: Model, setting: Setting) -> Dat
     return voted.select(*df.columns, margin.alias(name))
 
 
-def _fold_scores(rows: DataFrame, models: Mapping[int, Model], settings: Sequence[Setting]) -> DataFrame:
+def _fold_scores(
+    rows: DataFrame, models: Mapping[int, Model], settings: Sequence[Setting]
+) -> DataFrame:
     """A ``score`` per row and ``setting``, from a single pass over the rows."""
     names = [str(place) for place in models]
     for place, model in models.items():
@@ -87,8 +89,9 @@ def _held_out_aucs(
         scores = _fold_scores(rows.where(rows.fold == fold), models[fold], settings)
         return roc_auc(scores, "score", LABEL, ["setting"]).dropna().collect()
 
+    evaluations = [partial(evaluate, fold) for fold in range(folds)]
     aucs = [[] for _ in settings]
-    for found in run_together(spark, [partial(evaluate, fold) for fold in range(folds)], parallelism):
+    for found in run_together(spark, evaluations, parallelism):
         for row in found:
             aucs[int(row.setting)].append(row.auc)
     return aucs

@@ -38,8 +38,8 @@ def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every sample its category index and one-hot vector, with the last category dropped."""
-    encoded = features.one_hot_encode(read_table(spark, data_dir, "labelled_samples"), ["feature_2"])
-    return encoded.select(
+    samples = read_table(spark, data_dir, "labelled_samples")
+    return features.one_hot_encode(samples, ["feature_2"]).select(
         "sample_id",
         "feature_2",
         F.col("feature_2_index").cast("int").alias("category_index"),

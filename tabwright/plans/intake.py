@@ -30,5 +30,6 @@ def quarantine_malformed_lines(
 def cast_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the text values that reading them as numbers would lose, and name the commonest."""
     extra = read_table(spark, data_dir, "extra_features")
+    labels = read_table(spark, data_dir, "user_labels")
     reports = [cast_losses(extra, name, "double") for name in EXTRA_FEATURES]
-    return union_all([*reports, cast_losses(read_table(spark, data_dir, "user_labels"), LABEL, "int")])
+    return union_all([*reports, cast_losses(labels, LABEL, "int")])

@@ -23,9 +23,6 @@ BASE_FEATURES = tuple(f"feature_{number}" for number in range(1, 9))
 EXTRA_FEATURES = ("feature_9", "feature_10")
 USERS = Roles(KEY, LABEL, BASE_FEATURES + EXTRA_FEATURES, categorical=("feature_2",))
 
-# The id shared by all signed-out visitors, and so the most frequent one by far.
-SIGNED_OUT_USER = "u0000000000"
-
 # The values that the low-cardinality columns are meant to take.
 EXPECTED_VALUES = {LABEL: (0, 1), "feature_2": ("A", "B", "C"), "feature_6": (1, 2, 3, 4)}
 

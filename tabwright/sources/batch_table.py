@@ -20,12 +20,32 @@ _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
 class _Commit(NamedTuple):
+    """The parts of a marker's name."""
+
     sequence: str
     kind: str
     folder: str
     batch: str
 
 
+def _commits(spark: SparkSession, path: str) -> list[_Commit]:
+    return [_Commit(*unquote(name).split(".", 3)) for name in list_names(spark, f"{path}/commits")]
+
+
+def _current(spark: SparkSession, path: str) -> list[_Commit]:
+    """The last snapshot and everything after it."""
+    commits = _commits(spark, path)
+    snapshots = [place for place, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
+    return commits[max(snapshots, default=0) :]
+
+
+def obsolete_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table that may be removed while its writer and older readers are idle."""
+    current = {commit.folder for commit in _current(spark, path)}
+    folders = list_names(spark, f"{path}/data")
+    return [f"{path}/data/{name}" for name in folders if name not in current]
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """The table at ``path``, which named batches extend or replace."""
@@ -36,14 +56,17 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        return self._rows(self._current())
+        return self._rows(_current(self.spark, self.path))
 
     def split_at(self, batch: str) -> tuple[DataFrame, DataFrame]:
         """The rows from before an appended batch, and its own."""
-        current = self._current()
-        place = [unquote(commit.batch) for commit in current].index(batch)
+        current = _current(self.spark, self.path)
+        place = [commit.batch for commit in current].index(batch)
         return self._rows(current[:place]), self._rows([current[place]])
 
+    def finished_batches(self) -> set[str]:
+        return {commit.batch for commit in _commits(self.spark, self.path)}
+
     def append(self, batch: str, rows: DataFrame) -> None:
         """Add the rows, unless a batch of that name has been finished before."""
         if batch not in self.finished_batches():
@@ -52,39 +75,20 @@ class BatchTable:
     def replace(self, batch: str, rows: DataFrame) -> None:
         self._commit(_SNAPSHOT, batch, rows)
 
-    def finished_batches(self) -> set[str]:
-        return {unquote(commit.batch) for commit in self._commits()}
-
-    def obsolete_folders(self) -> list[str]:
-        """Folders that a retention job may remove while the writer and older readers are idle."""
-        current = {commit.folder for commit in self._current()}
-        folders = list_names(self.spark, f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in folders if name not in current]
-
-    def _commits(self) -> list[_Commit]:
-        markers = list_names(self.spark, f"{self.path}/commits")
-        return [_Commit(*name.split(".", 3)) for name in markers]
-
-    def _current(self) -> list[_Commit]:
-        """The last snapshot and everything after it."""
-        commits = self._commits()
-        snapshots = [place for place, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
-
     def _rows(self, commits: list[_Commit]) -> DataFrame:
         folders = [f"{self.path}/data/{commit.folder}" for commit in commits]
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _commit(self, kind: str, batch: str, rows: DataFrame) -> None:
-        sequence = f"{len(self._commits()):012}"
-        commit = _Commit(sequence, kind, uuid.uuid4().hex, quote(batch, safe=""))
+        sequence = len(_commits(self.spark, self.path))
+        commit = _Commit(f"{sequence:012}", kind, uuid.uuid4().hex, batch)
         rows.write.parquet(f"{self.path}/data/{commit.folder}")
-        create_marker(self.spark, f"{self.path}/commits/{'.'.join(commit)}")
+        create_marker(self.spark, f"{self.path}/commits/{quote('.'.join(commit), safe='')}")
 
 
 @dataclass(frozen=True)
 class UpsertTable(BatchTable):
-    """A table with one row per key, where an upsert costs as much as the batch, not the table.
+    """A table with one row per key, where most upserts write only their own batch.
 
     ``resolve`` reduces any rows to one per key. Its result must not depend on their order, on
     repeats, or on some of them having been resolved before; that makes late and replayed batches
@@ -96,11 +100,11 @@ class UpsertTable(BatchTable):
     max_changes: int = 16
 
     def read(self) -> DataFrame:
-        current = self._current()
+        current = _current(self.spark, self.path)
         return self.resolve(self._rows(current)) if len(current) > 1 else self._rows(current)
 
     def upsert(self, batch: str, rows: DataFrame) -> None:
-        current = self._current()
+        current = _current(self.spark, self.path)
         if len(current) > self.max_changes:
             self.replace(batch, self.resolve(self._rows(current).unionByName(rows)))
         else:

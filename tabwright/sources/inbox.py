@@ -12,8 +12,8 @@ from tabwright.sources.storage import list_names
 class Inbox:
     """Parquet files laid out as ``<path>/<delivery>/<table>/``.
 
-    A delivery is moved in whole and need not hold every table. ``files_per_batch`` bounds the
-    micro-batches of a stream, and with them the rows that one frequent key can send to a task.
+    A delivery is moved in whole, or written under a name that starts with ``_`` and then renamed.
+    It need not hold every table. ``files_per_batch`` bounds the micro-batches of a stream.
     """
 
     spark: SparkSession
@@ -25,11 +25,14 @@ class Inbox:
 
     def read(self, table: str, *deliveries: str) -> DataFrame:
         """The rows of ``table`` in the given deliveries."""
-        folders = [f"{self.path}/{delivery}" for delivery in deliveries]
-        paths = [f"{folder}/{table}" for folder in folders if table in list_names(self.spark, folder)]
-        return self.spark.read.schema(TABLES[table]).parquet(*paths)
+        folders = (f"{self.path}/{delivery}" for delivery in deliveries)
+        holding = (folder for folder in folders if table in list_names(self.spark, folder))
+        return self.spark.read.schema(TABLES[table]).parquet(*(f"{at}/{table}" for at in holding))
 
     def stream(self, table: str) -> DataFrame:
         """The rows of ``table`` in all present and future deliveries, with its declared schema."""
-        reader = self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.schema(TABLES[table]).parquet(f"{self.path}/*/{table}")
+        # By default Spark skips a file that is a week older than the newest one it has seen.
+        reader = self.spark.readStream.options(
+            maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d"
+        )
+        return reader.schema(TABLES[table]).parquet(f"{self.path}/[^._]*/{table}")

@@ -9,10 +9,11 @@ from collections.abc import Mapping
 from functools import reduce
 from typing import Literal, get_args
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.sources.storage import REASON, Sifted, pinned, write_sifted
+from tabwright.sources.numbering import number_in_order
+from tabwright.sources.storage import REASON, Sifted, write_sifted
 
 FILE = "file_name"
 LINE = "line_text"
@@ -30,23 +31,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Like `read_lines`, with each line's position in its file, from 1, as ``line_no``.
 
-    A large file is read in many blocks at once, so a first pass counts the lines of each block.
-    The counts are written as a table, whose size tells Spark whether it may broadcast them.
+    A large file is still read in many blocks at once, at the price of one written copy.
     """
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias(FILE),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias(LINE),
-    )
-    blocks = lines.groupBy(FILE, "block").agg(
-        F.count("*").alias("n_lines"), F.max("serial").alias("last_serial")
-    )
-    last_line_no = F.sum("n_lines").over(Window.partitionBy(FILE).orderBy("block"))
-    shifts = blocks.select(FILE, "block", (last_line_no - F.col("last_serial")).alias("shift"))
-    shifts = pinned(shifts, "line-counts")
-    line_no = F.col("serial") + F.col("shift")
-    return lines.join(shifts, [FILE, "block"]).select(FILE, line_no.alias("line_no"), LINE)
+    lines = read_lines(spark, path)
+    return number_in_order(lines, "line_no", F.col("_metadata.file_block_start"), by=[FILE])
 
 
 def is_blank(line: Column) -> Column:
@@ -58,7 +46,9 @@ def skip_blank(lines: DataFrame) -> DataFrame:
     return lines.where(~is_blank(F.col(LINE)))
 
 
-def with_text_record(lines: DataFrame, fields: Mapping[str, Column], allow_empty: bool) -> DataFrame:
+def with_text_record(
+    lines: DataFrame, fields: Mapping[str, Column], allow_empty: bool
+) -> DataFrame:
     """Add ``record`` and ``reason`` for a format whose text fields are all required."""
     values = [F.col(RECORD)[name] for name in fields]
     reason = F.when(reduce(operator.or_, map(F.isnull, values)), "missing_field")

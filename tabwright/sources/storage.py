@@ -32,7 +32,7 @@ def shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    return _local_root().name
+    return f"file:{_local_root().name}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -14,18 +14,18 @@ from tabwright.sources.inbox import Inbox
 from tabwright.sources.json_lines import parse_json
 from tabwright.sources.lines import FILE, LINE, skip_blank, storable
 from tabwright.sources.storage import PART, REASON, Sifted, with_part
-from tabwright.streaming.sinks import Running, Target
+from tabwright.streaming.sinks import Stream, Target
 
 
-def ingest_json_features(inbox: Inbox, target: Target) -> Running:
+def ingest_json_features(inbox: Inbox, target: Target) -> Stream:
     """Parse arriving ``json_lines`` and append their records to a typed table.
 
     Malformed lines go to the table's quarantine partition, so one commit covers both outputs and
     they cannot drift apart after a failure. `read_quarantine` returns them.
     """
     parsed = parse_json(skip_blank(inbox.stream("json_lines")), JSON_RECORD)
-    query, read = target.append(with_part(storable(parsed)), PART)
-    return Running(query, lambda: Sifted.of(read()).accepted.drop(LINE))
+    start, read = target.append(with_part(storable(parsed)), PART)
+    return Stream(start, lambda: Sifted.of(read()).accepted.drop(LINE))
 
 
 def read_quarantine(spark: SparkSession, target: Target) -> DataFrame:
@@ -34,7 +34,7 @@ def read_quarantine(spark: SparkSession, target: Target) -> DataFrame:
     return Sifted.of(spark.read.schema(schema).parquet(target.table)).quarantine
 
 
-def merge_arriving_sources(inbox: Inbox, target: Target) -> Running:
+def merge_arriving_sources(inbox: Inbox, target: Target) -> Stream:
     """Append each merged sample as soon as its base features, extra features and label are there.
 
     Labels come days late and a repeated row must still meet all its partners, so no row can ever be
@@ -56,7 +56,7 @@ def merge_arriving_sources(inbox: Inbox, target: Target) -> Running:
         earlier, new = map(by_source, arrivals.split_at(batch))
         samples.append(batch, with_ready_day(merge_increment(earlier, new, KEY)))
 
-    return Running(target.for_each_batch(arriving, merge_batch), samples.read)
+    return Stream(target.for_each_batch(arriving, merge_batch), samples.read)
 
 
 def _latest_labels(labels: DataFrame) -> DataFrame:
@@ -64,9 +64,9 @@ def _latest_labels(labels: DataFrame) -> DataFrame:
     return latest.select(KEY, "latest.*")
 
 
-def upsert_labels(inbox: Inbox, target: Target) -> Running:
+def upsert_labels(inbox: Inbox, target: Target) -> Stream:
     """Keep each user's most recently loaded label of 0 or 1 and its day; on a tie 1 wins."""
     labels = typed(inbox.stream("user_labels")).where(F.isnotnull(KEY) & is_binary(F.col(LABEL)))
-    query, read = target.upsert(labels, _latest_labels)
+    start, read = target.upsert(labels, _latest_labels)
     day = F.to_date("loaded_at").alias("labelled_day")
-    return Running(query, lambda: read().select(KEY, LABEL, day))
+    return Stream(start, lambda: read().select(KEY, LABEL, day))

@@ -14,17 +14,17 @@ from tabwright.operators.profiling import profile_columns, with_fraction
 from tabwright.plans.samples import typed
 from tabwright.schema import LABEL, USERS
 from tabwright.sources.inbox import Inbox
-from tabwright.streaming.sinks import Running, Target
+from tabwright.streaming.sinks import Stream, Target
 
 
-def watch_class_balance(inbox: Inbox, target: Target) -> Running:
+def watch_class_balance(inbox: Inbox, target: Target) -> Stream:
     """Arriving labels per day and class, with each class's share of its day."""
     labels = typed(inbox.stream("user_labels"))
     counts = labels.groupBy(F.to_date("loaded_at").alias("day"), LABEL).agg(F.count("*").alias("n"))
     return target.keep_current(counts, partial(with_fraction, within=["day"]))
 
 
-def watch_feature_profile(inbox: Inbox, target: Target) -> Running:
+def watch_feature_profile(inbox: Inbox, target: Target) -> Stream:
     """Missing values and statistics of each numeric feature per day of observation.
 
     A request that is delivered again counts once.
@@ -37,8 +37,9 @@ def watch_feature_profile(inbox: Inbox, target: Target) -> Running:
     return target.keep_current(profile.drop("dtype").withColumnRenamed("n_rows", "n_requests"))
 
 
-def watch_daily_metrics(inbox: Inbox, target: Target) -> Running:
+def watch_daily_metrics(inbox: Inbox, target: Target) -> Stream:
     """Each model's confusion counts, precision, recall and F1 per day of scoring."""
     scores = judged_predictions(inbox.stream("past_scores"), "probability", LABEL)
     days = scores.withColumn("day", F.to_date("scored_at"))
-    return target.keep_current(precision_recall_f1(days, "prediction", LABEL, ["model_name", "day"]))
+    metrics = precision_recall_f1(days, "prediction", LABEL, ["model_name", "day"])
+    return target.keep_current(metrics)

@@ -2,10 +2,10 @@
 
 from tabwright.plans.scoring import score_requests
 from tabwright.sources.inbox import Inbox
-from tabwright.streaming.sinks import Running, Target
+from tabwright.streaming.sinks import Stream, Target
 
 
-def score_arriving_samples(inbox: Inbox, target: Target, model_path: str) -> Running:
+def score_arriving_samples(inbox: Inbox, target: Target, model_path: str) -> Stream:
     """Append one prediction per request, by the classifier saved at ``model_path``.
 
     The ids of past requests stay in the state, so one delivered again is never scored twice.

@@ -1,7 +1,8 @@
-"""Starting streams whose tables neither lose nor double rows across restarts."""
+"""Streams whose tables neither lose nor double rows across restarts."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,17 +21,22 @@ _STATE_ON_DISK = {
 }
 
 Step = Callable[[DataFrame], DataFrame]
+Start = Callable[[], StreamingQuery]
 
 
-class Running(NamedTuple):
-    """A started stream, and a function that reads its table as of the last finished batch."""
+class Stream(NamedTuple):
+    """A streaming job that has not been started yet, and the table that it keeps.
 
-    query: StreamingQuery
+    ``read`` gives the table as of the last finished batch, in any application and whether or not
+    the stream is running.
+    """
+
+    start: Start
     read: Callable[[], DataFrame]
 
-    def finish(self) -> DataFrame:
-        """Wait for the stream to stop and return its table."""
-        self.query.awaitTermination()
+    def run(self) -> DataFrame:
+        """Start or resume the stream, wait for it to stop, and return its table."""
+        self.start().awaitTermination()
         return self.read()
 
 
@@ -51,33 +57,33 @@ class Target:
     def table(self) -> str:
         return f"{self.folder}/table"
 
-    def append(self, rows: DataFrame, *partition_by: str) -> Running:
+    def append(self, rows: DataFrame, *partition_by: str) -> Stream:
         """Append to a Parquet table whose commit log hides the files of unfinished batches."""
         spark = rows.sparkSession
         writer = rows.writeStream.format("parquet").option("path", self.table)
-        query = self._start(spark, writer.partitionBy(*partition_by))
-        return Running(query, lambda: spark.read.schema(rows.schema).parquet(self.table))
+        start = partial(self._start, spark, writer.partitionBy(*partition_by))
+        return Stream(start, lambda: spark.read.schema(rows.schema).parquet(self.table))
 
-    def keep_current(self, totals: DataFrame, finish: Step = lambda df: df) -> Running:
+    def keep_current(self, totals: DataFrame, finish: Step = lambda df: df) -> Stream:
         """After each batch, replace the table by a running aggregate with ``finish`` applied."""
         table = BatchTable(totals.sparkSession, self.table, finish(totals).schema)
 
         def replace(batch: str, rows: DataFrame) -> None:
             table.replace(batch, finish(rows))
 
-        return Running(self.for_each_batch(totals, replace, "complete"), table.read)
+        return Stream(self.for_each_batch(totals, replace, "complete"), table.read)
 
-    def upsert(self, changes: DataFrame, resolve: Step) -> Running:
+    def upsert(self, changes: DataFrame, resolve: Step) -> Stream:
         """Upsert each batch into an `UpsertTable`."""
         table = UpsertTable(changes.sparkSession, self.table, resolve(changes).schema, resolve)
-        return Running(self.for_each_batch(changes, table.upsert), table.read)
+        return Stream(self.for_each_batch(changes, table.upsert), table.read)
 
     def for_each_batch(
         self, stream: DataFrame, store: Callable[[str, DataFrame], None], mode: str = "append"
-    ) -> StreamingQuery:
+    ) -> Start:
         """Call ``store`` with each batch's name and rows; after a failure, with the same again."""
         writer = stream.writeStream.foreachBatch(lambda rows, batch: store(str(batch), rows))
-        return self._start(stream.sparkSession, writer.outputMode(mode))
+        return partial(self._start, stream.sparkSession, writer.outputMode(mode))
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """A stream copies the session's settings as it starts, so they need last no longer."""

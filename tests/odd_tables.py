@@ -1,4 +1,4 @@
-"""Small tables full of awkward values. All ids and corrupted lines here are made up for the tests."""
+"""Small tables full of awkward values. All ids and corrupted lines are made up for the tests."""
 
 import math
 import random
@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tabwright.schema import SIGNED_OUT_USER, TABLES
+from tabwright.schema import TABLES
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -18,13 +18,14 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
-IDS = [None, "", " ", "NaN", "u1", "U1", " u1", "u1 ", "17", "é", "é", "客😀", "x" * 300]
+SIGNED_OUT_USER = "u0000000000"
+IDS = [None, "", " ", "NaN", "u1", "U1", " u1", "u1 ", "17", "é", "e\u0301", "客😀", "x" * 300]
 CATEGORIES = [None, "", "a", "B ", "Ä", "Ａ", "😀", "__unknown", "it's", *"AAAABBBBBBCC"]
 DOUBLES = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 5e-324, -999.0]
 NUMBER_TEXTS = ["7", "7.", ".5", "0042.5", "1.2E+03", " -3 ", "+4", "1e-400", "1e400", "-0"]
 SPECIAL_TEXTS = ["NaN", " nan", "-nan", "+NAN", "Infinity", "-inf", "+INF", "iNfInItY "]
 OTHER_TEXTS = [None, "", " ", "1,5", "n/a", "null", "1d", "1f", "0x10", "0x1p3", "1_000", "\t1"]
-OTHER_TEXTS += ["1\n", "١", "1 2", ".", "e5", "1e", "--1", "infinit", " 1", "😀", "Ａ"]
+OTHER_TEXTS += ["1\n", "١", "1 2", ".", "e5", "1e", "--1", "infinit", "\u00a01", "😀", "Ａ"]
 LABEL_TEXTS = ["1.0", "0.7", "-0.7", "1.9", "2", "-1", " 1", "1e0", "yes", "NaN", "inf", "", None]
 LABEL_TEXTS += ["2147483647.5", "2147483648", "-2147483648.5", "-2147483649"]
 
@@ -78,7 +79,7 @@ MARKER_LINES = [
     "user_id= feature_9=1feature_10=2",
     "user_id=feature_9=1feature_10=2user_id=u4",
     "user_id=u4feature_9=1feature_10=",
-    "user_id=\tu4feature_9=\tfeature_10=a b\x85",
+    "user_id=\tu4feature_9=\tfeature_10=a\u2028b\x85",
     "user_id=u5user_id=u6user_id=u7",
     "user_id=feature_9=",
     "USER_ID=u1feature_9=1feature_10=2",
@@ -87,7 +88,7 @@ MARKER_LINES = [
 ]
 LABEL_LINES = ["", " \t ", "u1\t1\tmore\t", "u1 1", "\t1", "u2\t", "u2\t\t1", '"u3"\t0', '"u3\t0']
 LABEL_LINES += ["user_id\tlabel", "#u4\t1", " \t1", "u4\t ", "é\t1.0", "a\\\t0", "\x00\t1", "\x0c"]
-LABEL_LINES += ["﻿u1\t1"]
+LABEL_LINES += ["\ufeffu1\t1"]
 
 
 def arrow_schema(table: str) -> pa.Schema:
@@ -120,7 +121,8 @@ def rows(seed: int = 1) -> dict[str, list[dict]]:
         return mostly(mostly(f"u{rng.randrange(150)}", IDS, 0.15), [SIGNED_OUT_USER], hot_share)
 
     def moment():
-        return datetime(2025, 3, 2, 23, 59) + timedelta(days=4 * rng.randrange(5), minutes=rng.randrange(2))
+        later = timedelta(days=4 * rng.randrange(5), minutes=rng.randrange(2))
+        return datetime(2025, 3, 2, 23, 59) + later
 
     def features():
         values = {f"feature_{n}": mostly(round(rng.gauss(0, 2), 1), DOUBLES) for n in range(1, 11)}
@@ -146,14 +148,14 @@ def rows(seed: int = 1) -> dict[str, list[dict]]:
         ]
 
     def score(model):
-        probability = {"constant": 0.5, "tied": rng.choice([0.0, -0.0, 0.5, 1.0])}.get(model)
+        fixed = {"constant": 0.5, "tied": rng.choice([0.0, -0.0, 0.5, 1.0])}
         return {
             "user_id": user(0.3),
             "model_name": model,
             "feature_2": rng.choice(CATEGORIES),
             "label": {"all 0": 0, "all 1": 1, "unlabelled": None}.get(model, label()),
             "raw_score": mostly(float(rng.randrange(9)), DOUBLES, 0.2),
-            "probability": mostly(rng.random() if probability is None else probability, DOUBLES[:4]),
+            "probability": mostly(fixed.get(model, rng.random()), DOUBLES[:4]),
             "scored_at": moment(),
         }
 

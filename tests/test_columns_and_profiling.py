@@ -25,7 +25,8 @@ def samples(spark):
 
 
 def test_casts_give_null_for_bad_values(spark):
-    df = literal_frame(spark, [("1.9", 3e9, "2025-03-03"), ("1d", 2.5, "no")], "a string, b double, c string")
+    rows = [("1.9", 3e9, "2025-03-03"), ("1d", 2.5, "no")]
+    df = literal_frame(spark, rows, "a string, b double, c string")
     assert_rows(cast_columns(df, ["a", "b"], "int").drop("c"), [(1, None), (None, 2)])
     assert cast_columns(df, ["c"], "date").where("c IS NULL").count() == 1
 
@@ -38,7 +39,8 @@ def test_types_are_normalized_in_place(samples):
 
 def test_model_columns_come_in_a_fixed_order(samples):
     assert select_model_columns(samples, "y", ["x", "kind"]).columns == ["y", "x", "kind"]
-    assert select_model_columns(samples, "y", ["x"], "id", "text").columns == ["text", "id", "y", "x"]
+    with_key_and_vector = select_model_columns(samples, "y", ["x"], "id", "text")
+    assert with_key_and_vector.columns == ["text", "id", "y", "x"]
 
 
 def test_shape_and_schema(samples):
@@ -47,7 +49,8 @@ def test_shape_and_schema(samples):
 
 
 def test_class_balance_keeps_null_as_a_class(samples):
-    assert_rows(profiling.class_balance(samples, "kind"), [("A", 3, 0.6), ("B", 1, 0.2), (None, 1, 0.2)])
+    balance = profiling.class_balance(samples, "kind")
+    assert_rows(balance, [("A", 3, 0.6), ("B", 1, 0.2), (None, 1, 0.2)])
 
 
 def test_nan_and_null_are_counted_apart(samples):

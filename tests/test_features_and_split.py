@@ -72,14 +72,14 @@ def test_a_strict_encoding_raises_on_what_it_cannot_encode(spark, known, row):
         features.fit_features(known, ["kind"], ["x"]).transform(frame(spark, row)).collect()
 
 
-@pytest.mark.parametrize("n_known, width", [(0, 1), (1, 1), (4, 3)])
-def test_a_saved_encoding_judges_and_encodes_new_rows(spark, known, tmp_path, n_known, width):
+@pytest.mark.parametrize("n_known, vector", [(0, None), (1, [5]), (4, [1, 0, 5])])
+def test_a_saved_encoding_judges_and_encodes_new_rows(spark, known, tmp_path, n_known, vector):
     features.fit_features(known.limit(n_known), ["kind"], ["x"], "keep").save(f"{tmp_path}/saved")
     new = frame(spark, ("B", 5.0), ("b", 5.0), ("b", math.inf), (None, 5.0))
     encoded = encode_checked(PipelineModel.load(f"{tmp_path}/saved"), new)
     statuses = ["ok" if n_known else "unseen", "unseen", "invalid", "invalid"]
     assert [row.status for row in encoded.collect()] == statuses
-    assert [v and len(v) for v in vectors(encoded)] == [width if n_known else None, None, None, None]
+    assert vectors(encoded) == [vector, None, None, None]
 
 
 @pytest.mark.parametrize("key", [None, "id"])

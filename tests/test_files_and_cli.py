@@ -68,7 +68,8 @@ def test_merging_files_writes_samples_audit_and_quarantines(spark, small_folder,
     features = (2.5, "A", *[None] * 6, 9.0, None)
     assert_rows(spark.read.parquet(f"{output}/samples"), [("1", y, *features) for y in (0, 1)])
     audit = report(output, "merge_audit")
-    assert list(audit.row_count_preserved) == [True, True] and list(audit.keys_match) == [True, False]
+    assert list(audit.row_count_preserved) == [True, True]
+    assert list(audit.keys_match) == [True, False]
     assert len(report(output, "merged_schema")) == 12
     for kind, line in {"json": '{"user_id', "marker": "user_id=3", "label": "2"}.items():
         quarantine = spark.read.parquet(f"{output}/loaded/{kind}/part=quarantine")

@@ -7,9 +7,10 @@ from tabwright.operators import incremental, merge, merged_profile
 from tabwright.operators.keys import audit_merge
 from tabwright.operators.merge import HotKey, find_hot_keys, join_on_key, merge_sources
 from tabwright.runtime import literal_frame, with_settings
-from tabwright.schema import KEY, SIGNED_OUT_USER
+from tabwright.schema import KEY
 from tabwright.sources.tables import read_sources
 from tests.compare import assert_rows
+from tests.odd_tables import SIGNED_OUT_USER
 from tests.session import NO_BROADCASTS, plan_of
 
 

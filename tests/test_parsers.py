@@ -99,12 +99,15 @@ def test_json_lines_read_like_python(spark):
     parsed = parse(spark, parse_json, lines, "n bigint, x double, t string").collect()
     # Values that are no strings may be spelled in several ways, so only their presence is compared.
     is_text = {row[0]: type(row[3]) is str for row in expected}
-    got = [(line, n, x, t if is_text[line] else t is not None, why) for line, n, x, t, why in parsed]
+    got = [
+        (line, n, x, t if is_text[line] else t is not None, reason)
+        for line, n, x, t, reason in parsed
+    ]
     assert_rows(got, expected)
 
 
 def test_other_json_values_become_their_text(spark):
-    lines = ['{"t":17}', '{"t":true}', '{"t":[1, "a"]}', '{"t":{"a":"b"}}', '{"t":NaN}', '{"t":2.5}']
+    lines = [f'{{"t":{value}}}' for value in ("17", "true", '[1, "a"]', '{"a":"b"}', "NaN", "2.5")]
     texts = parse(spark, parse_json, lines, "t string").select("t")
     assert_rows(texts, zip(["17", "true", '[1,"a"]', '{"a":"b"}', "NaN", "2.5"]))
 

@@ -25,7 +25,7 @@ def file_of(tmp_path):
 
 
 def test_lines_end_at_any_line_break_and_lose_a_byte_order_mark(spark, file_of):
-    lines = read_lines(spark, file_of("﻿a\r\n\nb \rc")).collect()
+    lines = read_lines(spark, file_of("\ufeffa\r\n\nb \rc")).collect()
     assert [row.line_text for row in lines] == ["a", "", "b ", "c"]
     assert all(row.file_name.endswith("/lines.txt") for row in lines)
 
@@ -63,7 +63,7 @@ def test_json_files_are_read_with_a_declared_or_an_inferred_schema(spark, file_o
     path = file_of('{"id":1,"x":2,"a.b":[1]}\n\n{"id":2,"x":2.5,"ok":true}\n')
     assert_rows(read_json(spark, path, "id string, x double"), [("1", 2.0), ("2", 2.5)])
     inferred = read_json(spark, path)
-    assert inferred.dtypes == [("a.b", "string"), ("id", "bigint"), ("ok", "boolean"), ("x", "double")]
+    assert inferred.schema.simpleString() == "struct<a.b:string,id:bigint,ok:boolean,x:double>"
     assert_rows(inferred, [("[1]", 1, None, 2.0), (None, 2, True, 2.5)])
 
 

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tabwright.runtime import cached, is_cached, literal_frame, run_together
-from tabwright.sources.batch_table import UpsertTable
+from tabwright.sources.batch_table import UpsertTable, obsolete_folders
 from tabwright.sources.storage import new_folder, shared_root, write_table
 from tests.compare import assert_rows
 
@@ -51,7 +51,7 @@ def test_upserts_are_folded_into_snapshots_without_changing_the_content(spark, t
         for key, value in rows:
             expected[key] = max(value, expected.get(key, value))
         assert_rows(table.read(), list(expected.items()))
-    assert len(table.finished_batches()) == 5 and len(table.obsolete_folders()) == 3
+    assert len(table.finished_batches()) == 5 and len(obsolete_folders(spark, table.path)) == 3
 
 
 def test_a_cache_is_released_by_the_block_that_made_it(spark):

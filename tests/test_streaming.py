@@ -1,5 +1,6 @@
 """Streams and the user table: fed in batches, stopped, crashed and resumed."""
 
+import os
 from datetime import date, datetime
 from functools import partial
 
@@ -53,13 +54,13 @@ def run_with_a_crash(inbox, target, deliver, tmp_path):
     def run(job, deliveries):
         deliver("a", **deliveries[0])
         deliver("b", **deliveries[1])
-        job(inbox, target).finish()
+        job(inbox, target).run()
         commits = list((tmp_path / "job/checkpoint/commits").glob("*1*"))
         assert commits
         for commit in commits:
             commit.unlink()
         deliver("c", **deliveries[2])
-        return job(inbox, target).finish()
+        return job(inbox, target).run()
 
     return run
 
@@ -100,12 +101,13 @@ def test_merging_resumes_whichever_source_comes_first(odd_dir, inbox, target, de
     tables, rows = list(SOURCE_TABLES.values()), odd_tables.rows()
     for table in tables[first:] + tables[:first]:
         deliver(table, **{table: rows[table]})
-        merged = ingest.merge_arriving_sources(inbox, target).finish()
+        merged = ingest.merge_arriving_sources(inbox, target).run()
     assert_matches_sql(merged, odd_dir, DATED_SAMPLES)
 
 
 def test_the_latest_valid_label_wins_whenever_it_arrives(run_with_a_crash):
-    expected = [("late", 1, TUESDAY.date()), ("fixed", 0, TUESDAY.date()), ("tie", 1, MONDAY.date())]
+    monday, tuesday = MONDAY.date(), TUESDAY.date()
+    expected = [("late", 1, tuesday), ("fixed", 0, tuesday), ("tie", 1, monday)]
     assert_rows(run_with_a_crash(ingest.upsert_labels, LABEL_DELIVERIES), expected)
 
 
@@ -140,22 +142,33 @@ def test_streamed_requests_score_as_in_batch(spark, odd_dir, run_with_a_crash, t
 @pytest.mark.parametrize(
     "job", [ingest.merge_arriving_sources, ingest.upsert_labels, monitors.watch_class_balance]
 )
-def test_an_empty_inbox_gives_an_empty_table_and_leaves_the_session_alone(spark, inbox, target, job):
+def test_an_empty_inbox_gives_an_empty_table_and_changes_no_setting(spark, inbox, target, job):
     before = spark.conf.getAll
-    assert job(inbox, target).finish().count() == 0
+    assert job(inbox, target).run().count() == 0
     assert spark.conf.getAll == before
 
 
+def test_old_files_are_read_and_unfinished_deliveries_are_not(inbox, target, deliver, tmp_path):
+    deliver("new", user_labels=labels(("new", "1", MONDAY)))
+    ingest.upsert_labels(inbox, target).run()
+    deliver("_unfinished", user_labels=labels(("unfinished", "1", MONDAY)))
+    deliver("old", user_labels=labels(("old", "1", MONDAY)))
+    os.utime(tmp_path / "inbox/old/user_labels/part-0.parquet", (1e9, 1e9))
+    assert_rows(ingest.upsert_labels(inbox, target).run().select("user_id"), zip(["new", "old"]))
+
+
 def test_a_running_stream_keeps_its_table_current(inbox, deliver, tmp_path):
-    running = ingest.upsert_labels(inbox, Target(f"{tmp_path}/job", every="100 milliseconds"))
+    (tmp_path / "inbox").mkdir()
+    stream = ingest.upsert_labels(inbox, Target(f"{tmp_path}/job", every="100 milliseconds"))
+    query = stream.start()
     try:
         for delivery, row in {"a": ("u", "1", MONDAY), "b": ("u", "0", TUESDAY)}.items():
-            deliver(f"../{delivery}", user_labels=labels(row))
-            (tmp_path / delivery).rename(tmp_path / "inbox" / delivery)
-            running.query.processAllAvailable()
-            assert_rows(running.read(), [("u", int(row[1]), row[2].date())])
+            deliver(f"_{delivery}", user_labels=labels(row))
+            (tmp_path / f"inbox/_{delivery}").rename(tmp_path / "inbox" / delivery)
+            query.processAllAvailable()
+            assert_rows(stream.read(), [("u", int(row[1]), row[2].date())])
     finally:
-        running.query.stop()
+        query.stop()
 
 
 def fail_at_second_commit(monkeypatch):
@@ -172,11 +185,11 @@ def test_a_batch_that_was_cut_short_stays_invisible(inbox, target, deliver, monk
     deliver("b", user_labels=labels(("u", "1", MONDAY)))
     with monkeypatch.context() as patch:
         fail_at_second_commit(patch)
-        running = monitors.watch_class_balance(inbox, target)
+        stream = monitors.watch_class_balance(inbox, target)
         with pytest.raises(StreamingQueryException, match="interrupted"):
-            running.finish()
-    assert running.read().first().n == 1
-    assert monitors.watch_class_balance(inbox, target).finish().first().n == 2
+            stream.run()
+    assert stream.read().first().n == 1
+    assert monitors.watch_class_balance(inbox, target).run().first().n == 2
 
 
 def test_users_wait_for_all_sources_and_keep_their_latest_rows(inbox, deliver, tmp_path):

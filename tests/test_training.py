@@ -67,7 +67,11 @@ def test_every_held_out_row_is_scored_better_than_by_one_feature(scores, held_ou
 
 
 def test_probabilities_follow_from_raw_scores(scores):
-    links = {"logistic": sigmoid, "forest": lambda raw: raw / 20, "boosted": lambda raw: sigmoid(2 * raw)}
+    links = {
+        "logistic": sigmoid,
+        "forest": lambda raw: raw / 20,
+        "boosted": lambda raw: sigmoid(2 * raw),
+    }
     for name, link in links.items():
         np.testing.assert_allclose(scores[name].probability, link(scores[name].raw_score))
 
