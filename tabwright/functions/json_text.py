@@ -31,7 +31,9 @@ from tabwright.functions.numbers import parse_number
 
 _TAG = "'"
 _SEAL = "seal"
-_STRING_BODY = r'((?:[^"\\]++|\\.)*+)'
+# What follows a string's opening quote. A cut-off string matches too, or the search would start
+# over at each of its escaped quotes.
+_STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
 
@@ -68,9 +70,9 @@ def _tokens(line: Column, fields: DataType) -> Column:
     The line is parsed as the first of two array elements. The second has an untagged name, which no
     line can produce, so it is found in second place only if the first took up the entire line.
     """
-    tagged = F.regexp_replace(line, f'"{_STRING_BODY}"', f'"{_TAG}$1"')
+    tagged = F.regexp_replace(line, f'"{_STRING_REST}', f'"{_TAG}$1')
     sealed = F.concat(F.lit('{"pair":['), tagged, F.lit(f',{{"{_SEAL}":1}}]}}'))
-    outside_strings = F.regexp_replace(line, f'"{_STRING_BODY}"', "")
+    outside_strings = F.regexp_replace(line, f'"{_STRING_REST}', "")
 
     def first_if_sealed(faultless: Column, pair: Column) -> Column:
         return F.when(faultless & F.get(pair, 1)[_SEAL].isNotNull(), F.get(pair, 0))
@@ -86,7 +88,7 @@ def token_text(token: Column) -> Column:
     return (
         F.when(token.startswith(_TAG), F.substr(token, F.lit(len(_TAG) + 1)))
         .when(token.startswith('"'), F.btrim(token, F.lit('"')))
-        .otherwise(F.regexp_replace(token, f'"{_TAG}{_STRING_BODY}"', '"$1"'))
+        .otherwise(F.regexp_replace(token, f'"{_TAG}{_STRING_REST}', '"$1'))
     )
 
 

@@ -6,6 +6,7 @@ rows are scattered in the source that has most of them and copied to every salt
 source is still shuffled once, and the result is that of the plain joins.
 """
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
@@ -15,52 +16,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from tabwright.operators.keys import Sources, key_counts, rows_in
+from tabwright.operators.keys import Sources, key_counts, rows_in, unmatched_keys
 from tabwright.runtime import SEED, shuffle_width
 
+KEY_SAMPLE = 0.005
 HOT_KEY_ROWS = 5_000
+ROWS_PER_SALT = 1_000
 MAX_HOT_KEYS = 1_000
 
-_HITS_OF_A_HOT_KEY = 25
-_HITS_PER_SALT = 5
 _HASHED_TYPES = (NumericType, StringType)
 _SALT = "_salt"
 
 
 class HotKey(NamedTuple):
-    """A key to be spread over ``salts`` tasks, and the source that holds most of its rows."""
+    """A key to be spread over ``salts`` tasks, and the source that holds most of its rows.
+
+    A key with no salts is known to be missing from some source and is left out of every join.
+    """
 
     value: Any
     source: str
     salts: int
 
 
-def find_hot_keys(frames: Sources, key: str, min_rows: int = HOT_KEY_ROWS) -> list[HotKey]:
-    """The keys with about ``min_rows`` rows or more in some source, judged by a sample of keys.
+def _unmatched(frames: Sources, key: str, values: list) -> list:
+    """Those of the ``values`` that some source lacks, by an exact count."""
+    if not values or len(frames) < 3:
+        return []
+    chosen = {name: df.where(df[key].isin(values)) for name, df in frames.items()}
+    return [row[key] for row in unmatched_keys(chosen, key).collect()]
+
 
-    Only the `MAX_HOT_KEYS` most frequent are returned. Any other key then has no more than a
-    thousandth of all rows and takes the ordinary join, so the list affects speed alone.
+def find_hot_keys(frames: Sources, key: str) -> list[HotKey]:
+    """The keys that give about `HOT_KEY_ROWS` joined rows or more, judged by a sample of keys.
+
+    Only the `MAX_HOT_KEYS` largest are returned. Any other key then has no more than a thousandth
+    of all rows and takes the ordinary join, so the list affects speed alone.
     """
-    fraction = min(1.0, _HITS_OF_A_HOT_KEY / min_rows)
-    samples = {name: df.select(key).dropna().sample(fraction, SEED) for name, df in frames.items()}
-    hits_by_source = [
-        F.struct(rows_in(name).alias("hits"), F.lit(name).alias("source")) for name in frames
-    ]
-    top_source = F.array_max(F.array(*hits_by_source))
-    counts = key_counts(samples, key).select(key, top_source.alias("top"))
-    hottest = counts.where(F.col("top.hits") >= min_rows * fraction).orderBy(F.desc("top"), key)
+    sources = list(frames)
+    samples = {name: frames[name].select(key).dropna().sample(KEY_SAMPLE, SEED) for name in sources}
+    # Any key may be drawn once, so only further hits tell of many rows.
+    estimates = [F.greatest((rows_in(name) - 1) / KEY_SAMPLE, F.lit(1.0)) for name in sources]
+    sizes = key_counts(samples, key).select(
+        key, F.array(*estimates), math.prod(estimates).alias("joined_rows")
+    )
+    hot = sizes.where(sizes.joined_rows >= HOT_KEY_ROWS).orderBy(F.desc("joined_rows"), key)
+    hottest = hot.limit(MAX_HOT_KEYS).collect()
+
+    # A key with many rows in two sources would be paired up in vain if a third source lacks it.
+    multiplying = [value for value, rows, joined_rows in hottest if joined_rows > max(rows)]
+    unmatched = _unmatched(frames, key, multiplying)
     # Several salts per task even out the salts that hash to the same one.
-    max_salts = 4 * shuffle_width(counts.sparkSession)
-    return [
-        HotKey(value, top.source, min(max_salts, 2 + top.hits // _HITS_PER_SALT))
-        for value, top in hottest.limit(MAX_HOT_KEYS).collect()
-    ]
+    max_salts = 4 * shuffle_width(sizes.sparkSession)
+    found = []
+    for value, rows, joined_rows in hottest:
+        salts = 0 if value in unmatched else min(joined_rows / ROWS_PER_SALT, max(rows), max_salts)
+        found.append(HotKey(value, sources[rows.index(max(rows))], int(salts)))
+    return found
 
 
 def _salted(df: DataFrame, source: str, key: str, hot_keys: Sequence[HotKey]) -> DataFrame:
     values = [hot.value for hot in hot_keys]
-    salts_of = F.map_from_arrays(F.lit(values), F.lit([hot.salts for hot in hot_keys]))
-    salts = salts_of[df[key]]
+    salts = F.map_from_arrays(F.lit(values), F.lit([hot.salts for hot in hot_keys]))[df[key]]
     scattered = df[key].isin([hot.value for hot in hot_keys if hot.source == source])
     # The partition separates exact copies. Row order plays no part, so a retried task deals its
     # rows as the lost one did.
@@ -68,6 +85,7 @@ def _salted(df: DataFrame, source: str, key: str, hot_keys: Sequence[HotKey]) ->
     draw = F.pmod(F.hash(F.spark_partition_id(), *content), salts)
     own_salts = (
         F.when(~df[key].isin(values), F.array(F.lit(0)))
+        .when(salts == 0, F.array())
         .when(scattered, F.array(draw))
         .otherwise(F.sequence(F.lit(0), salts - 1))
     )

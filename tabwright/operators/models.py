@@ -4,12 +4,12 @@ Training rows have a vector ``features`` and a ``label`` of 0 or 1. Every estima
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
@@ -20,8 +20,9 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators.features import FEATURES
@@ -34,6 +35,10 @@ THRESHOLD = 0.5
 # With fewer rows, scheduling a task takes longer than running it.
 MIN_ROWS_PER_TASK = 25_000
 
+# Every running fit caches its own copy of the rows; this many take a few hundred megabytes.
+CACHED_ROWS_PER_CORE = 2_000_000
+MAX_FITS_AT_ONCE = 16
+
 
 class TrainingSet(NamedTuple):
     """Cached training rows that several fits share; see `training_set`."""
@@ -73,6 +78,12 @@ def training_set(train: Train, *extra: str) -> Iterator[TrainingSet]:
         yield TrainingSet(rows, n_rows)
 
 
+def fits_at_once(spark: SparkSession, n_rows: int) -> int:
+    """How many fits of ``n_rows`` rows to run side by side: what memory allows, at least two."""
+    room = CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    return max(2, min(MAX_FITS_AT_ONCE, room // max(n_rows, 1)))
+
+
 def fit(estimator: Estimator, train: Train) -> Model:
     """Fit any MLlib classifier; ``partial(fit, estimator)`` is a `Fit` like the four below."""
     with training_set(train) as (rows, _):
@@ -106,6 +117,14 @@ def fit_boosted(
     return fit(GBTClassifier(maxIter=max_iter, seed=seed, **params), train)
 
 
+def fit_on_slots(step: Callable[..., Model], slots: Sequence[int], train: Train) -> PipelineModel:
+    """Run one of the four fits on some ``slots`` of the vector; the model takes whole vectors."""
+    slicer = VectorSlicer(inputCol=FEATURES, outputCol="chosen_features", indices=list(slots))
+    with training_set(train) as (rows, n_rows):
+        model = step(TrainingSet(slicer.transform(rows), n_rows), featuresCol="chosen_features")
+    return PipelineModel([slicer, model])
+
+
 CLASSIFIERS: dict[str, Fit] = {
     "logistic": fit_logistic,
     "tree": fit_tree,
@@ -117,8 +136,8 @@ CLASSIFIERS: dict[str, Fit] = {
 def fit_models(train: Train, fits: Mapping[str, Fit]) -> dict[str, Model]:
     """Fit several classifiers at once on one cached copy of the training rows."""
     with training_set(train) as shared:
-        steps = [partial(step, shared) for step in fits.values()]
-        fitted = run_together(shared.rows.sparkSession, steps)
+        spark, steps = shared.rows.sparkSession, [partial(step, shared) for step in fits.values()]
+        fitted = run_together(spark, steps, fits_at_once(spark, shared.n_rows))
     return dict(zip(fits, fitted))
 
 

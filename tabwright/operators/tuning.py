@@ -18,10 +18,10 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.operators.models import fit, predict, training_set
+from tabwright.operators.models import fit, fits_at_once, predict, training_set
 from tabwright.operators.ranking import roc_auc
 from tabwright.operators.split import FOLDS, assign_folds
-from tabwright.runtime import CONCURRENT_JOBS, SEED, literal_frame, run_together
+from tabwright.runtime import SEED, cached, literal_frame, run_together
 from tabwright.schema import LABEL
 
 Setting = dict[str, Any]
@@ -67,7 +67,7 @@ def _fold_scores(
     names = [str(place) for place in models]
     for place, model in models.items():
         rows = _with_score(rows, str(place), model, settings[place])
-    return rows.unpivot(["fold", LABEL], names, "setting", "score")
+    return rows.unpivot(LABEL, names, "setting", "score")
 
 
 def _held_out_aucs(
@@ -86,8 +86,8 @@ def _held_out_aucs(
         models[fold].update(dict.fromkeys(shared[place], model))
 
     def evaluate(fold: int) -> list:
-        scores = _fold_scores(rows.where(rows.fold == fold), models[fold], settings)
-        return roc_auc(scores, "score", LABEL, ["setting"]).dropna().collect()
+        with cached(_fold_scores(rows.where(rows.fold == fold), models[fold], settings)) as scores:
+            return roc_auc(scores, "score", LABEL, ["setting"]).dropna().collect()
 
     evaluations = [partial(evaluate, fold) for fold in range(folds)]
     aucs = [[] for _ in settings]
@@ -104,17 +104,18 @@ def cross_validate(
     folds: int = FOLDS,
     seed: int = SEED,
     key: str | None = None,
-    parallelism: int = CONCURRENT_JOBS,
+    parallelism: int | None = None,
 ) -> tuple[Model, DataFrame]:
     """Try every combination of the ``grid`` of parameter values, and refit the best on all rows.
 
     Returns that model and a table with a row per setting: its parameters, the mean and population
     standard deviation of its held-out AUCs, and ``is_best``, which among equals marks the first.
-    With a ``key``, rows of one key share a fold. ``parallelism`` fits run at once, and each caches
-    its own binned copy of the rows, so lower it if the cluster is short of memory.
+    With a ``key``, rows of one key share a fold. ``parallelism`` fits run at once, by default as
+    many as `fits_at_once` allows.
     """
     settings = [dict(zip(grid, values)) for values in product(*grid.values())]
     with training_set(assign_folds(train, folds, seed, key), "fold") as shared:
+        parallelism = parallelism or fits_at_once(train.sparkSession, shared.n_rows)
         aucs = _held_out_aucs(shared.rows, estimator, settings, folds, parallelism)
         if not all(aucs):
             raise ValueError("No fold holds both classes, so the settings cannot be compared.")

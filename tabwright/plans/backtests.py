@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators.merge import merge_sources
-from tabwright.operators.models import fit_logistic, predict
+from tabwright.operators.models import fit_logistic, fits_at_once, predict
 from tabwright.operators.ranking import roc_auc
 from tabwright.operators.serving import fit_classifier
 from tabwright.operators.split import FOLDS, assign_folds
@@ -28,8 +28,8 @@ def _score_parts(rows: DataFrame, part: str, training: Mapping[object, Column])
         scored = predict(classifier, rows.where(F.col(part) == value))
         return scored.select(*rows.columns, "probability")
 
-    steps = [partial(score, value, trains) for value, trains in training.items()]
-    return union_all(run_together(rows.sparkSession, steps))
+    spark, steps = rows.sparkSession, [partial(score, *choice) for choice in training.items()]
+    return union_all(run_together(spark, steps, fits_at_once(spark, rows.count())))
 
 
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +51,7 @@ def retrain_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = merged.where(is_usable(USERS)).select(LABEL, *USERS.features, monday)
     samples = pinned(samples, "weeks", ["week_start"])
 
+    # One row per calendar week, however many samples there are.
     weeks = sorted(samples.groupBy("week_start").count().collect())
     earlier = accumulate(n_rows for _, n_rows in weeks)
     tested = [(week, n_train, n_test) for (week, n_test), n_train in zip(weeks[1:], earlier)]

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tabwright.operators.columns import normalize_types, select_model_columns
 from tabwright.operators.features import fit_features
@@ -17,8 +18,9 @@ from tabwright.sources.tables import read_sources, read_table
 
 
 def typed(source: DataFrame, roles: Roles = USERS) -> DataFrame:
-    """A source with its label as an integer and numeric features that came as text as doubles."""
-    keep = [name for name, dtype in source.dtypes if name not in roles.numeric or dtype != "string"]
+    """A source with an integer label, and with doubles for numeric features of other types."""
+    numbers = {field.name for field in source.schema if isinstance(field.dataType, NumericType)}
+    keep = [name for name in source.columns if name in numbers or name not in roles.numeric]
     return normalize_types(source, roles.label, keep)
 
 

@@ -1,6 +1,5 @@
 """Jobs that train classifiers on 80% of the users and look at them or test them on the rest."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,23 +13,17 @@ from tabwright.operators.models import (
     fit_boosted,
     fit_forest,
     fit_logistic,
+    fit_on_slots,
     fit_tree,
     predict,
-    predict_all,
     training_set,
 )
 from tabwright.operators.ranking import roc_auc
-from tabwright.operators.serving import fit_classifier
 from tabwright.operators.tuning import BOOSTED_COLUMNS, tune_boosted
-from tabwright.plans.samples import encoded_user_split, user_split
-from tabwright.runtime import literal_frame, run_together
+from tabwright.plans.samples import encoded_user_split
 from tabwright.schema import BASE_FEATURES, EXTRA_FEATURES, KEY, LABEL, USERS
 
-FEATURE_SETS = {
-    "base": replace(USERS, features=BASE_FEATURES),
-    "extra": replace(USERS, features=EXTRA_FEATURES, categorical=()),
-    "both": USERS,
-}
+FEATURE_SETS = {"base": BASE_FEATURES, "extra": EXTRA_FEATURES, "both": USERS.features}
 
 
 def _test_scores(spark: SparkSession, data_dir: str, fit: Fit) -> DataFrame:
@@ -99,14 +92,13 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_feature_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what each feature file adds: logistic AUC on base features, extra ones and both."""
-    train, test = user_split(spark, data_dir)
-    fits = [partial(fit_classifier, train, roles, fit_logistic) for roles in FEATURE_SETS.values()]
-    n_train, n_test, *fitted = run_together(spark, [train.count, test.count, *fits])
-    scored = predict_all(dict(zip(FEATURE_SETS, fitted)), test)
-    areas = roc_auc(scored, "probability", LABEL, ["model"]).select("model", "auc")
-    sizes = [(name, n_train, n_test) for name in FEATURE_SETS]
-    sets = literal_frame(spark, sizes, "model string, n_train bigint, n_test bigint")
-    return sets.join(areas, "model", "left").withColumnRenamed("model", "feature_set")
+    train, test, encoding = encoded_user_split(spark, data_dir)
+    slots, fits = slots_of(encoding), {}
+    for name, columns in FEATURE_SETS.items():
+        chosen = [place for place, slot in enumerate(slots) if slot.column in columns]
+        fits[name] = partial(fit_on_slots, fit_logistic, chosen)
+    metrics = compare_models(train, test, fits)
+    return metrics.select(metrics.model.alias("feature_set"), "n_train", "n_test", "auc")
 
 
 def cross_validate_boosted(spark: SparkSession, data_dir: str) -> DataFrame:

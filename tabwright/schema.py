@@ -2,6 +2,10 @@
 
 from dataclasses import dataclass
 
+_ADDED_COLUMNS = set(
+    "reason part bucket side fold label features status raw_score probability prediction".split()
+)
+
 
 @dataclass(frozen=True)
 class Roles:
@@ -12,6 +16,12 @@ class Roles:
     features: tuple[str, ...]
     categorical: tuple[str, ...] = ()
 
+    def __post_init__(self) -> None:
+        if strays := set(self.categorical) - set(self.features):
+            raise ValueError(f"The categorical columns {sorted(strays)} are not features.")
+        if taken := _ADDED_COLUMNS & ({self.key, *self.features} | {self.label} - {"label"}):
+            raise ValueError(f"Rename {sorted(taken)}: the operators add columns of these names.")
+
     @property
     def numeric(self) -> tuple[str, ...]:
         return tuple(name for name in self.features if name not in self.categorical)

@@ -43,6 +43,13 @@ def test_model_columns_come_in_a_fixed_order(samples):
     assert with_key_and_vector.columns == ["text", "id", "y", "x"]
 
 
+def test_roles_reject_names_that_the_operators_would_overwrite():
+    with pytest.raises(ValueError, match=r"Rename \['label', 'side'\]"):
+        Roles("id", "y", ("side", "label"))
+    with pytest.raises(ValueError, match="not features"):
+        Roles("id", "label", ("x",), categorical=("kind",))
+
+
 def test_shape_and_schema(samples):
     assert_rows(profiling.table_shape(samples), [(5, 5)])
     assert tuple(profiling.schema_report(samples).collect()[-1]) == (5, "x", "double", True)

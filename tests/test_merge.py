@@ -51,6 +51,19 @@ def test_a_hot_key_is_found_in_the_source_that_has_most_of_it(spark):
     assert (value, source) == (0, "large") and salts >= 8
 
 
+def test_a_key_that_is_hot_only_by_multiplying_is_found(spark):
+    frames = {name: skewed(spark, 6_000, name) for name in "xy"}
+    assert [hot.value for hot in find_hot_keys(frames, "k")] == [0]
+    assert merge_sources(frames, "k").count() == 2_000**2 + 4_000
+
+
+def test_a_hot_key_without_a_label_is_never_paired_up(spark):
+    frames = {name: skewed(spark, 900_000, name) for name in "xy"}
+    frames["labels"] = spark.range(1, 900_000).toDF("k")
+    assert [(hot.value, hot.salts) for hot in find_hot_keys(frames, "k")] == [(0, 0)]
+    assert merge_sources(frames, "k").count() == 600_000
+
+
 def test_keys_beyond_the_hot_list_are_still_joined(spark, monkeypatch):
     monkeypatch.setattr(merge, "MAX_HOT_KEYS", 2)
     left = spark.range(60_000).select((F.col("id") % 5).alias("k"), "id")

@@ -142,6 +142,7 @@ def test_very_long_lines_are_read_whole(spark):
     line = f'{{"t":"{text}","x":"{"0" * 100_000}1.5"}}'
     row = parse(spark, parse_json, [line], "t string, x double").first()
     assert (row.t, row.x) == (json.loads(line)["t"], 1.5)
+    assert parse(spark, parse_json, [line[:1_000_000]], "t string").first().reason == "not_object"
     assert parse(spark, parse_marked, [f"a={text}!b=1"], ["a", "b"]).first().a == text + "!"
 
 

@@ -12,21 +12,23 @@ from tabwright.sources.storage import new_folder, shared_root, write_table
 from tests.compare import assert_rows
 
 
-def session_without_shared_folder(master):
+def session_on(master, settings):
+    """A stand-in for a session, as far as the choice of folder looks at it."""
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    return SimpleNamespace(sparkContext=context, conf={})
+    return SimpleNamespace(sparkContext=context, conf=settings)
 
 
-def test_folders_are_new_and_lie_in_the_configured_shared_folder(spark):
-    first, second = new_folder(spark, "job"), new_folder(spark, "job")
-    assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir") + "/job-")
+def test_folders_are_new_and_lie_in_the_configured_shared_folder():
+    session = session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
+    first, second = new_folder(session, "job"), new_folder(session, "job")
+    assert first != second and first.startswith("hdfs:///shared/job-")
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_only_a_local_session_may_leave_the_shared_folder_unset(master):
-    assert shared_root(session_without_shared_folder("local[2]"))
+    assert shared_root(session_on("local[2]", {})).startswith("file:")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(session_without_shared_folder(master))
+        shared_root(session_on(master, {}))
 
 
 def test_writing_never_replaces_what_is_there(spark, tmp_path):

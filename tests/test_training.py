@@ -1,5 +1,7 @@
 """Trained models against exact fits, their own definitions and held-out accuracy."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -165,9 +167,14 @@ def test_boosting_lowers_the_loss_tree_by_tree(spark, usual_dir, scores, train,
 
 def test_each_feature_set_ranks_like_its_exact_fit(spark, usual_dir, train, held_out):
     compared = training.compare_feature_sources(spark, usual_dir).collect()
-    assert sorted(row.feature_set for row in compared) == ["base", "both", "extra"]
+    roles = {
+        "base": replace(USERS, features=USERS.features[:8]),
+        "both": USERS,
+        "extra": replace(USERS, features=USERS.features[8:], categorical=()),
+    }
+    assert sorted(row.feature_set for row in compared) == list(roles)
     for name, *found in compared:
-        exact = maximum_likelihood(train, training.FEATURE_SETS[name])(held_out)
+        exact = maximum_likelihood(train, roles[name])(held_out)
         expected = [len(train), len(held_out), auc(exact, held_out.label)]
         assert found == pytest.approx(expected, abs=0.015)
 
