@@ -24,6 +24,7 @@ from tabwright.plans import (
 )
 from tabwright.plans.user_table import refresh_users
 from tabwright.sources.inbox import Inbox
+from tabwright.sources.sample_files import FORMATS, POSITIONAL_FORMATS
 from tabwright.sources.storage import write_table
 from tabwright.streaming import ingest, monitors
 from tabwright.streaming.scoring import score_arriving_samples
@@ -84,7 +85,8 @@ def _summary(job: Callable) -> str:
 
 
 def _run_file_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return FILE_JOBS[args.command](spark, args.samples, args.output)
+    formats = POSITIONAL_FORMATS if args.by_position else FORMATS
+    return FILE_JOBS[args.command](spark, args.samples, args.output, formats)
 
 
 def _run_table_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -121,6 +123,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tabwright", description=__doc__)
+    parser.add_argument("--spark-log", default="ERROR", choices=("ERROR", "WARN", "INFO"))
     commands = parser.add_subparsers(dest="command", required=True)
 
     def add(name: str, run: Callable, *paths: str, about: str = "", jobs: Mapping | None = None):
@@ -137,7 +140,9 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     for name, job in FILE_JOBS.items():
-        add(name, _run_file_job, "samples", "output", about=_summary(job))
+        add(name, _run_file_job, "samples", "output", about=_summary(job)).add_argument(
+            "--by-position", action="store_true", help="take marked values in order and untrimmed"
+        )
     add("run", _run_table_job, "data_dir", "output", jobs=TABLE_JOBS)
     train = add("train", _train, "data_dir", "model")
     train.add_argument("--classifier", choices=CLASSIFIERS, default="logistic")
@@ -145,7 +150,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("refresh", _refresh, "inbox", "table")
     stream = add("stream", _stream, "inbox", "folder", jobs=STREAMS)
     stream.add_argument("--model", help="the saved classifier, for score_arriving_samples")
-    stream.add_argument("--every", help="keep running, with a batch every such as '1 minute'")
+    stream.add_argument("--every", help="keep running, with a batch at this interval ('1 minute')")
     stream.add_argument("--files-per-batch", type=int, default=Inbox.files_per_batch)
     stream.add_argument("--state-partitions", type=int, help="fixed by the first start")
     return parser
@@ -160,6 +165,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tabwright").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"tabwright {args.command}")
     spark = builder.config("spark.ui.enabled", "false").getOrCreate()
+    spark.sparkContext.setLogLevel(args.spark_log)
     result = args.run(spark, args)
     if result is not None:
         result.show(SHOWN_ROWS, truncate=60)

@@ -1,8 +1,8 @@
 """Metrics of how well a score ranks the classes: ROC and precision-recall curves and their areas.
 
 They all need running class totals in score order, which a plain window would compute in one task
-per group. Instead, rows are counted per distinct score, and the scores are cut at approximate
-quantiles into *ranges* of similar size. Totals run within each range in parallel, and a small table
+per group. Instead, rows are counted per distinct score, and the scores are cut at quantiles of a
+sample into *ranges* of similar size. Totals run within each range in parallel, and a small table
 of range totals supplies the offsets. The cuts only balance the work; the results are exact.
 
 Rows count if their label is 0 or 1 and their score is finite. ``by`` names the columns of the
@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.numbers import double_array, is_binary, is_finite
 from tabwright.operators.merge import join_on_key
+from tabwright.operators.sketches import bin_edges
 from tabwright.runtime import SEED, shuffle_width, union_all
 from tabwright.sources.storage import pinned
 
 RANGES_PER_TASK = 4
-CUT_SAMPLE = 0.05
+MAX_RANGES = 50_000
+SAMPLES_PER_RANGE = 50
 MAX_BINS = 1_000
 
 # Each group brings up to 4 kB of bin edges.
@@ -57,11 +59,12 @@ def _with_range(df: DataFrame, cuts: Column, max_cuts: int) -> DataFrame:
     return df
 
 
-def _score_counts(marked: DataFrame, by: Sequence[str]) -> DataFrame:
+def _score_counts(df: DataFrame, score: str, label: str, by: Sequence[str]) -> DataFrame:
     """One row per group and distinct ``threshold`` with its ``pos``, ``neg`` and ``range``."""
-    ranges = RANGES_PER_TASK * shuffle_width(marked.sparkSession)
+    marked = _marked(df, score, label, by)
+    ranges = min(RANGES_PER_TASK * shuffle_width(df.sparkSession), MAX_RANGES)
+    sample = marked.sample(min(1.0, SAMPLES_PER_RANGE * ranges / max(df.count(), 1)), SEED)
     shares = [step / ranges for step in range(1, ranges)]
-    sample = marked.sample(CUT_SAMPLE, SEED)
     cuts = sorted(set(sample.approxQuantile("threshold", shares, 0.25 / ranges)))
     counts = marked.groupBy(*by, "threshold").agg(*_class_counts())
     return _with_range(counts, double_array(cuts), len(cuts))
@@ -108,7 +111,7 @@ def roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> Da
     ``auc`` is the share of pairs of a positive and a negative row in which the positive scores
     higher, a tie counting half. It is null unless both classes occur.
     """
-    counts = _score_counts(_marked(df, score, label, by), by)
+    counts = _score_counts(df, score, label, by)
     beaten_by = 2 * _above("pos", [*by, "range"], "threshold") + F.col("pos")
     ranges = (
         counts.withColumn("half_wins", _exact("neg") * _exact(beaten_by))
@@ -120,7 +123,7 @@ def roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> Da
 
 def _points(df: DataFrame, score: str, label: str, by: Sequence[str]) -> DataFrame:
     """Per distinct threshold, the rows at it (``pos``, ``neg``) and from it up (``tp``, ``fp``)."""
-    counts = _score_counts(_marked(df, score, label, by).where(F.isnotnull("threshold")), by)
+    counts = _score_counts(df, score, label, by).where(F.isnotnull("threshold"))
     in_range, group = [*by, "range"], Window.partitionBy(*by)
     # Each range is headed by a row that stands for all higher ranges, which spares a join.
     heads = (
@@ -250,12 +253,9 @@ def auc_interval(
 
 
 def _with_group_edges(rows: DataFrame, by: Sequence[str], n_edges: int) -> DataFrame:
-    """Give every row the ``edges`` of its group: the distinct ones of ``n_edges`` quantiles."""
-    shares = double_array([step / (n_edges + 1) for step in range(1, n_edges + 1)])
-    quantiles = F.percentile_approx("threshold", shares, 20 * n_edges)
-    edges = rows.groupBy(*by).agg(F.array_distinct(quantiles).alias("edges"))
+    """Give every row the `bin_edges` of its group."""
     # Sketches depend on the order in which they are merged; written edges survive a retry as is.
-    edges = pinned(edges, "score-bins")
+    edges = pinned(bin_edges(rows, "threshold", by, n_edges), "score-bins")
     if not by:
         return rows.withColumn("edges", edges.scalar())
     if edges.count() > MAX_BROADCAST_GROUPS:
@@ -272,7 +272,7 @@ def binned_roc_auc(
     """An estimate of `roc_auc` that shuffles ``n_bins`` counts per group instead of its scores.
 
     Rows in a bin count as tied. Every edge is a bin of its own, so a frequent score is never
-    lumped with its neighbours, and the estimate is off by little more than ``1 / max_bins``.
+    lumped with its neighbours, and the estimate is off by at most ``1 / max_bins + 0.0006``.
     """
     n_edges = (max_bins - 1) // 2
     rows = _marked(df, score, label, by).where(F.isnotnull("threshold"))

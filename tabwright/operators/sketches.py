@@ -7,13 +7,14 @@ single task has to read the sketches of a million others.
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tabwright.functions.numbers import double_array, finite_or_null
 from tabwright.operators.keys import Sources
-from tabwright.operators.profiling import per_column
-from tabwright.runtime import literal_frame, union_all
+from tabwright.operators.profiling import per_column, with_every_column
+from tabwright.runtime import union_all
 
 LANES = 64
 TASKS_PER_LANE = 256
@@ -41,27 +42,23 @@ def _fingerprint(name: str) -> Column:
 
 def approx_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, the exact number of non-null values and an estimate of the distinct ones."""
-    lanes = _with_lane(df).groupBy("_lane").agg(
-        *(
-            F.struct(
-                F.count(name).alias("n"),
-                F.hll_sketch_agg(_fingerprint(name), HLL_BITS).alias("sketch"),
-            ).alias(name)
-            for name in columns
-        )
-    )
 
-    def measure(field) -> dict[str, Column]:
+    def summary(name: str) -> Column:
+        sketch = F.hll_sketch_agg(_fingerprint(name), HLL_BITS)
+        return F.struct(F.count(name).alias("n"), sketch.alias("sketch")).alias(name)
+
+    def measure(field: StructField) -> dict[str, Column]:
         lane = F.col(field.name)
         return {
             "n_values": F.zeroifnull(F.sum(lane["n"])),
             "n_distinct": F.hll_sketch_estimate(F.hll_union_agg(lane["sketch"])),
         }
 
+    lanes = _with_lane(df).groupBy("_lane").agg(*map(summary, columns))
     return per_column(lanes, columns, measure)
 
 
-def _keys_by_lane(frames: Sources, key: str):
+def _keys_by_lane(frames: Sources, key: str) -> GroupedData:
     keys = union_all(df.select(F.lit(name).alias("source"), key) for name, df in frames.items())
     return _with_lane(keys.where(F.col(key).isNotNull())).groupBy("source", "_lane")
 
@@ -114,6 +111,25 @@ def approx_frequent_keys(frames: Sources, key: str, min_share: float = 0.01) ->
     )
 
 
+def _spaced_quantiles(value: Column) -> Column:
+    """`QUANTILE_STEPS` values, each of which stands for an equal share of the rows around it."""
+    middles = [(step + 0.5) / QUANTILE_STEPS for step in range(QUANTILE_STEPS)]
+    return F.percentile_approx(value, double_array(middles), QUANTILE_ACCURACY)
+
+
+def bin_edges(df: DataFrame, column: str, by: Sequence[str], n_edges: int) -> DataFrame:
+    """Per group, up to ``n_edges`` ascending ``edges`` with about equally many rows between."""
+    lanes = _with_lane(df).groupBy(*by, "_lane")
+    sketched = lanes.agg(F.count(column).alias("n"), _spaced_quantiles(df[column]).alias("values"))
+    shares = double_array([step / (n_edges + 1) for step in range(1, n_edges + 1)])
+    # The exact percentile sees no more than `QUANTILE_STEPS` values of each lane.
+    return (
+        sketched.select(*by, "n", F.explode("values").alias("value"))
+        .groupBy(*by)
+        .agg(F.array_distinct(F.percentile("value", shares, F.col("n"))).alias("edges"))
+    )
+
+
 def weighted_quantiles(
     df: DataFrame, columns: Sequence[str], weight: str, percents: Sequence[int]
 ) -> DataFrame:
@@ -123,12 +139,10 @@ def weighted_quantiles(
     replaced by evenly spaced quantiles, which are then ranked together. That is cheap as long as
     there are few distinct weights. Each ``value`` is one that occurs, or null if there is none.
     """
-    steps = double_array([(step + 0.5) / QUANTILE_STEPS for step in range(QUANTILE_STEPS)])
 
-    def measure(field) -> dict[str, Column]:
+    def measure(field: StructField) -> dict[str, Column]:
         finite = finite_or_null(F.col(field.name))
-        values = F.percentile_approx(finite, steps, QUANTILE_ACCURACY)
-        return {"n": F.count(finite), "values": values}
+        return {"n": F.count(finite), "values": _spaced_quantiles(finite)}
 
     strata = per_column(_with_lane(df), columns, measure, by=[weight, "_lane"])
     # A value stands for a step's share of its stratum; decimals keep the sums of these exact.
@@ -137,15 +151,16 @@ def weighted_quantiles(
     ranked = strata.select("column_name", rows, F.explode("values").alias("value")).withColumns(
         {"reached": F.sum("rows").over(column.orderBy("value")), "all": F.sum("rows").over(column)}
     )
-    far_enough = F.col("reached") * 100 >= F.col("all") * F.col("percent")
-    found = (
-        ranked.withColumn("percent", F.explode(F.lit(list(percents))))
-        .groupBy("column_name", "percent")
-        .agg(
-            (F.first("all") / QUANTILE_STEPS).cast("bigint").alias("n_finite"),
-            F.min(F.when(far_enough, F.col("value"))).alias("value"),
-        )
+    value_at = []
+    for percent in percents:
+        far_enough = ranked.reached * 100 >= ranked.all * percent
+        value_at += [F.lit(percent), F.min(F.when(far_enough, ranked.value))]
+    found = ranked.groupBy("column_name").agg(
+        (F.first("all") / QUANTILE_STEPS).cast("bigint").alias("n_finite"),
+        F.create_map(*value_at).alias("value_at"),
+    )
+    return (
+        with_every_column(found, columns, counts=["n_finite"])
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .select("column_name", "percent", "n_finite", F.expr("value_at[percent] AS value"))
     )
-    asked = [(name, percent) for name in columns for percent in percents]
-    wanted = literal_frame(df.sparkSession, asked, "column_name string, percent int")
-    return wanted.join(found, ["column_name", "percent"], "left").fillna(0, ["n_finite"])

@@ -14,21 +14,25 @@ from tabwright.plans.workflow import run_tuning_workflow, run_workflow
 from tabwright.runtime import run_together
 from tabwright.schema import KEY, USERS
 from tabwright.sources.lines import read_numbered_lines
-from tabwright.sources.sample_files import FORMATS, file_verdicts, load_sample_files
+from tabwright.sources.sample_files import FORMATS, Formats, file_verdicts, load_sample_files
 from tabwright.sources.storage import new_folder, write_table
 
 
-def validate_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def validate_files(
+    spark: SparkSession, folder: str, output: str | None = None, formats: Formats = FORMATS
+) -> DataFrame:
     """Say for every file whether a strict load would accept it, and at which line it breaks."""
-    lines = {kind: read_numbered_lines(spark, kind.files(folder)) for kind in FORMATS}
+    lines = {kind: read_numbered_lines(spark, kind.files(folder)) for kind in formats}
     reports = publish({"files": file_verdicts(lines)}, output or new_folder(spark, "validate"))
     return reports["files"]
 
 
-def merge_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def merge_files(
+    spark: SparkSession, folder: str, output: str | None = None, formats: Formats = FORMATS
+) -> DataFrame:
     """Merge the files into the typed table ``<output>/samples``, and report on each join."""
     output = output or new_folder(spark, "merge")
-    sources = load_sample_files(spark, folder, f"{output}/loaded")
+    sources = load_sample_files(spark, folder, f"{output}/loaded", formats)
     merged = merge_typed(sources)
     reports = {"merge_audit": audit_merge(sources, KEY), "merged_schema": schema_report(merged)}
     samples, _ = run_together(
@@ -37,26 +41,32 @@ def merge_files(spark: SparkSession, folder: str, output: str | None = None) ->
     return samples
 
 
-def profile_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def profile_files(
+    spark: SparkSession, folder: str, output: str | None = None, formats: Formats = FORMATS
+) -> DataFrame:
     """Merge the files and give each column's type, missing values and statistics.
 
     The class balance is among the reports.
     """
     output = output or new_folder(spark, "profile")
-    sources = load_sample_files(spark, folder, f"{output}/loaded")
+    sources = load_sample_files(spark, folder, f"{output}/loaded", formats)
     samples = write_table(merge_typed(sources), f"{output}/samples")
     return publish(profile_reports(samples, USERS), output)["column_profile"]
 
 
-def classify_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def classify_files(
+    spark: SparkSession, folder: str, output: str | None = None, formats: Formats = FORMATS
+) -> DataFrame:
     """Go from the files to the test metrics of logistic regression, a tree and a forest."""
     output = output or new_folder(spark, "classify")
-    sources = load_sample_files(spark, folder, f"{output}/loaded")
+    sources = load_sample_files(spark, folder, f"{output}/loaded", formats)
     return run_workflow(sources, output=output)["metrics"]
 
 
-def tune_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def tune_files(
+    spark: SparkSession, folder: str, output: str | None = None, formats: Formats = FORMATS
+) -> DataFrame:
     """Go from the files to the test AUC of four classifiers and of tuned boosted trees."""
     output = output or new_folder(spark, "tune")
-    sources = load_sample_files(spark, folder, f"{output}/loaded")
+    sources = load_sample_files(spark, folder, f"{output}/loaded", formats)
     return run_tuning_workflow(sources, output=output)["metrics"]

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Mapping
 from functools import partial
 
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from tabwright.operators.profiling import class_balance, profile_columns, schema_report
@@ -29,7 +30,9 @@ def _publish_one(name: str, report: DataFrame, output: str) -> DataFrame:
     path = f"{output}/reports/{name}"
     stored = write_table(report, path)
     if log.isEnabledFor(logging.INFO):
-        log.info("%s\n%s", path, stored.limit(LOGGED_ROWS).toPandas().to_string(index=False))
+        first_rows = stored.orderBy(*stored.columns).take(LOGGED_ROWS)
+        preview = pd.DataFrame(first_rows, columns=stored.columns, dtype=object)
+        log.info("%s\n%s", path, preview.to_string(index=False))
     return stored
 
 

@@ -80,7 +80,8 @@ class BatchTable:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _commit(self, kind: str, batch: str, rows: DataFrame) -> None:
-        sequence = len(_commits(self.spark, self.path))
+        commits = _commits(self.spark, self.path)
+        sequence = int(commits[-1].sequence) + 1 if commits else 0
         commit = _Commit(f"{sequence:012}", kind, uuid.uuid4().hex, batch)
         rows.write.parquet(f"{self.path}/data/{commit.folder}")
         create_marker(self.spark, f"{self.path}/commits/{quote('.'.join(commit), safe='')}")

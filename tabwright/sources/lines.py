@@ -39,7 +39,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def is_blank(line: Column) -> Column:
     """True for a line of nothing but spaces and tabs."""
-    return F.ltrim(line, F.lit(" \t")) == ""
+    return F.btrim(line, F.lit(" \t")) == ""
 
 
 def skip_blank(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The three kinds of sample file in a delivery, and checks of their lines."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -41,13 +41,18 @@ POSITIONAL_MARKER_FILES = SampleFormat(
     "marker", "custom", partial(_parse_extra, positional=True, trim=False)
 )
 LABEL_FILES = SampleFormat("label", "tsv", partial(parse_tsv, columns=(KEY, LABEL)))
+
+Formats = Sequence[SampleFormat]
 FORMATS = (JSON_FILES, MARKER_FILES, LABEL_FILES)
+POSITIONAL_FORMATS = (JSON_FILES, POSITIONAL_MARKER_FILES, LABEL_FILES)
 
 
-def load_sample_files(spark: SparkSession, folder: str, output: str) -> dict[str, DataFrame]:
+def load_sample_files(
+    spark: SparkSession, folder: str, output: str, formats: Formats = FORMATS
+) -> dict[str, DataFrame]:
     """The records of each kind of file, in merge order; malformed lines stay below ``output``."""
-    loaded = run_together(spark, [partial(kind.load, spark, folder, output) for kind in FORMATS])
-    return {kind.name: table.accepted for kind, table in zip(FORMATS, loaded)}
+    loaded = run_together(spark, [partial(kind.load, spark, folder, output) for kind in formats])
+    return {kind.name: table.accepted for kind, table in zip(formats, loaded)}
 
 
 def _judge(lines: Mapping[SampleFormat, DataFrame]) -> DataFrame:

@@ -40,7 +40,7 @@ def small_folder(tmp_path):
     """Three files made up for the test, with a broken line each and a user who has no label."""
     texts = {
         "s.json": '{"user_id":1,"feature_1":"2.5","feature_2":"A"}\n{"user_id":"2"}\n\n{"user_id',
-        "s.custom": "user_id=1feature_9=9feature_10=x\nuser_id=2feature_9=1feature_10=1\nuser_id=3",
+        "s.custom": "user_id=1feature_10=xfeature_9=9\nuser_id=2feature_9=1feature_10=1\nuser_id=3",
         "s.tsv": "1\t1.0\n1\t0\n2",
     }
     (tmp_path / "in").mkdir()
@@ -76,6 +76,12 @@ def test_merging_files_writes_samples_audit_and_quarantines(spark, small_folder,
         assert_rows(quarantine.select("line_text"), [(line,)])
 
 
+def test_marked_values_can_be_taken_by_position(spark, small_folder, tmp_path):
+    cli.main(["merge", small_folder, f"{tmp_path}/out", "--by-position"])
+    merged = spark.read.parquet(f"{tmp_path}/out/samples")
+    assert_rows(merged.select("feature_9", "feature_10"), [(None, 9.0)] * 2)
+
+
 def test_profiling_files_reports_columns_and_classes(spark, small_folder, tmp_path):
     profile = files.profile_files(spark, small_folder, f"{tmp_path}/out").collect()
     columns = {row.column_name: row[1:] for row in profile}

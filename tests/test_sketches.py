@@ -75,6 +75,8 @@ def test_full_sketches_of_several_lanes_keep_their_accuracy(spark, monkeypatch):
     assert overlap[2:] == pytest.approx((987_501, 987_501, 395_001), rel=0.02)
     frequent = sorted(sketches.approx_frequent_keys(frames, "k").collect())
     assert frequent == [(name, -1, 1_000_000, pytest.approx(12_500, abs=500)) for name in "ab"]
+    edges = sketches.bin_edges(spark.range(1_000_000, numPartitions=7), "id", [], 3).first().edges
+    assert edges == pytest.approx([250_000, 500_000, 750_000], abs=600)
     weighted = spark.range(1_000_000, numPartitions=8).withColumn("w", F.expr("if(id < 5e5, 3, 1)"))
     median = sketches.weighted_quantiles(weighted, ["id"], "w", [50]).first()
     assert median[2:] == (2_000_000, pytest.approx(1_000_000 / 3, abs=500))
