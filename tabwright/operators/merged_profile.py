@@ -80,12 +80,12 @@ def weighted_rows(frames: Sources, key: str, columns: Sequence[str]) -> DataFram
         )
         for place, source in enumerate(sources)
     )
-    partners = F.array(*(merged_rows(_others(frames, source)) for source in sources))
-    counts = key_counts(frames, key).select(key, partners.alias("_partners"))
+    counts = key_counts(frames, key).where(merged_rows(frames) > 0)
     hot_keys = find_hot_keys({"rows": rows}, key)
     joined = merge_sources({"rows": rows, "counts": counts}, key, hot_keys)
 
-    copies, bit = F.get("_partners", "_source"), F.col("_bit")
+    partners = F.array(*(merged_rows(_others(frames, source)) for source in sources))
+    copies, bit = F.get(partners, "_source"), F.col("_bit")
     bits = F.sequence(F.lit(0), F.length(F.bin(copies)) - 1)
     return (
         joined.withColumn("_bit", F.explode(bits))

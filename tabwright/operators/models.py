@@ -52,7 +52,9 @@ Fit = Callable[[Train], Model]
 
 
 @contextmanager
-def training_set(train: Train, *extra: str) -> Iterator[TrainingSet]:
+def training_set(
+    train: Train, *extra: str, min_rows_per_task: int = MIN_ROWS_PER_TASK
+) -> Iterator[TrainingSet]:
     """Label, features and ``extra`` columns, cached for the many passes that fitting makes.
 
     Every pass waits for its largest partition and pays for each one, so the rows are dealt anew if
@@ -69,7 +71,7 @@ def training_set(train: Train, *extra: str) -> Iterator[TrainingSet]:
         partitions, n_rows, largest = sizes.agg(F.count("n"), F.sum("n"), F.max("n")).first()
         if not n_rows:
             raise ValueError("There are no rows to train on.")
-        most_tasks = math.ceil(n_rows / MIN_ROWS_PER_TASK)
+        most_tasks = math.ceil(n_rows / min_rows_per_task)
         tasks = min(most_tasks, max(partitions, spark.sparkContext.defaultParallelism))
         if partitions > most_tasks or largest > 2 * n_rows / tasks:
             # Sorted rows give a recomputed partition the bootstrap weights that the lost one had.

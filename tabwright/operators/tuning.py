@@ -30,6 +30,9 @@ Setting = dict[str, Any]
 BOOSTED_GRID = {"maxDepth": (2, 4, 6), "maxBins": (20, 60), "maxIter": (10, 20)}
 BOOSTED_COLUMNS = {"maxDepth": "max_depth", "maxBins": "max_bins", "maxIter": "n_rounds"}
 
+# Concurrent fits keep the cores busy, so each does better with larger tasks than a lone fit would.
+MIN_ROWS_PER_TASK = 100_000
+
 _SQL_TYPES = {bool: "boolean", int: "int", float: "double", str: "string"}
 
 
@@ -114,7 +117,8 @@ def cross_validate(
     many as `fits_at_once` allows.
     """
     settings = [dict(zip(grid, values)) for values in product(*grid.values())]
-    with training_set(assign_folds(train, folds, seed, key), "fold") as shared:
+    folded = assign_folds(train, folds, seed, key)
+    with training_set(folded, "fold", min_rows_per_task=MIN_ROWS_PER_TASK) as shared:
         parallelism = parallelism or fits_at_once(train.sparkSession, shared.n_rows)
         aucs = _held_out_aucs(shared.rows, estimator, settings, folds, parallelism)
         if not all(aucs):

@@ -18,8 +18,8 @@ from tabwright.sources.lines import (
 def parse_tsv(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Parse the leading fields exactly as written; reasons are ``missing_field``, ``empty_field``.
 
-    Further fields are ignored. Spark's CSV reader would report such a line as corrupt and cannot
-    tell an empty field from an absent one, which is why the line is split here.
+    Further fields are ignored. Spark's CSV reader would report such a line as corrupt, and would
+    keep no text of a line with an empty field, which is why the line is split here.
     """
     pieces = F.split(LINE, "\t", len(columns) + 1)
     fields = {name: F.get(pieces, place) for place, name in enumerate(columns)}

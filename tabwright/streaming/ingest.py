@@ -49,7 +49,10 @@ def merge_arriving_sources(inbox: Inbox, target: Target) -> Stream:
     samples = BatchTable(spark, target.table, with_ready_day(arriving).schema)
 
     def by_source(rows: DataFrame) -> Sources:
-        return {name: rows.where(rows.source == name)[df.columns] for name, df in streams.items()}
+        return {
+            name: rows.where(rows.source == name).select(stream.columns)
+            for name, stream in streams.items()
+        }
 
     def merge_batch(batch: str, rows: DataFrame) -> None:
         arrivals.append(batch, rows)

@@ -4,6 +4,7 @@ There is no watermark, so a row counts toward its own day however late it comes.
 keep one state row per day and group.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import functions as F
@@ -16,12 +17,19 @@ from tabwright.schema import LABEL, USERS
 from tabwright.sources.inbox import Inbox
 from tabwright.streaming.sinks import Stream, Target
 
+DAILY_STATE_PARTITIONS = 2
+
+
+def _for_daily_counts(target: Target) -> Target:
+    """Rows are counted before the shuffle, so more partitions would only add files per batch."""
+    return replace(target, state_partitions=target.state_partitions or DAILY_STATE_PARTITIONS)
+
 
 def watch_class_balance(inbox: Inbox, target: Target) -> Stream:
     """Arriving labels per day and class, with each class's share of its day."""
     labels = typed(inbox.stream("user_labels"))
     counts = labels.groupBy(F.to_date("loaded_at").alias("day"), LABEL).agg(F.count("*").alias("n"))
-    return target.keep_current(counts, partial(with_fraction, within=["day"]))
+    return _for_daily_counts(target).keep_current(counts, partial(with_fraction, within=["day"]))
 
 
 def watch_feature_profile(inbox: Inbox, target: Target) -> Stream:
@@ -42,4 +50,4 @@ def watch_daily_metrics(inbox: Inbox, target: Target) -> Stream:
     scores = judged_predictions(inbox.stream("past_scores"), "probability", LABEL)
     days = scores.withColumn("day", F.to_date("scored_at"))
     metrics = precision_recall_f1(days, "prediction", LABEL, ["model_name", "day"])
-    return target.keep_current(metrics)
+    return _for_daily_counts(target).keep_current(metrics)

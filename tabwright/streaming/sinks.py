@@ -46,7 +46,7 @@ class Target:
 
     Starting a job again with the same folder resumes it. By default it stops once it has caught
     up; ``every="1 minute"`` keeps it running. ``state_partitions`` is fixed by the first start
-    and defaults to the session's shuffle partitions.
+    and, unless the job needs fewer, defaults to the session's shuffle partitions.
     """
 
     folder: str

@@ -96,6 +96,12 @@ def test_copies_draw_their_sides_one_by_one(spark):
     assert abs(train.count() - 8000) < 200
 
 
+def test_a_retried_task_that_meets_its_rows_in_another_order_draws_alike(spark):
+    rising = spark.range(0, 1000, numPartitions=1)
+    falling = spark.range(999, -1, -1, numPartitions=1)
+    assert_rows(split.assign_sides(rising), split.assign_sides(falling))
+
+
 def test_a_keyed_split_does_not_depend_on_layout_or_other_rows(spark):
     few = split.assign_sides(spark.range(500), key="id")
     many = split.assign_sides(spark.range(5000).repartition(7), key="id")

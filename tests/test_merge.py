@@ -86,6 +86,19 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, copies):
     assert sum(sizes) == 120_000 and max(sizes) < 0.22 * sum(sizes)
 
 
+def test_a_retried_task_that_meets_its_rows_in_another_order_deals_them_alike(spark):
+    rows, partner = skewed(spark, 3000, "x"), spark.range(1).toDF("k")
+
+    def tasks_of(frame):
+        merged = merge_sources({"rows": frame, "partner": partner}, "k", [HotKey(0, "rows", 16)])
+        return merged.select("x", F.spark_partition_id())
+
+    with with_settings(spark, NO_BROADCASTS):
+        reordered = tasks_of(rows.sortWithinPartitions(F.desc("x")))
+        assert "DESC" in plan_of(reordered)
+        assert_rows(reordered, tasks_of(rows))
+
+
 @pytest.mark.parametrize("words", [1, 1 << 10])
 def test_a_prefilter_keeps_every_wanted_row_however_full_it_is(spark, monkeypatch, words):
     monkeypatch.setattr(incremental, "FILTER_WORDS", words)
