@@ -98,6 +98,7 @@ def describe_merged(frames: Sources, key: str, columns: Sequence[str]) -> DataFr
     """`describe_columns` of the merged table."""
     strata = describe_columns(weighted_rows(frames, key, columns), by=["weight"])
     n, mean, weight = F.col("n_finite"), F.col("mean"), F.col("weight")
+    # This window sees one row per weight.
     column = Window.partitionBy("column_name")
     overall = F.try_divide(F.sum(mean * n * weight).over(column), F.sum(n * weight).over(column))
     # Squares are taken around means, so a small spread around a large value keeps its digits.

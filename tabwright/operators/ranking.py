@@ -90,6 +90,7 @@ def _area_over_ranges(ranges: DataFrame, by: Sequence[str]) -> DataFrame:
 
     A pair in which the positive row scores higher is two half wins, and a tied pair is one.
     """
+    # This window sees at most `MAX_RANGES` rows of a group, however large the group is.
     across = _exact("neg") * _exact(2 * _above("pos", by, "range"))
     positives, negatives = F.zeroifnull(F.sum("pos")), F.zeroifnull(F.sum("neg"))
     half_wins = F.sum(F.col("half_wins") + F.col("across")).cast("double")

@@ -40,15 +40,14 @@ def _configured(estimator: Estimator, setting: Setting) -> Estimator:
     return estimator.copy({estimator.getParam(name): value for name, value in setting.items()})
 
 
-def _shared_fits(estimator: Estimator, settings: Sequence[Setting]) -> dict[int, list[int]]:
-    """The positions of the settings to fit, each with the positions of those its model serves."""
-    if not isinstance(estimator, GBTClassifier) or "maxIter" not in settings[0]:
-        return {place: [place] for place in range(len(settings))}
-    longest = max(setting["maxIter"] for setting in settings)
-    served = defaultdict(list)
+def _families(estimator: Estimator, settings: Sequence[Setting]) -> list[dict[int, Setting]]:
+    """The settings by position, in groups that a single fit serves."""
+    ignored = "maxIter" if isinstance(estimator, GBTClassifier) else None
+    families = defaultdict(dict)
     for place, setting in enumerate(settings):
-        served[settings.index({**setting, "maxIter": longest})].append(place)
-    return served
+        shared = tuple(value for name, value in setting.items() if name != ignored)
+        families[shared][place] = setting
+    return list(families.values())
 
 
 def _with_score(df: DataFrame, name: str, model: Model, setting: Setting) -> DataFrame:
@@ -63,41 +62,18 @@ def _with_score(df: DataFrame, name: str, model: Model, setting: Setting) -> Dat
     return voted.select(*df.columns, margin.alias(name))
 
 
-def _fold_scores(
-    rows: DataFrame, models: Mapping[int, Model], settings: Sequence[Setting]
-) -> DataFrame:
-    """A ``score`` per row and ``setting``, from a single pass over the rows."""
-    names = [str(place) for place in models]
-    for place, model in models.items():
-        rows = _with_score(rows, str(place), model, settings[place])
-    return rows.unpivot(LABEL, names, "setting", "score")
-
-
-def _held_out_aucs(
-    rows: DataFrame, estimator: Estimator, settings: Sequence[Setting], folds: int, parallelism: int
-) -> list[list[float]]:
-    """For each setting, the AUCs of the folds that hold both classes."""
-    spark, shared = rows.sparkSession, _shared_fits(estimator, settings)
-    # Grids usually grow towards their end, and the longest fits should start first.
-    jobs = list(product(reversed(shared), range(folds)))
-    fits = [
-        partial(_configured(estimator, settings[place]).fit, rows.where(rows.fold != fold))
-        for place, fold in jobs
-    ]
-    models = [{} for _ in range(folds)]
-    for (place, fold), model in zip(jobs, run_together(spark, fits, parallelism)):
-        models[fold].update(dict.fromkeys(shared[place], model))
-
-    def evaluate(fold: int) -> list:
-        with cached(_fold_scores(rows.where(rows.fold == fold), models[fold], settings)) as scores:
-            return roc_auc(scores, "score", LABEL, ["setting"]).dropna().collect()
-
-    evaluations = [partial(evaluate, fold) for fold in range(folds)]
-    aucs = [[] for _ in settings]
-    for found in run_together(spark, evaluations, parallelism):
-        for row in found:
-            aucs[int(row.setting)].append(row.auc)
-    return aucs
+def _validate(
+    rows: DataFrame, estimator: Estimator, family: Mapping[int, Setting], fold: int
+) -> dict[int, float]:
+    """Fit a family without the fold, and give each setting's AUC on it, if it has both classes."""
+    longest = max(family.values(), key=lambda setting: setting.get("maxIter", 0))
+    model = _configured(estimator, longest).fit(rows.where(rows.fold != fold))
+    held_out = rows.where(rows.fold == fold)
+    for place, setting in family.items():
+        held_out = _with_score(held_out, str(place), model, setting)
+    with cached(held_out.unpivot(LABEL, list(map(str, family)), "place", "score")) as scores:
+        areas = roc_auc(scores, "score", LABEL, ["place"]).dropna().collect()
+    return {int(row.place): row.auc for row in areas}
 
 
 def cross_validate(
@@ -117,10 +93,16 @@ def cross_validate(
     many as `fits_at_once` allows.
     """
     settings = [dict(zip(grid, values)) for values in product(*grid.values())]
-    folded = assign_folds(train, folds, seed, key)
+    # Grids usually grow towards their end, and the longest fits should start first.
+    trials = product(reversed(_families(estimator, settings)), range(folds))
+    spark, folded = train.sparkSession, assign_folds(train, folds, seed, key)
     with training_set(folded, "fold", min_rows_per_task=MIN_ROWS_PER_TASK) as shared:
-        parallelism = parallelism or fits_at_once(train.sparkSession, shared.n_rows)
-        aucs = _held_out_aucs(shared.rows, estimator, settings, folds, parallelism)
+        steps = [partial(_validate, shared.rows, estimator, *trial) for trial in trials]
+        results = run_together(spark, steps, parallelism or fits_at_once(spark, shared.n_rows))
+        aucs = [
+            [result[place] for result in results if place in result]
+            for place in range(len(settings))
+        ]
         if not all(aucs):
             raise ValueError("No fold holds both classes, so the settings cannot be compared.")
         means = [statistics.fmean(found) for found in aucs]
@@ -132,7 +114,7 @@ def cross_validate(
     ]
     parameters = "".join(f"{name} {_SQL_TYPES[type(values[0])]}, " for name, values in grid.items())
     ddl = parameters + "mean_auc double, std_auc double, is_best boolean"
-    return model, literal_frame(train.sparkSession, table, ddl)
+    return model, literal_frame(spark, table, ddl)
 
 
 def tune_boosted(train: DataFrame, key: str | None = None) -> tuple[Model, DataFrame]:

@@ -19,6 +19,7 @@ def number_in_order(df: DataFrame, name: str, block: Column, by: Sequence[str] =
     blocks = serials.groupBy(*by, "_block").agg(
         F.count("*").alias("size"), F.max("_serial").alias("last_serial")
     )
+    # This window sees one row per block.
     last_number = F.sum("size").over(Window.partitionBy(*by).orderBy("_block"))
     shifts = blocks.select(*by, "_block", (last_number - blocks.last_serial).alias("_shift"))
     number = F.col("_serial") + F.col("_shift")
