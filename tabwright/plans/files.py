@@ -11,9 +11,9 @@ from tabwright.operators.profiling import schema_report
 from tabwright.plans.reports import profile_reports, publish
 from tabwright.plans.samples import merge_typed
 from tabwright.plans.workflow import run_tuning_workflow, run_workflow
-from tabwright.runtime import run_together
+from tabwright.runtime import run_together, union_all
 from tabwright.schema import KEY, USERS
-from tabwright.sources.lines import read_numbered_lines
+from tabwright.sources.lines import LINE, read_lines, with_line_numbers
 from tabwright.sources.sample_files import FORMATS, Formats, file_verdicts, load_sample_files
 from tabwright.sources.storage import new_folder, write_table
 
@@ -22,9 +22,9 @@ def validate_files(
     spark: SparkSession, folder: str, output: str | None = None, formats: Formats = FORMATS
 ) -> DataFrame:
     """Say for every file whether a strict load would accept it, and at which line it breaks."""
-    lines = {kind: read_numbered_lines(spark, kind.files(folder)) for kind in formats}
-    reports = publish({"files": file_verdicts(lines)}, output or new_folder(spark, "validate"))
-    return reports["files"]
+    judged = (kind.judge(read_lines(spark, kind.files(folder))) for kind in formats)
+    verdicts = file_verdicts(union_all(with_line_numbers(lines.drop(LINE)) for lines in judged))
+    return publish({"files": verdicts}, output or new_folder(spark, "validate"))["files"]
 
 
 def merge_files(

@@ -5,25 +5,28 @@ from pyspark.sql import DataFrame, SparkSession
 from tabwright.operators.columns import cast_losses
 from tabwright.runtime import union_all
 from tabwright.schema import EXTRA_FEATURES, LABEL
-from tabwright.sources.sample_files import FORMATS, SampleFormat, file_verdicts, malformed_lines
+from tabwright.sources.sample_files import FORMATS, file_verdicts, malformed_lines
 from tabwright.sources.storage import new_folder, write_table
 from tabwright.sources.tables import read_table
 
 
-def _stored_lines(spark: SparkSession, data_dir: str) -> dict[SampleFormat, DataFrame]:
-    return {kind: read_table(spark, data_dir, f"{kind.name}_lines") for kind in FORMATS}
+def _judged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return union_all(
+        kind.judge(read_table(spark, data_dir, f"{kind.name}_lines")) for kind in FORMATS
+    )
 
 
 def validate_sample_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every delivered file whether a strict load would accept it, and where it breaks."""
-    return file_verdicts(_stored_lines(spark, data_dir))
+    return file_verdicts(_judged_lines(spark, data_dir))
 
 
 def quarantine_malformed_lines(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write every line that cannot be loaded to a table, with its place and the reason."""
-    malformed = malformed_lines(_stored_lines(spark, data_dir))
+    # Few lines are malformed; without the rebalance every scan task would write a tiny file.
+    malformed = malformed_lines(_judged_lines(spark, data_dir)).hint("rebalance")
     return write_table(malformed, output or new_folder(spark, "quarantine"))
 
 

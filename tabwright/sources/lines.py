@@ -28,12 +28,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.col("_metadata.file_path").alias(FILE), F.col("value").alias(LINE))
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Like `read_lines`, with each line's position in its file, from 1, as ``line_no``.
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Add ``line_no``, the position in the file from 1, to all the rows of `read_lines`.
 
-    A large file is still read in many blocks at once, at the price of one written copy.
+    A large file is still read in many blocks at once. The price is one written copy of the rows,
+    so reduce them to the columns that are needed first.
     """
-    lines = read_lines(spark, path)
     return number_in_order(lines, "line_no", F.col("_metadata.file_block_start"), by=[FILE])
 
 

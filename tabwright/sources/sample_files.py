@@ -1,16 +1,24 @@
 """The three kinds of sample file in a delivery, and checks of their lines."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.runtime import run_together, union_all
+from tabwright.runtime import run_together
 from tabwright.schema import EXTRA_FEATURES, JSON_RECORD, KEY, LABEL
 from tabwright.sources.json_lines import parse_json
-from tabwright.sources.lines import FILE, LINE, is_blank, read_lines, skip_blank, store_records
+from tabwright.sources.lines import (
+    FILE,
+    LINE,
+    RECORD,
+    is_blank,
+    read_lines,
+    skip_blank,
+    store_records,
+)
 from tabwright.sources.marked import parse_marked
 from tabwright.sources.storage import REASON, Sifted
 from tabwright.sources.tsv import parse_tsv
@@ -32,6 +40,12 @@ class SampleFormat:
         lines = skip_blank(read_lines(spark, self.files(folder)))
         return store_records(self.parse(lines), f"{output}/{self.name}")
 
+    def judge(self, lines: DataFrame) -> DataFrame:
+        """Add the ``source``, whether each line is ``blank``, and a malformed one's ``reason``."""
+        blank = is_blank(F.col(LINE))
+        added = {"source": F.lit(self.name), "blank": blank, REASON: F.when(~blank, F.col(REASON))}
+        return self.parse(lines).drop(RECORD).withColumns(added)
+
 
 _parse_extra = partial(parse_marked, fields=(KEY, *EXTRA_FEATURES))
 
@@ -55,32 +69,19 @@ def load_sample_files(
     return {kind.name: table.accepted for kind, table in zip(formats, loaded)}
 
 
-def _judge(lines: Mapping[SampleFormat, DataFrame]) -> DataFrame:
-    """Numbered lines with their ``source`` and, if malformed, a ``reason``."""
-    reason = F.when(~is_blank(F.col(LINE)), F.col(REASON)).alias(REASON)
-    return union_all(
-        kind.parse(rows).select(F.lit(kind.name).alias("source"), FILE, "line_no", LINE, reason)
-        for kind, rows in lines.items()
-    )
-
-
-def malformed_lines(lines: Mapping[SampleFormat, DataFrame]) -> DataFrame:
-    """Every numbered line that is neither blank nor loadable, with its source and the reason."""
+def malformed_lines(judged: DataFrame) -> DataFrame:
+    """Of numbered lines from `SampleFormat.judge`, those that are neither blank nor loadable."""
     # A filter would be pushed below the parsers and repeat their work for each of its terms.
-    reason = F.explode(F.when(F.col(REASON).isNotNull(), F.array(REASON)))
-    return _judge(lines).withColumn(REASON, reason)
+    reason = F.explode(F.when(F.isnotnull(REASON), F.array(REASON)))
+    return judged.select("source", FILE, "line_no", LINE, reason.alias(REASON))
 
 
-def file_verdicts(lines: Mapping[SampleFormat, DataFrame]) -> DataFrame:
+def file_verdicts(judged: DataFrame) -> DataFrame:
     """Per file, its numbers of lines by kind and whether a strict load would accept it."""
-    counts = (
-        _judge(lines)
-        .groupBy("source", FILE)
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.count_if(is_blank(F.col(LINE))).alias("n_blank"),
-            F.count(REASON).alias("n_malformed"),
-            F.min(F.when(F.col(REASON).isNotNull(), F.col("line_no"))).alias("first_bad_line"),
-        )
+    return judged.groupBy("source", FILE).agg(
+        F.count("*").alias("n_lines"),
+        F.count_if("blank").alias("n_blank"),
+        F.count(REASON).alias("n_malformed"),
+        F.min(F.when(F.isnotnull(REASON), F.col("line_no"))).alias("first_bad_line"),
+        (F.count(REASON) == 0).alias("passed"),
     )
-    return counts.withColumn("passed", F.col("n_malformed") == 0)

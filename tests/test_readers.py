@@ -8,7 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from tabwright.runtime import with_settings
 from tabwright.sources import json_lines
 from tabwright.sources.json_lines import read_json
-from tabwright.sources.lines import read_lines, read_numbered_lines
+from tabwright.sources.lines import read_lines, with_line_numbers
 from tabwright.sources.marked import read_marked
 from tabwright.sources.sample_files import LABEL_FILES
 from tabwright.sources.tsv import read_tsv
@@ -38,8 +38,9 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     (tmp_path / "c.gz").write_bytes(gzip.compress("\n".join(texts["c"]).encode()))
     small_blocks = {"spark.sql.files.maxPartitionBytes": 7000, "spark.sql.files.openCostInBytes": 1}
     with with_settings(spark, small_blocks):
-        numbered = read_numbered_lines(spark, str(tmp_path)).select("line_no", "line_text")
-        assert_rows(numbered, [row for lines in texts.values() for row in enumerate(lines, 1)])
+        numbered = with_line_numbers(read_lines(spark, str(tmp_path)))
+    expected = [row for lines in texts.values() for row in enumerate(lines, 1)]
+    assert_rows(numbered.select("line_no", "line_text"), expected)
 
 
 def test_a_malformed_line_fails_gives_nulls_or_is_dropped(spark, file_of):
