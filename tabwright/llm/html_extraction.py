@@ -42,8 +42,8 @@ def _densest_element(page: Page) -> Element:
     prose = Counter()
     for element, text, words, link_words, _ in page.items:
         if text and not element.furniture:
-            is_paragraph = element.end - element.start == 1 and element.parent
-            holder = element.parent if is_paragraph else element
+            is_paragraph = element.name == "p" or element.end - element.start == 1
+            holder = element.parent if is_paragraph and element.parent else element
             prose[holder] += words - link_words
             if holder.parent:
                 prose[holder.parent] += (words - link_words) / 2
