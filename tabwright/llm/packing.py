@@ -116,8 +116,9 @@ def _slots(counts: Mapping[int, int], capacity: int) -> Iterator[tuple]:
 
 def _ranked(pieces: DataFrame) -> DataFrame:
     """Number the pieces of each length from 0, with a common length spread over all tasks."""
-    width = shuffle_width(pieces.sparkSession)
-    dealt = pieces.withColumn("share", F.pmod(F.xxhash64("number"), F.lit(width)))
+    # Several shares per task even out the shares that hash to the same one.
+    n_shares = 4 * shuffle_width(pieces.sparkSession)
+    dealt = pieces.withColumn("share", F.pmod(F.xxhash64("number"), F.lit(n_shares)))
     shares = dealt.groupBy("length", "share").count()
     before = F.sum("count").over(Window.partitionBy("length").orderBy("share")) - F.col("count")
     starts = shares.select("length", "share", before.alias("before"))
