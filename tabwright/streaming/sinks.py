@@ -12,12 +12,14 @@ from tabwright.runtime import with_settings
 from tabwright.sources.batch_table import BatchTable, UpsertTable
 
 # State with a row per request outgrows the heap, so it is kept in RocksDB unless the session names
-# a provider. Counting its rows would cost a lookup with every write.
+# a provider. Counting its rows would cost a lookup with every write, and preallocating its files
+# would take megabytes of disk for each store, however little it holds.
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
     _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": False,
 }
 
 Step = Callable[[DataFrame], DataFrame]
