@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.runtime import shuffle_width
+from tabwright.runtime import literal_frame, shuffle_width
 from tabwright.sources.storage import pinned
 
+ROWS_PER_SALT = 128
+MAX_HOT_KEYS = 100_000
 BROADCAST_BYTES = 32 << 20
 _ROW_BYTES = 48
 _SALT = "_salt"
@@ -18,14 +20,27 @@ def spread_join(
 ) -> DataFrame:
     """Look up ``rows`` in a ``table`` with one row per key; ``how`` is "inner" or "left".
 
-    The rows of a key are dealt over all tasks by the columns ``by``. A table row is copied only to
-    the tasks that got its key, so rare keys cost no copies and hot ones need not be known.
-    ``rows`` is read twice.
+    The rows of a frequent key are dealt over many tasks by the columns ``by``, and its table row
+    is copied to each. That is done for the `MAX_HOT_KEYS` most frequent, so any other key has less
+    than that part of all rows. ``rows`` is read twice, first to count its keys.
     """
-    width = shuffle_width(rows.sparkSession)
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*by), F.lit(width)))
-    copies = salted.select(*on, _SALT).distinct().join(table, list(on))
-    return salted.join(copies, [*on, _SALT], how).drop(_SALT)
+    spark, key = rows.sparkSession, F.xxhash64(*on)
+    counts = rows.groupBy(key.alias("key")).count().where(F.col("count") > ROWS_PER_SALT)
+    hottest = counts.orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS).collect()
+    if not hottest:
+        return rows.join(table, list(on), how)
+    most = 4 * shuffle_width(spark)
+    salts = [(hot, min(n // ROWS_PER_SALT + 1, most)) for hot, n in hottest]
+    known = F.broadcast(literal_frame(spark, salts, "_hot_key bigint, _salts bigint"))
+
+    def salted(df: DataFrame, salt: Column) -> DataFrame:
+        marked = df.join(known, key == F.col("_hot_key"), "left")
+        return marked.withColumn(_SALT, salt).drop(*known.columns)
+
+    own_salts = F.coalesce("_salts", F.lit(1))
+    dealt = salted(rows, F.pmod(F.xxhash64(*by), own_salts))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), own_salts - 1)))
+    return dealt.join(copied, [*on, _SALT], how).drop(_SALT)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
