@@ -2,11 +2,12 @@
 
 Spark's JSON parser stops after the first value of a line, so it reads half of two glued records
 without complaint. It also reports a quoted number like a syntax error, and when asked for text it
-no longer tells ``17`` from ``"17"``. The expressions here close these gaps and leave the parsing
-itself to ``from_json``.
+respells numbers and no longer tells ``17`` from ``"17"``. The expressions here close these gaps and
+leave the parsing itself to ``from_json``.
 
 They do so through *tokens*. A token is a field's value as text: a string is decoded and starts with
-a tag character, and any other value is its JSON text. Field names carry the tag too.
+a tag character, a number is as written and starts with another, and any other value is its JSON
+text. Field names carry the tag of strings.
 """
 
 import operator
@@ -28,12 +29,23 @@ from pyspark.sql.types import (
 )
 
 from tabwright.functions.numbers import parse_number
+from tabwright.functions.oversized_json import (
+    NUMBER,
+    NUMBER_TAG,
+    STRING_TAG,
+    may_be_oversized,
+    oversized_tokens,
+)
 
-_TAG = "'"
 _SEAL = "seal"
 # What follows a string's opening quote. A cut-off string matches too, or the search would start
 # over at each of its escaped quotes.
 _STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
+# From where the last match ended, across whole strings, to the next number that is not a name.
+_NEXT_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"?|[^"0-9-]++|-(?![0-9]))*+)({NUMBER})(?!\s*+:)'
+_TAGGED_VALUE = f'("){STRING_TAG}{_STRING_REST}|"{NUMBER_TAG}([^"]*+)"'
+# What the parser makes of a bare NaN or infinity, a nested value, a fraction, and minus zero.
+_MAYBE_RESPELLED = r'\A(?:["\[{]|-?[0-9]++\.[0-9]|0\z)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
 
@@ -70,7 +82,8 @@ def _tokens(line: Column, fields: DataType) -> Column:
     The line is parsed as the first of two array elements. The second has an untagged name, which no
     line can produce, so it is found in second place only if the first took up the entire line.
     """
-    tagged = F.regexp_replace(line, f'"{_STRING_REST}', f'"{_TAG}$1')
+    tagged = F.regexp_replace(line, f'"{_STRING_REST}', f'"{STRING_TAG}$1')
+    tagged = F.regexp_replace(tagged, _NEXT_NUMBER, f'$1"{NUMBER_TAG}$2"')
     sealed = F.concat(F.lit('{"pair":['), tagged, F.lit(f',{{"{_SEAL}":1}}]}}'))
     outside_strings = F.regexp_replace(line, f'"{_STRING_REST}', "")
 
@@ -82,20 +95,24 @@ def _tokens(line: Column, fields: DataType) -> Column:
     return F.when(standard, _parse(sealed, as_pair, first_if_sealed))
 
 
+def _untagged(token: Column) -> Column:
+    return F.substr(token, F.lit(2))
+
+
 def token_text(token: Column) -> Column:
     """The decoded string that a token stands for, or the JSON text of any other value."""
     # The parser writes bare NaN and infinities back in quotes.
     return (
-        F.when(token.startswith(_TAG), F.substr(token, F.lit(len(_TAG) + 1)))
+        F.when(token.startswith(STRING_TAG) | token.startswith(NUMBER_TAG), _untagged(token))
         .when(token.startswith('"'), F.btrim(token, F.lit('"')))
-        .otherwise(F.regexp_replace(token, f'"{_TAG}{_STRING_REST}', '"$1'))
+        .otherwise(F.regexp_replace(token, _TAGGED_VALUE, "$1$2$3"))
     )
 
 
 def token_kind(token: Column) -> Column:
     """One of string, struct, array, boolean, bigint and double; null for a JSON null."""
     return (
-        F.when(token.startswith(_TAG), "string")
+        F.when(token.startswith(STRING_TAG), "string")
         .when(token.startswith("{"), "struct")
         .when(token.startswith("["), "array")
         .when(token.isin("true", "false"), "boolean")
@@ -105,7 +122,7 @@ def token_kind(token: Column) -> Column:
 
 
 def _integer(token: Column) -> Column:
-    return F.when(token.rlike(r"\A-?[0-9]++\z"), token.try_cast("bigint"))
+    return F.when(token.rlike(rf"\A{NUMBER_TAG}-?[0-9]++\z"), _untagged(token).try_cast("bigint"))
 
 
 def _token_value(token: Column, dtype: DataType) -> Column:
@@ -120,9 +137,34 @@ def _token_value(token: Column, dtype: DataType) -> Column:
     return token_text(token).try_cast(dtype)
 
 
-def all_tokens(line: Column) -> Column:
-    """A map of every tagged name to its token, repeats included; null if the line is no object."""
-    return _tokens(line, MapType(StringType(), StringType()))
+def _last_of_each_name(entries: Column) -> Column:
+    def placed(entry: Column, place: Column) -> Column:
+        return F.struct(entry["key"].alias("key"), place.alias("place"), entry.alias("entry"))
+
+    def last_ones(ordered: Column) -> Column:
+        def is_last(this: Column, place: Column) -> Column:
+            return ~F.get(ordered, place + 1)["key"].eqNullSafe(this["key"])
+
+        return F.filter(ordered, is_last)["entry"]
+
+    repeats = F.size(F.array_distinct(entries["key"])) < F.size(entries)
+    by_name = F.sort_array(F.transform(entries, placed))
+    return F.when(repeats, _once(by_name, last_ones)).otherwise(entries)
+
+
+def members(line: Column) -> Column:
+    """An array of each tagged ``key`` with its last token as ``value``; null unless an object."""
+    usual = _tokens(line, MapType(StringType(), StringType()))
+    tokens = F.when(may_be_oversized(line), oversized_tokens(line)).otherwise(usual)
+    return _once(F.map_entries(tokens), _last_of_each_name)
+
+
+def _typed(schema: StructType, tokens: Iterable[Column]) -> list[Column]:
+    return [_token_value(t, field.dataType).alias(field.name) for t, field in zip(tokens, schema)]
+
+
+def _looked_up(schema: StructType, tokens: Column) -> list[Column]:
+    return _typed(schema, (tokens[STRING_TAG + name] for name in schema.names))
 
 
 def json_record(line: Column, schema: StructType) -> Column:
@@ -131,14 +173,11 @@ def json_record(line: Column, schema: StructType) -> Column:
     A value of the wrong kind is null, except that fractional types accept strings of number text.
     A flat line that fits the schema is parsed once; only the others take the way through tokens.
     """
-    token_names = [_SEAL, *(_TAG + name for name in schema.names)]
+    token_names = [_SEAL, *(STRING_TAG + name for name in schema.names)]
     as_tokens = StructType([StructField(name, StringType()) for name in token_names])
 
-    def record(values: Iterable[Column]) -> Column:
-        return F.struct(*(value.alias(name) for name, value in zip(schema.names, values)))
-
     def converted(_seal: Column, *tokens: Column) -> Column:
-        return record(_token_value(token, field.dataType) for token, field in zip(tokens, schema))
+        return F.struct(*_typed(schema, tokens))
 
     def checked(faultless: Column, *values: Column) -> Column:
         texts = (v for v, field in zip(values, schema) if isinstance(field.dataType, StringType))
@@ -147,10 +186,27 @@ def json_record(line: Column, schema: StructType) -> Column:
             # The first closing brace ends the line, so nothing can follow the object.
             F.octet_length(F.substring_index(line, "}", 1)) + 1 == F.octet_length(line),
             ~_has_odd_infinity(line),
-            # No text field holds a bare NaN or infinity, which the parser would put in quotes.
-            *(text.isNull() | ~text.startswith('"') for text in texts),
+            *(text.isNull() | ~text.rlike(_MAYBE_RESPELLED) for text in texts),
         ]
+        record = F.struct(*(value.alias(name) for name, value in zip(schema.names, values)))
         through_tokens = _unpack(_tokens(line, as_tokens), as_tokens, converted)
-        return F.when(reduce(operator.and_, proofs), record(values)).otherwise(through_tokens)
+        return F.when(reduce(operator.and_, proofs), record).otherwise(through_tokens)
+
+    def from_map(tokens: Column) -> Column:
+        return F.when(tokens.isNotNull(), F.struct(*_looked_up(schema, tokens)))
+
+    oversized = F.when(may_be_oversized(line), _once(oversized_tokens(line), from_map))
+    return oversized.otherwise(_parse(line, schema, checked))
+
+
+def open_json_record(line: Column, schema: StructType, others: str) -> Column:
+    """`json_record` with a last field ``others``, which maps all further names to their text."""
+    declared = [STRING_TAG + name for name in schema.names]
+
+    def with_others(tokens: Column) -> Column:
+        further = F.map_filter(tokens, lambda name, _: ~name.isin(declared))
+        texts = F.transform_values(further, lambda _, token: token_text(token))
+        named = F.transform_keys(texts, lambda name, _: _untagged(name)).alias(others)
+        return F.when(tokens.isNotNull(), F.struct(*_looked_up(schema, tokens), named))
 
-    return _parse(line, schema, checked)
+    return _once(F.map_from_entries(members(line)), with_others)

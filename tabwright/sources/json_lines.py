@@ -1,6 +1,6 @@
 """JSON Lines: one object per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
@@ -8,27 +8,27 @@ from tabwright.functions import json_text
 from tabwright.sources.lines import LINE, RECORD, OnMalformed, read_lines, records, skip_blank
 from tabwright.sources.storage import REASON, pinned
 
-MAX_INFERRED_FIELDS = 10_000
-
-# The end of a field name, then the leading word of a string, or a decimal well within 64 bits.
-_PLAIN_VALUE = (
-    r'(?<name>"(?<=\w"): ?)'
-    r'(?:(?<quote>")\w++|-?(?:0|[1-9]\d{0,17})(?:(?<point>\.)\d++)?(?=[,}]))'
-)
+MAX_COLUMNS = 200
+MAX_COLUMN_NAME = 255
+OTHER_FIELDS = "other_fields"
 
 
 def _struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def _with_record(lines: DataFrame, record: Column) -> DataFrame:
+    parsed = lines.withColumn(RECORD, record)
+    return parsed.withColumn(REASON, F.when(F.isnull(RECORD), "not_object"))
+
+
 def parse_json(lines: DataFrame, schema: StructType | str) -> DataFrame:
     """Parse the top-level fields that ``schema`` declares; the only reason is ``not_object``.
 
     Other fields are ignored and a repeated name takes its last value. A value of the wrong kind
     costs only its own field, never the line, and a quoted number still counts as a double.
     """
-    parsed = lines.withColumn(RECORD, json_text.json_record(F.col(LINE), _struct(schema)))
-    return parsed.withColumn(REASON, F.when(F.isnull(RECORD), "not_object"))
+    return _with_record(lines, json_text.json_record(F.col(LINE), _struct(schema)))
 
 
 def infer_fields(lines: DataFrame) -> DataFrame:
@@ -36,23 +36,18 @@ def infer_fields(lines: DataFrame) -> DataFrame:
 
     ``dtype`` is the kind that all non-null values share, double for a mixture of numbers, and
     string for any other mixture. ``n_values`` counts the objects with a value and ``n_missing``
-    those where the field is null or absent.
+    those where the field is null or absent. Only counts per field and kind are shuffled.
     """
-    names, tokens = F.map_keys("object"), F.map_values("object")
-    # With their plain values levelled most lines are equal, and only distinct ones are parsed.
-    shape = F.regexp_replace(LINE, _PLAIN_VALUE, "${name}${quote}1${point}1").alias("shape")
-    shapes = lines.groupBy(shape).count()
-    objects = shapes.select(json_text.all_tokens(shapes.shape).alias("object"), "count")
-    layout = [names.alias("names"), F.transform(tokens, json_text.token_kind).alias("kinds")]
-    n_objects = F.sum(F.when(F.isnotnull("object"), F.col("count"))).alias("n")
-    layouts = pinned(objects.groupBy(*layout).agg(n_objects), "json-layouts")
-    fields = layouts.select("*", F.posexplode("names").alias("place", "name"))
-    places_from_end = F.array_position(F.reverse("names"), F.col("name"))
-    last_values = fields.where(F.col("place") + places_from_end == F.size("names"))
-    kind = F.get("kinds", "place")
-    found = last_values.groupBy("name").agg(
-        F.array_join(F.sort_array(F.collect_set(kind)), " ").alias("kinds"),
-        F.sum(F.when(kind.isNotNull(), F.col("n")).otherwise(0)).alias("n_values"),
+    # A member without a name is added to each object, to count the objects in the same pass.
+    members = F.array_append(json_text.members(F.col(LINE)), F.lit(None))
+    found = lines.select(F.inline(members))
+    kind = json_text.token_kind(F.col("value")).alias("kind")
+    counts = pinned(found.groupBy("key", kind).count(), "json-fields")
+    n_objects = counts.where("key IS NULL").agg(F.sum("count")).scalar()
+    fields = counts.where("key IS NOT NULL").groupBy("key")
+    fields = fields.agg(
+        F.array_join(F.sort_array(F.collect_set("kind")), " ").alias("kinds"),
+        F.sum(F.when(F.isnotnull("kind"), F.col("count")).otherwise(0)).alias("n_values"),
     )
     kinds = F.col("kinds")
     dtype = (
@@ -60,22 +55,28 @@ def infer_fields(lines: DataFrame) -> DataFrame:
         .when(kinds == "bigint double", "double")
         .otherwise("string")
     )
-    return found.select(
-        json_text.token_text(F.col("name")).alias("field_name"),
+    return fields.select(
+        json_text.token_text(F.col("key")).alias("field_name"),
         dtype.alias("dtype"),
         "n_values",
-        (layouts.agg(F.sum("n")).scalar() - F.col("n_values")).alias("n_missing"),
+        (n_objects - F.col("n_values")).alias("n_missing"),
     )
 
 
-def infer_schema(lines: DataFrame) -> StructType:
-    """The fields of `infer_fields` in alphabetical order; nested values stay JSON text."""
-    fields = infer_fields(lines).select("field_name", "dtype")
-    found = fields.orderBy("field_name").limit(MAX_INFERRED_FIELDS + 1).collect()
-    if len(found) > MAX_INFERRED_FIELDS:
-        raise ValueError(f"The lines have over {MAX_INFERRED_FIELDS} fields; declare a schema.")
+def infer_schema(lines: DataFrame) -> tuple[StructType, bool]:
+    """Columns for the most used fields, in alphabetical order, and whether there are more fields.
+
+    Nested values stay JSON text. Spark cannot tell columns apart by case, so of names that differ
+    only so, the most used one gets the column.
+    """
+    fields, folded = infer_fields(lines), F.lower("field_name")
+    possible = fields.where((F.length("field_name") <= MAX_COLUMN_NAME) & (folded != OTHER_FIELDS))
+    best = possible.groupBy(folded).agg(F.max(F.struct("n_values", "field_name", "dtype")))
+    most_used = best.toDF("folded", "field").orderBy(F.desc("field")).limit(MAX_COLUMNS)
+    found = sorted((row.field.field_name, row.field.dtype) for row in most_used.collect())
     scalars = {name: DataType.fromDDL(name) for name in ("bigint", "double", "boolean")}
-    return StructType([StructField(name, scalars.get(kind, StringType())) for name, kind in found])
+    columns = [StructField(name, scalars.get(kind, StringType())) for name, kind in found]
+    return StructType(columns), fields.count() > len(columns)
 
 
 def read_json(
@@ -84,7 +85,14 @@ def read_json(
     schema: StructType | str | None = None,
     on_malformed: OnMalformed = "fail",
 ) -> DataFrame:
-    """Read JSON Lines files. Without a ``schema``, an extra pass over all lines infers one."""
+    """Read JSON Lines files. Without a ``schema``, an extra pass over all lines infers one.
+
+    No field is lost then: if `infer_schema` leaves any without a column, they are kept as text in
+    the map `OTHER_FIELDS`.
+    """
     lines = skip_blank(read_lines(spark, path))
-    schema = infer_schema(lines) if schema is None else _struct(schema)
+    schema, has_more = infer_schema(lines) if schema is None else (_struct(schema), False)
+    if has_more:
+        record = json_text.open_json_record(F.col(LINE), schema, OTHER_FIELDS)
+        return records(_with_record(lines, record), on_malformed)
     return records(parse_json(lines, schema), on_malformed)

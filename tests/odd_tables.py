@@ -71,6 +71,12 @@ JSON_LINES = [
     "\x0b",
     "export stopped",
 ]
+OVERSIZED_JSON_LINES = [
+    f'{{"user_id":"u","long":{"7" * 1200}}}',
+    f'{{"user_id":"u","nested":{"[" * 1100}{"]" * 1100}}}',
+    f'{{"user_id":"u","nested":{"[" * 100_000}{"]" * 100_000}}}',
+    f'{{"user_id":"u","{"n" * 60_000}":1}}',
+]
 MARKER_LINES = [
     "",
     "\t",

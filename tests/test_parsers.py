@@ -10,13 +10,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tabwright.functions import oversized_json
 from tabwright.functions.numbers import parse_number
 from tabwright.runtime import literal_frame
+from tabwright.sources import json_lines
 from tabwright.sources.json_lines import infer_fields, parse_json
 from tabwright.sources.marked import parse_marked
 from tabwright.sources.tsv import parse_tsv
 from tests import odd_tables
 from tests.compare import assert_rows
+from tests.session import plan_of
 
 # Each example is a Spark job over many texts, so a few examples go a long way.
 FEW_EXAMPLES = settings(max_examples=5, deadline=None, database=None, derandomize=True)
@@ -45,14 +48,24 @@ def number_of(text):
         return None
 
 
-def object_of(line):
+def object_of(line, **options):
     try:
-        value = json.loads(line)
+        value = json.loads(line, **options)
     except ValueError:
         return None
     return value if isinstance(value, dict) else None
 
 
+def text_of(line, name):
+    """A string decoded, a number as it is written, and any other value as compact JSON."""
+    value = (object_of(line) or {}).get(name)
+    if type(value) in (int, float):
+        return object_of(line, parse_int=str, parse_float=str, parse_constant=str)[name]
+    if value is None or type(value) is str:
+        return value
+    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+
+
 def kind_of(value):
     if type(value) is int and -(2**63) <= value < 2**63:
         return "bigint"
@@ -84,26 +97,26 @@ def test_number_text_reads_like_python(spark, texts):
     assert_rows(parsed, [(text, number_of(text)) for text in texts])
 
 
+@pytest.fixture(params=["usual", "oversized"])
+def either_reading(request, monkeypatch):
+    """Once as lines are usually read, and once with all of them sent to the second reading."""
+    if request.param == "oversized":
+        monkeypatch.setattr(oversized_json, "_SAFE_BYTES", 0)
+
+
+@pytest.mark.usefixtures("either_reading")
 def test_json_lines_read_like_python(spark):
-    lines = [*damaged_json_lines(6000), *odd_tables.JSON_LINES]
+    lines = [*damaged_json_lines(6000), *odd_tables.JSON_LINES, "{1:2}", '{"t":1 2}', '{"t":1.}']
     expected = []
     for line in lines:
         record = object_of(line)
-        n, x, t = map((record or {}).get, "nxt")
+        n, x = map((record or {}).get, "nx")
         if type(x) is str:
             x = number_of(x)
         x = float(x) if type(x) in (int, float) else None
         n = n if kind_of(n) == "bigint" else None
-        t = t if type(t) is str else t is not None
-        expected.append((line, n, x, t, "not_object" if record is None else None))
-    parsed = parse(spark, parse_json, lines, "n bigint, x double, t string").collect()
-    # Values that are no strings may be spelled in several ways, so only their presence is compared.
-    is_text = {row[0]: type(row[3]) is str for row in expected}
-    got = [
-        (line, n, x, t if is_text[line] else t is not None, reason)
-        for line, n, x, t, reason in parsed
-    ]
-    assert_rows(got, expected)
+        expected.append((line, n, x, text_of(line, "t"), "not_object" if record is None else None))
+    assert_rows(parse(spark, parse_json, lines, "n bigint, x double, t string"), expected)
 
 
 def test_other_json_values_become_their_text(spark):
@@ -112,6 +125,33 @@ def test_other_json_values_become_their_text(spark):
     assert_rows(texts, zip(["17", "true", '[1,"a"]', '{"a":"b"}', "NaN", "2.5"]))
 
 
+@pytest.mark.usefixtures("either_reading")
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    values = ["1.50", "1e2", "-0", "1e400", "12345678901234567890.5", "12345678901234567891.5"]
+    values += ['[1.0E+1,"#2",{"\'":-0.10}]']
+    texts = parse(spark, parse_json, [f'{{"t":{value}}}' for value in values], "t string")
+    assert_rows(texts.select("t"), zip(values))
+
+
+def test_objects_beyond_the_limits_of_sparks_parser_are_read(spark):
+    lines = odd_tables.OVERSIZED_JSON_LINES
+    parsed = parse(spark, parse_json, lines + [line[:-2] for line in lines], "user_id string")
+    assert_rows(parsed.drop("line_text"), [("u", None), (None, "not_object")] * len(lines))
+    fields = infer_fields(lines_frame(spark, lines)).select(F.length("field_name"), "dtype")
+    assert_rows(fields, [(7, "string"), (4, "double"), (6, "array"), (60_000, "bigint")])
+
+
+def test_inference_shuffles_fields_and_not_lines(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(json_lines, "pinned", lambda df, _purpose: stored.append(df) or df)
+    line = F.format_string('{"id":"%s","n":%d}', F.expr("uuid()"), "id").alias("line_text")
+    infer_fields(spark.range(5000).select(line))
+    (counts,) = stored
+    assert counts.count() == 3
+    (shuffle,) = re.findall(r"Exchange \w+\((.*)\)", plan_of(counts))
+    assert shuffle.startswith("key#") and "line_text" not in shuffle
+
+
 def test_json_fields_of_further_types_survive_a_misfit_elsewhere(spark):
     line = '{"n":"x","small":300,"flag":true,"tags":["a","b"],"at":{"x":1.5},"day":"2025-03-03"}'
     schema = "n int, small tinyint, flag boolean, tags array<string>, at struct<x:double>, day date"
@@ -120,6 +160,7 @@ def test_json_fields_of_further_types_survive_a_misfit_elsewhere(spark):
     assert (str(row.day), row.reason) == ("2025-03-03", None)
 
 
+@pytest.mark.usefixtures("either_reading")
 def test_inferred_fields_match_python(spark):
     lines = [*damaged_json_lines(2000), *odd_tables.JSON_LINES, '{"b":true,"a":[],"s":{},"d":1}']
     objects = [record for record in map(object_of, lines + ['{"d":NaN}']) if record is not None]

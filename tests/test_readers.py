@@ -6,8 +6,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tabwright.runtime import with_settings
-from tabwright.sources import json_lines
-from tabwright.sources.json_lines import read_json
+from tabwright.sources.json_lines import MAX_COLUMNS, read_json
 from tabwright.sources.lines import read_lines, with_line_numbers
 from tabwright.sources.marked import read_marked
 from tabwright.sources.sample_files import LABEL_FILES
@@ -75,10 +74,19 @@ def test_fields_may_share_a_name_with_the_readers_own_columns(spark, file_of):
     assert_rows(read_marked(spark, file_of("reason=a"), ["reason"]), [("a",)])
 
 
-def test_inference_refuses_an_unbounded_number_of_fields(spark, file_of, monkeypatch):
-    monkeypatch.setattr(json_lines, "MAX_INFERRED_FIELDS", 2)
-    with pytest.raises(ValueError, match="declare a schema"):
-        read_json(spark, file_of('{"a":1,"b":2,"c":3}'))
+def test_fields_beyond_the_columns_are_kept_in_a_map(spark, file_of):
+    many = ",".join(f'"k{n}":{n}' for n in range(20_000))
+    rows = read_json(spark, file_of(f'{{"id":1,{many}}}\n{{"id":2}}')).collect()
+    wide, narrow = (row.asDict() for row in rows)
+    assert len(wide) == MAX_COLUMNS + 1 and narrow["other_fields"] == {}
+    others = {name: int(text) for name, text in wide.pop("other_fields").items()}
+    assert wide | others == {"id": 1} | {f"k{n}": n for n in range(20_000)}
+
+
+def test_of_names_that_differ_in_case_the_most_used_gets_the_column(spark, file_of):
+    path = file_of('{"user_id":"a"}\n{"user_id":"b"}\n{"User_ID":"c","other_fields":[1]}')
+    expected = [("a", {}), ("b", {}), (None, {"User_ID": "c", "other_fields": "[1]"})]
+    assert read_json(spark, path).select("user_id", "other_fields").collect() == expected
 
 
 def test_loading_keeps_malformed_lines_with_their_file_and_text(spark, file_of, tmp_path):
