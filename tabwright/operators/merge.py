@@ -7,22 +7,21 @@ source is still shuffled once, and the result is that of the plain joins.
 """
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from functools import reduce
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from tabwright.operators.keys import Sources, key_counts, rows_in, unmatched_keys
-from tabwright.runtime import SEED, shuffle_width
+from tabwright.operators.keys import Sources, key_counts, rows_in
+from tabwright.runtime import shuffle_width
 
-KEY_SAMPLE = 0.005
 HOT_KEY_ROWS = 5_000
 ROWS_PER_SALT = 1_000
-MAX_HOT_KEYS = 1_000
+MAX_HOT_KEYS = 100_000
 
 _HASHED_TYPES = (NumericType, StringType)
 _SALT = "_salt"
@@ -39,57 +38,55 @@ class HotKey(NamedTuple):
     salts: int
 
 
-def _unmatched(frames: Sources, key: str, values: list) -> list:
-    """Those of the ``values`` that some source lacks, by an exact count."""
-    if not values or len(frames) < 3:
-        return []
-    chosen = {name: df.where(df[key].isin(values)) for name, df in frames.items()}
-    return [row[key] for row in unmatched_keys(chosen, key).collect()]
-
-
 def find_hot_keys(frames: Sources, key: str) -> list[HotKey]:
-    """The keys that give about `HOT_KEY_ROWS` joined rows or more, judged by a sample of keys.
+    """The keys that would give some join `HOT_KEY_ROWS` rows or more, by an exact count.
 
-    Only the `MAX_HOT_KEYS` largest are returned. Any other key then has no more than a thousandth
-    of all rows and takes the ordinary join, so the list affects speed alone.
+    A sample would miss keys that are rare in each source and hot only by multiplication. The list
+    holds the `MAX_HOT_KEYS` largest, so any other key has less than that part of all the work,
+    which is below the share of one task. It takes the ordinary join; the list affects speed alone.
     """
     sources = list(frames)
-    samples = {name: frames[name].select(key).dropna().sample(KEY_SAMPLE, SEED) for name in sources}
-    # Any key may be drawn once, so only further hits tell of many rows.
-    estimates = [F.greatest((rows_in(name) - 1) / KEY_SAMPLE, F.lit(1.0)) for name in sources]
-    sizes = key_counts(samples, key).select(
-        key, F.array(*estimates), math.prod(estimates).alias("joined_rows")
-    )
-    hot = sizes.where(sizes.joined_rows >= HOT_KEY_ROWS).orderBy(F.desc("joined_rows"), key)
-    hottest = hot.limit(MAX_HOT_KEYS).collect()
-
-    # A key with many rows in two sources would be paired up in vain if a third source lacks it.
-    multiplying = [value for value, rows, joined_rows in hottest if joined_rows > max(rows)]
-    unmatched = _unmatched(frames, key, multiplying)
+    # Sources that have a key would pair up its rows even if a later one lacks it.
+    work = math.prod(F.greatest(rows_in(name), F.lit(1.0)) for name in sources).alias("work")
+    counts = key_counts(frames, key).where(F.isnotnull(key))
+    sizes = counts.select(key, F.array(*map(rows_in, sources)), work)
+    hot = sizes.where(sizes.work >= HOT_KEY_ROWS).orderBy(F.desc("work"), key)
     # Several salts per task even out the salts that hash to the same one.
     max_salts = 4 * shuffle_width(sizes.sparkSession)
     found = []
-    for value, rows, joined_rows in hottest:
-        salts = 0 if value in unmatched else min(joined_rows / ROWS_PER_SALT, max(rows), max_salts)
-        found.append(HotKey(value, sources[rows.index(max(rows))], int(salts)))
+    for value, rows, joined_rows in hot.limit(MAX_HOT_KEYS).collect():
+        wanted = int(min(joined_rows / ROWS_PER_SALT, max(rows), max_salts)) if min(rows) else 0
+        power_of_two = 1 << wanted.bit_length() >> 1
+        found.append(HotKey(value, sources[rows.index(max(rows))], power_of_two))
     return found
 
 
-def _salted(df: DataFrame, source: str, key: str, hot_keys: Sequence[HotKey]) -> DataFrame:
-    values = [hot.value for hot in hot_keys]
-    salts = F.map_from_arrays(F.lit(values), F.lit([hot.salts for hot in hot_keys]))[df[key]]
-    scattered = df[key].isin([hot.value for hot in hot_keys if hot.source == source])
+def _spread_of(key: str, hot_keys: Sequence[HotKey]) -> Column:
+    """A hot key's ``source`` and ``salts``, else null, by a few lookups in sets of keys."""
+    alike = defaultdict(list)
+    for value, source, salts in hot_keys:
+        alike[source, salts].append(value)
+    choices = [
+        F.when(F.col(key).isin(values), F.struct(F.lit(source), F.lit(salts)))
+        for (source, salts), values in alike.items()
+    ]
+    return F.coalesce(*choices).cast("struct<source: string, salts: int>")
+
+
+def _salted(df: DataFrame, source: str, key: str, spread: Column) -> DataFrame:
+    salts = F.col("_spread.salts")
     # The partition separates exact copies. Row order plays no part, so a retried task deals its
     # rows as the lost one did.
     content = [field.name for field in df.schema if isinstance(field.dataType, _HASHED_TYPES)]
     draw = F.pmod(F.hash(F.spark_partition_id(), *content), salts)
     own_salts = (
-        F.when(~df[key].isin(values), F.array(F.lit(0)))
+        F.when(salts.isNull(), F.array(F.lit(0)))
         .when(salts == 0, F.array())
-        .when(scattered, F.array(draw))
+        .when(F.col("_spread.source") == source, F.array(draw))
         .otherwise(F.sequence(F.lit(0), salts - 1))
     )
-    return df.where(df[key].isNotNull()).withColumn(_SALT, F.explode(own_salts))
+    keyed = df.where(df[key].isNotNull()).withColumn("_spread", spread)
+    return keyed.withColumn(_SALT, F.explode(own_salts)).drop("_spread")
 
 
 def _check_joinable(frames: Sources, key: str) -> None:
@@ -112,7 +109,8 @@ def merge_sources(frames: Sources, key: str, hot_keys: Sequence[HotKey] | None =
         hot_keys = find_hot_keys(frames, key)
     if not hot_keys:
         return reduce(lambda left, right: left.join(right, key), frames.values())
-    salted = [_salted(df, source, key, hot_keys) for source, df in frames.items()]
+    spread = _spread_of(key, hot_keys)
+    salted = [_salted(df, source, key, spread) for source, df in frames.items()]
     return reduce(lambda left, right: left.join(right, [key, _SALT]), salted).drop(_SALT)
 
 

@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 from tabwright.functions.numbers import is_nan
 from tabwright.operators.keys import Sources, key_counts, merged_rows
 from tabwright.operators.merge import find_hot_keys, merge_sources
-from tabwright.operators.profiling import describe_columns, with_every_column, with_fraction
+from tabwright.operators.profiling import (
+    STATISTICS,
+    describe_columns,
+    with_every_column,
+    with_fraction,
+)
 from tabwright.operators.sketches import weighted_quantiles
-from tabwright.runtime import union_all
+from tabwright.runtime import literal_frame, union_all
 
 
 def _others(frames: Sources, source: str) -> dict[str, DataFrame]:
@@ -49,14 +54,14 @@ def merged_class_balance(frames: Sources, key: str, label: str) -> DataFrame:
     return with_fraction(matched.groupBy(label).agg(F.sum(F.col("n") * partners).alias("n")))
 
 
-def merged_missing_counts(frames: Sources, key: str) -> DataFrame:
-    """`missing_counts` of the merged table."""
+def _merged_gaps(frames: Sources, key: str) -> DataFrame:
+    """Each merged column's ``n_rows``, ``n_nan`` and ``n_null``."""
     tallies = {source: {} for source in frames}
     reports = []
     for name, source in _owners(frames).items():
         df, partners = frames[source], merged_rows(_others(frames, source))
         gaps = {"n_nan": is_nan(df[name], df.schema[name].dataType), "n_null": df[name].isNull()}
-        totals = []
+        totals = [F.zeroifnull(F.sum(merged_rows(frames))).alias("n_rows")]
         for gap, condition in gaps.items():
             tallies[source][f"{gap}_{name}"] = condition
             totals.append(F.zeroifnull(F.sum(F.col(f"{gap}_{name}") * partners)).alias(gap))
@@ -65,6 +70,11 @@ def merged_missing_counts(frames: Sources, key: str) -> DataFrame:
     return per_key.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
 
 
+def merged_missing_counts(frames: Sources, key: str) -> DataFrame:
+    """`missing_counts` of the merged table."""
+    return _merged_gaps(frames, key).drop("n_rows")
+
+
 def weighted_rows(frames: Sources, key: str, columns: Sequence[str]) -> DataFrame:
     """Source rows with a ``weight``, such that each column is distributed as in the merged table.
 
@@ -120,6 +130,17 @@ def describe_merged(frames: Sources, key: str, columns: Sequence[str]) -> DataFr
     return with_every_column(pooled, columns, counts=["n", "n_finite"])
 
 
+def profile_merged(frames: Sources, key: str, numeric: Sequence[str]) -> DataFrame:
+    """`profile_columns` of the merged table of typed sources, in which text is never NaN."""
+    dtypes = [(name, dict(frames[source].dtypes)[name]) for name, source in _owners(frames).items()]
+    gaps = _merged_gaps(frames, key)
+    columns = literal_frame(gaps.sparkSession, dtypes, "column_name string, dtype string")
+    statistics = describe_merged(frames, key, numeric)
+    n_nan = F.when(F.col("dtype") == "string", 0).otherwise(F.col("n_nan")).alias("n_nan")
+    profile = columns.join(gaps, "column_name").join(statistics, "column_name", "left")
+    return profile.select(*columns.columns, "n_rows", "n_null", n_nan, "n_finite", *STATISTICS)
+
+
 def merged_quantiles(
     frames: Sources, key: str, columns: Sequence[str], percents: Sequence[int]
 ) -> DataFrame:
