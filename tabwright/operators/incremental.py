@@ -1,7 +1,9 @@
 """Steps for rows that arrive in batches: extending a merge, and dropping repeated deliveries."""
 
+import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,18 +11,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.operators.keys import Sources
-from tabwright.operators.merge import find_hot_keys, merge_sources
-from tabwright.runtime import union_all
+from tabwright.operators.merge import merge_sources
+from tabwright.runtime import run_together, union_all
+from tabwright.sources.storage import pinned
 
 # The key filter has at most this many rows of 16 bytes, however many keys it is built from.
 FILTER_WORDS = 1 << 21
+KEYS_PER_WORD = 5
+
+KEY_HASH = "key_hash"
 
 
 def prefilter(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose key is in ``wanted``, and a few others, found without shuffling ``df``.
 
     This is a Bloom filter kept as a table of 64-bit words, in which each key sets three bits of one
-    word. It lets 1% of the other rows pass with 10 million keys and a third with 50 million.
+    word. With `KEYS_PER_WORD` keys for each word, it lets 1% of the other rows pass.
     """
     digest = F.xxhash64(key)
     word = F.pmod(digest, F.lit(FILTER_WORDS))
@@ -36,20 +42,39 @@ def prefilter(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return df.join(F.broadcast(words), all_set, "left_semi")
 
 
+def matching_history(history: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """`prefilter` for any number of ``wanted`` keys, stored so that it is computed only once.
+
+    The key hashes are cut into as many ranges as keep each filter sparse, and taken one range at a
+    time. A history that is stored in the order of a column `KEY_HASH` is then still read only once.
+    """
+    n_ranges = math.ceil(wanted.count() / (FILTER_WORDS * KEYS_PER_WORD))
+    stored_hash = F.col(KEY_HASH) if KEY_HASH in history.columns else F.xxhash64(key)
+    bounds = ((place << 64) // max(n_ranges, 1) - (1 << 63) for place in range(n_ranges + 1))
+    parts = [history.drop(KEY_HASH).limit(0)]
+    for low, beyond in pairwise(bounds):
+        rows = history.where(stored_hash.between(low, beyond - 1)).drop(KEY_HASH)
+        keys = wanted.where(F.xxhash64(key).between(low, beyond - 1))
+        parts.append(pinned(prefilter(rows, keys, key), "history"))
+    return union_all(parts)
+
+
 def merge_increment(earlier: Sources, new: Sources, key: str) -> DataFrame:
     """The rows that the ``new`` rows of each source add to the merge of the ``earlier`` ones.
 
     An earlier row takes part only if another source has a new row with its key. The rest of the
-    history is scanned but not shuffled, including that of a hot key which grows in one source.
+    history is scanned once and not shuffled, including that of a hot key which grows in one source.
     """
-    frames = {}
-    for source, rows in new.items():
+
+    def taking_part(source: str) -> DataFrame:
         partners = union_all(df.select(key) for name, df in new.items() if name != source)
-        needed, flag = prefilter(earlier[source], partners, key), f"_new_{source}"
-        frames[source] = union_all([rows.withColumn(flag, F.lit(True)), needed])
-    hot_keys = find_hot_keys({name: new[name].unionByName(earlier[name]) for name in new}, key)
+        needed = matching_history(earlier[source], partners.dropna(), key)
+        return union_all([new[source].withColumn(f"_new_{source}", F.lit(True)), needed])
+
+    spark = next(iter(new.values())).sparkSession
+    frames = dict(zip(new, run_together(spark, [partial(taking_part, source) for source in new])))
     flags = [f"_new_{source}" for source in new]
-    return merge_sources(frames, key, hot_keys).where(F.coalesce(*flags)).drop(*flags)
+    return merge_sources(frames, key).where(F.coalesce(*flags)).drop(*flags)
 
 
 def drop_repeats(df: DataFrame, key: str) -> DataFrame:

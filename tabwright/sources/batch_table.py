@@ -72,6 +72,10 @@ class BatchTable:
         if batch not in self.finished_batches():
             self._commit(_CHANGES, batch, rows)
 
+    def n_folders(self) -> int:
+        """How many folders a reader opens."""
+        return len(_current(self.spark, self.path))
+
     def replace(self, batch: str, rows: DataFrame) -> None:
         self._commit(_SNAPSHOT, batch, rows)
 

@@ -57,7 +57,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, handle = hadoop_path(spark, folder)
     if not file_system.exists(handle):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(handle))
+    # Joined in the JVM, the paths come over in one call instead of several for each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(handle))
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    names = (path.rpartition("/")[2] for path in joined.split("\0") if path)
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 

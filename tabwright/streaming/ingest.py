@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.numbers import is_binary
-from tabwright.operators.incremental import merge_increment
+from tabwright.operators.incremental import KEY_HASH, merge_increment
 from tabwright.operators.keys import Sources
 from tabwright.plans.samples import dated, typed, with_ready_day
 from tabwright.runtime import union_all
@@ -16,6 +16,8 @@ from tabwright.sources.lines import FILE, LINE, skip_blank, storable
 from tabwright.sources.storage import PART, REASON, Sifted, with_part
 from tabwright.streaming.sinks import Stream, Target
 
+MAX_ARRIVAL_FOLDERS = 16
+
 
 def ingest_json_features(inbox: Inbox, target: Target) -> Stream:
     """Parse arriving ``json_lines`` and append their records to a typed table.
@@ -40,24 +42,36 @@ def merge_arriving_sources(inbox: Inbox, target: Target) -> Stream:
     Labels come days late and a repeated row must still meet all its partners, so no row can ever be
     forgotten. Join state would grow to the size of all sources and pin a hot user to one task.
     Arrivals are kept in the Parquet table ``<folder>/arrivals`` instead, and each batch is merged
-    with the part of it that the batch touches.
+    with the part of it that the batch touches. The table is ordered by source and key hash, so
+    that a scan skips what it does not need, and is compacted at `MAX_ARRIVAL_FOLDERS` folders.
     """
     spark = inbox.spark
     streams = dated({source: inbox.stream(table) for source, table in SOURCE_TABLES.items()})
     arriving = union_all(df.withColumn("source", F.lit(name)) for name, df in streams.items())
+    arriving, order = arriving.withColumn(KEY_HASH, F.xxhash64(KEY)), ["source", KEY_HASH]
     arrivals = BatchTable(spark, f"{target.folder}/arrivals", arriving.schema)
     samples = BatchTable(spark, target.table, with_ready_day(arriving).schema)
 
-    def by_source(rows: DataFrame) -> Sources:
+    def by_source(rows: DataFrame, *extra: str) -> Sources:
         return {
-            name: rows.where(rows.source == name).select(stream.columns)
+            name: rows.where(rows.source == name).select(*stream.columns, *extra)
             for name, stream in streams.items()
         }
 
+    def compacted() -> DataFrame:
+        # The last two terms let the ranges divide the rows of a hot user, and exact copies too.
+        rows = arrivals.read().withColumn("_split", F.spark_partition_id())
+        ranges = rows.repartitionByRange(*order, F.xxhash64(*arriving.columns), "_split")
+        return ranges.drop("_split").sortWithinPartitions(*order)
+
     def merge_batch(batch: str, rows: DataFrame) -> None:
-        arrivals.append(batch, rows)
-        earlier, new = map(by_source, arrivals.split_at(batch))
-        samples.append(batch, with_ready_day(merge_increment(earlier, new, KEY)))
+        # A batch that is replayed must find its own rows apart, so only a new one compacts.
+        if arrivals.n_folders() >= MAX_ARRIVAL_FOLDERS and batch not in arrivals.finished_batches():
+            arrivals.replace(f"before-{batch}", compacted())
+        arrivals.append(batch, rows.sortWithinPartitions(*order))
+        earlier, new = arrivals.split_at(batch)
+        added = merge_increment(by_source(earlier, KEY_HASH), by_source(new), KEY)
+        samples.append(batch, with_ready_day(added))
 
     return Stream(target.for_each_batch(arriving, merge_batch), samples.read)
 

@@ -57,6 +57,20 @@ def test_a_key_that_is_hot_only_by_multiplying_is_found(spark):
     assert merge_sources(frames, "k").count() == 2_000**2 + 4_000
 
 
+def test_keys_that_are_rare_in_each_source_but_multiply_are_all_spread(spark):
+    rows = spark.range(4000).select((F.col("id") % 20).alias("k"), "id")
+    hot_keys = find_hot_keys({name: rows.toDF("k", name) for name in "xyz"}, "k")
+    assert sorted(hot.value for hot in hot_keys if hot.salts >= 8) == list(range(20))
+
+
+def test_thousands_of_heavy_keys_are_all_spread(spark):
+    rows = spark.range(160_000).select((F.col("id") % 2000).alias("k"), "id")
+    frames = {name: rows.toDF("k", name) for name in "xy"}
+    hot_keys = find_hot_keys(frames, "k")
+    assert sum(hot.salts > 1 for hot in hot_keys) == 2000
+    assert merge_sources(frames, "k", hot_keys).count() == 2000 * 80**2
+
+
 def test_a_hot_key_without_a_label_is_never_paired_up(spark):
     frames = {name: skewed(spark, 900_000, name) for name in "xy"}
     frames["labels"] = spark.range(1, 900_000).toDF("k")
@@ -107,6 +121,12 @@ def test_a_prefilter_keeps_every_wanted_row_however_full_it_is(spark, monkeypatc
     assert words == 1 or passed.count() < 6500
 
 
+def test_a_batch_that_outgrows_one_filter_lets_no_more_history_pass(spark, monkeypatch):
+    monkeypatch.setattr(incremental, "FILTER_WORDS", 256)
+    passed = incremental.matching_history(spark.range(100_000), spark.range(5000), "id")
+    assert passed.where("id < 5000").count() == 5000 and passed.count() < 6500
+
+
 def test_increments_add_up_to_the_whole_merge(spark, odd_dir):
     sources = read_sources(spark, odd_dir)
     halves = {name: df.randomSplit([1.0, 1.0], seed=1) for name, df in sources.items()}

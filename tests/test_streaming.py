@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tabwright.operators import incremental
 from tabwright.operators.confusion import judged_predictions, precision_recall_f1
 from tabwright.operators.profiling import profile_columns
 from tabwright.plans import user_table
@@ -105,6 +106,35 @@ def test_merging_resumes_whichever_source_comes_first(odd_dir, inbox, target, de
     assert_matches_sql(merged, odd_dir, DATED_SAMPLES)
 
 
+def test_a_long_merge_scans_its_history_once_and_keeps_few_folders(
+    spark, odd_dir, inbox, target, deliver, tmp_path, monkeypatch
+):
+    scans, rows = [], odd_tables.rows()
+
+    def prefilter(history, wanted, key, run=incremental.prefilter):
+        scans.append({path.split("/")[-2] for path in history.inputFiles()})
+        return run(history, wanted, key)
+
+    monkeypatch.setattr(incremental, "prefilter", prefilter)
+    for batch in range(30):
+        deliver(f"{batch:02}", **{name: rows[name][batch::30] for name in SOURCE_TABLES.values()})
+        if batch == ingest.MAX_ARRIVAL_FOLDERS:
+            # Lose the record that the batch which compacted the history was finished.
+            ingest.merge_arriving_sources(inbox, target).run()
+            for commit in (tmp_path / "job/checkpoint/commits").glob(f"*{batch}*"):
+                commit.unlink()
+    assert_matches_sql(ingest.merge_arriving_sources(inbox, target).run(), odd_dir, DATED_SAMPLES)
+    assert len(scans) == len(SOURCE_TABLES) * 31
+    assert max(map(len, scans)) < ingest.MAX_ARRIVAL_FOLDERS
+
+
+def test_oversized_json_objects_are_ingested(inbox, target, deliver):
+    lines = enumerate(odd_tables.OVERSIZED_JSON_LINES, 1)
+    deliver("a", json_lines=[{"file_name": "f", "line_no": n, "line_text": t} for n, t in lines])
+    table = ingest.ingest_json_features(inbox, target).run()
+    assert_rows(table.select("user_id"), [("u",)] * len(odd_tables.OVERSIZED_JSON_LINES))
+
+
 def test_the_latest_valid_label_wins_whenever_it_arrives(run_with_a_crash):
     monday, tuesday = MONDAY.date(), TUESDAY.date()
     expected = [("late", 1, tuesday), ("fixed", 0, tuesday), ("tie", 1, monday)]
