@@ -50,24 +50,34 @@ def _class_sums() -> list[Column]:
 
 
 def _with_range(df: DataFrame, cuts: Column, max_cuts: int) -> DataFrame:
-    """Add ``range``, the number of sorted ``cuts`` at or below the threshold, by binary search."""
+    """Add ``range``: 2n between the nth of the sorted ``cuts`` and the next, 2n - 1 on it."""
     df = df.withColumn("range", F.lit(0))
     for bit in reversed(range(max_cuts.bit_length())):
         further = F.col("range") + (1 << bit)
         reached = F.get(cuts, further - 1) <= F.col("threshold")
         df = df.withColumn("range", F.when(reached, further).otherwise(F.col("range")))
-    return df
+    on_cut = F.get(cuts, F.col("range") - 1).eqNullSafe(F.col("threshold"))
+    return df.withColumn("range", 2 * F.col("range") - on_cut.cast("int"))
 
 
-def _score_counts(df: DataFrame, score: str, label: str, by: Sequence[str]) -> DataFrame:
-    """One row per group and distinct ``threshold`` with its ``pos``, ``neg`` and ``range``."""
+def _in_ranges(df: DataFrame, score: str, label: str, by: Sequence[str]) -> tuple[DataFrame, bool]:
+    """`_marked` rows with their ``range``, and whether most of them share a few scores.
+
+    A score that is a cut has a range of its own, with an odd number, as do the rows that do not
+    count. Every frequent score is a cut.
+    """
     marked = _marked(df, score, label, by)
     ranges = min(RANGES_PER_TASK * shuffle_width(df.sparkSession), MAX_RANGES)
     sample = marked.sample(min(1.0, SAMPLES_PER_RANGE * ranges / max(df.count(), 1)), SEED)
     shares = [step / ranges for step in range(1, ranges)]
     cuts = sorted(set(sample.approxQuantile("threshold", shares, 0.25 / ranges)))
-    counts = marked.groupBy(*by, "threshold").agg(*_class_counts())
-    return _with_range(counts, double_array(cuts), len(cuts))
+    return _with_range(marked, double_array(cuts), len(cuts)), 2 * len(cuts) < ranges
+
+
+def _score_counts(df: DataFrame, score: str, label: str, by: Sequence[str]) -> DataFrame:
+    """One row per group and distinct ``threshold`` with its ``pos``, ``neg`` and ``range``."""
+    rows, _ = _in_ranges(df, score, label, by)
+    return rows.groupBy(*by, "range", "threshold").agg(*_class_counts())
 
 
 def _from_top(within: Sequence[str], order: str) -> WindowSpec:
@@ -90,7 +100,7 @@ def _area_over_ranges(ranges: DataFrame, by: Sequence[str]) -> DataFrame:
 
     A pair in which the positive row scores higher is two half wins, and a tied pair is one.
     """
-    # This window sees at most `MAX_RANGES` rows of a group, however large the group is.
+    # This window sees at most twice `MAX_RANGES` rows of a group, however large the group is.
     across = _exact("neg") * _exact(2 * _above("pos", by, "range"))
     positives, negatives = F.zeroifnull(F.sum("pos")), F.zeroifnull(F.sum("neg"))
     half_wins = F.sum(F.col("half_wins") + F.col("across")).cast("double")
@@ -112,12 +122,20 @@ def roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> Da
     ``auc`` is the share of pairs of a positive and a negative row in which the positive scores
     higher, a tie counting half. It is null unless both classes occur.
     """
-    counts = _score_counts(df, score, label, by)
-    beaten_by = 2 * _above("pos", [*by, "range"], "threshold") + F.col("pos")
+    rows, mostly_tied = _in_ranges(df, score, label, by)
+    run, is_tie = [*by, "range"], F.col("range") % 2 != 0
+    if not mostly_tied:
+        # Counting first would save few rows and cost a second large shuffle. Tied rows need no
+        # order, so those of a frequent score stay as spread out as they were.
+        run.append("share")
+        rows = rows.withColumn("share", F.when(is_tie, F.spark_partition_id())).repartition(*run)
+    counts = rows.groupBy(*run, "threshold").agg(*_class_counts())
+    beaten_by = 2 * _above("pos", run, "threshold") + F.col("pos")
+    all_tied = _exact(F.sum("pos")) * _exact(F.sum("neg"))
     ranges = (
-        counts.withColumn("half_wins", _exact("neg") * _exact(beaten_by))
+        counts.withColumn("wins", _exact("neg") * _exact(beaten_by))
         .groupBy(*by, "range")
-        .agg(*_class_sums(), F.sum("half_wins").alias("half_wins"))
+        .agg(F.when(is_tie, all_tied).otherwise(F.sum("wins")).alias("half_wins"), *_class_sums())
     )
     return _area_over_ranges(ranges, by).drop("n_bins")
 
@@ -278,7 +296,6 @@ def binned_roc_auc(
     n_edges = (max_bins - 1) // 2
     rows = _marked(df, score, label, by).where(F.isnotnull("threshold"))
     placed = _with_range(_with_group_edges(rows, by, n_edges), F.col("edges"), n_edges)
-    on_edge = F.get("edges", F.col("range") - 1).eqNullSafe(F.col("threshold"))
-    bins = placed.groupBy(*by, (2 * F.col("range") - on_edge.cast("int")).alias("range"))
+    bins = placed.groupBy(*by, "range")
     counts = bins.agg(*_class_counts()).withColumn("half_wins", _exact("pos") * _exact("neg"))
     return _area_over_ranges(counts, by)
