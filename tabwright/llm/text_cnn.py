@@ -5,15 +5,13 @@ no vocabulary and inflected forms share what is learned. Filters of several widt
 vectors, each keeps its few strongest responses (k-max pooling), and a logistic layer weighs those.
 """
 
-import re
-import struct
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
-from xxhash import xxh32_intdigest
 
-from tabwright.llm.tasks import WordCache
 from tabwright.runtime import SEED
 
 BUCKETS = 1 << 19
@@ -24,32 +22,43 @@ FILTERS_PER_WIDTH = 8
 PEAKS = 3
 LEARNING_RATE, EMBEDDING_LEARNING_RATE = 0.01, 0.05
 
-_PARTS = (None, *PREFIX_LENGTHS)
+_PARTS = np.array([sys.maxsize, *PREFIX_LENGTHS])
 _WIDEST = max(FILTER_WIDTHS)
 _WINDOWS_AT_ONCE = 8192
-_WORD = re.compile(r"\w+")
+
+# Any odd number has an inverse modulo 2 to the 64; this one is that power over the golden ratio.
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 
 # All filters are stored at the widest width; this says which of their weights exist.
 _TAPS = np.repeat(FILTER_WIDTHS, FILTERS_PER_WIDTH)[:, None] * DIMENSIONS
 _TAPS = np.arange(_WIDEST * DIMENSIONS) < _TAPS
 
 
-def _hash_parts(token: str) -> bytes:
-    buckets = [
-        xxh32_intdigest(word[:length].encode(), seed) % BUCKETS
-        for word in _WORD.findall(token.casefold())
-        for seed, length in enumerate(_PARTS)
-    ]
-    return struct.pack(f"<{len(buckets)}i", *buckets)
+@cache
+def _word_characters() -> np.ndarray:
+    return np.strings.isalnum(np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1"))
 
 
-_KNOWN_TOKENS = WordCache(_hash_parts)
+def _powers(base: int, count: int) -> np.ndarray:
+    return np.full(count, base, np.uint64).cumprod()
 
 
 def hashed_words(text: str) -> np.ndarray:
-    """One row of embedding buckets for each word."""
-    packed = b"".join(map(_KNOWN_TOKENS.__getitem__, text.split()))
-    return np.frombuffer(packed, "<i4").reshape(-1, len(_PARTS))
+    """One row of embedding buckets for each run of letters and digits, whatever their case.
+
+    A stretch of text is hashed as a polynomial in its code points. That is a difference of two
+    running sums, divided by the power at its start, so all words of a text are hashed at once.
+    """
+    points = np.frombuffer(f" {text.casefold()} ".encode("utf-32-le"), "<u4")
+    in_word = _word_characters().take(points)
+    before, last = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
+    sums = (points * _powers(_BASE, len(points))).cumsum()
+    ends = before + np.minimum(last - before, _PARTS[:, None])
+    hashes = (sums.take(ends) - sums.take(before)) * _powers(_INVERSE_BASE, len(points))[before]
+    hashes += np.arange(len(_PARTS), dtype=np.uint64)[:, None]
+    mixed = (hashes ^ hashes >> 32) * np.uint64(_BASE) >> 32
+    return (mixed & BUCKETS - 1).astype(np.int32).T
 
 
 @dataclass
@@ -67,7 +76,8 @@ class TextCnn:
         words = hashed_words(text)
         peaks = np.empty((len(self.filters), 0), np.float32)
         for start in range(0, max(len(words), 1), _WINDOWS_AT_ONCE):
-            responses = np.hstack([peaks, self.filters @ self._windows(words, start).T])
+            windows = self._windows(words, start, _WINDOWS_AT_ONCE)
+            responses = np.hstack([peaks, self.filters @ windows.T])
             peaks = np.partition(responses, -PEAKS, axis=1)[:, -PEAKS:]
         return self._probability(np.maximum(peaks + self.filter_bias[:, None], 0).mean(axis=1))
 
@@ -91,7 +101,7 @@ class TextCnn:
         self.output -= rate * error * pooled
         self.output_bias -= rate * error
 
-    def _windows(self, words: np.ndarray, start: int, size: int = _WINDOWS_AT_ONCE) -> np.ndarray:
+    def _windows(self, words: np.ndarray, start: int, size: int) -> np.ndarray:
         """The joined vectors of the words from each place on; zeros follow the last word."""
         size = min(size, max(len(words), PEAKS) - start)
         words = words[start : start + size + _WIDEST - 1]
