@@ -18,7 +18,7 @@ BUCKETS = 1 << 19
 DIMENSIONS = 8
 PREFIX_LENGTHS = (4, 5)
 FILTER_WIDTHS = (1, 2, 3)
-FILTERS_PER_WIDTH = 8
+FILTERS_PER_WIDTH, FREE_FILTERS_PER_WIDTH = 8, 2
 PEAKS = 3
 LEARNING_RATE, EMBEDDING_LEARNING_RATE = 0.01, 0.05
 
@@ -115,7 +115,7 @@ class TextCnn:
 
 
 def _evidence(examples: Sequence[tuple[np.ndarray, int]]) -> np.ndarray:
-    """For each bucket, a cautious log ratio of its frequency in class 1 to that in class 0."""
+    """For each bucket, the log ratio of its frequencies in the classes 1 and 0, if above 1."""
     counts = np.zeros((2, BUCKETS), np.float32)
     for words, label in examples:
         buckets, repeats = np.unique(words, return_counts=True)
@@ -124,24 +124,30 @@ def _evidence(examples: Sequence[tuple[np.ndarray, int]]) -> np.ndarray:
     # More examples bring more rare words that lean to one class by chance, so smoothing grows too.
     smoothing = 0.6 * (len(examples) + 1) ** 0.5
     rates = counts / totals + smoothing / totals.sum()
-    return np.maximum(np.log(rates[1] / rates[0]), 0)
+    ratios = np.log(rates[1] / rates[0])
+    return np.where(ratios > 1, ratios, 0)
 
 
 def _untrained(examples: Sequence[tuple[np.ndarray, int]], random: np.random.Generator) -> TextCnn:
-    """A network whose filters start out looking for words that are typical of class 1.
+    """A network in which most filters start out looking for words that are typical of class 1.
 
     From random weights, max pooling would pick arbitrary words of long texts and learn them by
     heart. So one dimension starts as the naive Bayes evidence of each bucket (Li et al., 2017).
+    The free filters start active and at random, and learn what single words do not show.
     """
     embeddings = np.zeros((BUCKETS, DIMENSIONS), np.float32)
     embeddings[:, 0] = _evidence(examples) / len(_PARTS)
-    filters = random.normal(0, 0.1, _TAPS.shape)
-    filters[:, ::DIMENSIONS] += np.sqrt(DIMENSIONS / _TAPS.sum(axis=1, keepdims=True))
+    primed = random.normal(0, 0.1, _TAPS.shape)
+    primed[:, ::DIMENSIONS] += np.sqrt(DIMENSIONS / _TAPS.sum(axis=1, keepdims=True))
+    free = random.normal(0, 0.3, _TAPS.shape)
+    free[:, ::DIMENSIONS] = 0
+    place = np.arange(len(_TAPS)) % FILTERS_PER_WIDTH
+    is_free = place < FREE_FILTERS_PER_WIDTH
     return TextCnn(
         embeddings,
-        (filters * _TAPS).astype(np.float32),
-        filter_bias=np.full(len(filters), -1.0, np.float32),
-        output=np.full(len(filters), 0.3, np.float32),
+        filters=np.float32(np.where(is_free[:, None], free, primed) * _TAPS),
+        filter_bias=np.float32(np.where(is_free, 0.1, -1)),
+        output=np.float32(np.where(is_free, 0.3 * (-1) ** place, 0.4)),
         output_bias=-3.0,
     )
 
