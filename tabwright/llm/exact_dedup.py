@@ -109,7 +109,8 @@ def deduplicate_arrivals(
     while the folder is empty.
     """
     schema = schema or spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
+    # By default Spark skips a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     files = reader.parquet(_watched_path(spark, source))
