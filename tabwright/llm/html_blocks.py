@@ -8,13 +8,12 @@ from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
-# Elements that end a block of text, and those that have no end tag.
+# Elements that end a block of text.
 BLOCK_TAGS = HEADINGS | frozenset(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset
     figcaption figure footer form header hr html li main menu nav ol p pre section summary table
     tbody td tfoot th thead tr ul""".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 # Elements, and words in class, id and role, by which a page declares parts that surround its text.
 FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg".split())
@@ -24,6 +23,7 @@ FURNITURE_WORDS = frozenset(
     navbar navigation newsletter notice pagination popup promo related replies share sharing sidebar
     social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -77,14 +77,16 @@ class Page:
 
 
 def _is_furniture(name: str, attributes: str, in_main: bool) -> bool:
-    signs = {name} & FURNITURE_TAGS
+    words = set()
     if attributes and name not in ("html", "body", "main"):
         if _HIDDEN.search(attributes):
             return True
         names = _TRAIT.sub("", " ".join(_NAMES.findall(attributes)))
-        signs |= FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
+        words.update(map(str.lower, _NAME_WORD.findall(names)))
+    signs = {name} & FURNITURE_TAGS | words & FURNITURE_WORDS
     # The header of the article itself holds its title.
-    return bool(signs - {"header"} if in_main or name in HEADINGS else signs)
+    is_own = in_main or name in HEADINGS or words & ARTICLE_WORDS
+    return bool(signs - {"header"} if is_own else signs)
 
 
 class _Reader:
@@ -103,8 +105,6 @@ class _Reader:
             self.link_words += len(text.split())
 
     def start_tag(self, name: str, attributes: str) -> None:
-        furniture = _is_furniture(name, attributes, self.open[-1].in_main)
-        is_void = name in VOID_TAGS or name == "svg" and attributes.endswith("/")
         if name not in BLOCK_TAGS and name not in FURNITURE_TAGS:
             self.inline_tags += 1
             self.in_link |= name == "a" and "href" in attributes.lower()
@@ -115,13 +115,15 @@ class _Reader:
             self.end_tag(current)
         self._end_block()
         parent = self.open[-1]
-        element = Element(name, parent, len(self.page.items) + 1, furniture=furniture)
+        element = Element(name, parent, len(self.page.items) + 1)
+        element.furniture = _is_furniture(name, attributes, parent.in_main)
         element.is_main = name in ("article", "main") or bool(_MAIN.search(attributes))
         element.in_main = element.is_main or parent.in_main
         element.has_title = name in ("h1", "main")
         self.page.items.append(Item(element))
         self.page.elements.append(element)
-        if not is_void:
+        has_no_end = name in ("br", "hr") or name == "svg" and attributes.endswith("/")
+        if not has_no_end:
             self.open.append(element)
             self.open_names[name] += 1
 
