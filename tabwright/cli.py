@@ -35,6 +35,7 @@ SHOWN_ROWS = 50
 FILE_JOBS = {
     "classify": files.classify_files,
     "tune": files.tune_files,
+    "predict": files.predict_from_files,
     "merge": files.merge_files,
     "profile": files.profile_files,
     "validate": files.validate_files,
@@ -86,7 +87,8 @@ def _summary(job: Callable) -> str:
 
 def _run_file_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     formats = POSITIONAL_FORMATS if args.by_position else FORMATS
-    return FILE_JOBS[args.command](spark, args.samples, args.output, formats)
+    options = {"fit_on": args.fit_on} if "fit_on" in args else {}
+    return FILE_JOBS[args.command](spark, args.samples, args.output, formats, **options)
 
 
 def _run_table_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -140,9 +142,13 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     for name, job in FILE_JOBS.items():
-        add(name, _run_file_job, "samples", "output", about=_summary(job)).add_argument(
+        command = add(name, _run_file_job, "samples", "output", about=_summary(job))
+        command.add_argument(
             "--by-position", action="store_true", help="take marked values in order and untrimmed"
         )
+        if "fit_on" in inspect.signature(job).parameters:
+            about = "the rows whose categories the encoding learns"
+            command.add_argument("--fit-on", choices=("train", "all"), default="train", help=about)
     add("run", _run_table_job, "data_dir", "output", jobs=TABLE_JOBS)
     train = add("train", _train, "data_dir", "model")
     train.add_argument("--classifier", choices=CLASSIFIERS, default="logistic")

@@ -15,7 +15,7 @@ from tabwright.schema import LABEL
 _METRICS = ("auc", "auc_raw", "precision", "recall", "f1")
 
 
-def evaluate_models(models: Mapping[str, Transformer], test: DataFrame) -> DataFrame:
+def evaluate_models(models: Mapping[str, Transformer | None], test: DataFrame) -> DataFrame:
     """One row per ``model`` with ``n_test`` and its test metrics, null where undefined.
 
     ``auc`` ranks by probability and ``auc_raw`` by raw score. They differ for a single tree, whose
@@ -25,16 +25,17 @@ def evaluate_models(models: Mapping[str, Transformer], test: DataFrame) -> DataF
     with cached(predict_all(models, test)) as scored:
         rankings = [F.col("probability").alias("auc"), F.col("raw_score").alias("auc_raw")]
         scores = scored.unpivot(["model", LABEL], rankings, "metric", "score")
-        areas, confusions = run_together(
+        areas, confusions, n_scores = run_together(
             spark,
             [
                 lambda: roc_auc(scores, "score", LABEL, ["model", "metric"]).collect(),
                 precision_recall_f1(scored, "prediction", LABEL, ["model"]).collect,
+                scored.count,
             ],
         )
-    found = {name: {"n_test": 0} for name in models}
+    found = {name: {"n_test": n_scores // len(models)} for name in models}
     for row in confusions:
-        found[row.model].update(row.asDict(), n_test=row.tp + row.fp + row.fn + row.tn)
+        found[row.model].update(row.asDict())
     for row in areas:
         found[row.model][row.metric] = row.auc
     rows = [(name, *map(found[name].get, ("n_test", *_METRICS))) for name in models]

@@ -1,72 +1,80 @@
 """Turning categorical and numeric columns into one feature vector.
 
-A fitted encoding is a ``PipelineModel`` of stock MLlib stages, so any Spark application can load
-it. Its vector holds one one-hot block per categorical column and then the numbers, unscaled. A
-block has a slot for each category but the last, most frequent first.
+The vector holds one one-hot block per categorical column and then the numbers, unscaled. A block
+has a slot for each category but the last, most frequent first. Vocabularies are tables of any size,
+from which rows get their index by a join.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import accumulate, pairwise
 from typing import Literal, NamedTuple
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators.validation import has_features
-from tabwright.sources.numbering import number_in_order
+from tabwright.runtime import literal_frame, union_all
+from tabwright.sources.storage import pinned
 
 FEATURES = "features"
 
-# Every task and every model holds the vocabulary, and every vector has a slot per category.
-MAX_CATEGORIES = 100_000
-
 HandleInvalid = Literal["error", "keep"]
-Vocabularies = Mapping[str, Sequence[str]]
 
+_VOCABULARY = "category string, n bigint, category_index int"
+_LAYOUT = "categorical array<string>, sizes array<bigint>, numeric array<string>, invalid string"
+# `monotonically_increasing_id` keeps the partition above this many bits.
+_SERIAL_BITS = 33
+
+
+class Vocabulary(NamedTuple):
+    """A stored table of ``category``, ``n`` and ``category_index``, and its number of rows."""
+
+    table: DataFrame
+    size: int
 
-def _category_counts(df: DataFrame, column: str) -> DataFrame:
-    """Non-null values with their rows, most frequent first and then by code point."""
+
+def learn_vocabulary(df: DataFrame, column: str) -> Vocabulary:
+    """A column's non-null values, indexed from 0 by falling frequency and then by code point."""
     categories = df.select(F.col(column).cast("string").alias("category")).dropna()
     counts = categories.groupBy("category").agg(F.count("*").alias("n"))
-    return counts.orderBy(F.desc("n"), "category")
+    ordered = counts.orderBy(F.desc("n"), "category")
+    stored = pinned(ordered.withColumn("serial", F.monotonically_increasing_id()), "vocabulary")
+    partition = F.shiftright("serial", _SERIAL_BITS).cast("int")
+    sizes = dict(stored.groupBy(partition).count().collect())
+    starts = [0, *accumulate(sizes.get(place, 0) for place in range(max(sizes, default=0)))]
+    index = (F.lit(starts)[partition] + F.col("serial") % (1 << _SERIAL_BITS)).cast("int")
+    table = stored.select("category", "n", index.alias("category_index"))
+    return Vocabulary(table, sum(sizes.values()))
 
 
 def rank_categories(df: DataFrame, column: str) -> DataFrame:
-    """A column's vocabulary as a table of any size: ``category``, ``n``, ``category_index``."""
-    ranked = number_in_order(_category_counts(df, column), "place", F.spark_partition_id())
-    return ranked.select("category", "n", (ranked.place - 1).cast("int").alias("category_index"))
-
-
-def learn_vocabularies(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Each column's categories in index order. Raises rather than cut a vocabulary short."""
-    vocabularies = {}
-    for column in columns:
-        found = _category_counts(df, column).limit(MAX_CATEGORIES + 1).collect()
-        if len(found) > MAX_CATEGORIES:
-            raise ValueError(f"{column} has over {MAX_CATEGORIES} values, too many to encode.")
-        vocabularies[column] = [row.category for row in found]
-    return vocabularies
-
-
-def _indexers(vocabularies: Vocabularies, handle_invalid: HandleInvalid) -> list[Transformer]:
-    return [
-        StringIndexerModel.from_labels(list(categories), name, f"{name}_index", handle_invalid)
-        for name, categories in vocabularies.items()
-    ]
+    """The table of `learn_vocabulary`."""
+    return learn_vocabulary(df, column).table
 
 
-def _one_hot_stages(spark: SparkSession, name: str, slots: int) -> list[Transformer]:
-    """Stages from ``<name>_index`` to ``<name>_one_hot``; an index beyond the slots gives zeros."""
+def _with_index(
+    df: DataFrame, name: str, vocabulary: Vocabulary, handle_invalid: HandleInvalid
+) -> DataFrame:
+    """Spark broadcasts a small vocabulary, and with a large one splits the frequent categories."""
+    known = vocabulary.table.select("category", "category_index").toDF("_category", "_index")
+    joined = df.join(known, F.col(name).cast("string") == F.col("_category"), "left")
+    refusal = F.raise_error(f"{name} is null or unknown; handle_invalid='keep' would allow that.")
+    fallback = F.lit(vocabulary.size) if handle_invalid == "keep" else refusal
+    return joined.withColumn(f"{name}_index", F.coalesce("_index", fallback)).drop(*known.columns)
+
+
+def _with_one_hot(df: DataFrame, name: str, slots: int) -> DataFrame:
+    """From ``<name>_index`` to ``<name>_one_hot``; an index beyond the slots gives zeros."""
     if slots < 1:
-        return [VectorAssembler(inputCols=[], outputCol=f"{name}_one_hot")]
-    # This also sheds the category names, of which the encoder would reject the empty string.
-    cap = f"SELECT *, least(`{name}_index`, {slots}) AS `{name}_slot` FROM __THIS__"
+        return assemble_features(df, [], f"{name}_one_hot")
     # Told the number of values through metadata, the encoder is fitted without reading any row.
     nominal = {"ml_attr": {"type": "nominal", "num_vals": slots + 1}}
-    declared = spark.range(0).select(F.col("id").alias(f"{name}_slot", metadata=nominal))
-    encoder = OneHotEncoder(inputCol=f"{name}_slot", outputCol=f"{name}_one_hot", dropLast=True)
-    return [SQLTransformer(statement=cap), encoder.fit(declared)]
+    capped = df.select("*", F.least(f"{name}_index", F.lit(slots)).alias("_slot", metadata=nominal))
+    encoder = OneHotEncoder(inputCol="_slot", outputCol=f"{name}_one_hot", dropLast=True)
+    return encoder.fit(capped).transform(capped).drop("_slot")
 
 
 def index_categories(
@@ -76,16 +84,15 @@ def index_categories(
 
     A null raises, or with ``keep`` gets the index after the last category.
     """
-    return PipelineModel(_indexers(learn_vocabularies(df, columns), handle_invalid)).transform(df)
+    return fit_features(df, columns, [], handle_invalid).index(df)
 
 
 def one_hot_encode(df: DataFrame, columns: Sequence[str], drop_last: bool = True) -> DataFrame:
     """Add ``<column>_index`` and the vector ``<column>_one_hot``; both are null for a null."""
-    vocabularies = learn_vocabularies(df, columns)
-    stages = _indexers(vocabularies, "keep")
-    for name, categories in vocabularies.items():
-        stages += _one_hot_stages(df.sparkSession, name, len(categories) - drop_last)
-    encoded = PipelineModel(stages).transform(df)
+    encoding = fit_features(df, columns, [], "keep")
+    encoded = encoding.index(df)
+    for name, vocabulary in encoding.vocabularies.items():
+        encoded = _with_one_hot(encoded, name, vocabulary.size - drop_last)
     added = [
         F.when(F.isnotnull(name), F.col(output)).alias(output)
         for name in columns
@@ -94,71 +101,109 @@ def one_hot_encode(df: DataFrame, columns: Sequence[str], drop_last: bool = True
     return encoded.select(*df.columns, *added)
 
 
-def assemble_features(df: DataFrame, columns: Sequence[str], output: str = FEATURES) -> DataFrame:
-    """Concatenate number and vector columns into the vector ``output``. Null and NaN raise."""
-    return VectorAssembler(inputCols=list(columns), outputCol=output).transform(df)
-
-
-def fit_features(
+def assemble_features(
     df: DataFrame,
-    categorical: Sequence[str],
-    numeric: Sequence[str],
+    columns: Sequence[str],
+    output: str = FEATURES,
     handle_invalid: HandleInvalid = "error",
-) -> PipelineModel:
-    """Learn from ``df`` the encoding that adds the vector ``features``.
+) -> DataFrame:
+    """Concatenate number and vector columns into the vector ``output``.
 
-    By default it raises on an unknown category or a missing number. With ``keep``, an unknown
-    category is encoded like the last one, as zeros, and a missing number as NaN.
+    Null and NaN raise, or with ``keep`` become NaN.
     """
-    vocabularies = learn_vocabularies(df, categorical)
-    stages, blocks = _indexers(vocabularies, handle_invalid), []
-    for name, categories in vocabularies.items():
-        if len(categories) > 1:
-            stages += _one_hot_stages(df.sparkSession, name, len(categories) - 1)
-            blocks.append(f"{name}_one_hot")
-    assembler = VectorAssembler(
-        inputCols=[*blocks, *numeric], outputCol=FEATURES, handleInvalid=handle_invalid
-    )
-    return PipelineModel([*stages, assembler])
-
+    assembler = VectorAssembler(inputCols=list(columns), outputCol=output)
+    return assembler.setHandleInvalid(handle_invalid).transform(df)
 
-class Slot(NamedTuple):
-    """What a position of the feature vector holds: a number, or one category of a column."""
 
-    column: str
-    category: str | None = None
-
-    @property
-    def term(self) -> str:
-        return self.column if self.category is None else f"{self.column}={self.category}"
+def as_array(vector: str) -> Column:
+    """A vector column as an array of doubles; null for a null."""
+    return F.when(F.isnotnull(vector), vector_to_array(F.col(vector)))
 
 
-def _vocabularies_of(encoding: PipelineModel) -> dict[str, Sequence[str]]:
-    indexers = (stage for stage in encoding.stages if isinstance(stage, StringIndexerModel))
-    return {indexer.getInputCol(): indexer.labelsArray[0] for indexer in indexers}
+@dataclass(frozen=True)
+class Encoding:
+    """What `fit_features` has learned."""
 
+    vocabularies: Mapping[str, Vocabulary]
+    numeric: Sequence[str]
+    handle_invalid: HandleInvalid
 
-def _numeric_of(encoding: PipelineModel) -> list[str]:
-    assembler = next(stage for stage in encoding.stages if isinstance(stage, VectorAssembler))
-    blocks = {f"{name}_one_hot" for name in _vocabularies_of(encoding)}
-    return [name for name in assembler.getInputCols() if name not in blocks]
+    def index(self, df: DataFrame) -> DataFrame:
+        """Add ``<column>_index`` for each categorical column."""
+        for name, vocabulary in self.vocabularies.items():
+            df = _with_index(df, name, vocabulary, self.handle_invalid)
+        return df
 
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add the indexes and the vector ``features`` to a table or a stream."""
+        df, blocks = self.index(df), []
+        for name in self.vocabularies:
+            if slots := self.slots[name]:
+                df = _with_one_hot(df, name, len(slots))
+                blocks.append(f"{name}_one_hot")
+        inputs = [*blocks, *self.numeric]
+        return assemble_features(df, inputs, FEATURES, self.handle_invalid).drop(*blocks)
 
-def slots_of(encoding: PipelineModel) -> list[Slot]:
-    """The layout of the vector that a fitted encoding produces."""
-    blocks = _vocabularies_of(encoding).items()
-    one_hot = [Slot(name, category) for name, categories in blocks for category in categories[:-1]]
-    return one_hot + [Slot(name) for name in _numeric_of(encoding)]
+    @property
+    def slots(self) -> dict[str, range]:
+        """The positions in the vector that each column fills."""
+        widths = {name: max(known.size - 1, 0) for name, known in self.vocabularies.items()}
+        widths |= dict.fromkeys(self.numeric, 1)
+        bounds = pairwise(accumulate(widths.values(), initial=0))
+        return {name: range(*span) for name, span in zip(widths, bounds)}
+
+    def terms(self, spark: SparkSession) -> DataFrame:
+        """The ``term`` of each ``slot``: a numeric column's name, or ``<column>=<category>``."""
+        numbers = [(self.slots[name].start, name) for name in self.numeric]
+        blocks = [
+            table.where(F.col("category_index") < size - 1).select(
+                (F.col("category_index") + self.slots[name].start).alias("slot"),
+                F.concat(F.lit(f"{name}="), "category").alias("term"),
+            )
+            for name, (table, size) in self.vocabularies.items()
+        ]
+        return union_all([*blocks, literal_frame(spark, numbers, "slot int, term string")])
+
+    def status(self) -> Column:
+        """For rows encoded with ``keep``, whether their vectors can be trusted.
+
+        The status is ``invalid`` for a missing value, else ``unseen`` for a category that the
+        encoding was not fitted on, else ``ok``.
+        """
+        status = F.when(~has_features(list(self.vocabularies), self.numeric), "invalid")
+        for name, vocabulary in self.vocabularies.items():
+            status = status.when(F.col(f"{name}_index") == vocabulary.size, "unseen")
+        return status.otherwise("ok")
+
+    def save(self, path: str) -> None:
+        """Write the vocabularies and the layout as Parquet tables below the new folder ``path``."""
+        for place, vocabulary in enumerate(self.vocabularies.values()):
+            vocabulary.table.write.parquet(f"{path}/vocabulary-{place}")
+        sizes = [vocabulary.size for vocabulary in self.vocabularies.values()]
+        layout = list(self.vocabularies), sizes, list(self.numeric), self.handle_invalid
+        literal_frame(SparkSession.active(), [layout], _LAYOUT).write.parquet(f"{path}/layout")
+
+    @classmethod
+    def load(cls, path: str) -> "Encoding":
+        spark = SparkSession.active()
+        layout = spark.read.schema(_LAYOUT).parquet(f"{path}/layout").first()
+        vocabularies = {}
+        for place, (name, size) in enumerate(zip(layout.categorical, layout.sizes)):
+            table = spark.read.schema(_VOCABULARY).parquet(f"{path}/vocabulary-{place}")
+            vocabularies[name] = Vocabulary(table, size)
+        return cls(vocabularies, layout.numeric, layout.invalid)
 
 
-def encoding_status(encoding: PipelineModel) -> Column:
-    """For rows encoded with ``keep``, whether their vectors can be trusted.
+def fit_features(
+    df: DataFrame,
+    categorical: Sequence[str],
+    numeric: Sequence[str],
+    handle_invalid: HandleInvalid = "error",
+) -> Encoding:
+    """Learn from ``df`` the encoding that adds the vector ``features``.
 
-    The status is ``invalid`` for a missing value, else ``unseen`` for a category that the encoding
-    was not fitted on, else ``ok``.
+    By default it raises on an unknown category or a missing number. With ``keep``, an unknown
+    category is encoded like the last one, as zeros, and a missing number as NaN.
     """
-    vocabularies = _vocabularies_of(encoding)
-    status = F.when(~has_features(list(vocabularies), _numeric_of(encoding)), "invalid")
-    for name, categories in vocabularies.items():
-        status = status.when(F.col(f"{name}_index") == len(categories), "unseen")
-    return status.otherwise("ok")
+    vocabularies = {name: learn_vocabulary(df, name) for name in categorical}
+    return Encoding(vocabularies, tuple(numeric), handle_invalid)

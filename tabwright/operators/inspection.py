@@ -1,4 +1,7 @@
-"""Fitted models as small tables that a person can read."""
+"""Fitted models as small tables that a person can read.
+
+In place of a model, None says that there were no training rows; its figures are null or absent.
+"""
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -12,7 +15,7 @@ from pyspark.ml.classification import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.operators.features import Slot
+from tabwright.operators.features import Encoding
 from tabwright.operators.models import predict
 from tabwright.operators.ranking import roc_auc
 from tabwright.runtime import literal_frame, run_together
@@ -21,18 +24,22 @@ from tabwright.sources.storage import new_folder
 
 
 def coefficients(
-    spark: SparkSession, model: LogisticRegressionModel, slots: Sequence[Slot]
+    spark: SparkSession, model: LogisticRegressionModel | None, encoding: Encoding
 ) -> DataFrame:
     """The intercept and each slot's coefficient, which applies to unscaled values."""
-    weights = model.coefficients.toArray().tolist()
-    terms = [(slot.term, place, weights[place]) for place, slot in enumerate(slots)]
-    rows = [("intercept", None, model.intercept), *terms]
-    return literal_frame(spark, rows, "term string, slot int, coefficient double")
+    weights = [] if model is None else list(enumerate(model.coefficients.toArray().tolist()))
+    by_slot = literal_frame(spark, weights, "slot int, coefficient double")
+    intercept = [("intercept", None, None if model is None else model.intercept)]
+    first = literal_frame(spark, intercept, "term string, slot int, coefficient double")
+    return first.unionByName(encoding.terms(spark).join(by_slot, "slot", "left")).orderBy("slot")
 
 
-def training_summary(model: LogisticRegressionModel, train: DataFrame) -> DataFrame:
+def training_summary(model: LogisticRegressionModel | None, train: DataFrame) -> DataFrame:
     """The mean log loss after each iteration, then the final model's exact AUC and accuracy."""
     spark, scored = train.sparkSession, predict(model, train)
+    ddl = "metric string, iteration int, value double"
+    if model is None:
+        return literal_frame(spark, [], ddl)
     right = (F.col("prediction") == F.col(LABEL)).cast("double")
     auc, accuracy = run_together(
         spark,
@@ -44,21 +51,22 @@ def training_summary(model: LogisticRegressionModel, train: DataFrame) -> DataFr
     rows = [("objective", *step) for step in enumerate(model.summary.objectiveHistory)]
     last = len(rows) - 1
     rows += [("auc", last, auc), ("accuracy", last, accuracy)]
-    return literal_frame(spark, rows, "metric string, iteration int, value double")
+    return literal_frame(spark, rows, ddl)
 
 
 def tree_rules(
-    spark: SparkSession, model: DecisionTreeClassificationModel, slots: Sequence[Slot]
+    spark: SparkSession, model: DecisionTreeClassificationModel | None, encoding: Encoding
 ) -> DataFrame:
     """One row per node with its test, its training rows and its majority class.
 
     Node 1 is the root. From node ``i``, rows whose ``term`` is at most ``threshold`` go to node
     ``2i`` and the others to ``2i + 1``; a category's term is 1 on a match and 0 otherwise.
     """
-    # The saved model is the only public view of the nodes; the depth limit bounds their number.
-    folder = new_folder(spark, "tree")
-    model.save(folder)
-    nodes = {node.id: node for node in spark.read.parquet(f"{folder}/data").collect()}
+    nodes = {}
+    if model is not None:
+        # The saved model is the only public view of the nodes; the depth limit bounds their number.
+        model.save(folder := new_folder(spark, "tree"))
+        nodes = {node.id: node for node in spark.read.parquet(f"{folder}/data").collect()}
 
     def describe(node, node_id: int) -> Iterator[tuple]:
         negative, positive = map(round, node.impurityStats)
@@ -71,18 +79,20 @@ def tree_rules(
         if node.split.numCategories > 0:
             # A one-hot slot is split by naming the value that goes left, which may be the 1.
             children, threshold = children[::-1] if threshold == 1 else children, 0.5
-        yield node_id, slots[node.split.featureIndex].term, threshold, *counts
+        yield node_id, node.split.featureIndex, threshold, *counts
         for child_id, child in enumerate(children, start=2 * node_id):
             yield from describe(child, child_id)
 
-    ddl = "node_id int, term string, threshold double, n_rows long, n_positive long, prediction int"
-    return literal_frame(spark, sorted(describe(nodes[0], 1)), ddl)
+    ddl = "node_id int, slot int, threshold double, n_rows long, n_positive long, prediction int"
+    rules = literal_frame(spark, list(describe(nodes[0], 1)) if nodes else [], ddl)
+    named = rules.join(encoding.terms(spark), "slot", "left")
+    return named.select("node_id", "term", *rules.columns[2:]).orderBy("node_id")
 
 
 def feature_importance(
     spark: SparkSession,
-    model: RandomForestClassificationModel,
-    slots: Sequence[Slot],
+    model: RandomForestClassificationModel | None,
+    encoding: Encoding,
     columns: Sequence[str],
 ) -> DataFrame:
     """The ``columns`` ranked by their share of the impurity that the model's splits remove.
@@ -90,19 +100,22 @@ def feature_importance(
     The slots of a categorical column are added up, so it competes with the numbers as one feature.
     """
     shares = Counter(dict.fromkeys(columns, 0.0))
-    for slot, share in zip(slots, model.featureImportances.toArray().tolist()):
-        shares[slot.column] += share
+    if model is not None:
+        by_slot = model.featureImportances.toArray()
+        shares.update({name: float(by_slot[own].sum()) for name, own in encoding.slots.items()})
     rows = [(name, share, rank) for rank, (name, share) in enumerate(shares.most_common(), start=1)]
     return literal_frame(spark, rows, "column_name string, importance double, rank int")
 
 
-def boosting_losses(model: GBTClassificationModel, train: DataFrame, test: DataFrame) -> DataFrame:
-    """The mean log loss of the first ``n_rounds`` trees on both sides; null for an empty side."""
+def boosting_losses(
+    model: GBTClassificationModel | None, train: DataFrame, test: DataFrame, n_trees: int
+) -> DataFrame:
+    """The mean log loss of the first 1 to ``n_trees`` trees on both sides; null if one is empty."""
 
     def losses_on(rows: DataFrame) -> tuple[int, list]:
         n_rows = rows.count()
-        if n_rows == 0:
-            return 0, [None] * model.getNumTrees
+        if n_rows == 0 or model is None:
+            return n_rows, [None] * n_trees
         # One pass gives every prefix of the ensemble. MLlib's loss is twice the log loss.
         return n_rows, [loss / 2 for loss in model.evaluateEachIteration(rows)]
 

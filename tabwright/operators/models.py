@@ -5,7 +5,7 @@ Training rows have a vector ``features`` and a ``label`` of 0 or 1. Every estima
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators.features import FEATURES
+from tabwright.operators.split import COPY, number_copies
 from tabwright.runtime import SEED, cached, run_together
 from tabwright.schema import LABEL
 from tabwright.sources.storage import enable_checkpoints
@@ -33,7 +34,8 @@ from tabwright.sources.storage import enable_checkpoints
 THRESHOLD = 0.5
 
 # With fewer rows, scheduling a task takes longer than running it.
-MIN_ROWS_PER_TASK = 25_000
+ROWS_PER_TASK = 50_000
+MAX_TASKS = 20_000
 
 # Every running fit caches its own copy of the rows; this many take a few hundred megabytes.
 CACHED_ROWS_PER_CORE = 2_000_000
@@ -52,31 +54,24 @@ Fit = Callable[[Train], Model]
 
 
 @contextmanager
-def training_set(
-    train: Train, *extra: str, min_rows_per_task: int = MIN_ROWS_PER_TASK
-) -> Iterator[TrainingSet]:
-    """Label, features and ``extra`` columns, cached for the many passes that fitting makes.
+def training_set(train: Train, *extra: str, tasks: int | None = None) -> Iterator[TrainingSet]:
+    """Label, features and ``extra`` columns, cached once for the many passes that fitting makes.
 
-    Every pass waits for its largest partition and pays for each one, so the rows are dealt anew if
-    they lie in lopsided or needlessly many partitions. Otherwise nothing is shuffled.
+    Tree bins and bootstraps depend on where a row lies. So the rows are dealt to ``tasks`` tasks
+    by a hash of their content, and sorted by it: the same rows give the same model in any layout,
+    on any cluster and after a lost executor. By default there is a task per `ROWS_PER_TASK` rows.
     """
     if isinstance(train, TrainingSet):
         yield train
         return
-    spark = train.sparkSession
-    enable_checkpoints(spark)
-    with ExitStack() as caches:
-        rows = caches.enter_context(cached(train.select(LABEL, FEATURES, *extra)))
-        sizes = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"))
-        partitions, n_rows, largest = sizes.agg(F.count("n"), F.sum("n"), F.max("n")).first()
-        if not n_rows:
-            raise ValueError("There are no rows to train on.")
-        most_tasks = math.ceil(n_rows / min_rows_per_task)
-        tasks = min(most_tasks, max(partitions, spark.sparkContext.defaultParallelism))
-        if partitions > most_tasks or largest > 2 * n_rows / tasks:
-            # Sorted rows give a recomputed partition the bootstrap weights that the lost one had.
-            dealt = rows.repartition(tasks).sortWithinPartitions(F.xxhash64(*rows.columns))
-            rows = caches.enter_context(cached(dealt))
+    enable_checkpoints(train.sparkSession)
+    n_rows = train.count()
+    tasks = tasks or min(math.ceil(max(n_rows, 1) / ROWS_PER_TASK), MAX_TASKS)
+    distinct = number_copies(train.select(LABEL, FEATURES, *extra))
+    lot = F.xxhash64(LABEL, FEATURES, COPY)
+    dealt = distinct.repartition(tasks, lot).sortWithinPartitions(lot, *extra).drop(COPY)
+    # Every task of a fit would otherwise carry the whole plan that led to the rows.
+    with cached(dealt.checkpoint()) as rows:
         yield TrainingSet(rows, n_rows)
 
 
@@ -88,13 +83,21 @@ def fits_at_once(spark: SparkSession, n_rows: int) -> int:
 
 def fit(estimator: Estimator, train: Train) -> Model:
     """Fit any MLlib classifier; ``partial(fit, estimator)`` is a `Fit` like the four below."""
-    with training_set(train) as (rows, _):
+    with training_set(train) as (rows, n_rows):
+        if not n_rows:
+            raise ValueError("There are no rows to train on.")
         if isinstance(estimator, DecisionTreeClassifier | RandomForestClassifier):
             # Saves a pass, and keeps a class-1 score even if no training row has that class.
             rows = rows.withMetadata(LABEL, {"ml_attr": {"type": "nominal", "num_vals": 2}})
         return estimator.fit(rows)
 
 
+def fit_if_possible(step: Fit, train: Train) -> Model | None:
+    """The model that ``step`` fits, or None if there are no rows; see `predict`."""
+    with training_set(train) as shared:
+        return step(shared) if shared.n_rows else None
+
+
 def fit_logistic(train: Train, max_iter: int = 10, **params) -> LogisticRegressionModel:
     """Logistic regression with an intercept and no penalty."""
     return fit(LogisticRegression(maxIter=max_iter, **params), train)
@@ -135,10 +138,11 @@ CLASSIFIERS: dict[str, Fit] = {
 }
 
 
-def fit_models(train: Train, fits: Mapping[str, Fit]) -> dict[str, Model]:
-    """Fit several classifiers at once on one cached copy of the training rows."""
+def fit_models(train: Train, fits: Mapping[str, Fit]) -> dict[str, Model | None]:
+    """`fit_if_possible` for several classifiers at once, on one cached copy of the rows."""
     with training_set(train) as shared:
-        spark, steps = shared.rows.sparkSession, [partial(step, shared) for step in fits.values()]
+        spark = shared.rows.sparkSession
+        steps = [partial(fit_if_possible, step, shared) for step in fits.values()]
         fitted = run_together(spark, steps, fits_at_once(spark, shared.n_rows))
     return dict(zip(fits, fitted))
 
@@ -148,12 +152,17 @@ def predicted_class(probability: Column) -> Column:
     return (probability > THRESHOLD).cast("int")
 
 
-def predict(model: Transformer, df: DataFrame) -> DataFrame:
+def predict(model: Transformer | None, df: DataFrame) -> DataFrame:
     """Add the class-1 ``raw_score`` and ``probability``, and the ``prediction``.
 
     The raw score is the model's own: log-odds for logistic regression, the leaf's count for a tree,
-    the summed leaf shares for a forest and half the log-odds for boosted trees.
+    the summed leaf shares for a forest and half the log-odds for boosted trees. Without a model,
+    all three columns are null.
     """
+    if model is None:
+        unknown = F.lit(None).cast("double")
+        scores = {"raw_score": unknown, "probability": unknown}
+        return df.withColumns({**scores, "prediction": predicted_class(unknown)})
     raw_score, probability = (vector_to_array(name)[1] for name in ("rawPrediction", "probability"))
     scores = {
         "rawPrediction": raw_score,
@@ -163,7 +172,7 @@ def predict(model: Transformer, df: DataFrame) -> DataFrame:
     return model.transform(df).withColumns(scores).withColumnRenamed("rawPrediction", "raw_score")
 
 
-def predict_all(models: Mapping[str, Transformer], df: DataFrame) -> DataFrame:
+def predict_all(models: Mapping[str, Transformer | None], df: DataFrame) -> DataFrame:
     """One row per ``model`` and row of ``df`` with label and scores, from one pass over ``df``."""
     scores = []
     for name, model in models.items():

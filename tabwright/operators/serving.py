@@ -1,33 +1,55 @@
 """Classifiers that carry their own encoding, for scoring rows that nobody has checked."""
 
-from pyspark.ml import PipelineModel
+from typing import NamedTuple
+
+from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.operators.features import FEATURES, encoding_status, fit_features
-from tabwright.operators.models import Fit, predict
+from tabwright.operators.features import FEATURES, Encoding, fit_features
+from tabwright.operators.models import Fit, fit_if_possible, predict
 from tabwright.schema import LABEL, Roles
 
 
-def fit_classifier(rows: DataFrame, roles: Roles, fit: Fit) -> PipelineModel:
-    """Fit an encoding and then a classifier to usable rows, and return both as one model."""
+class Classifier(NamedTuple):
+    """An encoding and the model for its vectors, which is None if there was nothing to train on."""
+
+    encoding: Encoding
+    model: Model | None
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Encode the rows and add the columns of `predict`."""
+        return predict(self.model, self.encoding.transform(rows))
+
+    def save(self, path: str) -> None:
+        self.encoding.save(f"{path}/encoding")
+        PipelineModel([] if self.model is None else [self.model]).save(f"{path}/model")
+
+    @classmethod
+    def load(cls, path: str) -> "Classifier":
+        stages = PipelineModel.load(f"{path}/model").stages
+        return cls(Encoding.load(f"{path}/encoding"), stages[0] if stages else None)
+
+
+def fit_classifier(rows: DataFrame, roles: Roles, fit: Fit) -> Classifier:
+    """Fit an encoding and then a model to usable rows."""
     encoding = fit_features(rows, roles.categorical, roles.numeric, "keep")
-    model = fit(encoding.transform(rows).withColumnRenamed(roles.label, LABEL))
-    return PipelineModel([*encoding.stages, model])
+    train = encoding.transform(rows).withColumnRenamed(roles.label, LABEL)
+    return Classifier(encoding, fit_if_possible(fit, train))
 
 
-def _only_if_ok(transformed: DataFrame, model: PipelineModel, *outputs: str) -> DataFrame:
-    judged = transformed.withColumn("status", encoding_status(model))
+def _only_if_ok(transformed: DataFrame, encoding: Encoding, *outputs: str) -> DataFrame:
+    judged = transformed.withColumn("status", encoding.status())
     ok = judged.status == "ok"
     return judged.withColumns({name: F.when(ok, judged[name]) for name in outputs})
 
 
-def encode_checked(encoding: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add a ``status`` (see `encoding_status`) and, where it is ok, the vector ``features``."""
+def encode_checked(encoding: Encoding, rows: DataFrame) -> DataFrame:
+    """Add a ``status`` (see `Encoding.status`) and, where it is ok, the vector ``features``."""
     return _only_if_ok(encoding.transform(rows), encoding, FEATURES)
 
 
-def score_checked(classifier: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add a ``status`` (see `encoding_status`) and, where it is ok, the columns of `predict`."""
-    scored = predict(classifier, rows)
-    return _only_if_ok(scored, classifier, "raw_score", "probability", "prediction")
+def score_checked(classifier: Classifier, rows: DataFrame) -> DataFrame:
+    """Add a ``status`` (see `Encoding.status`) and, where it is ok, the columns of `predict`."""
+    scored = classifier.predict(rows)
+    return _only_if_ok(scored, classifier.encoding, "raw_score", "probability", "prediction")

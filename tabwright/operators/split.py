@@ -1,7 +1,8 @@
 """Dealing rows into training and test sides and into cross-validation folds.
 
 With a key, a row's place follows from a hash of that key alone, so all rows of an entity stay
-together and the deal is the same on any cluster. Without one, each row draws on its own.
+together. Without one, it follows from a hash of the whole row, and exact copies draw one by one.
+Either way the deal is the same in any layout and on any cluster.
 """
 
 from collections.abc import Sequence
@@ -10,18 +11,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.hashing import md5_bucket
-from tabwright.runtime import SEED
+from tabwright.runtime import SEED, shuffle_width
 
 TRAIN, TEST = "train", "test"
 WEIGHTS = (0.8, 0.2)
 BUCKETS = 10_000
 FOLDS = 5
+COPY = "_copy"
+COPIES_PER_TASK = 10_000
+
+
+def number_copies(df: DataFrame) -> DataFrame:
+    """Add `COPY`, which counts equal rows from 0 and so makes every row distinct.
+
+    Equal rows are counted and then made again, those of a very frequent row in many tasks.
+    """
+    counts = df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
+    step, last = F.lit(COPIES_PER_TASK), F.col("_n") - 1
+    more = counts.where(last >= step).withColumn("_from", F.explode(F.sequence(step, last, step)))
+    more = more.repartition(shuffle_width(df.sparkSession), F.xxhash64(*more.columns))
+    runs = counts.withColumn("_from", F.lit(0)).unionByName(more)
+    copies = F.sequence("_from", F.least(F.col("_from") + step - 1, last))
+    return runs.select(*df.columns, F.explode(copies).alias(COPY))
 
 
 def _with_draw(df: DataFrame, name: str, choices: int, seed: int) -> DataFrame:
-    # Sorting first makes a retried task draw the same numbers for the same rows.
-    ordered = df.sortWithinPartitions(*df.columns)
-    return ordered.withColumn(name, F.floor(F.rand(seed) * choices).cast("int"))
+    draw = F.pmod(F.xxhash64(F.lit(f"{name}-{seed}"), *df.columns, COPY), F.lit(choices))
+    return number_copies(df).withColumn(name, draw.cast("int")).drop(COPY)
 
 
 def assign_sides(
@@ -59,6 +75,5 @@ def assign_folds(
     if folds < 2:
         raise ValueError(f"Cross-validation needs at least two folds, not {folds}.")
     if key is None:
-        # Partitions draw from consecutive seeds, so this one lies far from those of the sides.
-        return _with_draw(df, "fold", folds, seed + 2**32)
+        return _with_draw(df, "fold", folds, seed)
     return df.withColumn("fold", md5_bucket(df[key], f"fold-{seed}", folds))

@@ -6,19 +6,29 @@ boosted settings that differ only in their number of trees share a fit, because
 is the beginning of a longer one.
 """
 
+import logging
 import statistics
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 from itertools import product
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tabwright.operators.models import fit, fits_at_once, predict, training_set
+from pyspark.sql import DataFrame, SparkSession
+
+from tabwright.operators.features import FEATURES
+from tabwright.operators.models import (
+    Fit,
+    TrainingSet,
+    fit,
+    fit_if_possible,
+    fits_at_once,
+    predict_all,
+    training_set,
+)
 from tabwright.operators.ranking import roc_auc
 from tabwright.operators.split import FOLDS, assign_folds
 from tabwright.runtime import SEED, cached, literal_frame, run_together
@@ -30,11 +40,22 @@ Setting = dict[str, Any]
 BOOSTED_GRID = {"maxDepth": (2, 4, 6), "maxBins": (20, 60), "maxIter": (10, 20)}
 BOOSTED_COLUMNS = {"maxDepth": "max_depth", "maxBins": "max_bins", "maxIter": "n_rounds"}
 
-# Concurrent fits keep the cores busy, so each does better with larger tasks than a lone fit would.
-MIN_ROWS_PER_TASK = 100_000
-
 _SQL_TYPES = {bool: "boolean", int: "int", float: "double", str: "string"}
 
+log = logging.getLogger(__name__)
+
+
+class Search(NamedTuple):
+    """How to fit the best setting, and a table with a row for each setting.
+
+    The table has the parameters, the mean and population standard deviation of the held-out AUCs,
+    and ``is_best``, which among equals marks the first. If any fold lacks a class it has no AUC,
+    and then no setting has a mean: all are null and count as equal.
+    """
+
+    fit_best: Fit
+    settings: DataFrame
+
 
 def _configured(estimator: Estimator, setting: Setting) -> Estimator:
     return estimator.copy({estimator.getParam(name): value for name, value in setting.items()})
@@ -50,74 +71,108 @@ def _families(estimator: Estimator, settings: Sequence[Setting]) -> list[dict[in
     return list(families.values())
 
 
-def _with_score(df: DataFrame, name: str, model: Model, setting: Setting) -> DataFrame:
-    """Add a column that ranks rows as the model of ``setting`` does, which ``model`` contains."""
+def _part_for(setting: Setting, model: Model) -> Model:
+    """The model of ``setting``, which is contained in that of its family."""
     n_trees = setting.get("maxIter") if isinstance(model, GBTClassificationModel) else None
     if n_trees is None or n_trees >= model.getNumTrees:
-        return predict(model, df).select(*df.columns, F.col("probability").alias(name))
-    voted, margin = df, F.lit(0.0)
-    for place, (tree, weight) in enumerate(zip(model.trees[:n_trees], model.treeWeights)):
-        voted = tree.setPredictionCol(f"_vote_{place}").transform(voted)
-        margin += weight * F.col(f"_vote_{place}")
-    return voted.select(*df.columns, margin.alias(name))
+        return model
+    # The constructor of an ensemble is public in the JVM only.
+    jvm, whole = SparkSession.active()._jvm, model._java_obj
+    trees, weights = whole.trees()[:n_trees], whole.treeWeights()[:n_trees]
+    ensemble = jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    part = GBTClassificationModel(ensemble(f"{model.uid}_{n_trees}", trees, weights))
+    return part.setFeaturesCol(model.getFeaturesCol())
 
 
-def _validate(
+def _fit_family(
     rows: DataFrame, estimator: Estimator, family: Mapping[int, Setting], fold: int
-) -> dict[int, float]:
-    """Fit a family without the fold, and give each setting's AUC on it, if it has both classes."""
+) -> dict[str, Model]:
     longest = max(family.values(), key=lambda setting: setting.get("maxIter", 0))
     model = _configured(estimator, longest).fit(rows.where(rows.fold != fold))
-    held_out = rows.where(rows.fold == fold)
-    for place, setting in family.items():
-        held_out = _with_score(held_out, str(place), model, setting)
-    with cached(held_out.unpivot(LABEL, list(map(str, family)), "place", "score")) as scores:
-        areas = roc_auc(scores, "score", LABEL, ["place"]).dropna().collect()
-    return {int(row.place): row.auc for row in areas}
+    return {str(place): _part_for(setting, model) for place, setting in family.items()}
 
 
-def cross_validate(
-    train: DataFrame,
+def _held_out_aucs(rows: DataFrame, fold: int, models: Mapping[str, Model]) -> dict[int, float]:
+    scored = predict_all(models, rows.where(rows.fold == fold))
+    with cached(scored.select("model", "probability", LABEL)) as scores:
+        areas = roc_auc(scores, "probability", LABEL, ["model"]).collect()
+    return {int(row.model): row.auc for row in areas}
+
+
+def _folds_lacking_a_class(rows: DataFrame, folds: int) -> list[int]:
+    present = [fold for fold, _ in rows.select("fold", LABEL).distinct().collect()]
+    return [fold for fold in range(folds) if present.count(fold) < 2]
+
+
+def folded_set(
+    train: DataFrame, folds: int = FOLDS, seed: int = SEED, key: str | None = None
+) -> AbstractContextManager[TrainingSet]:
+    """A `training_set` with a ``fold``. With a ``key``, rows of one key share a fold."""
+    rows = train.select(LABEL, FEATURES, *([key] if key else []))
+    return training_set(assign_folds(rows, folds, seed, key), "fold")
+
+
+def search_grid(
+    shared: TrainingSet,
     estimator: Estimator,
     grid: Mapping[str, Sequence],
     folds: int = FOLDS,
-    seed: int = SEED,
-    key: str | None = None,
     parallelism: int | None = None,
-) -> tuple[Model, DataFrame]:
-    """Try every combination of the ``grid`` of parameter values, and refit the best on all rows.
+) -> Search:
+    """Try every combination of the ``grid`` of parameter values on every fold of a `folded_set`.
 
-    Returns that model and a table with a row per setting: its parameters, the mean and population
-    standard deviation of its held-out AUCs, and ``is_best``, which among equals marks the first.
-    With a ``key``, rows of one key share a fold. ``parallelism`` fits run at once, by default as
-    many as `fits_at_once` allows.
+    ``parallelism`` fits run at once, by default as many as `fits_at_once` allows.
     """
+    rows, spark = shared.rows, shared.rows.sparkSession
     settings = [dict(zip(grid, values)) for values in product(*grid.values())]
-    # Grids usually grow towards their end, and the longest fits should start first.
-    trials = product(reversed(_families(estimator, settings)), range(folds))
-    spark, folded = train.sparkSession, assign_folds(train, folds, seed, key)
-    with training_set(folded, "fold", min_rows_per_task=MIN_ROWS_PER_TASK) as shared:
-        steps = [partial(_validate, shared.rows, estimator, *trial) for trial in trials]
-        results = run_together(spark, steps, parallelism or fits_at_once(spark, shared.n_rows))
-        aucs = [
-            [result[place] for result in results if place in result]
-            for place in range(len(settings))
-        ]
-        if not all(aucs):
-            raise ValueError("No fold holds both classes, so the settings cannot be compared.")
-        means = [statistics.fmean(found) for found in aucs]
-        best = means.index(max(means))
-        model = fit(_configured(estimator, settings[best]), shared)
+    summaries, best = [(None, None)] * len(settings), 0
+    if lacking := _folds_lacking_a_class(rows, folds):
+        log.warning("The settings cannot be compared: the folds %s lack a class.", lacking)
+    else:
+        at_once = parallelism or fits_at_once(spark, shared.n_rows)
+        # Grids usually grow towards their end, and the longest fits should start first.
+        trials = list(product(reversed(_families(estimator, settings)), range(folds)))
+        fits = [partial(_fit_family, rows, estimator, *trial) for trial in trials]
+        models = defaultdict(dict)
+        for (_, fold), fitted in zip(trials, run_together(spark, fits, at_once)):
+            models[fold] |= fitted
+        tests = [partial(_held_out_aucs, rows, fold, models[fold]) for fold in range(folds)]
+        by_fold = run_together(spark, tests, at_once)
+        aucs = [[found[place] for found in by_fold] for place in range(len(settings))]
+        summaries = [(statistics.fmean(found), statistics.pstdev(found)) for found in aucs]
+        best = max(range(len(settings)), key=lambda place: summaries[place][0])
     table = [
-        (*setting.values(), means[place], statistics.pstdev(aucs[place]), place == best)
+        (*setting.values(), *summaries[place], place == best)
         for place, setting in enumerate(settings)
     ]
     parameters = "".join(f"{name} {_SQL_TYPES[type(values[0])]}, " for name, values in grid.items())
     ddl = parameters + "mean_auc double, std_auc double, is_best boolean"
-    return model, literal_frame(spark, table, ddl)
+    fit_best = partial(fit, _configured(estimator, settings[best]))
+    return Search(fit_best, literal_frame(spark, table, ddl))
+
+
+def cross_validate(
+    train: DataFrame,
+    estimator: Estimator,
+    grid: Mapping[str, Sequence],
+    folds: int = FOLDS,
+    seed: int = SEED,
+    key: str | None = None,
+    parallelism: int | None = None,
+) -> tuple[Model | None, DataFrame]:
+    """The winner of `search_grid` refitted on all rows (None without rows), and the table."""
+    with folded_set(train, folds, seed, key) as shared:
+        fit_best, settings = search_grid(shared, estimator, grid, folds, parallelism)
+        return fit_if_possible(fit_best, shared), settings
+
+
+def search_boosted(shared: TrainingSet) -> Search:
+    """`search_grid` for boosted trees over `BOOSTED_GRID`."""
+    fit_best, settings = search_grid(shared, GBTClassifier(seed=SEED), BOOSTED_GRID)
+    return Search(fit_best, settings.withColumnsRenamed(BOOSTED_COLUMNS))
 
 
-def tune_boosted(train: DataFrame, key: str | None = None) -> tuple[Model, DataFrame]:
-    """`cross_validate` boosted trees over `BOOSTED_GRID`."""
-    model, table = cross_validate(train, GBTClassifier(seed=SEED), BOOSTED_GRID, key=key)
-    return model, table.withColumnsRenamed(BOOSTED_COLUMNS)
+def winning_setting(settings: DataFrame) -> DataFrame:
+    """The one best row of `search_boosted`: its parameters and its mean AUC as ``cv_auc``."""
+    cv_auc = settings.mean_auc.alias("cv_auc")
+    return settings.where("is_best").select(*BOOSTED_COLUMNS.values(), cv_auc)

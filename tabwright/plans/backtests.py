@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators.merge import merge_sources
-from tabwright.operators.models import fit_logistic, fits_at_once, predict
+from tabwright.operators.models import fit_logistic, fits_at_once
 from tabwright.operators.ranking import roc_auc
 from tabwright.operators.serving import fit_classifier
 from tabwright.operators.split import FOLDS, assign_folds
@@ -25,7 +25,7 @@ def _score_parts(rows: DataFrame, part: str, training: Mapping[object, Column])
 
     def score(value, trains: Column) -> DataFrame:
         classifier = fit_classifier(rows.where(trains), USERS, fit_logistic)
-        scored = predict(classifier, rows.where(F.col(part) == value))
+        scored = classifier.predict(rows.where(F.col(part) == value))
         return scored.select(*rows.columns, "probability")
 
     spark, steps = rows.sparkSession, [partial(score, *choice) for choice in training.items()]

@@ -1,13 +1,12 @@
 """Jobs that turn samples into model input."""
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators import features
 from tabwright.operators.columns import select_model_columns
-from tabwright.operators.features import FEATURES
+from tabwright.operators.features import FEATURES, Encoding, as_array
 from tabwright.operators.incremental import drop_repeats
 from tabwright.operators.serving import encode_checked
 from tabwright.operators.split import TRAIN, assign_sides
@@ -20,10 +19,6 @@ from tabwright.sources.storage import new_folder, write_table
 from tabwright.sources.tables import read_sources, read_table
 
 
-def _as_array(vector: str) -> Column:
-    return F.when(F.isnotnull(vector), vector_to_array(F.col(vector)))
-
-
 def validate_model_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store usable and rejected samples apart, and list every value that caused a rejection."""
     samples = read_table(spark, data_dir, "labelled_samples")
@@ -43,7 +38,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
         "sample_id",
         "feature_2",
         F.col("feature_2_index").cast("int").alias("category_index"),
-        _as_array("feature_2_one_hot").alias("one_hot"),
+        as_array("feature_2_one_hot").alias("one_hot"),
     )
 
 
@@ -86,8 +81,8 @@ def encode_new_samples(spark: SparkSession, data_dir: str, output: str | None =
     samples = usable_samples(spark, data_dir)
     features.fit_features(samples, USERS.categorical, USERS.numeric, "keep").save(path)
     requests = drop_repeats(read_table(spark, data_dir, "new_samples"), "request_id")
-    encoded = encode_checked(PipelineModel.load(path), requests)
-    return encoded.select("request_id", "status", _as_array(FEATURES).alias(FEATURES))
+    encoded = encode_checked(Encoding.load(path), requests)
+    return encoded.select("request_id", "status", as_array(FEATURES).alias(FEATURES))
 
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:

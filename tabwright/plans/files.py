@@ -7,12 +7,13 @@ ones are kept there under ``part=quarantine`` with their file and text.
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.operators.keys import audit_merge
-from tabwright.operators.profiling import schema_report
-from tabwright.plans.reports import profile_reports, publish
-from tabwright.plans.samples import merge_typed
-from tabwright.plans.workflow import run_tuning_workflow, run_workflow
+from tabwright.operators.merged_profile import merged_class_balance, profile_merged
+from tabwright.operators.profiling import schema_report, table_shape
+from tabwright.plans.reports import publish
+from tabwright.plans.samples import merge_typed, typed_sources
+from tabwright.plans.workflow import FitOn, predict_unlabelled, run_tuning_workflow, run_workflow
 from tabwright.runtime import run_together, union_all
-from tabwright.schema import KEY, USERS
+from tabwright.schema import KEY, LABEL, USERS
 from tabwright.sources.lines import LINE, read_lines, with_line_numbers
 from tabwright.sources.sample_files import FORMATS, Formats, file_verdicts, load_sample_files
 from tabwright.sources.storage import new_folder, write_table
@@ -33,40 +34,65 @@ def merge_files(
     """Merge the files into the typed table ``<output>/samples``, and report on each join."""
     output = output or new_folder(spark, "merge")
     sources = load_sample_files(spark, folder, f"{output}/loaded", formats)
-    merged = merge_typed(sources)
-    reports = {"merge_audit": audit_merge(sources, KEY), "merged_schema": schema_report(merged)}
-    samples, _ = run_together(
-        spark, [lambda: write_table(merged, f"{output}/samples"), lambda: publish(reports, output)]
-    )
+    samples = write_table(merge_typed(sources), f"{output}/samples")
+    reports = {
+        "merge_audit": audit_merge(sources, KEY),
+        "merged_schema": schema_report(samples),
+        "merged_shape": table_shape(samples),
+    }
+    publish(reports, output)
     return samples
 
 
 def profile_files(
     spark: SparkSession, folder: str, output: str | None = None, formats: Formats = FORMATS
 ) -> DataFrame:
-    """Merge the files and give each column's type, missing values and statistics.
+    """Give the type, missing values and statistics of each column of the merged files.
 
-    The class balance is among the reports.
+    The class balance is among the reports. The merge itself is never built, so users who repeat in
+    all three files cost no more than their lines.
     """
     output = output or new_folder(spark, "profile")
-    sources = load_sample_files(spark, folder, f"{output}/loaded", formats)
-    samples = write_table(merge_typed(sources), f"{output}/samples")
-    return publish(profile_reports(samples, USERS), output)["column_profile"]
+    sources = typed_sources(load_sample_files(spark, folder, f"{output}/loaded", formats))
+    reports = {
+        "class_balance": merged_class_balance(sources, KEY, LABEL),
+        "column_profile": profile_merged(sources, KEY, USERS.numeric),
+    }
+    return publish(reports, output)["column_profile"]
 
 
 def classify_files(
-    spark: SparkSession, folder: str, output: str | None = None, formats: Formats = FORMATS
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    formats: Formats = FORMATS,
+    fit_on: FitOn = "train",
 ) -> DataFrame:
     """Go from the files to the test metrics of logistic regression, a tree and a forest."""
     output = output or new_folder(spark, "classify")
     sources = load_sample_files(spark, folder, f"{output}/loaded", formats)
-    return run_workflow(sources, output=output)["metrics"]
+    return run_workflow(sources, fit_on=fit_on, output=output)["metrics"]
 
 
 def tune_files(
-    spark: SparkSession, folder: str, output: str | None = None, formats: Formats = FORMATS
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    formats: Formats = FORMATS,
+    fit_on: FitOn = "train",
 ) -> DataFrame:
-    """Go from the files to the test AUC of four classifiers and of tuned boosted trees."""
+    """Go from the files to the test AUC of four classifiers and of tuned boosted trees.
+
+    The tuned model is saved to ``<output>/model``, ready to score new samples.
+    """
     output = output or new_folder(spark, "tune")
     sources = load_sample_files(spark, folder, f"{output}/loaded", formats)
-    return run_tuning_workflow(sources, output=output)["metrics"]
+    return run_tuning_workflow(sources, fit_on=fit_on, output=output)["metrics"]
+
+
+def predict_from_files(
+    spark: SparkSession, folder: str, output: str | None = None, formats: Formats = FORMATS
+) -> DataFrame:
+    """Predict, by the best of three classifiers, the class of users with features but no label."""
+    output = output or new_folder(spark, "predict")
+    return predict_unlabelled(load_sample_files(spark, folder, f"{output}/loaded", formats), output)

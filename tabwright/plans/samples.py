@@ -2,13 +2,12 @@
 
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tabwright.operators.columns import normalize_types, select_model_columns
-from tabwright.operators.features import fit_features
+from tabwright.operators.features import Encoding, fit_features
 from tabwright.operators.keys import Sources
 from tabwright.operators.merge import merge_sources
 from tabwright.operators.split import split_train_test
@@ -24,13 +23,17 @@ def typed(source: DataFrame, roles: Roles = USERS) -> DataFrame:
     return normalize_types(source, roles.label, keep)
 
 
+def typed_sources(frames: Sources, roles: Roles = USERS) -> dict[str, DataFrame]:
+    return {name: typed(source, roles) for name, source in frames.items()}
+
+
 def read_typed_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: typed(source) for name, source in read_sources(spark, data_dir).items()}
+    return typed_sources(read_sources(spark, data_dir))
 
 
 def merge_typed(frames: Sources, roles: Roles = USERS) -> DataFrame:
     """The typed sample table. Casting comes first, so the join shuffles numbers and not text."""
-    merged = merge_sources({name: typed(df, roles) for name, df in frames.items()}, roles.key)
+    merged = merge_sources(typed_sources(frames, roles), roles.key)
     return select_model_columns(merged, roles.label, roles.features, roles.key)
 
 
@@ -58,7 +61,7 @@ class EncodedSplit(NamedTuple):
 
     train: DataFrame
     test: DataFrame
-    encoding: PipelineModel
+    encoding: Encoding
 
 
 def encode_split(

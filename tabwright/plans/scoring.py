@@ -1,11 +1,10 @@
 """Jobs that save a classifier and score new samples with the saved copy."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.operators.incremental import drop_repeats
 from tabwright.operators.models import CLASSIFIERS
-from tabwright.operators.serving import fit_classifier, score_checked
+from tabwright.operators.serving import Classifier, fit_classifier, score_checked
 from tabwright.plans.samples import usable_samples
 from tabwright.schema import KEY, USERS
 from tabwright.sources.storage import new_folder, write_table
@@ -20,7 +19,7 @@ def train_and_save(spark: SparkSession, data_dir: str, model: str, model_path: s
 def score_requests(requests: DataFrame, model_path: str) -> DataFrame:
     """One prediction per request of a table or stream; null unless its ``status`` is ok."""
     distinct = drop_repeats(requests.select("request_id", KEY, *USERS.features), "request_id")
-    scored = score_checked(PipelineModel.load(model_path), distinct)
+    scored = score_checked(Classifier.load(model_path), distinct)
     return scored.select("request_id", KEY, "status", "probability", "prediction")
 
 

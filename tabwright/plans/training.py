@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tabwright.operators import inspection
 from tabwright.operators.comparison import compare_models
-from tabwright.operators.features import slots_of
+from tabwright.operators.features import FEATURES, as_array
 from tabwright.operators.models import (
     Fit,
     fit_boosted,
     fit_forest,
+    fit_if_possible,
     fit_logistic,
     fit_on_slots,
     fit_tree,
@@ -19,16 +20,19 @@ from tabwright.operators.models import (
     training_set,
 )
 from tabwright.operators.ranking import roc_auc
-from tabwright.operators.tuning import BOOSTED_COLUMNS, tune_boosted
-from tabwright.plans.samples import encoded_user_split
+from tabwright.operators.serving import Classifier
+from tabwright.operators.tuning import BOOSTED_COLUMNS, folded_set, search_boosted, winning_setting
+from tabwright.plans.samples import encode_split, encoded_user_split, usable_samples, user_split
 from tabwright.schema import BASE_FEATURES, EXTRA_FEATURES, KEY, LABEL, USERS
+from tabwright.sources.storage import new_folder
 
+BOOSTED_TREES = 10
 FEATURE_SETS = {"base": BASE_FEATURES, "extra": EXTRA_FEATURES, "both": USERS.features}
 
 
 def _test_scores(spark: SparkSession, data_dir: str, fit: Fit) -> DataFrame:
     train, test, _ = encoded_user_split(spark, data_dir)
-    scored = predict(fit(train), test)
+    scored = predict(fit_if_possible(fit, train), test)
     return scored.select("sample_id", LABEL, "raw_score", "probability", "prediction")
 
 
@@ -55,33 +59,34 @@ def boosted_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit logistic regression and report its intercept and one named coefficient per slot."""
     train, _, encoding = encoded_user_split(spark, data_dir)
-    return inspection.coefficients(spark, fit_logistic(train), slots_of(encoding))
+    return inspection.coefficients(spark, fit_if_possible(fit_logistic, train), encoding)
 
 
 def logistic_training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how logistic training went: the loss per iteration, then training AUC and accuracy."""
     with training_set(encoded_user_split(spark, data_dir).train) as shared:
-        return inspection.training_summary(fit_logistic(shared), shared.rows)
+        return inspection.training_summary(fit_if_possible(fit_logistic, shared), shared.rows)
 
 
 def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the depth-3 tree and return it as rules with the class counts of each node."""
     train, _, encoding = encoded_user_split(spark, data_dir)
-    return inspection.tree_rules(spark, fit_tree(train), slots_of(encoding))
+    return inspection.tree_rules(spark, fit_if_possible(fit_tree, train), encoding)
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the forest and rank the ten features by how much its splits on each reduce impurity."""
     train, _, encoding = encoded_user_split(spark, data_dir)
-    forest = fit_forest(train)
-    return inspection.feature_importance(spark, forest, slots_of(encoding), USERS.features)
+    forest = fit_if_possible(fit_forest, train)
+    return inspection.feature_importance(spark, forest, encoding, USERS.features)
 
 
 def boosting_round_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow training and test loss as boosting adds trees, to see how many of them pay off."""
     train, test, _ = encoded_user_split(spark, data_dir)
     with training_set(train) as shared:
-        return inspection.boosting_losses(fit_boosted(shared), shared.rows, test)
+        model = fit_if_possible(partial(fit_boosted, max_iter=BOOSTED_TREES), shared)
+        return inspection.boosting_losses(model, shared.rows, test, BOOSTED_TREES)
 
 
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,9 +98,9 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_feature_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what each feature file adds: logistic AUC on base features, extra ones and both."""
     train, test, encoding = encoded_user_split(spark, data_dir)
-    slots, fits = slots_of(encoding), {}
+    fits = {}
     for name, columns in FEATURE_SETS.items():
-        chosen = [place for place, slot in enumerate(slots) if slot.column in columns]
+        chosen = sorted(slot for column in columns for slot in encoding.slots[column])
         fits[name] = partial(fit_on_slots, fit_logistic, chosen)
     metrics = compare_models(train, test, fits)
     return metrics.select(metrics.model.alias("feature_set"), "n_train", "n_test", "auc")
@@ -104,13 +109,40 @@ def compare_feature_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune boosted trees on five folds of users, refit the best setting and give its test AUC."""
     train, test, _ = encoded_user_split(spark, data_dir)
-    best, settings = tune_boosted(train, KEY)
+    with folded_set(train, key=KEY) as shared:
+        fit_best, settings = search_boosted(shared)
+        best = fit_if_possible(fit_best, shared)
     test_auc = roc_auc(predict(best, test), "probability", LABEL).select("auc").scalar()
     return settings.select(
         *BOOSTED_COLUMNS.values(),
-        F.lit(train.count()).cast("bigint").alias("n_train"),
+        F.lit(shared.n_rows).cast("bigint").alias("n_train"),
         "mean_auc",
         "std_auc",
         "is_best",
         F.when(settings.is_best, test_auc).alias("test_auc"),
     )
+
+
+def tuned_test_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Tune boosted trees, save the winner, and score every held-out sample with the saved copy.
+
+    The encoding knows the categories of both sides. It is saved with the model to ``output``, from
+    where later runs can score without tuning again. Every row also names the winning setting.
+    """
+    output = output or new_folder(spark, "tuned-model")
+    known, held_out = user_split(spark, data_dir)
+    train, _, encoding = encode_split(known, held_out, fit_on=usable_samples(spark, data_dir))
+    with folded_set(train, key=KEY) as shared:
+        fit_best, settings = search_boosted(shared)
+        Classifier(encoding, fit_if_possible(fit_best, shared)).save(output)
+    winner = winning_setting(settings)
+    scored = Classifier.load(output).predict(held_out)
+    return scored.select(
+        "sample_id",
+        LABEL,
+        as_array(FEATURES).alias(FEATURES),
+        *(winner.select(name).scalar().alias(name) for name in winner.columns),
+        "raw_score",
+        "probability",
+        "prediction",
+    )

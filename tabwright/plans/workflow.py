@@ -2,7 +2,8 @@
 
 The sources are merged once into ``<output>/samples``, partitioned into ``side=train``,
 ``side=test`` and ``side=quarantine``. Profiles, encoding and every model read that table, so they
-all see the same split, whatever tasks are retried. Reports go to ``<output>/reports``.
+all see the same split, whatever tasks are retried. Reports go to ``<output>/reports``, and a
+model that was chosen among several to ``<output>/model``.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,17 +15,19 @@ from pyspark.sql import functions as F
 from tabwright.operators.columns import select_model_columns
 from tabwright.operators.comparison import compare_models, evaluate_models
 from tabwright.operators.features import FEATURES
-from tabwright.operators.keys import Sources, audit_merge
-from tabwright.operators.models import CLASSIFIERS, Fit, fit_models, training_set
+from tabwright.operators.keys import Sources, audit_merge, key_counts, merged_rows, rows_in
+from tabwright.operators.merge import merge_sources
+from tabwright.operators.models import CLASSIFIERS, Fit, fit_if_possible, fit_models
 from tabwright.operators.profiling import class_balance, schema_report
+from tabwright.operators.serving import Classifier, score_checked
 from tabwright.operators.split import assign_sides, sides_of
-from tabwright.operators.tuning import BOOSTED_COLUMNS, tune_boosted
+from tabwright.operators.tuning import folded_set, search_boosted, winning_setting
 from tabwright.operators.validation import with_rejection_reason
 from tabwright.plans.reports import profile_reports, publish
-from tabwright.plans.samples import encode_split, merge_typed
+from tabwright.plans.samples import EncodedSplit, encode_split, merge_typed, typed_sources
 from tabwright.runtime import run_together
 from tabwright.schema import LABEL, USERS, Roles
-from tabwright.sources.storage import QUARANTINE, REASON, new_folder, write_table
+from tabwright.sources.storage import QUARANTINE, REASON, new_folder, pinned, write_table
 from tabwright.sources.tables import read_sources
 
 DEFAULT_MODELS = ("logistic", "tree", "forest")
@@ -44,7 +47,7 @@ def _run(
     roles: Roles,
     fit_on: FitOn,
     output: str | None,
-    train_and_test: Callable[[DataFrame, DataFrame], Reports],
+    train_and_test: Callable[[EncodedSplit, str], Reports],
 ) -> Reports:
     if fit_on not in ("train", "all"):
         raise ValueError(f"fit_on must be train or all, not {fit_on!r}")
@@ -62,10 +65,10 @@ def _run(
 
     def build_models() -> Reports:
         known = samples.where(samples.side != QUARANTINE) if fit_on == "all" else None
-        train, test, _ = encode_split(*sides_of(samples), roles, known)
-        encoded = select_model_columns(train, LABEL, roles.features, roles.key, FEATURES)
-        reports = {"encoded_schema": schema_report(encoded), **train_and_test(train, test)}
-        return publish(reports, output)
+        split = encode_split(*sides_of(samples), roles, known)
+        encoded = select_model_columns(split.train, LABEL, roles.features, roles.key, FEATURES)
+        reports = train_and_test(split, f"{output}/model")
+        return publish({"encoded_schema": schema_report(encoded), **reports}, output)
 
     of_data, of_models = run_together(spark, [describe_data, build_models])
     return of_data | of_models
@@ -89,22 +92,21 @@ def run_workflow(
     categories from the training rows, or with ``fit_on="all"`` from the test rows too.
     """
 
-    def compare(train: DataFrame, test: DataFrame) -> Reports:
-        return {"metrics": _with_usable_rows(compare_models(train, test, models))}
+    def compare(split: EncodedSplit, _model_path: str) -> Reports:
+        return {"metrics": _with_usable_rows(compare_models(split.train, split.test, models))}
 
     return _run(frames, roles, fit_on, output, compare)
 
 
-def _tune(train: DataFrame, test: DataFrame) -> Reports:
-    with training_set(train) as shared:
-        steps = [lambda: tune_boosted(shared.rows), lambda: fit_models(shared, CLASSIFIERS)]
-        (tuned, settings), models = run_together(train.sparkSession, steps)
+def _tune(split: EncodedSplit, model_path: str) -> Reports:
+    with folded_set(split.train) as shared:
+        fit_best, settings = search_boosted(shared)
+        models = fit_models(shared, {"tuned": fit_best, **CLASSIFIERS})
+    Classifier(split.encoding, models["tuned"]).save(model_path)
     n_train = F.lit(shared.n_rows).cast("bigint").alias("n_train")
-    metrics = evaluate_models({**models, "tuned": tuned}, test)
+    metrics = evaluate_models(models, split.test)
     metrics = _with_usable_rows(metrics.select("model", n_train, "n_test", "auc"))
-    winner = settings.where("is_best").select(
-        F.lit("tuned").alias("model"), *BOOSTED_COLUMNS.values(), F.col("mean_auc").alias("cv_auc")
-    )
+    winner = winning_setting(settings).withColumn("model", F.lit("tuned"))
     return {"grid_search": settings, "metrics": metrics.join(winner, "model", "left")}
 
 
@@ -113,11 +115,44 @@ def run_tuning_workflow(
 ) -> Reports:
     """`run_workflow` with all four classifiers and ``tuned``, the best boosted trees of a grid.
 
-    The report ``grid_search`` has the cross-validated AUC of every setting.
+    The report ``grid_search`` has the cross-validated AUC of every setting. The winner is saved
+    with its encoding, as a `Classifier`.
     """
     return _run(frames, roles, fit_on, output, _tune)
 
 
+def _choose_and_refit(split: EncodedSplit, model_path: str) -> Reports:
+    metrics = _with_usable_rows(compare_models(split.train, split.test, DEFAULT_MODELS))
+    best = max(metrics.collect(), key=lambda row: row.auc or 0.0).model
+    model = fit_if_possible(CLASSIFIERS[best], split.train.unionByName(split.test))
+    Classifier(split.encoding, model).save(model_path)
+    is_best = (metrics.model == best) & (metrics.n_usable > 0)
+    return {"metrics": metrics.withColumn("is_best", is_best)}
+
+
+def _unlabelled_samples(frames: Sources, roles: Roles) -> DataFrame:
+    """The merged features of the keys that the source of the label lacks."""
+    features = {name: df for name, df in frames.items() if roles.label not in df.columns}
+    (labels,) = frames.keys() - features.keys()
+    wanted = (rows_in(labels) == 0) & (merged_rows(features) > 0)
+    keys = pinned(key_counts(frames, roles.key).where(wanted).select(roles.key), "unlabelled")
+    return merge_sources({labels: keys, **typed_sources(features, roles)}, roles.key)
+
+
+def predict_unlabelled(frames: Sources, output: str, roles: Roles = USERS) -> DataFrame:
+    """Score the keys that have all their features but no label, into ``<output>/predictions``.
+
+    The ``model`` is that of `DEFAULT_MODELS` with the best test AUC, refitted on all usable rows
+    and saved. It is null if no row is usable, and then no row has the status "ok".
+    """
+    metrics = _run(frames, roles, "all", output, _choose_and_refit)["metrics"]
+    model = metrics.where("is_best").select("model").scalar().alias("model")
+    scored = score_checked(Classifier.load(f"{output}/model"), _unlabelled_samples(frames, roles))
+    results = "status", "probability", "prediction"
+    predictions = scored.select(roles.key, *roles.features, model, *results)
+    return write_table(predictions, f"{output}/predictions")
+
+
 def classify_loaded_users(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -3,14 +3,13 @@
 import math
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tabwright.operators import features, split
 from tabwright.operators.serving import encode_checked
 from tabwright.runtime import literal_frame, with_settings
 from tests.compare import assert_rows
-from tests.session import NO_BROADCASTS
+from tests.session import NO_BROADCASTS, plan_of
 
 
 def frame(spark, *rows):
@@ -30,7 +29,7 @@ def test_categories_are_indexed_by_frequency_then_code_point(spark):
     df = frame(spark, ("😀", 0.0), ("Ａ", 0.0), ("z", 0.0), ("z", 0.0), (None, 0.0))
     indexed = features.index_categories(df, ["kind"], "keep")
     assert [row.kind_index for row in indexed.collect()] == [2, 1, 0, 0, 3]
-    with pytest.raises(Exception, match="NULL value"):
+    with pytest.raises(Exception, match="null or unknown"):
         features.index_categories(df, ["kind"]).collect()
 
 
@@ -43,10 +42,20 @@ def test_a_large_vocabulary_is_ranked_across_partitions(spark):
         assert_rows(ranked, [(*item, index) for index, item in enumerate(counts)])
 
 
-def test_too_many_categories_for_a_vector_raise(known, monkeypatch):
-    monkeypatch.setattr(features, "MAX_CATEGORIES", 2)
-    with pytest.raises(ValueError, match="too many"):
-        features.fit_features(known, ["kind"], ["x"])
+def test_150_000_categories_are_encoded_through_a_saved_table(spark, tmp_path):
+    kind = F.format_string("%06d", "id").alias("kind")
+    df = spark.range(150_000).select(kind, F.lit(2.0).alias("x"))
+    new = frame(spark, ("123456", 5.0), ("149999", 5.0), ("150000", 5.0))
+    with with_settings(spark, NO_BROADCASTS):
+        one_hot = features.one_hot_encode(df, ["kind"]).where("kind = '123456'").first()
+        features.fit_features(df, ["kind"], ["x"], "keep").save(f"{tmp_path}/saved")
+        encoded = encode_checked(features.Encoding.load(f"{tmp_path}/saved"), new)
+        assert "Broadcast" not in plan_of(encoded)
+        usual, last, unseen = sorted(encoded.select("kind", "status", "features").collect())
+    assert (one_hot.kind_one_hot.size, list(one_hot.kind_one_hot.indices)) == (149_999, [123_456])
+    assert list(usual.features.indices) == [123_456, 149_999]
+    assert list(last.features.indices) == [149_999]
+    assert (unseen.status, unseen.features) == ("unseen", None)
 
 
 def test_one_hot_drops_the_last_category_unless_told_not_to(spark, known):
@@ -61,14 +70,15 @@ def test_one_hot_drops_the_last_category_unless_told_not_to(spark, known):
 def test_vectors_hold_the_one_hot_blocks_and_then_the_numbers(known):
     df = known.withColumn("size", F.col("x").cast("int") % 2).withColumn("same", F.lit("s"))
     encoding = features.fit_features(df, ["kind", "size", "same"], ["x"])
-    assert [slot.term for slot in features.slots_of(encoding)] == ["kind=B", "kind=", "size=0", "x"]
+    terms = encoding.terms(known.sparkSession)
+    assert_rows(terms, enumerate(["kind=B", "kind=", "size=0", "x"]))
     assert vectors(encoding.transform(df))[:2] == [[1, 0, 0, 1], [0, 0, 1, 2]]
     assert vectors(features.assemble_features(df, ["size", "x"]))[0] == [1, 1]
 
 
 @pytest.mark.parametrize("row", [("D", 1.0), (None, 1.0), ("B", None), ("B", math.nan)])
 def test_a_strict_encoding_raises_on_what_it_cannot_encode(spark, known, row):
-    with pytest.raises(Exception, match="handleInvalid"):
+    with pytest.raises(Exception, match="handle_invalid|handleInvalid"):
         features.fit_features(known, ["kind"], ["x"]).transform(frame(spark, row)).collect()
 
 
@@ -76,7 +86,7 @@ def test_a_strict_encoding_raises_on_what_it_cannot_encode(spark, known, row):
 def test_a_saved_encoding_judges_and_encodes_new_rows(spark, known, tmp_path, n_known, vector):
     features.fit_features(known.limit(n_known), ["kind"], ["x"], "keep").save(f"{tmp_path}/saved")
     new = frame(spark, ("B", 5.0), ("b", 5.0), ("b", math.inf), (None, 5.0))
-    encoded = encode_checked(PipelineModel.load(f"{tmp_path}/saved"), new)
+    encoded = encode_checked(features.Encoding.load(f"{tmp_path}/saved"), new)
     statuses = ["ok" if n_known else "unseen", "unseen", "invalid", "invalid"]
     assert [row.status for row in encoded.collect()] == statuses
     assert vectors(encoded) == [vector, None, None, None]
@@ -102,6 +112,23 @@ def test_a_retried_task_that_meets_its_rows_in_another_order_draws_alike(spark):
     assert_rows(split.assign_sides(rising), split.assign_sides(falling))
 
 
+def test_a_split_without_a_key_does_not_depend_on_layout_or_cluster(spark):
+    rows = spark.range(9000).select((F.col("id") % 4000).alias("x"))
+    sides = []
+    for partitions in (4, 16):
+        with with_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            sides.append(split.assign_sides(rows.repartition(partitions)).collect())
+    assert_rows(*sides)
+
+
+def test_copies_of_one_row_are_numbered_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(split, "COPIES_PER_TASK", 100)
+    numbered = split.number_copies(spark.range(10_050).select(F.lit("same").alias("x")))
+    assert_rows(numbered, [("same", copy) for copy in range(10_050)])
+    sizes = numbered.groupBy(F.spark_partition_id()).count()
+    assert max(row["count"] for row in sizes.collect()) < 3000
+
+
 def test_a_keyed_split_does_not_depend_on_layout_or_other_rows(spark):
     few = split.assign_sides(spark.range(500), key="id")
     many = split.assign_sides(spark.range(5000).repartition(7), key="id")

@@ -3,6 +3,7 @@
 from functools import partial
 from itertools import groupby
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -91,6 +92,36 @@ def test_profiling_files_reports_columns_and_classes(spark, small_folder, tmp_pa
     assert list(report(f"{tmp_path}/out", "class_balance").fraction) == [0.5, 0.5]
 
 
+def test_profiling_files_takes_a_user_with_10_000_lines_in_each(spark, tmp_path):
+    lines = {
+        "s.json": '{"user_id":"u","feature_1":2.5}',
+        "s.custom": "user_id=ufeature_9=9feature_10=nan",
+        "s.tsv": "u\t1",
+    }
+    for name, line in lines.items():
+        (tmp_path / name).write_text(f"{line}\n" * 10_000)
+    profile = files.profile_files(spark, str(tmp_path)).toPandas().set_index("column_name")
+    assert set(profile.n_rows) == {10**12} == {profile.n_nan["feature_10"]}
+    assert profile["mean"]["feature_1"] == 2.5
+
+
+def test_users_without_a_label_are_predicted_by_the_best_model(spark, folder, usable, tmp_path):
+    cli.main(["predict", folder, str(tmp_path)])
+    predicted = spark.read.parquet(f"{tmp_path}/predictions").toPandas()
+    json, marker, label = (
+        pq.read_table(f"{tmp_path}/loaded/{kind}/part=accepted").to_pandas()[["user_id"]].dropna()
+        for kind in ("json", "marker", "label")
+    )
+    pairs = json.merge(marker).user_id
+    assert sorted(predicted.user_id) == sorted(pairs[~pairs.isin(label.user_id)])
+    metrics = report(tmp_path, "metrics").set_index("model")
+    assert set(predicted.model) == {metrics.auc.idxmax()} == set(metrics.index[metrics.is_best])
+    assert (predicted.probability.notna() == (predicted.status == "ok")).all()
+    scored = predicted[predicted.status == "ok"]
+    linear = brute_force.sigmoid(brute_force.maximum_likelihood(usable)(scored))
+    assert np.corrcoef(scored.probability, linear)[0, 1] >= 0.7
+
+
 def test_validating_files_finds_the_first_bad_line_of_each(spark, folder, usual_dir):
     verdicts = files.validate_files(spark, folder)
     by_name = verdicts.withColumn("file_name", F.substring_index("file_name", "/", -1))
@@ -100,7 +131,7 @@ def test_validating_files_finds_the_first_bad_line_of_each(spark, folder, usual_
 def test_classifying_files_accounts_for_every_line_and_row(
     spark, folder, usable, usual_dir, tmp_path, capsys
 ):
-    cli.main(["classify", folder, str(tmp_path)])
+    cli.main(["classify", folder, str(tmp_path), "--fit-on", "all"])
     assert "logistic" in capsys.readouterr().out
     assert_sound(report(tmp_path, "metrics"), usable, ["logistic", "tree", "forest"])
     merged_rows = report(tmp_path, "merge_audit").joined_rows.iloc[-1]
@@ -113,7 +144,7 @@ def test_classifying_files_accounts_for_every_line_and_row(
     assert_matches_sql(set_aside.select("line_text", "reason"), usual_dir, malformed)
 
 
-def test_tuning_from_files_refits_the_winner_of_the_grid(spark, folder, usable, tmp_path):
+def test_tuning_from_files_saves_the_winner_of_the_grid(spark, folder, usable, usual_dir, tmp_path):
     metrics = files.tune_files(spark, folder, str(tmp_path)).toPandas()
     assert_sound(metrics, usable, ["logistic", "tree", "forest", "boosted", "tuned"])
     grid, setting = report(tmp_path, "grid_search"), ["max_depth", "max_bins", "n_rounds"]
@@ -121,6 +152,8 @@ def test_tuning_from_files_refits_the_winner_of_the_grid(spark, folder, usable,
     assert len(grid) == 12 and list(tuned.index) == ["tuned"]
     assert list(tuned.loc["tuned", [*setting, "cv_auc"]]) == list(winner[[*setting, "mean_auc"]])
     assert report(tmp_path, "encoded_schema").set_index("position").dtype[1] == "vector"
+    cli.main(["score", usual_dir, f"{tmp_path}/model", f"{tmp_path}/scores"])
+    assert spark.read.parquet(f"{tmp_path}/scores").where("probability > 0.5").count() > 0
 
 
 def test_the_workflow_runs_on_the_loaded_sources(spark, usual_dir, tmp_path):

@@ -21,7 +21,7 @@ BUDGETS = {
     profiles.missing_counts: (3, 2),
     profiles.describe_by_class: (1, 1),
     profiles.class_balance_by_category: (1, 3),
-    encoding.one_hot_encode: (1, 0),
+    encoding.one_hot_encode: (2, 2),
     encoding.unseen_categories: (2, 3),
     splitting.split_by_user: (1, 0),
     splitting.assign_folds: (1, 0),
@@ -31,6 +31,16 @@ BUDGETS = {
     evaluation.paired_model_comparison: (1, 4),
 }
 
+# Spark jobs that run while a plan is built: for hot keys, vocabularies and the cuts between scores.
+EAGER_PASSES = dict.fromkeys(BUDGETS, 0) | {
+    merging.join_feature_sources: 1,
+    merging.merge_typed_samples: 1,
+    profiles.describe_features: 1,
+    encoding.one_hot_encode: 3,
+    evaluation.roc_auc: 2,
+    evaluation.roc_curve: 2,
+}
+
 
 @pytest.fixture
 def plan_at_scale(spark, usual_dir):
@@ -43,7 +53,21 @@ def test_a_job_keeps_to_its_scans_and_shuffles(plan_at_scale, job):
     plan, (scans, shuffles) = plan_at_scale(job), BUDGETS[job]
     assert 1 <= plan.count("FileScan") <= scans
     assert plan.count("- Exchange") <= shuffles
-    assert not re.search("Broadcast|Cartesian|Python|ExistingRDD", plan)
+    assert not re.search("Broadcast|Cartesian|ExistingRDD", plan)
+    # The one step in Python is the second reading of oversized JSON lines.
+    assert plan.count("Python") == plan.count("ArrowEvalPython [tokens(") <= 1
+
+
+@pytest.mark.parametrize("job", EAGER_PASSES, ids=lambda job: job.__name__)
+def test_a_job_keeps_to_the_passes_that_it_makes_before_its_plan(spark, plan_at_scale, job):
+    context = spark.sparkContext
+    context.setJobGroup(group := f"eager-{job.__name__}", "")
+    try:
+        plan_at_scale(job)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert len(context.statusTracker().getJobIdsForGroup(group)) <= EAGER_PASSES[job]
 
 
 def test_the_audit_reads_nothing_but_keys(plan_at_scale):

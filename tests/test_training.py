@@ -239,3 +239,46 @@ def test_no_test_rows_give_null_metrics_and_no_training_rows_raise(spark, odd_di
     assert_rows(metrics, [("tree", train.count(), 0, *[None] * 5)])
     with pytest.raises(ValueError, match="no rows to train on"):
         models.fit_logistic(train.limit(0))
+
+
+def test_the_same_rows_in_two_layouts_give_the_same_forest(spark, usual_dir):
+    train = encoded_user_split(spark, usual_dir).train
+
+    def trees(rows):
+        with models.training_set(rows, tasks=3) as shared:
+            return models.fit_forest(shared).toDebugString.partition("\n")[2]
+
+    assert trees(train.repartition(7)) == trees(train.orderBy("feature_3"))
+
+
+@pytest.fixture(scope="module", params=["empty", "unusable", "only_test_rows"])
+def untrainable_dir(request, odd_dir, tmp_path_factory):
+    """The odd tables with no labelled sample that could be trained on."""
+    tables, sides = odd_tables.rows(), brute_force.usable_samples(odd_dir).side
+    kept = {"empty": [], "unusable": [None], "only_test_rows": [None, "test"]}[request.param]
+    samples = [row for row in tables["labelled_samples"] if sides.get(row["sample_id"]) in kept]
+    folder = tmp_path_factory.mktemp(request.param)
+    return odd_tables.write(folder, tables | {"labelled_samples": samples})
+
+
+def test_without_training_rows_scores_and_metrics_are_null(spark, untrainable_dir):
+    labels = brute_force.usable_samples(untrainable_dir).label
+    n_test, unscored = len(labels), [(*row, None, None, None) for row in labels.items()]
+    expected = {
+        training.logistic_test_scores: unscored,
+        training.boosting_round_metrics: [(n, 0, n_test, None, None) for n in range(1, 11)],
+        training.compare_classifiers: [(name, 0, n_test, *[None] * 5) for name in SCORING_JOBS],
+        training.tree_rules: [],
+        training.logistic_training_summary: [],
+    }
+    for job, rows in expected.items():
+        assert_rows(job(spark, untrainable_dir), rows)
+    tuned = training.tuned_test_scores(spark, untrainable_dir)
+    assert_rows(tuned.select("sample_id", "label", "cv_auc", "raw_score", "prediction"), unscored)
+
+
+def test_without_usable_rows_no_request_is_scored(spark, tmp_path):
+    data_dir = odd_tables.write(tmp_path, {"new_samples": odd_tables.rows()["new_samples"]})
+    scores = scoring.score_new_samples(spark, data_dir).select("status", "probability").distinct()
+    assert_rows(scores, [("unseen", None), ("invalid", None)])
+    assert_rows(backtests.out_of_fold_scores(spark, data_dir), [])

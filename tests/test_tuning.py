@@ -2,17 +2,22 @@
 
 from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator
 
+from tabwright.operators.models import training_set
+from tabwright.operators.serving import Classifier
 from tabwright.operators.split import assign_folds
-from tabwright.operators.tuning import cross_validate
+from tabwright.operators.tuning import cross_validate, folded_set
 from tabwright.plans import training
 from tabwright.plans.samples import encoded_user_split
 from tabwright.schema import KEY
 from tests import brute_force
+from tests.compare import assert_rows
+from tests.session import cached_rdds
 
 
 @pytest.mark.parametrize(
@@ -43,10 +48,36 @@ def test_scores_equal_those_of_separate_fits(spark, usual_dir, kind, grid):
         assert model.getOrDefault(name) == plain.bestModel.getOrDefault(name) == best[name]
 
 
-def test_settings_cannot_be_compared_on_one_class(spark, odd_dir):
-    train = encoded_user_split(spark, odd_dir).train.where("label = 1")
-    with pytest.raises(ValueError, match="both classes"):
-        cross_validate(train, GBTClassifier(), {"maxIter": (1,)}, folds=2)
+def test_one_fold_without_a_class_leaves_no_mean_and_is_named(spark, odd_dir, caplog):
+    folded = assign_folds(encoded_user_split(spark, odd_dir).train, 3, key=KEY)
+    train = folded.where("fold != 1 OR label = 1").drop("fold")
+    model, table = cross_validate(train, GBTClassifier(), {"maxIter": (1, 2)}, folds=3, key=KEY)
+    assert_rows(table, [(1, None, None, True), (2, None, None, False)])
+    assert model.getNumTrees == 1 and "folds [1] lack a class" in caplog.text
+
+
+def test_search_and_refit_share_one_cached_copy_of_the_rows(spark, odd_dir):
+    train, before = encoded_user_split(spark, odd_dir).train.repartition(5), cached_rdds(spark)
+    with folded_set(train) as shared, training_set(shared) as again:
+        assert again.rows.count() == shared.n_rows
+        assert cached_rdds(spark) <= before + 1
+
+
+def test_the_saved_winner_scores_the_held_out_rows(spark, usual_dir, tmp_path):
+    usable, path = brute_force.usable_samples(usual_dir), f"{tmp_path}/model"
+    held_out = usable[usable.side == "test"]
+    scored = training.tuned_test_scores(spark, usual_dir, path).toPandas()
+    scored = scored.set_index("sample_id").sort_index()
+    assert scored.label.to_dict() == held_out.label.to_dict()
+    slots = [brute_force.term_values(held_out, term) for term in brute_force.terms(usable)[1:]]
+    np.testing.assert_array_equal(np.vstack(scored.features), np.column_stack(slots))
+    np.testing.assert_allclose(scored.probability, brute_force.sigmoid(2 * scored.raw_score))
+    ((depth, bins, trees, cv_auc),) = set(scored.iloc[:, 2:6].itertuples(index=False))
+    saved = Classifier.load(path).model
+    assert (saved.getMaxDepth(), saved.getMaxBins(), saved.getNumTrees) == (depth, bins, trees)
+    auc = brute_force.auc(scored.probability, scored.label)
+    assert auc >= brute_force.best_single_auc(held_out) + 0.03
+    assert auc == pytest.approx(cv_auc, abs=0.06)
 
 
 def test_the_full_grid_finds_a_setting_that_holds_up_on_test_rows(spark, usual_dir):
