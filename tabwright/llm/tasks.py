@@ -69,25 +69,3 @@ def map_rows(
             yield pa.record_batch(list(map(list, zip(*portion))), schema=arrow_schema)
 
     return df.mapInArrow(transformed, schema)
-
-
-class WordCache(dict):
-    """``compute`` of each word, remembered because most words of a corpus are repeats.
-
-    Long words are not kept and a full cache starts afresh, so it stays below some 100 MB.
-    """
-
-    CAPACITY = 500_000
-    LONGEST_WORD = 32
-
-    def __init__(self, compute: Callable):
-        super().__init__()
-        self.compute = compute
-
-    def __missing__(self, word):
-        value = self.compute(word)
-        if len(word) <= self.LONGEST_WORD:
-            if len(self) >= self.CAPACITY:
-                self.clear()
-            self[word] = value
-        return value

@@ -14,14 +14,16 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tabwright.llm.tasks import WordCache
-
 ID_BYTES = 4
+CACHED_WORDS, LONGEST_CACHED_WORD = 500_000, 32
 
 # The characters that Unicode calls white space.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SPACED_WORD = re.compile(rf"[{WHITE_SPACE}]*+[^{WHITE_SPACE}]++|[{WHITE_SPACE}]++")
-_PROBE = " It's  a probe,\n\n\tof 12 345 words.\n Été !\r\nend "
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = ".,:;!?"
+_PLAIN_WORD = re.compile(rf"( ?[{_LETTERS}]+)([{_MARKS}]*)")
+_PROBE = f"It's  a probe,\n\n\tof 12 345 Words.\n Été !\r\nend iPod?! {_LETTERS} "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -29,6 +31,31 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _WordCache(dict):
+    """``compute`` of each word, remembered for as many short words as take about 80 MB.
+
+    The words that come first are mostly the frequent ones, so a full cache stays as it is. It
+    starts afresh only after many misses, in case the texts have changed.
+    """
+
+    def __init__(self, compute: Callable[[str | bytes], bytes]):
+        super().__init__()
+        self.compute, self.misses = compute, 0
+
+    def __missing__(self, word: str | bytes) -> bytes:
+        value = self.compute(word)
+        self.misses += 1
+        if self.misses % (20 * CACHED_WORDS) == 0:
+            self.clear()
+        if len(self) < CACHED_WORDS and len(word) <= LONGEST_CACHED_WORD:
+            self[word] = value
+        return value
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class Encoder:
     """Gives the ids of whole texts, with no special tokens added."""
 
@@ -36,15 +63,39 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known = WordCache(self._encode_directly)
+        self._model = self._tokenizer.model
         self._ignores_spaces = not self._encode_directly(" \t\n\v\f\r")
-        if self.ids(_PROBE) != self._encode_directly(_PROBE):
-            raise ValueError("This tokenizer cannot be applied word by word.")
-
-    def _encode_directly(self, text: str | bytes) -> bytes:
-        text = text if isinstance(text, str) else text.decode()
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        for spelling in (self._spelling_of_letters(), None):
+            self._spelling, self._known = spelling, _WordCache(self._encode_word)
+            if self.ids(_PROBE) == self._encode_directly(_PROBE):
+                return
+        raise ValueError("This tokenizer cannot be applied word by word.")
+
+    def _spelling_of_letters(self) -> dict[int, str] | None:
+        """What the steps before the model make of each letter, and of a space before a word."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        if splitter is None or not all(text.strip(f" {_LETTERS}{_MARKS}") for text in added):
+            return None
+
+        def prepared(text: str) -> str:
+            normal = text if normalizer is None else normalizer.normalize_str(text)
+            return "".join(piece for piece, _ in splitter.pre_tokenize_str(normal))
+
+        space = prepared(" a").removesuffix(prepared("a"))
+        return str.maketrans({" ": space} | {letter: prepared(letter) for letter in _LETTERS})
+
+    def _encode_directly(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _encode_word(self, word: str | bytes) -> bytes:
+        """A plain word is one pre-token, and goes straight to the model in a third of the time."""
+        word = word if isinstance(word, str) else word.decode()
+        if not (plain := self._spelling and _PLAIN_WORD.fullmatch(word)):
+            return self._encode_directly(word)
+        letters, marks = plain.groups()
+        tokens = self._model.tokenize(letters.translate(self._spelling))
+        return _packed([token.id for token in tokens]) + self._known[marks]
 
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
