@@ -5,6 +5,7 @@ no vocabulary and inflected forms share what is learned. Filters of several widt
 vectors, each keeps its few strongest responses (k-max pooling), and a logistic layer weighs those.
 """
 
+import re
 import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -25,6 +26,7 @@ LEARNING_RATE, EMBEDDING_LEARNING_RATE = 0.01, 0.05
 _PARTS = np.array([sys.maxsize, *PREFIX_LENGTHS])
 _WIDEST = max(FILTER_WIDTHS)
 _WINDOWS_AT_ONCE = 8192
+_STRETCH = re.compile(r"(?s).{1,100000}\w*")
 
 # Any odd number has an inverse modulo 2 to the 64; this one is that power over the golden ratio.
 _BASE = 0x9E3779B97F4A7C15
@@ -44,13 +46,12 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.full(count, base, np.uint64).cumprod()
 
 
-def hashed_words(text: str) -> np.ndarray:
-    """One row of embedding buckets for each run of letters and digits, whatever their case.
+def _hash_all_words(text: str) -> np.ndarray:
+    """A word is hashed as a polynomial in its code points, which takes no loop over the words.
 
-    A stretch of text is hashed as a polynomial in its code points. That is a difference of two
-    running sums, divided by the power at its start, so all words of a text are hashed at once.
+    The polynomial is a difference of two running sums, divided by the power at the word's start.
     """
-    points = np.frombuffer(f" {text.casefold()} ".encode("utf-32-le"), "<u4")
+    points = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")
     in_word = _word_characters().take(points)
     before, last = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
     sums = (points * _powers(_BASE, len(points))).cumsum()
@@ -61,6 +62,11 @@ def hashed_words(text: str) -> np.ndarray:
     return (mixed & BUCKETS - 1).astype(np.int32).T
 
 
+def hashed_words(text: str) -> np.ndarray:
+    """One row of embedding buckets for each run of letters and digits, whatever their case."""
+    return np.concatenate(list(map(_hash_all_words, _STRETCH.findall(text.casefold()) or [""])))
+
+
 @dataclass
 class TextCnn:
     """The weights of the network, about 17 MB whatever it was trained on."""
@@ -119,7 +125,8 @@ def _evidence(examples: Sequence[tuple[np.ndarray, int]]) -> np.ndarray:
     counts = np.zeros((2, BUCKETS), np.float32)
     for words, label in examples:
         buckets, repeats = np.unique(words, return_counts=True)
-        counts[label, buckets] += np.sqrt(repeats)
+        # Repeats count, but not so much that one text could mark a word on its own.
+        counts[label, buckets] += np.minimum(np.sqrt(repeats), 3)
     totals = counts.sum(axis=1, keepdims=True) + 1
     # More examples bring more rare words that lean to one class by chance, so smoothing grows too.
     smoothing = 0.6 * (len(examples) + 1) ** 0.5
