@@ -58,7 +58,7 @@ class Kind(NamedTuple):
     """A kind of secret. Every valid match of ``pattern`` must begin with one of the ``keywords``.
 
     Keywords ignore case, and in them any hexadecimal digit stands for all the others. That gives
-    keywords also to secrets that have a shape but no prefix.
+    keywords also to secrets that have a shape but no prefix. None of a kind may contain another.
     """
 
     name: str
@@ -127,16 +127,15 @@ class Scanner:
         self.keywords.make_automaton()
 
     def __call__(self, text: str) -> list[tuple[str, int, int]]:
-        hits = self.keywords.iter(_folded(text))
-        starts = sorted((last + 1 - size, place) for last, owners in hits for size, place in owners)
-        consumed = [0] * len(self.kinds)
-        spans = []
-        for start, place in starts:
-            if start >= consumed[place] and (match := self.patterns[place].match(text, start)):
-                consumed[place] = match.end()
-                if self.kinds[place].is_valid(match):
-                    spans.append((self.kinds[place].name, start, match.end()))
-        return spans
+        consumed, spans = [0] * len(self.kinds), []
+        for last, owners in self.keywords.iter(_folded(text)):
+            for size, place in owners:
+                start = last + 1 - size
+                if start >= consumed[place] and (match := self.patterns[place].match(text, start)):
+                    consumed[place] = match.end()
+                    if self.kinds[place].is_valid(match):
+                        spans.append((start, place, match.end()))
+        return [(self.kinds[place].name, start, end) for start, place, end in sorted(spans)]
 
 
 def secret_spans(text: Column | str, kinds: Sequence[Kind] = KINDS) -> Column:

@@ -67,7 +67,8 @@ def write_archives(rows: DataFrame, record: Column, path: str, suffix: str) -> N
     for name in list_names(rows.sparkSession, path):
         file_system, written = hadoop_path(rows.sparkSession, f"{path}/{name}")
         _, named = hadoop_path(rows.sparkSession, f"{path}/{name.removesuffix('.txt')}{suffix}")
-        file_system.rename(written, named)
+        if not file_system.rename(written, named):
+            raise OSError(f"Could not rename {path}/{name}.")
 
 
 def _record_id() -> Column:
