@@ -15,6 +15,9 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        # The tests run thousands of small plans, most of them more than once.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         # Far from UTC, so that a result that depends on the zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()
