@@ -137,7 +137,9 @@ def count_redacted_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     trees = pinned(build_trees(documents, tokenizer), "token-trees")
     edits = F.transform(secret_spans("text"), lambda s: s.withField("replacement", F.lit(REDACTED)))
-    with_secrets = documents.withColumn("edits", edits).where(F.size("edits") > 0)
+    # A filter would be pushed below the scan for secrets, and start a second one.
+    if_any = F.explode(F.filter(F.array(edits), lambda found: F.size(found) > 0))
+    with_secrets = documents.withColumn("edits", if_any)
     edited = apply_edits(pinned(with_secrets, "redactions"), trees, tokenizer).select(
         "doc_id",
         F.col("old_version").alias("version"),

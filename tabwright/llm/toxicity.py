@@ -70,7 +70,9 @@ def fit_classifier(
 def toxicity_score(text: Column | str, classifier: TextCnn) -> Column:
     """A score from 0 to 1 for each whole text; null and empty texts score alike, and low."""
     shared = SparkSession.active().sparkContext.broadcast(classifier)
-    return per_text(lambda whole: shared.value.score(whole), text, "double")
+    score = per_text(lambda whole: shared.value.score(whole), text, "double")
+    # If a score might be null, a filter on it would make Spark compute it twice, once to test that.
+    return F.coalesce(score, F.lit(0.0))
 
 
 def calibrate_thresholds(
