@@ -5,6 +5,7 @@ no vocabulary and inflected forms share what is learned. Filters of several widt
 vectors, each keeps its few strongest responses (k-max pooling), and a logistic layer weighs those.
 """
 
+import math
 import re
 import sys
 from collections.abc import Sequence
@@ -171,4 +172,7 @@ def train(
     for step in range(steps):
         texts = classes[label := step % 2]
         network.learn(texts[random.integers(len(texts))], label, pace=1 - step / steps)
+    # Drawing in turn overstates the odds of the rarer class. Only half of that is taken back,
+    # because new texts of class 1 score lower than those whose words were learned.
+    network.output_bias += math.log(len(classes[1]) / len(classes[0])) / 2
     return network

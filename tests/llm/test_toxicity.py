@@ -47,6 +47,12 @@ def test_wide_filters_learn_the_order_of_words():
     assert np.mean([(ordered.score(text(n)) > 0.5) == n % 2 for n in range(1000, 1200)]) > 0.9
 
 
+def test_a_text_without_evidence_leans_to_the_common_class():
+    text = prose(1, 40)
+    rare = train([(hashed_words(text), int(n < 5)) for n in range(100)], steps=2000)
+    assert rare.score(text) < ToxicitySettings().default_threshold
+
+
 @pytest.mark.parametrize("name", ["embeddings", "filters", "filter_bias", "output"])
 def test_a_step_follows_the_gradient(name):
     before = train([(hashed_words(text), label) for text, label in EXAMPLES], steps=20)
