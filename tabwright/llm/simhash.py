@@ -5,9 +5,10 @@ flipped bit moves the point by one step, so Manhattan distance is a lower bound
 A grid range join finds the points within the bound, and their fingerprints are then compared.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import combinations, islice, repeat
+from math import comb
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,10 @@ from tabwright.sources.storage import pinned
 BITS = 64
 HASH_SEED = 42
 _SHINGLES_AT_ONCE = 16_384
+# Shuffling a point into a grid costs about as much as this many comparisons there.
+_COMPARISONS_PER_ROW = 50
+# With a single colour, texts that merely share a passage would crowd the cells.
+_GRID_COLOURS = range(2, 13)
 
 
 @dataclass(frozen=True)
@@ -29,14 +34,14 @@ class SimHashSettings:
     """``shingle_words`` and ``max_distance`` define the result; the others only shape the search.
 
     More ``segments`` or ``grid_colours`` make the cells finer, the latter at the price of more
-    grids. By default there are 20 grids, and two unrelated texts share a cell in one of them
-    about once in 200,000 times. A cell with over ``tile_rows`` points is searched in tiles.
+    grids; by default `cheapest_colours` weighs the two for the corpus at hand. A cell with over
+    ``tile_rows`` points is searched in tiles.
     """
 
     shingle_words: int = 3
     max_distance: int = 3
     segments: int = 32
-    grid_colours: int = 3
+    grid_colours: int | None = None
     tile_rows: int = 512
 
     def __post_init__(self):
@@ -84,6 +89,22 @@ def segment_counts(bits: Column, segments: int) -> Column:
     return reduce(lambda point, coordinate: point.bitwiseOR(coordinate), coordinates)
 
 
+def cheapest_colours(n_points: int, settings: SimHashSettings) -> int:
+    """The ``grid_colours`` with the least work for so many distinct fingerprints.
+
+    In any fixed grid, chance meetings grow with the square of the corpus. Finer cells keep them
+    near the cost of the shuffle: by default a million points get 10 grids, and 50 billion get 84.
+    """
+    width, distance = BITS // settings.segments, settings.max_distance
+    same_point = (comb(2 * width, width) / 4**width) ** settings.segments
+
+    def work_per_point(colours: int) -> float:
+        same_cell = same_point ** (colours / (colours + distance))
+        return comb(colours + distance, colours) * (_COMPARISONS_PER_ROW + n_points * same_cell)
+
+    return min(_GRID_COLOURS, key=work_per_point)
+
+
 def grid_walls(settings: SimHashSettings) -> list[int]:
     """The walls of each grid, as a mask. Points within the distance share a cell in some grid.
 
@@ -113,7 +134,10 @@ def close_fingerprints(
     """``(low, high)`` for all two distinct values of ``fingerprint`` within the bit distance."""
     distinct = fingerprints.select("fingerprint").distinct()
     point = segment_counts(F.col("fingerprint"), settings.segments)
-    cells = _cells(pinned(distinct.withColumn("point", point), "points"), settings)
+    points = pinned(distinct.withColumn("point", point), "points")
+    if settings.grid_colours is None:
+        settings = replace(settings, grid_colours=cheapest_colours(points.count(), settings))
+    cells = _cells(points, settings)
     # A tile is two parts of a cell, so that no task compares more than a bounded number of points.
     later, earlier = F.sequence("part", F.col("parts") - 1), F.sequence(F.lit(0), "part")
     own = F.struct("point", "fingerprint")
