@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.llm.joins import spread_join
@@ -83,33 +83,46 @@ def _with_others(parts: DataFrame, whole: Sequence[str], part: str) -> DataFrame
     return joined.withColumns({f"other_{n}": F.col(f"other_{n}") - F.col(n) for n in _COUNTS})
 
 
-def _steps(paths: DataFrame) -> DataFrame:
-    """One row for each segment of each path, with the node of the tree that it hangs from."""
-    steps = paths.select("*", F.posexplode("segments").alias("depth", "segment"))
-    parent = F.xxhash64("depth", F.slice("segments", 1, F.col("depth")))
-    return steps.select(*_PATH, *_COUNTS, "depth", "segment", parent.alias("parent"))
+def _steps(urls: DataFrame) -> DataFrame:
+    """One row for each segment of each distinct path shape, with the counts of that shape."""
+    counts = F.count("*"), F.count("is_bad"), F.count_if("is_bad")
+    shapes = urls.groupBy(*_PATH, "shape").agg(*(n.alias(name) for n, name in zip(counts, _COUNTS)))
+    segments = F.posexplode(F.split("shape", "/")).alias("depth", "segment")
+    return pinned(shapes, "url-shapes").select(*_PATH, *_COUNTS, segments)
+
+
+def _with_parents(steps: DataFrame) -> DataFrame:
+    """Add the node of the tree that each step hangs from, as a running hash of the steps above."""
+    above = Window.partitionBy(*_PATH).orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
+    parent = F.bit_xor(F.xxhash64("depth", "segment")).over(above)
+    return pinned(steps.withColumn("parent", F.coalesce(parent, F.lit(0))), "url-steps")
 
 
-def _keep_only(paths: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The paths with a wildcard for every segment that is not among ``nodes``."""
+def _templates(steps: DataFrame) -> DataFrame:
+    """The steps of each path joined again, as its ``template``."""
+    ordered = F.sort_array(F.collect_list(F.struct("depth", "segment")))
+    template = F.array_join(ordered["segment"], "/").alias("template")
+    return pinned(steps.groupBy(*_PATH, *_COUNTS).agg(template), "url-paths")
+
+
+def _keep_only(steps: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The steps with a wildcard for every segment that is not among ``nodes``."""
     literal = pinned(nodes.withColumn("is_literal", F.lit(True)), "url-nodes")
-    steps = spread_join(_steps(paths), literal, nodes.columns, by=["shape_id"], how="left")
+    marked = spread_join(steps, literal, nodes.columns, by=["shape_id"], how="left")
     segment = F.when(F.col("is_literal"), F.col("segment")).otherwise(WILDCARD)
-    ordered = F.sort_array(F.collect_list(F.struct("depth", segment.alias("segment"))))
-    rebuilt = steps.groupBy(*_PATH, *_COUNTS).agg(ordered["segment"].alias("segments"))
-    return pinned(rebuilt, "url-paths")
+    return marked.withColumn("segment", segment).drop("is_literal")
 
 
-def _common_segments(paths: DataFrame, settings: TreeSettings) -> DataFrame:
+def _common_segments(steps: DataFrame, settings: TreeSettings) -> DataFrame:
     node = ("host", "depth", "segment")
     is_root, is_common = F.col("depth") == 0, F.col("n_urls") >= settings.min_urls
-    return _totals(_steps(paths), node).where(is_root | is_common).select(*node)
+    return _totals(steps, node).where(is_root | is_common).select(*node)
 
 
-def _distinct_branches(paths: DataFrame, settings: TreeSettings) -> DataFrame:
+def _distinct_branches(steps: DataFrame, settings: TreeSettings) -> DataFrame:
     """Branches that have no siblings, or differ from them in a test of two proportions."""
     node = ("host", "parent", "segment")
-    branches = _with_others(_totals(_steps(paths), node), node[:2], "segment")
+    branches = _with_others(_totals(steps, node), node[:2], "segment")
     n, bad = F.col("n_labelled"), F.col("n_bad")
     other_n, other_bad = F.col("other_n_labelled"), F.col("other_n_bad")
     gap = F.try_divide(bad, n) - F.try_divide(other_bad, other_n)
@@ -126,12 +139,11 @@ def _with_purity(paths: DataFrame, settings: TreeSettings) -> DataFrame:
         bad, n = F.col(f"{prefix}n_bad"), F.col(f"{prefix}n_labelled")
         return (bad + settings.smoothing * prior) / (n + settings.smoothing)
 
-    named = paths.withColumn("template", F.array_join("segments", "/"))
     overall = _totals(paths, []).select(smoothed("", 0.0)).first()[0] or 0.0
-    templates = _with_others(_totals(named, ["host", "template"]), ["host"], "template")
+    templates = _with_others(_totals(paths, ["host", "template"]), ["host"], "template")
     purity = smoothed("", smoothed("other_", overall)).alias("purity")
     scored = pinned(templates.select("host", "template", purity), "url-templates")
-    members = named.select(*_PATH, "template")
+    members = paths.select(*_PATH, "template")
     return spread_join(members, scored, ["host", "template"], by=["shape_id"])
 
 
@@ -163,11 +175,9 @@ def judge_urls(
         F.col(is_bad).cast("boolean").alias("is_bad"),
     )
     urls = pinned(parsed, "urls")
-    counts = F.count("*"), F.count("is_bad"), F.count_if("is_bad")
-    shapes = urls.groupBy(*_PATH, "shape").agg(*(n.alias(name) for n, name in zip(counts, _COUNTS)))
-    paths = pinned(shapes.withColumn("segments", F.split("shape", "/")).drop("shape"), "url-paths")
-    paths = _keep_only(paths, _common_segments(paths, settings))
-    paths = _keep_only(paths, _distinct_branches(paths, settings))
+    steps = _steps(urls)
+    tree = _with_parents(_keep_only(steps, _common_segments(steps, settings)))
+    paths = _templates(_keep_only(tree, _distinct_branches(tree, settings)))
 
     judged = spread_join(urls, _with_purity(paths, settings), _PATH, by=["key", "path"])
     rule = longest_rule(F.col("host"), F.col("path"), rules)

@@ -90,3 +90,11 @@ def test_the_job_judges_every_page(spark, usual_dir):
     ruled = [(*row[:4], row.rule and row.verdict) for row in found]
     assert_rows(ruled, [(page_id, *by_rule(url)) for page_id, url in urls])
     assert {row.verdict for row in found} == {"allow", "block"}
+
+
+def test_a_path_of_very_many_segments_keeps_them_all(spark):
+    path = "/loop" * 200_000
+    rows = [(n, f"https://trap.example.net{path}", True) for n in range(8)]
+    pages = literal_frame(spark, rows, "page_id long, url string, is_bad boolean")
+    judged = judge_urls(pages).collect()
+    assert [(row.template == path, row.verdict) for row in judged] == [(True, "block")] * 8
