@@ -16,7 +16,9 @@ from itertools import compress, count, islice, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.llm.joins import side_table
 from tabwright.llm.tasks import decoded, per_text, utf8
+from tabwright.runtime import union_all
 from tabwright.sources.storage import pinned
 
 # Kana and Chinese characters are written without spaces, so each counts as a word.
@@ -146,19 +148,30 @@ def _blocks(benchmark: DataFrame, settings: MatchSettings) -> Iterator[ItemIndex
 def _searched(
     documents: DataFrame, benchmark: DataFrame, settings: MatchSettings, text: str
 ) -> DataFrame:
-    """Each row as ``document``, with its ``matches``."""
+    """Each row as ``document``, with its ``matches``.
+
+    The first block is searched as the rows go by. Every further block takes a pass of its own, so
+    that a task holds only one, and stores nothing but its hits under the digest of the text.
+    """
+    rows = documents.select(F.struct("*").alias("document"))
+    whole = F.col("document")[text]
+    digest = F.unhex(F.sha2(utf8(whole), 256)).alias("digest")
 
     def matches_in(index: ItemIndex) -> Column:
         shared = documents.sparkSession.sparkContext.broadcast(index)
-        return per_text(lambda whole: shared.value(whole), F.col("document")[text], _MATCHES)
+        return per_text(lambda content: shared.value(content), whole, _MATCHES)
 
-    rows = documents.select(F.struct("*").alias("document"))
-    rows = rows.withColumn("matches", F.array().cast(_MATCHES))
-    for place, index in enumerate(_blocks(benchmark, settings)):
-        # Each block ends its pass before the next begins, so that a task holds only one.
-        rows = pinned(rows, "searched") if place else rows
-        rows = rows.withColumn("matches", F.concat("matches", matches_in(index)))
-    return rows
+    def hits_in(index: ItemIndex) -> DataFrame:
+        hits = rows.select(F.explode(matches_in(index)).alias("match"), digest)
+        return pinned(hits.distinct(), "benchmark-hits")
+
+    blocks = _blocks(benchmark, settings)
+    searched = rows.withColumn("matches", matches_in(next(blocks)))
+    if not (further := list(map(hits_in, blocks))):
+        return searched
+    by_text = union_all(further).groupBy("digest").agg(F.collect_list("match").alias("further"))
+    joined = searched.select("*", digest).join(side_table(by_text), "digest", "left")
+    return joined.withColumn("matches", F.coalesce(F.concat("matches", "further"), "matches"))
 
 
 def find_contamination(
@@ -172,8 +185,7 @@ def find_contamination(
 
     ``benchmark`` has an integer ``item_id`` and a ``text``. Matches are ordered by distance, then
     by id. Null and empty texts match nothing on either side, and a repeated item counts once.
-    Documents with null or repeated keys keep their rows, and other columns are ignored. No text is
-    shuffled.
+    Documents with null or repeated keys keep their rows, and other columns are ignored.
     """
     searched = _searched(documents.select(key, text), benchmark, settings, text)
     matches = F.sort_array(F.array_distinct("matches"))

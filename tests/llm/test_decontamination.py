@@ -1,17 +1,21 @@
 """Pigeonhole matching against the full edit table. All test items are made up."""
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tabwright.llm import jobs
+from tabwright.llm import jobs, joins
 from tabwright.llm.decontamination import (
     ItemIndex,
     MatchSettings,
+    drop_contaminated,
     find_contamination,
     substring_distance,
 )
-from tabwright.runtime import literal_frame
-from tests.llm.samples import documents, prose
+from tabwright.runtime import literal_frame, with_settings
+from tests.compare import assert_rows
+from tests.llm.samples import CLASHING, documents, prose
+from tests.session import NO_BROADCASTS, plan_of
 
 MANY_EXAMPLES = settings(max_examples=300, deadline=None, database=None, derandomize=True)
 QUESTION = "Which river runs through the old town, and where does it reach the sea?"
@@ -68,6 +72,25 @@ def test_odd_rows_match_alike_in_one_block_and_in_several(spark):
     assert find_contamination(docs.limit(0), benchmark).collect() == []
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1], ids=["few", "many"])
+def test_a_benchmark_of_many_blocks_stores_its_hits_and_no_text(
+    spark, tmp_path, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    items = [(n, prose(100 + n, 20)) for n in range(8)]
+    benchmark = literal_frame(spark, items, "item_id long, text string")
+    clean = [(1, prose(1, 100_000)), (1, None), (None, "")]
+    leaks = [(1, f"{prose(n, 30)} {item}") for n, item in items] * 2
+    with with_settings(spark, NO_BROADCASTS):
+        monkeypatch.setattr("tabwright.sources.storage.shared_root", lambda _: f"file:{tmp_path}")
+        docs = documents(spark, clean + leaks)
+        kept = drop_contaminated(docs, benchmark, MatchSettings(block_bytes=300))
+        assert plan_of(kept).count("ArrowEvalPython") == 1
+        assert_rows(kept, [(*row, None, *CLASHING) for row in clean])
+    stored = sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
+    assert 0 < stored < len(clean[0][1]) / 10
+
+
 def test_the_job_flags_the_documents_that_hold_an_item(spark, usual_dir):
     items = [row.text for row in jobs.read_table(spark, usual_dir, "benchmark").collect()]
     docs = jobs.read_table(spark, usual_dir, "documents").collect()
