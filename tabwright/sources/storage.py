@@ -73,7 +73,8 @@ def create_marker(spark: SparkSession, path: str) -> None:
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet and return the written table, which survives lost executors."""
     df.write.partitionBy(*partition_by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    quoted = (f"`{name.replace('`', '``')}`" for name in df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*quoted)
 
 
 def pinned(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:

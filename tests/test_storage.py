@@ -75,3 +75,9 @@ def test_concurrent_steps_keep_their_order_job_group_and_errors(spark):
         context.setLocalProperty("spark.jobGroup.id", None)
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [lambda: 1 / 0])
+
+
+def test_a_written_table_keeps_names_with_dots_and_backticks(spark, tmp_path):
+    rows = spark.range(1).selectExpr("id AS day", "1 AS `meta.url`", "2 AS `a ``b```")
+    stored = write_table(rows, f"{tmp_path}/table", ["day"])
+    assert stored.columns == ["day", "meta.url", "a `b`"] and stored.collect() == rows.collect()
