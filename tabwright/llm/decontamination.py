@@ -86,6 +86,21 @@ def _merged(windows: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
     yield start, end
 
 
+def _windows(
+    pattern: Sequence[str], words: Sequence[str], starts: Iterable[int], budget: int
+) -> Iterator[Sequence[str]]:
+    """The runs of ``words`` around ``starts`` that hold enough of the pattern's words to match.
+
+    Every word that a run lacks costs an edit. Counting those is far cheaper than measuring, and
+    settles the items that only share a stock phrase with the text.
+    """
+    wanted = set(pattern)
+    spans = [(max(start - budget, 0), start + len(pattern) + budget) for start in starts]
+    for start, end in _merged(spans):
+        if len(wanted.difference(window := words[start:end])) <= budget:
+            yield window
+
+
 class ItemIndex:
     """Finds the ``(distance, item_id, item_words)`` of the items that occur in one text."""
 
@@ -128,8 +143,8 @@ class ItemIndex:
             item_text, item_ids = self.items[item]
             pattern = item_text.split(" ")
             budget = self.settings.budget(len(pattern))
-            windows = [(max(start - budget, 0), start + len(pattern) + budget) for start in starts]
-            distance = min(substring_distance(pattern, words[a:b]) for a, b in _merged(windows))
+            windows = _windows(pattern, words, starts, budget)
+            distance = min((substring_distance(pattern, run) for run in windows), default=math.inf)
             if distance <= budget:
                 matches += [(distance, item_id, len(pattern)) for item_id in item_ids]
         return matches
