@@ -3,7 +3,8 @@
 MLlib's ``CrossValidator`` takes the folds one after another, caches a copy of the rows for each,
 and fits every setting from scratch. Here all folds read one cached table and run side by side, and
 boosted settings that differ only in their number of trees share a fit, because a shorter ensemble
-is the beginning of a longer one.
+is the beginning of a longer one. Once the rows outgrow a task, boosted fits also share their passes
+over them; see `fold_boosting`.
 """
 
 import logging
@@ -20,7 +21,9 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.operators.features import FEATURES
+from tabwright.operators.fold_boosting import Tree, boost_folds, can_share_passes, predict_ensembles
 from tabwright.operators.models import (
+    ROWS_PER_TASK,
     Fit,
     TrainingSet,
     fit,
@@ -84,16 +87,39 @@ def _part_for(setting: Setting, model: Model) -> Model:
     return part.setFeaturesCol(model.getFeaturesCol())
 
 
-def _fit_family(
-    rows: DataFrame, estimator: Estimator, family: Mapping[int, Setting], fold: int
-) -> dict[str, Model]:
+def _first_trees(setting: Setting, trees: Sequence[Tree]) -> Sequence[Tree]:
+    """`_part_for` for the trees of `boost_folds`."""
+    return trees[: setting.get("maxIter")]
+
+
+def _longest(estimator: Estimator, family: Mapping[int, Setting]) -> Estimator:
     longest = max(family.values(), key=lambda setting: setting.get("maxIter", 0))
-    model = _configured(estimator, longest).fit(rows.where(rows.fold != fold))
-    return {str(place): _part_for(setting, model) for place, setting in family.items()}
+    return _configured(estimator, longest)
+
+
+def _held_out_scores(
+    shared: TrainingSet, estimator: Estimator, settings: Sequence[Setting], folds: int, at_once: int
+) -> list[DataFrame]:
+    """For each fold, its rows as scored by every setting, whose position is the ``model``."""
+    rows = shared.rows
+    # Grids usually grow towards their end, and the longest fits should start first.
+    trials = list(product(reversed(_families(estimator, settings)), range(folds)))
+    fits = [(_longest(estimator, family), fold) for family, fold in trials]
+    # Few rows often leave equally good splits, and only MLlib chooses among them as the refit will.
+    if shared.n_rows > ROWS_PER_TASK and all(can_share_passes(one, rows) for one, _ in fits):
+        fitted = boost_folds(shared, fits, at_once)
+        part_for, score = _first_trees, predict_ensembles
+    else:
+        steps = [partial(one.fit, rows.where(rows.fold != fold)) for one, fold in fits]
+        fitted = run_together(rows.sparkSession, steps, at_once)
+        part_for, score = _part_for, predict_all
+    models = defaultdict(dict)
+    for (family, fold), model in zip(trials, fitted):
+        models[fold] |= {str(place): part_for(setting, model) for place, setting in family.items()}
+    return [score(models[fold], rows.where(rows.fold == fold)) for fold in range(folds)]
 
 
-def _held_out_aucs(rows: DataFrame, fold: int, models: Mapping[str, Model]) -> dict[int, float]:
-    scored = predict_all(models, rows.where(rows.fold == fold))
+def _held_out_aucs(scored: DataFrame) -> dict[int, float]:
     with cached(scored.select("model", "probability", LABEL)) as scores:
         areas = roc_auc(scores, "probability", LABEL, ["model"]).collect()
     return {int(row.model): row.auc for row in areas}
@@ -130,14 +156,8 @@ def search_grid(
         log.warning("The settings cannot be compared: the folds %s lack a class.", lacking)
     else:
         at_once = parallelism or fits_at_once(spark, shared.n_rows)
-        # Grids usually grow towards their end, and the longest fits should start first.
-        trials = list(product(reversed(_families(estimator, settings)), range(folds)))
-        fits = [partial(_fit_family, rows, estimator, *trial) for trial in trials]
-        models = defaultdict(dict)
-        for (_, fold), fitted in zip(trials, run_together(spark, fits, at_once)):
-            models[fold] |= fitted
-        tests = [partial(_held_out_aucs, rows, fold, models[fold]) for fold in range(folds)]
-        by_fold = run_together(spark, tests, at_once)
+        scored = _held_out_scores(shared, estimator, settings, folds, at_once)
+        by_fold = run_together(spark, [partial(_held_out_aucs, fold) for fold in scored], at_once)
         aucs = [[found[place] for found in by_fold] for place in range(len(settings))]
         summaries = [(statistics.fmean(found), statistics.pstdev(found)) for found in aucs]
         best = max(range(len(settings)), key=lambda place: summaries[place][0])
