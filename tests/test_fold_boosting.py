@@ -97,3 +97,19 @@ def test_other_options_and_nominal_slots_are_left_to_mllib(shared):
     plain = GBTClassifier()
     assert fold_boosting.can_share_passes(plain, shared.rows)
     assert not fold_boosting.can_share_passes(plain, shared.rows.withMetadata(FEATURES, nominal))
+
+
+def test_more_trees_do_not_cost_a_task_result_per_partition_and_level(spark, shared):
+    tracker = spark.sparkContext.statusTracker()
+    partitions = 3 * spark.sparkContext.defaultParallelism
+
+    def tasks_for(rows, n_trees):
+        estimator, grid = GBTClassifier(maxDepth=2), {"maxIter": (n_trees,)}
+        with job_ids(spark) as jobs:
+            tuning.search_grid(shared._replace(rows=rows), estimator, grid, folds=3)
+        stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+        return sum(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info)
+
+    rows = shared.rows.repartition(partitions).checkpoint()
+    added_levels = 10
+    assert 0 < tasks_for(rows, 6) - tasks_for(rows, 1) < added_levels * partitions
