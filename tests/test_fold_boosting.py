@@ -1,6 +1,7 @@
 """Boosting in shared passes against MLlib's separate fits, and the Spark work that it saves."""
 
 from contextlib import contextmanager
+from dataclasses import replace
 from uuid import uuid4
 
 import numpy as np
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from tabwright.operators import fold_boosting, tuning
 from tabwright.operators.features import FEATURES, fit_features
 from tabwright.operators.models import ROWS_PER_TASK, predict
+from tabwright.plans.workflow import run_tuning_workflow
+from tabwright.schema import KEY, USERS
 from tests.session import cached_rdds
 
 
@@ -113,3 +116,21 @@ def test_more_trees_do_not_cost_a_task_result_per_partition_and_level(spark, sha
     rows = shared.rows.repartition(partitions).checkpoint()
     added_levels = 10
     assert 0 < tasks_for(rows, 6) - tasks_for(rows, 1) < added_levels * partitions
+
+
+def test_a_large_tuning_workflow_fits_only_its_final_models_separately(spark, monkeypatch):
+    rows = samples(spark, ROWS_PER_TASK * 13 // 10).withColumn(KEY, F.col("id").cast("string"))
+    roles = replace(USERS, features=("kind", "x", "y", "z"), categorical=("kind",))
+    sources = {"base": rows.select(KEY, *roles.features), "labels": rows.select(KEY, "label")}
+    depths, fit = [], GBTClassifier.fit
+
+    def noted_fit(estimator, train):
+        depths.append(estimator.getMaxDepth())
+        return fit(estimator, train)
+
+    grid = {"maxDepth": (1, 3), "maxBins": (20,), "maxIter": (2,)}
+    monkeypatch.setattr(GBTClassifier, "fit", noted_fit)
+    monkeypatch.setattr(tuning, "BOOSTED_GRID", grid)
+    tuned = run_tuning_workflow(sources, roles)["metrics"].where("model = 'tuned'").first()
+    assert sorted(depths) == [3, 5] and tuned.max_depth == 3
+    assert tuned.cv_auc == pytest.approx(tuned.auc, abs=0.02)
