@@ -2,34 +2,41 @@
 
 A separate fit takes one Spark job for every level of every tree. Here one job serves that level in
 all fits of equal size: tasks total the residuals by node and candidate split, a shuffle adds up the
-totals of each fit, and only the chosen splits are collected.
+totals of each fit, and only the chosen splits are collected. The tasks are few and large, which
+also pays for a single fit of very many rows; see `boost_all_rows`.
 
 The candidates are MLlib's own, and loss, gain and leaf values are those of ``GBTClassifier``. So
 are the trees, except where two splits are equally good: there MLlib goes by rounding errors, and
 this module takes the first.
 """
 
+from __future__ import annotations
+
 import math
 import operator
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from typing import NamedTuple
+from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
+from tabwright.operators.boosted_model import as_model
 from tabwright.operators.features import FEATURES
-from tabwright.operators.models import TrainingSet
 from tabwright.runtime import run_together
 from tabwright.schema import LABEL
 from tabwright.shipping import ship_package
 
+if TYPE_CHECKING:
+    from tabwright.operators.models import TrainingSet
+
 ROWS_PER_PASS_TASK = 1_000_000
 # A task holds totals for every node that a level could have.
 MAX_SHARED_DEPTH = 8
@@ -37,6 +44,7 @@ MAX_SHARED_DEPTH = 8
 TREES_PER_LINEAGE = 32
 
 _FREE_PARAMS = {"maxDepth", "maxBins", "maxIter", "stepSize", "seed"}
+_NO_FOLD = -1
 
 
 class Tree(NamedTuple):
@@ -68,7 +76,7 @@ class _Bins(NamedTuple):
     starts: np.ndarray
 
     @classmethod
-    def between(cls, thresholds: Iterable[Sequence[Sequence[float]]]) -> "_Bins":
+    def between(cls, thresholds: Iterable[Sequence[Sequence[float]]]) -> _Bins:
         edges = [np.unique(np.concatenate([*cuts, [np.inf]])) for cuts in zip(*thresholds)]
         return cls(np.concatenate(edges), np.cumsum([0, *map(len, edges)]))
 
@@ -79,6 +87,12 @@ class _Bins(NamedTuple):
     def slots(self, numbers: np.ndarray) -> np.ndarray:
         return self.starts.searchsorted(numbers, "right") - 1
 
+    def candidates(self, thresholds: Sequence[Sequence[float]]) -> np.ndarray:
+        return np.concatenate([*self.of([[np.inf]]), *self.of(thresholds)])
+
+    def on_values(self, tree: Tree) -> Tree:
+        return tree._replace(levels=[(slots, self.edges[limits]) for slots, limits in tree.levels])
+
 
 class _Fit(NamedTuple):
     """``candidates`` are the bins after which a node may split; the first keeps it whole."""
@@ -270,7 +284,7 @@ def boost_folds(
     bins = _Bins.between(thresholds.values())
     by_size = defaultdict(dict)
     for key, (estimator, fold) in enumerate(trials):
-        candidates = np.concatenate([*bins.of([[np.inf]]), *bins.of(thresholds[binnings[key]])])
+        candidates = bins.candidates(thresholds[binnings[key]])
         size = estimator.getMaxDepth(), estimator.getMaxIter()
         by_size[size][key] = _Fit(fold, estimator.getStepSize(), candidates)
     blocks = _blocks(shared, bins).persist(StorageLevel.MEMORY_AND_DISK)
@@ -280,12 +294,36 @@ def boost_folds(
         grown = run_together(spark, steps, parallelism)
     finally:
         blocks.unpersist()
+    ensembles = {key: trees for of_size in grown for key, trees in of_size.items()}
+    return [list(map(bins.on_values, ensembles[key])) for key in range(len(trials))]
 
-    def on_values(tree: Tree) -> Tree:
-        return tree._replace(levels=[(slots, bins.edges[limits]) for slots, limits in tree.levels])
 
-    ensembles = {key: trees for of_size in grown for key, trees in of_size.items()}
-    return [list(map(on_values, ensembles[key])) for key in range(len(trials))]
+def _leaf_totals(trees: Sequence[Tree], block: _Block) -> np.ndarray:
+    """By tree and leaf, the count, sum and sum of squares of the residuals that it learned."""
+    totals, scores = [], None
+    for tree in trees:
+        nodes, residuals = tree.nodes(block.binned), _residuals(block.signs, scores)
+        by_power = [np.bincount(nodes, residuals**power, len(tree.leaves)) for power in range(3)]
+        totals.append(np.column_stack(by_power))
+        scores = tree.leaves.take(nodes) + (0.0 if scores is None else scores)
+    return np.array(totals)
+
+
+def boost_all_rows(shared: TrainingSet, estimator: GBTClassifier) -> GBTClassificationModel:
+    """The model that ``estimator``, which must pass `can_share_passes`, learns from all rows."""
+    ship_package()
+    one_fold = shared._replace(rows=shared.rows.withColumn("fold", F.lit(0)))
+    thresholds = _thresholds(one_fold.rows, _NO_FOLD, estimator.getMaxBins(), estimator.getSeed())
+    bins = _Bins.between([thresholds])
+    fits = {0: _Fit(_NO_FOLD, estimator.getStepSize(), bins.candidates(thresholds))}
+    blocks = _blocks(one_fold, bins).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        trees = _boost(blocks, bins, fits, estimator.getMaxDepth(), estimator.getMaxIter())[0]
+        totals = blocks.map(partial(_leaf_totals, trees)).treeReduce(operator.add)
+    finally:
+        blocks.unpersist()
+    splits = [bins.on_values(tree).levels for tree in trees]
+    return as_model(estimator, splits, totals, len(thresholds))
 
 
 def predict_ensembles(ensembles: Mapping[str, Sequence[Tree]], df: DataFrame) -> DataFrame:

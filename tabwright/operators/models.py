@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators.features import FEATURES
+from tabwright.operators.fold_boosting import boost_all_rows, can_share_passes
 from tabwright.operators.split import COPY, number_copies
 from tabwright.runtime import SEED, cached, run_together
 from tabwright.schema import LABEL
@@ -37,6 +38,10 @@ THRESHOLD = 0.5
 ROWS_PER_TASK = 50_000
 MAX_TASKS = 20_000
 
+# MLlib's boosting collects two task results per partition for every level of every tree. Merging
+# partitions would change its bins, so rows in more partitions are boosted by `boost_all_rows`.
+MAX_BOOSTING_PARTITIONS = 20
+
 # Every running fit caches its own copy of the rows; this many take a few hundred megabytes.
 CACHED_ROWS_PER_CORE = 2_000_000
 MAX_FITS_AT_ONCE = 16
@@ -81,11 +86,17 @@ def fits_at_once(spark: SparkSession, n_rows: int) -> int:
     return max(2, min(MAX_FITS_AT_ONCE, room // max(n_rows, 1)))
 
 
+def _widely_spread(rows: DataFrame) -> bool:
+    return rows.rdd.getNumPartitions() > MAX_BOOSTING_PARTITIONS
+
+
 def fit(estimator: Estimator, train: Train) -> Model:
     """Fit any MLlib classifier; ``partial(fit, estimator)`` is a `Fit` like the four below."""
     with training_set(train) as (rows, n_rows):
         if not n_rows:
             raise ValueError("There are no rows to train on.")
+        if can_share_passes(estimator, rows) and _widely_spread(rows):
+            return boost_all_rows(TrainingSet(rows, n_rows), estimator)
         if isinstance(estimator, DecisionTreeClassifier | RandomForestClassifier):
             # Saves a pass, and keeps a class-1 score even if no training row has that class.
             rows = rows.withMetadata(LABEL, {"ml_attr": {"type": "nominal", "num_vals": 2}})

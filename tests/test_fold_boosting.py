@@ -6,12 +6,13 @@ from uuid import uuid4
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tabwright.operators import fold_boosting, tuning
 from tabwright.operators.features import FEATURES, fit_features
-from tabwright.operators.models import ROWS_PER_TASK, predict
+from tabwright.operators.models import ROWS_PER_TASK, fit, predict, training_set
 from tabwright.plans.workflow import run_tuning_workflow
 from tabwright.schema import KEY, USERS
 from tests.session import cached_rdds
@@ -41,6 +42,15 @@ def shared(spark):
         yield folded
 
 
+@pytest.fixture(scope="module")
+def spread(spark, shared):
+    """The same rows in as many partitions as millions of rows would have."""
+    tasks = max(48, 6 * spark.sparkContext.defaultParallelism)
+    with training_set(shared.rows, "fold", tasks=tasks) as dealt:
+        dealt.rows.count()
+        yield dealt
+
+
 @contextmanager
 def job_ids(spark):
     """A list that holds the Spark jobs of the block once it has ended."""
@@ -54,6 +64,12 @@ def job_ids(spark):
     found += context.statusTracker().getJobIdsForGroup(group)
 
 
+def completed_tasks(spark, jobs):
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return sum(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
 def test_shared_passes_score_every_row_like_separate_fits(spark, shared, monkeypatch):
     monkeypatch.setattr(fold_boosting, "TREES_PER_LINEAGE", 2)
     trials = [
@@ -134,3 +150,36 @@ def test_a_large_tuning_workflow_fits_only_its_final_models_separately(spark, mo
     tuned = run_tuning_workflow(sources, roles)["metrics"].where("model = 'tuned'").first()
     assert sorted(depths) == [3, 5] and tuned.max_depth == 3
     assert tuned.cv_auc == pytest.approx(tuned.auc, abs=0.02)
+
+
+def test_refitting_the_winner_costs_less_than_a_task_result_per_partition_and_level(spark, spread):
+    grid, levels = {"maxDepth": (3,), "maxIter": (3,)}, 9
+    fit_best = tuning.search_grid(spread, GBTClassifier(seed=7), grid, folds=3).fit_best
+    with job_ids(spark) as jobs:
+        model = fit_best(spread)
+    assert sum(tree.depth for tree in model.trees) == levels
+    assert 0 < completed_tasks(spark, jobs) < levels * spread.rows.rdd.getNumPartitions()
+
+
+@pytest.mark.parametrize("label", ["label", "int(y > 2)", "1"])
+def test_a_fit_of_many_partitions_is_saved_as_mllibs_own_model(spark, spread, tmp_path, label):
+    rows = spread.rows.withColumn("y", vector_to_array(FEATURES)[5])
+    rows, before = rows.withColumn("label", F.expr(label)), cached_rdds(spark)
+    estimator = GBTClassifier(maxDepth=3, maxBins=60, maxIter=3, stepSize=0.3, seed=7)
+    fit(estimator, spread._replace(rows=rows)).save(f"{tmp_path}/model")
+    assert cached_rdds(spark) <= before
+    found, expected = GBTClassificationModel.load(f"{tmp_path}/model"), estimator.fit(rows)
+    assert found.extractParamMap() == expected.extractParamMap()
+    assert (found.numFeatures, found.treeWeights) == (expected.numFeatures, expected.treeWeights)
+    scores = (predict(model, rows).select("raw_score").toPandas() for model in (found, expected))
+    np.testing.assert_allclose(*scores, atol=1e-9, rtol=0)
+    assert found.trees[0].numNodes == expected.trees[0].numNodes
+
+
+def test_a_fit_of_many_partitions_keeps_importances_and_losses(spread):
+    estimator = GBTClassifier(maxDepth=3, maxIter=2, seed=7)
+    found, expected = (
+        [model.totalNumNodes, *model.featureImportances, *model.evaluateEachIteration(spread.rows)]
+        for model in (fit(estimator, spread), estimator.fit(spread.rows))
+    )
+    np.testing.assert_allclose(found, expected, atol=1e-9, rtol=0)
