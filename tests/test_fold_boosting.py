@@ -10,9 +10,10 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, Log
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tabwright.operators import fold_boosting, tuning
+from tabwright.operators import fold_boosting, models, tuning
 from tabwright.operators.features import FEATURES, fit_features
 from tabwright.operators.models import ROWS_PER_TASK, fit, predict, training_set
+from tabwright.operators.serving import Classifier
 from tabwright.plans.workflow import run_tuning_workflow
 from tabwright.schema import KEY, USERS
 from tests.session import cached_rdds
@@ -183,3 +184,20 @@ def test_a_fit_of_many_partitions_keeps_importances_and_losses(spread):
         for model in (fit(estimator, spread), estimator.fit(spread.rows))
     )
     np.testing.assert_allclose(found, expected, atol=1e-9, rtol=0)
+
+
+def test_a_workflow_of_many_partitions_boosts_no_model_separately(spark, monkeypatch, tmp_path):
+    rows = samples(spark, ROWS_PER_TASK * 13 // 10).withColumn(KEY, F.col("id").cast("string"))
+    roles = replace(USERS, features=("kind", "x", "y", "z"), categorical=("kind",))
+    sources = {"base": rows.select(KEY, *roles.features), "labels": rows.select(KEY, "label")}
+    grid = {"maxDepth": (1, 3), "maxBins": (20,), "maxIter": (2,)}
+    monkeypatch.setattr(tuning, "BOOSTED_GRID", grid)
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 2_000)
+    monkeypatch.setattr(GBTClassifier, "fit", lambda *_: pytest.fail("Boosted by partition."))
+    metrics = run_tuning_workflow(sources, roles, output=f"{tmp_path}/out")["metrics"]
+    by_model = {row.model: row for row in metrics.collect()}
+    assert by_model.keys() == {"tuned", *models.CLASSIFIERS}
+    assert by_model["tuned"].auc == pytest.approx(by_model["tuned"].cv_auc, abs=0.02)
+    assert by_model["boosted"].auc > by_model["tree"].auc
+    saved = Classifier.load(f"{tmp_path}/out/model").model
+    assert (saved.getMaxDepth(), saved.getMaxBins(), saved.getNumTrees) == (3, 20, 2)
