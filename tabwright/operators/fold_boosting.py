@@ -37,7 +37,6 @@ from tabwright.shipping import ship_package
 if TYPE_CHECKING:
     from tabwright.operators.models import TrainingSet
 
-ROWS_PER_PASS_TASK = 1_000_000
 # A task holds totals for every node that a level could have.
 MAX_SHARED_DEPTH = 8
 # After this many trees the scores are rebuilt from the rows, which keeps their lineage short.
@@ -128,9 +127,9 @@ def can_share_passes(estimator: Estimator, rows: DataFrame) -> bool:
     )
 
 
-def _thresholds(rows: DataFrame, held_out: int, max_bins: int, seed: int) -> list[list[float]]:
+def _thresholds(shared: TrainingSet, held_out: int, max_bins: int, seed: int) -> list[list[float]]:
     """For each slot, where MLlib would try to split. It offers this step in the JVM only."""
-    jvm, flags = rows.sparkSession._jvm, _slots_of_kind(rows, "binary")
+    jvm, flags = shared.rows.sparkSession._jvm, _slots_of_kind(shared.rows, "binary")
 
     def scala_object(name: str):
         return getattr(getattr(jvm, f"org.apache.spark.{name}$"), "MODULE$")
@@ -140,10 +139,14 @@ def _thresholds(rows: DataFrame, held_out: int, max_bins: int, seed: int) -> lis
     strategy.setCategoricalFeaturesInfo(dict.fromkeys(flags, 2))
     strategy.assertValid()
     estimator, n_classes = jvm.org.apache.spark.ml.classification.GBTClassifier(), jvm.scala.Some(2)
-    train = rows.where(rows.fold != held_out)._jdf
-    instances = scala_object("ml.util.DatasetUtils").extractInstances(estimator, train, n_classes)
-    metadata = scala_object("ml.tree.impl.DecisionTreeMetadata").buildMetadata(instances, strategy)
-    by_slot = scala_object("ml.tree.impl.RandomForest").findSplits(instances, metadata, seed)
+    extract = scala_object("ml.util.DatasetUtils").extractInstances
+    # Rows can be counted in any layout, but the sample behind the splits is drawn by partition.
+    to_count, to_sample = (
+        extract(estimator, rows.where(rows.fold != held_out)._jdf, n_classes)
+        for rows in (shared.coalesced, shared.rows)
+    )
+    metadata = scala_object("ml.tree.impl.DecisionTreeMetadata").buildMetadata(to_count, strategy)
+    by_slot = scala_object("ml.tree.impl.RandomForest").findSplits(to_sample, metadata, seed)
     return [
         [0.5] if slot in flags else [split.threshold() for split in splits]
         for slot, splits in enumerate(by_slot)
@@ -171,10 +174,8 @@ def _blocks(shared: TrainingSet, bins: _Bins) -> RDD:
         signs = np.frombuffer(row.signs, np.int8)
         return _Block(row.fold, signs, np.frombuffer(row.binned, kind).reshape(-1, len(signs)), {})
 
-    cores = shared.rows.sparkSession.sparkContext.defaultParallelism
-    tasks = cores * math.ceil(shared.n_rows / (cores * ROWS_PER_PASS_TASK))
-    rows = shared.rows.select("fold", LABEL, vector_to_array(FEATURES).alias(FEATURES))
-    by_fold = rows.dropna(subset="fold").coalesce(tasks).sortWithinPartitions("fold")
+    rows = shared.coalesced.select("fold", LABEL, vector_to_array(FEATURES).alias(FEATURES))
+    by_fold = rows.dropna(subset="fold").sortWithinPartitions("fold")
     return by_fold.mapInArrow(pack, "fold long, signs binary, binned binary").rdd.map(unpack)
 
 
@@ -279,7 +280,7 @@ def boost_folds(
     spark = shared.rows.sparkSession
     ship_package()
     binnings = [(fold, estimator.getMaxBins(), estimator.getSeed()) for estimator, fold in trials]
-    searches = {binning: partial(_thresholds, shared.rows, *binning) for binning in binnings}
+    searches = {binning: partial(_thresholds, shared, *binning) for binning in binnings}
     thresholds = dict(zip(searches, run_together(spark, searches.values(), parallelism)))
     bins = _Bins.between(thresholds.values())
     by_size = defaultdict(dict)
@@ -313,7 +314,7 @@ def boost_all_rows(shared: TrainingSet, estimator: GBTClassifier) -> GBTClassifi
     """The model that ``estimator``, which must pass `can_share_passes`, learns from all rows."""
     ship_package()
     one_fold = shared._replace(rows=shared.rows.withColumn("fold", F.lit(0)))
-    thresholds = _thresholds(one_fold.rows, _NO_FOLD, estimator.getMaxBins(), estimator.getSeed())
+    thresholds = _thresholds(one_fold, _NO_FOLD, estimator.getMaxBins(), estimator.getSeed())
     bins = _Bins.between([thresholds])
     fits = {0: _Fit(_NO_FOLD, estimator.getStepSize(), bins.candidates(thresholds))}
     blocks = _blocks(one_fold, bins).persist(StorageLevel.MEMORY_AND_DISK)

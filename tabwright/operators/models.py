@@ -37,6 +37,7 @@ THRESHOLD = 0.5
 # With fewer rows, scheduling a task takes longer than running it.
 ROWS_PER_TASK = 50_000
 MAX_TASKS = 20_000
+ROWS_PER_PASS_TASK = 1_000_000
 
 # MLlib's boosting collects two task results per partition for every level of every tree. Merging
 # partitions would change its bins, so rows in more partitions are boosted by `boost_all_rows`.
@@ -53,6 +54,16 @@ class TrainingSet(NamedTuple):
     rows: DataFrame
     n_rows: int
 
+    @property
+    def coalesced(self) -> DataFrame:
+        """The rows in few and large tasks, for passes that do not depend on where a row lies.
+
+        Every task sends back a result of a few kilobytes, which adds up over many passes.
+        """
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        waves = math.ceil(max(self.n_rows, 1) / (cores * ROWS_PER_PASS_TASK))
+        return self.rows.coalesce(cores * waves)
+
 
 Train = DataFrame | TrainingSet
 Fit = Callable[[Train], Model]
@@ -92,11 +103,14 @@ def _widely_spread(rows: DataFrame) -> bool:
 
 def fit(estimator: Estimator, train: Train) -> Model:
     """Fit any MLlib classifier; ``partial(fit, estimator)`` is a `Fit` like the four below."""
-    with training_set(train) as (rows, n_rows):
+    with training_set(train) as shared:
+        rows, n_rows = shared
         if not n_rows:
             raise ValueError("There are no rows to train on.")
         if can_share_passes(estimator, rows) and _widely_spread(rows):
-            return boost_all_rows(TrainingSet(rows, n_rows), estimator)
+            return boost_all_rows(shared, estimator)
+        if isinstance(estimator, LogisticRegression) and _widely_spread(rows):
+            rows = shared.coalesced
         if isinstance(estimator, DecisionTreeClassifier | RandomForestClassifier):
             # Saves a pass, and keeps a class-1 score even if no training row has that class.
             rows = rows.withMetadata(LABEL, {"ml_attr": {"type": "nominal", "num_vals": 2}})

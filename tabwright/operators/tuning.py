@@ -116,7 +116,8 @@ def _held_out_scores(
     models = defaultdict(dict)
     for (family, fold), model in zip(trials, fitted):
         models[fold] |= {str(place): part_for(setting, model) for place, setting in family.items()}
-    return [score(models[fold], rows.where(rows.fold == fold)) for fold in range(folds)]
+    held_out = shared.coalesced
+    return [score(models[fold], held_out.where(held_out.fold == fold)) for fold in range(folds)]
 
 
 def _held_out_aucs(scored: DataFrame) -> dict[int, float]:
@@ -149,10 +150,10 @@ def search_grid(
 
     ``parallelism`` fits run at once, by default as many as `fits_at_once` allows.
     """
-    rows, spark = shared.rows, shared.rows.sparkSession
+    spark = shared.rows.sparkSession
     settings = [dict(zip(grid, values)) for values in product(*grid.values())]
     summaries, best = [(None, None)] * len(settings), 0
-    if lacking := _folds_lacking_a_class(rows, folds):
+    if lacking := _folds_lacking_a_class(shared.coalesced, folds):
         log.warning("The settings cannot be compared: the folds %s lack a class.", lacking)
     else:
         at_once = parallelism or fits_at_once(spark, shared.n_rows)

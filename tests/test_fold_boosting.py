@@ -7,6 +7,7 @@ from uuid import uuid4
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -201,3 +202,37 @@ def test_a_workflow_of_many_partitions_boosts_no_model_separately(spark, monkeyp
     assert by_model["boosted"].auc > by_model["tree"].auc
     saved = Classifier.load(f"{tmp_path}/out/model").model
     assert (saved.getMaxDepth(), saved.getMaxBins(), saved.getNumTrees) == (3, 20, 2)
+
+
+def test_more_partitions_cost_a_search_only_the_samples_for_its_thresholds(spark, spread):
+    folds, partitions = 3, spread.rows.rdd.getNumPartitions()
+
+    def tasks_for(dealt):
+        with job_ids(spark) as jobs:
+            tuning.search_grid(dealt, GBTClassifier(maxDepth=1), {"maxIter": (1,)}, folds)
+        return completed_tasks(spark, jobs)
+
+    with training_set(spread.rows, "fold", tasks=2 * partitions) as wider:
+        wider.rows.count()
+        assert 0 < tasks_for(wider) - tasks_for(spread) < (folds + 1) * partitions
+
+
+def test_a_search_of_many_partitions_has_the_auc_of_separate_fits(spread):
+    estimator, rows = GBTClassifier(maxDepth=2, maxIter=1, seed=7), spread.rows
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
+    aucs = []
+    for fold in range(3):
+        model = estimator.fit(rows.where(rows.fold != fold))
+        aucs.append(evaluator.evaluate(model.transform(rows.where(rows.fold == fold))))
+    found = tuning.search_grid(spread, estimator, {"maxIter": (1,)}, folds=3).settings.first()
+    assert (found.mean_auc, found.std_auc) == pytest.approx((np.mean(aucs), np.std(aucs)), abs=1e-9)
+
+
+def test_logistic_regression_does_not_cost_a_task_result_per_partition_and_iteration(spark, spread):
+    estimator = LogisticRegression(maxIter=5)
+    with job_ids(spark) as jobs:
+        model = fit(estimator, spread)
+    assert model.summary.totalIterations == 5
+    assert 0 < completed_tasks(spark, jobs) < 5 * spread.rows.rdd.getNumPartitions()
+    weights = ([one.intercept, *one.coefficients] for one in (model, estimator.fit(spread.rows)))
+    np.testing.assert_allclose(*weights, atol=1e-9, rtol=0)
