Stop rereading each batch to prepare the merge's history filters

Symptom: stream_merge_sources read 28.2 M rows to merge 2.7 M.
Evidence: Each batch's keys were scanned twice to size the history filters and twice to build them, 10.8 M rows in all. The first batch built and broadcast three filters for an empty history.
Fix: Count the keys while the batch is stored, and scan only what a filter needs: nothing for an empty history or a source without new keys, and only its own hash range of a large batch.
Effect: at 1 GB of input CPU 1120 -> 938 s, shuffle 2.51 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 3.77 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 4341 -> 4034 s, shuffle 14.44 -> 12.83 GB, spill 0.00 -> 0.00 GB, read 39.75 -> 25.00 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1100 -> 959 s, shuffle 2.51 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 3.77 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -1,7 +1,7 @@
 """Steps for rows that arrive in batches: extending a merge, and dropping repeated deliveries."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import partial, reduce
 from itertools import pairwise
 
@@ -42,34 +42,55 @@ def prefilter(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return df.join(F.broadcast(words), all_set, "left_semi")
 
 
-def matching_history(history: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def _hash_ranges(df: DataFrame, key: str, n_ranges: int) -> list[DataFrame]:
+    """``df`` cut into equal ranges of key hashes, by its column `KEY_HASH` if it has one."""
+    if n_ranges == 1:
+        return [df.drop(KEY_HASH)]
+    digest = F.col(KEY_HASH) if KEY_HASH in df.columns else F.xxhash64(key)
+    bounds = ((place << 64) // max(n_ranges, 1) - (1 << 63) for place in range(n_ranges + 1))
+    ranges = (digest.between(low, beyond - 1) for low, beyond in pairwise(bounds))
+    return [df.where(within).drop(KEY_HASH) for within in ranges]
+
+
+def matching_history(
+    history: DataFrame, wanted: DataFrame, key: str, n_wanted: int | None = None
+) -> DataFrame:
     """`prefilter` for any number of ``wanted`` keys, stored so that it is computed only once.
 
     The key hashes are cut into as many ranges as keep each filter sparse, and taken one range at a
-    time. A history that is stored in the order of a column `KEY_HASH` is then still read only once.
+    time. A side that is stored in the order of a column `KEY_HASH` is then still read only once.
+    The rows of ``wanted`` are counted unless ``n_wanted`` is given.
     """
-    n_ranges = math.ceil(wanted.count() / (FILTER_WORDS * KEYS_PER_WORD))
-    stored_hash = F.col(KEY_HASH) if KEY_HASH in history.columns else F.xxhash64(key)
-    bounds = ((place << 64) // max(n_ranges, 1) - (1 << 63) for place in range(n_ranges + 1))
+    if n_wanted is None:
+        n_wanted = wanted.count()
+    n_ranges = math.ceil(n_wanted / (FILTER_WORDS * KEYS_PER_WORD))
     parts = [history.drop(KEY_HASH).limit(0)]
-    for low, beyond in pairwise(bounds):
-        rows = history.where(stored_hash.between(low, beyond - 1)).drop(KEY_HASH)
-        keys = wanted.where(F.xxhash64(key).between(low, beyond - 1))
+    for rows, keys in zip(*(_hash_ranges(df, key, n_ranges) for df in (history, wanted))):
         parts.append(pinned(prefilter(rows, keys, key), "history"))
     return union_all(parts)
 
 
-def merge_increment(earlier: Sources, new: Sources, key: str) -> DataFrame:
+def merge_increment(
+    earlier: Sources, new: Sources, key: str, n_new: Mapping[str, int] | None = None
+) -> DataFrame:
     """The rows that the ``new`` rows of each source add to the merge of the ``earlier`` ones.
 
     An earlier row takes part only if another source has a new row with its key. The rest of the
     history is scanned once and not shuffled, including that of a hot key which grows in one source.
+    ``n_new`` says how many new rows of each source have a key; they are counted unless it is given.
     """
+    if n_new is None:
+        n_new = {name: df.where(F.isnotnull(key)).count() for name, df in new.items()}
+    # A source that brings no keys needs no scan.
+    new = {name: df if n_new[name] else df.limit(0) for name, df in new.items()}
 
     def taking_part(source: str) -> DataFrame:
-        partners = union_all(df.select(key) for name, df in new.items() if name != source)
-        needed = matching_history(earlier[source], partners.dropna(), key)
-        return union_all([new[source].withColumn(f"_new_{source}", F.lit(True)), needed])
+        others = [name for name in new if name != source]
+        partners = union_all(new[name] for name in others).where(F.isnotnull(key))
+        n_partners = sum(n_new[name] for name in others)
+        needed = matching_history(earlier[source], partners, key, n_partners)
+        own = new[source].drop(KEY_HASH).withColumn(f"_new_{source}", F.lit(True))
+        return union_all([own, needed])
 
     spark = next(iter(new.values())).sparkSession
     frames = dict(zip(new, run_together(spark, [partial(taking_part, source) for source in new])))

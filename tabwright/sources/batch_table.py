@@ -62,7 +62,9 @@ class BatchTable:
         """The rows from before an appended batch, and its own."""
         current = _current(self.spark, self.path)
         place = [commit.batch for commit in current].index(batch)
-        return self._rows(current[:place]), self._rows([current[place]])
+        # Spark plans a scan of no files like any other. The limit lets it skip joins with it.
+        earlier = self._rows(current[:place]) if place else self._rows([]).limit(0)
+        return earlier, self._rows([current[place]])
 
     def finished_batches(self) -> set[str]:
         return {commit.batch for commit in _commits(self.spark, self.path)}

@@ -1,6 +1,6 @@
 """Streams that turn arriving rows into sample tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.numbers import is_binary
@@ -64,13 +64,20 @@ def merge_arriving_sources(inbox: Inbox, target: Target) -> Stream:
         ranges = rows.repartitionByRange(*order, F.xxhash64(*arriving.columns), "_split")
         return ranges.drop("_split").sortWithinPartitions(*order)
 
+    def store(batch: str, rows: DataFrame) -> dict[str, int]:
+        """Add a batch to the arrivals, counting each source's rows with a key on the way."""
+        if arrivals.n_folders() >= MAX_ARRIVAL_FOLDERS:
+            arrivals.replace(f"before-{batch}", compacted())
+        written = Observation()
+        counts = (F.count(F.when(rows.source == name, rows[KEY])).alias(name) for name in streams)
+        arrivals.append(batch, rows.observe(written, *counts).sortWithinPartitions(*order))
+        return written.get
+
     def merge_batch(batch: str, rows: DataFrame) -> None:
         # A batch that is replayed must find its own rows apart, so only a new one compacts.
-        if arrivals.n_folders() >= MAX_ARRIVAL_FOLDERS and batch not in arrivals.finished_batches():
-            arrivals.replace(f"before-{batch}", compacted())
-        arrivals.append(batch, rows.sortWithinPartitions(*order))
-        earlier, new = arrivals.split_at(batch)
-        added = merge_increment(by_source(earlier, KEY_HASH), by_source(new), KEY)
+        n_new = None if batch in arrivals.finished_batches() else store(batch, rows)
+        earlier, new = (by_source(part, KEY_HASH) for part in arrivals.split_at(batch))
+        added = merge_increment(earlier, new, KEY, n_new)
         samples.append(batch, with_ready_day(added))
 
     return Stream(target.for_each_batch(arriving, merge_batch), samples.read)

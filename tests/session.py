@@ -1,4 +1,4 @@
-"""Looking at plans and caches of the shared session."""
+"""Looking at plans, scans and caches of the shared session."""
 
 import contextlib
 import io
@@ -21,5 +21,14 @@ def plan_of(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_read(spark: SparkSession, job_group: str) -> int:
+    """The rows that the finished jobs of a group have read from their inputs."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def cached_rdds(spark: SparkSession) -> int:
     return spark.sparkContext._jsc.getPersistentRDDs().size()

@@ -15,6 +15,7 @@ from tabwright.plans import user_table
 from tabwright.plans.intake_sql import MALFORMED_LINES
 from tabwright.plans.samples_sql import DATED_SAMPLES
 from tabwright.plans.scoring import score_requests, train_and_save
+from tabwright.runtime import run_together
 from tabwright.schema import JSON_RECORD, SOURCE_TABLES, USERS
 from tabwright.sources import batch_table
 from tabwright.sources.inbox import Inbox
@@ -25,6 +26,7 @@ from tabwright.streaming.scoring import score_arriving_samples
 from tabwright.streaming.sinks import Target
 from tests import odd_tables
 from tests.compare import assert_matches_sql, assert_rows
+from tests.session import plan_of, rows_read
 
 MONDAY, TUESDAY = datetime(2025, 3, 3, 23, 59), datetime(2025, 3, 4)
 
@@ -128,6 +130,76 @@ def test_a_long_merge_scans_its_history_once_and_keeps_few_folders(
     assert max(map(len, scans)) < ingest.MAX_ARRIVAL_FOLDERS
 
 
+def rows_of(*users):
+    return [{"user_id": user, "loaded_at": MONDAY} for user in users]
+
+
+def in_every_source(*users):
+    return dict.fromkeys(SOURCE_TABLES.values(), rows_of(*users))
+
+
+def test_a_batch_is_not_read_to_count_it_or_to_filter_no_history(spark, inbox, target, deliver):
+    def read_for(delivery, **tables):
+        deliver(delivery, **tables)
+        query = ingest.merge_arriving_sources(inbox, target).start()
+        query.awaitTermination()
+        return rows_read(spark, str(query.runId))
+
+    # The first 300 rows are stored, searched for hot keys and joined.
+    assert read_for("a", **in_every_source(*(f"a{n}" for n in range(100)))) == 3 * 300
+    # The next 30 also go into two filters each, and the history is scanned.
+    assert read_for("b", **in_every_source(*(f"b{n}" for n in range(10)))) == 5 * 30 + 300
+
+
+def test_each_filter_of_a_large_batch_scans_its_own_range(inbox, target, deliver, monkeypatch):
+    plans, users = [], [f"u{n}" for n in range(20)]
+
+    def prefilter(history, wanted, key, run=incremental.prefilter):
+        plans.append(plan_of(wanted))
+        return run(history, wanted, key)
+
+    deliver("a", base_features=rows_of(*users), extra_features=rows_of(*users))
+    ingest.merge_arriving_sources(inbox, target).run()
+    monkeypatch.setattr(incremental, "FILTER_WORDS", 2)
+    monkeypatch.setattr(incremental, "prefilter", prefilter)
+    monkeypatch.setattr(incremental, "run_together", partial(run_together, parallelism=1))
+    deliver("b", user_labels=rows_of(*users))
+    assert_rows(ingest.merge_arriving_sources(inbox, target).run().select("user_id"), zip(users))
+    assert [plan.count("FileScan") for plan in plans] == [1] * 4
+    assert all(f"LessThanOrEqual({incremental.KEY_HASH}," in plan for plan in plans)
+
+
+def test_batches_of_null_keys_repeats_or_no_rows_are_merged(inbox, target, deliver):
+    deliveries = [
+        in_every_source(),
+        in_every_source(None, None),
+        {"base_features": rows_of("u", "u", ""), "user_labels": rows_of(None)},
+        {"extra_features": rows_of("u", "", None), "user_labels": rows_of("u", "")},
+        in_every_source(),
+        {"user_labels": rows_of("u", "u", "unmatched")},
+    ]
+    for place, tables in enumerate(deliveries):
+        deliver(str(place), **tables)
+        merged = ingest.merge_arriving_sources(inbox, target).run()
+    assert_rows(merged.select("user_id"), zip(["u"] * 6 + [""]))
+
+
+def test_a_batch_that_was_stored_but_not_merged_is_merged_on_resuming(
+    inbox, target, deliver, monkeypatch
+):
+    def interrupt(*args):
+        raise OSError("interrupted")
+
+    deliver("a", **in_every_source("u"))
+    ingest.merge_arriving_sources(inbox, target).run()
+    deliver("b", user_labels=rows_of("u", "u", None))
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest, "merge_increment", interrupt)
+        with pytest.raises(StreamingQueryException, match="interrupted"):
+            ingest.merge_arriving_sources(inbox, target).run()
+    assert_rows(ingest.merge_arriving_sources(inbox, target).run().select("user_id"), zip("uuu"))
+
+
 def test_oversized_json_objects_are_ingested(inbox, target, deliver):
     lines = enumerate(odd_tables.OVERSIZED_JSON_LINES, 1)
     deliver("a", json_lines=[{"file_name": "f", "line_no": n, "line_text": t} for n, t in lines])
