Count and score page features by stretch instead of by item

Symptom: extract_main_text (op2) took 385 CPU seconds per input GB, 333 of them in Python.
Evidence: Learning the weights was the slowest stage, 30 of 56 task seconds. It walked every page once per view, worked out each item's zone, built a list of feature tuples for it and updated two counters per feature.
Fix: Cut a page where its zone or label changes and handle each stretch as a whole. An item is tallied once for both views, and the ends of the labelled content are searched from the outside in.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 218 -> 184 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1278 -> 727 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.47 GB, longest task 56 -> 25 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 178 -> 124 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -9,8 +9,9 @@ hold the most prose, and ``sparse``, the rest.
 """
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import pairwise, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ def _declared_article(page: Page) -> Element | None:
 
 
 def _densest_element(page: Page) -> Element:
-    prose = Counter()
+    prose = defaultdict(int)
     for element, text, words, link_words, _ in page.items:
         if text and not element.furniture:
             is_paragraph = element.name == "p" or element.end - element.start == 1
@@ -50,22 +51,38 @@ def _densest_element(page: Page) -> Element:
     return max(prose, key=prose.get, default=page.elements[0])
 
 
-def _tokens(page: Page, article: Element | None) -> Iterator[list[tuple[Feature, int]]]:
-    """For each item, how many words and tags it has of which ``(zone, token, kind)``."""
-    core = article or _densest_element(page)
-    within, beyond = ("inside", "outside") if article else ("dense", "sparse")
-    for place, item in enumerate(page.items):
-        zone = within if core.start <= place < core.end else beyond
-        kind = item.element.name
+def _stretches(
+    page: Page, views: Iterable[Element | None], cuts: Iterable[int] = ()
+) -> Iterator[tuple[int, tuple[str, ...], list[Item]]]:
+    """The page divided at ``cuts`` and where a zone ends: each part's start, zones and items.
+
+    A view is the declared article, or None to see the page without one. Each view gives one zone.
+    """
+    cores, bounds = [], {0, len(page.items), *cuts}
+    for article in views:
+        core = article or _densest_element(page)
+        cores.append((core, "inside", "outside") if article else (core, "dense", "sparse"))
+        bounds.update((core.start, core.end))
+    for start, end in pairwise(sorted(bounds)):
+        zones = [own if core.start <= start < core.end else rest for core, own, rest in cores]
+        yield start, tuple(zones), page.items[start:end]
+
+
+def _tokens(items: Iterable[Item]) -> Iterator[tuple[str, int, str, int]]:
+    """For each item, the kind and number of its words, then the kind and number of its tags."""
+    for item in items:
+        name = item.element.name
         if not item.text:
-            yield [((zone, "tag", kind), 1)]
-            continue
-        if _is_link(item):
-            kind = "link"
-        elif item.words >= LONG_BLOCK_WORDS:
-            kind = "long"
-        inline = "link" if kind == "link" else "inline"
-        yield [((zone, "word", kind), item.words), ((zone, "tag", inline), item.inline_tags)]
+            yield name, 0, name, 1
+        elif _is_link(item):
+            yield "link", item.words, "link", item.inline_tags
+        else:
+            kind = "long" if item.words >= LONG_BLOCK_WORDS else name
+            yield kind, item.words, "inline", item.inline_tags
+
+
+def _without_furniture(items: Iterable[Item]) -> list[Item]:
+    return [item for item in items if not item.element.furniture]
 
 
 class Weights(dict):
@@ -104,39 +121,59 @@ def best_region(scores: Iterable[float]) -> slice:
 def extract(html: str, weights: Weights) -> str:
     """The main text of one page."""
     page = read_page(html)
-    tokens = _tokens(page, _declared_article(page))
-    candidates = [pair for pair in zip(page.items, tokens) if not pair[0].element.furniture]
-    scores = (sum(weights[feature] * n for feature, n in counts) for _, counts in candidates)
-    return "\n".join(item.text for item, _ in candidates[best_region(scores)] if item.text)
+    texts, scores = [], []
+    for _, (zone,), items in _stretches(page, [_declared_article(page)]):
+        candidates = _without_furniture(items)
+        texts += [item.text for item in candidates]
+        for word_kind, n_words, tag_kind, n_tags in _tokens(candidates):
+            score = weights[zone, "tag", tag_kind] * n_tags
+            if n_words:
+                score += weights[zone, "word", word_kind] * n_words
+            scores.append(score)
+    return "\n".join(filter(None, texts[best_region(scores)]))
 
 
 def _labelled_region(page: Page, article: Element | None, content: str | None) -> range:
     """The items from the first block of the known content to the last."""
-    blocks = [pair for pair in enumerate(page.items) if pair[1].text]
     if content is not None:
         lines = {" ".join(line.split()) for line in content.splitlines()}
-        known = [place for place, item in blocks if item.text in lines]
+        places = range(len(page.items))
     else:
-        inside = range(article.start, article.end) if article else ()
-        known = [place for place, item in blocks if place in inside and not _is_link(item)]
-    known = [place for place in known if not page.items[place].element.furniture]
-    return range(known[0], known[-1] + 1) if known else range(0)
+        lines, places = None, range(article.start, article.end) if article else ()
+
+    def is_known(place: int) -> bool:
+        item = page.items[place]
+        if not item.text or item.element.furniture:
+            return False
+        return not _is_link(item) if lines is None else item.text in lines
+
+    if (first := next(filter(is_known, places), None)) is None:
+        return range(0)
+    return range(first, next(filter(is_known, reversed(places))) + 1)
 
 
 def _count_features(pages: Iterator[tuple[bytes, str | None]]) -> Iterator[tuple]:
-    in_content, in_all = Counter(), Counter()
+    # A token is tallied once, under all its zones. They are taken apart after the last page.
+    tallies = defaultdict(lambda: defaultdict(int))
     for html, content in pages:
         page = read_page(decoded(html))
         article = _declared_article(page)
         if not (region := _labelled_region(page, article, content)):
             continue
         # Seen also without its declaration, a page teaches the weights for pages that have none.
-        for view in {article, None}:
-            for place, (item, counts) in enumerate(zip(page.items, _tokens(page, view))):
-                if not (item.element.furniture and place in region):
-                    for feature, n in counts:
-                        in_all[feature] += n
-                        in_content[feature] += n * (place in region)
+        for start, zones, items in _stretches(page, {article, None}, (region.start, region.stop)):
+            is_content = start in region
+            words, tags = tallies[zones, "word", is_content], tallies[zones, "tag", is_content]
+            counted = _without_furniture(items) if is_content else items
+            for word_kind, n_words, tag_kind, n_tags in _tokens(counted):
+                tags[tag_kind] += n_tags
+                if n_words:
+                    words[word_kind] += n_words
+    in_content, in_all = Counter(), Counter()
+    for (zones, token, is_content), kinds in tallies.items():
+        for zone, (kind, n) in product(zones, kinds.items()):
+            in_all[zone, token, kind] += n
+            in_content[zone, token, kind] += n * is_content
     return ((*feature, in_content[feature], n) for feature, n in in_all.items())
 
 
