Skip needless work for each tag when reading HTML

Symptom: extract_main_text (op2) still took 281 CPU seconds per input GB, 240 of them in Python.
Evidence: The profile put most of that in read_page, which both passes run. It searched attributes that were empty, closed blocks that held nothing, built two items per element, and split and rejoined text that was already single-spaced.
Fix: Take those steps only where they can change the result, and keep the reader's state in plain fields. Both tags of an element share one item.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 218 -> 184 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1278 -> 727 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.47 GB, longest task 56 -> 25 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 178 -> 124 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,10 +1,8 @@
 """A tolerant, linear-time reading of HTML as a flat list of tags and text blocks."""
 
 import re
-from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html import unescape
-from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -25,6 +23,9 @@ FURNITURE_WORDS = frozenset(
 )
 ARTICLE_WORDS = frozenset("article entry post story".split())
 
+# Any other tag is inline: it is counted, but makes no element.
+_ELEMENT_TAGS = BLOCK_TAGS | FURNITURE_TAGS
+
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
         | (?P<raw>script|style|title|textarea|noscript|template|iframe)(?=[\s>])
@@ -58,7 +59,8 @@ class Element:
     words: int = 0
 
 
-class Item(NamedTuple):
+@dataclass(slots=True)
+class Item:
     """A block of text inside ``element`` or, without text, one of that element's tags."""
 
     element: Element
@@ -72,14 +74,14 @@ class Item(NamedTuple):
 class Page:
     """The items of a page and its elements, both in page order."""
 
-    items: list[Item] = field(default_factory=list)
-    elements: list[Element] = field(default_factory=list)
+    items: list[Item]
+    elements: list[Element]
 
 
 def _is_furniture(name: str, attributes: str, in_main: bool) -> bool:
     words = set()
     if attributes and name not in ("html", "body", "main"):
-        if _HIDDEN.search(attributes):
+        if ("hidden" in attributes or "display:" in attributes) and _HIDDEN.search(attributes):
             return True
         names = _TRAIT.sub("", " ".join(_NAMES.findall(attributes)))
         words.update(map(str.lower, _NAME_WORD.findall(names)))
@@ -90,10 +92,12 @@ def _is_furniture(name: str, attributes: str, in_main: bool) -> bool:
 
 
 class _Reader:
+    """Builds a page. It runs for every tag, so it skips calls that would have nothing to do."""
+
     def __init__(self):
-        self.open = [Element("html", None, 0)]
-        self.page = Page(elements=self.open.copy())
-        self.open_names = Counter()
+        self.current = Element("html", None, 0)
+        self.items, self.elements = [], [self.current]
+        self.open_names = {}
         self.in_link = False
         self.texts, self.link_words, self.inline_tags = [], 0, 0
 
@@ -105,30 +109,34 @@ class _Reader:
             self.link_words += len(text.split())
 
     def start_tag(self, name: str, attributes: str) -> None:
-        if name not in BLOCK_TAGS and name not in FURNITURE_TAGS:
+        if name not in _ELEMENT_TAGS:
             self.inline_tags += 1
-            self.in_link |= name == "a" and "href" in attributes.lower()
+            if name == "a" and "href" in attributes.lower():
+                self.in_link = True
             return
-        current = self.open[-1].name
+        current = self.current.name
         ends_paragraph = current == "p" and name in BLOCK_TAGS and name != "br"
         if ends_paragraph or current == name in ("li", "dd", "dt", "td", "th"):
             self.end_tag(current)
-        self._end_block()
-        parent = self.open[-1]
-        element = Element(name, parent, len(self.page.items) + 1)
-        element.furniture = _is_furniture(name, attributes, parent.in_main)
-        element.is_main = name in ("article", "main") or bool(_MAIN.search(attributes))
+        elif self.texts or self.inline_tags:
+            self._end_block()
+        parent = self.current
+        element = Element(name, parent, len(self.items) + 1)
+        if attributes or name in FURNITURE_TAGS:
+            element.furniture = _is_furniture(name, attributes, parent.in_main)
+        if name in ("article", "main") or attributes and _MAIN.search(attributes):
+            element.is_main = True
         element.in_main = element.is_main or parent.in_main
         element.has_title = name in ("h1", "main")
-        self.page.items.append(Item(element))
-        self.page.elements.append(element)
+        self.items.append(Item(element))
+        self.elements.append(element)
         has_no_end = name in ("br", "hr") or name == "svg" and attributes.endswith("/")
         if not has_no_end:
-            self.open.append(element)
-            self.open_names[name] += 1
+            self.current = element
+            self.open_names[name] = self.open_names.get(name, 0) + 1
 
     def end_tag(self, name: str) -> None:
-        if self.open_names[name]:
+        if self.open_names.get(name):
             while self._close().name != name:
                 pass
             self.in_link = False
@@ -139,35 +147,40 @@ class _Reader:
             self.in_link &= name != "a"
 
     def finish(self) -> Page:
-        while len(self.open) > 1:
+        while self.current.parent:
             self._close()
         self._end_block()
-        root = self.open[0]
-        root.end = len(self.page.items)
-        for element in self.page.elements[1:]:
+        root = self.current
+        root.end = len(self.items)
+        for element in self.elements[1:]:
             # Whatever it is called, what holds the title and most of the text is only a wrapper.
             is_wrapper = element.has_title and element.name != "header"
             if is_wrapper and 2 * element.words > root.words:
                 element.furniture = False
             element.furniture |= element.parent.furniture
-        return self.page
+        return Page(self.items, self.elements)
 
     def _close(self) -> Element:
-        self._end_block()
-        element = self.open.pop()
+        if self.texts or self.inline_tags:
+            self._end_block()
+        element, self.current = self.current, self.current.parent
         self.open_names[element.name] -= 1
-        element.end = len(self.page.items)
+        element.end = len(self.items)
         element.parent.words += element.words
         element.parent.has_title |= element.has_title
-        self.page.items.append(Item(element))
+        # Both tags of an element share one item.
+        self.items.append(self.items[element.start - 1])
         return element
 
     def _end_block(self) -> None:
-        if self.texts and (words := "".join(self.texts).split()):
-            element, linked = self.open[-1], min(self.link_words, len(words))
-            element.words += len(words) - linked
-            block = Item(element, " ".join(words), len(words), linked, self.inline_tags)
-            self.page.items.append(block)
+        if text := "".join(self.texts).strip():
+            # The space is the only white space that counts as printable.
+            if not text.isprintable() or "  " in text:
+                text = " ".join(text.split())
+            words = text.count(" ") + 1
+            linked = min(self.link_words, words)
+            self.current.words += words - linked
+            self.items.append(Item(self.current, text, words, linked, self.inline_tags))
         self.texts, self.link_words, self.inline_tags = [], 0, 0
 
 
@@ -175,12 +188,14 @@ def read_page(html: str) -> Page:
     """Any text as a page. Scripts, styles and comments are skipped, and open tags are closed."""
     reader, place = _Reader(), 0
     for markup in _MARKUP.finditer(html):
-        if markup.start() > place:
-            reader.text(html[place : markup.start()])
-        place = markup.end()
-        if markup["end"]:
-            reader.end_tag(markup["name"].lower())
-        elif markup["name"]:
-            reader.start_tag(markup["name"].lower(), markup["attributes"])
+        start, end = markup.span()
+        if start > place:
+            reader.text(html[place:start])
+        place = end
+        _, is_end_tag, name, attributes = markup.groups()
+        if is_end_tag:
+            reader.end_tag(name.lower())
+        elif name:
+            reader.start_tag(name.lower(), attributes)
     reader.text(html[place:])
     return reader.finish()

@@ -41,13 +41,14 @@ def _declared_article(page: Page) -> Element | None:
 
 def _densest_element(page: Page) -> Element:
     prose = defaultdict(int)
-    for element, text, words, link_words, _ in page.items:
-        if text and not element.furniture:
+    for item in page.items:
+        if item.text and not item.element.furniture:
+            element, words = item.element, item.words - item.link_words
             is_paragraph = element.name == "p" or element.end - element.start == 1
             holder = element.parent if is_paragraph and element.parent else element
-            prose[holder] += words - link_words
+            prose[holder] += words
             if holder.parent:
-                prose[holder.parent] += (words - link_words) / 2
+                prose[holder.parent] += words / 2
     return max(prose, key=prose.get, default=page.elements[0])
 
 
